@@ -149,7 +149,7 @@ def service_line(rules: Rules = DEFAULT_RULES) -> Entity:
         Feature(
             "category",
             "string",
-            clinical.service_category_sql(rules),
+            clinical.service_category_sql(rules).replace("{", "{{").replace("}", "}}"),
             "Kind of service, by the start of its code.",
         ),
         Feature("frequency_annual", "bigint", "{claim_count}", "Claims over all dates given."),

@@ -37,8 +37,8 @@ def cluster_members(
         "member_id", *(f"double({sql}) AS {name}" for name, sql in dimensions.items())
     )
     moments = F.array(*(F.array(F.avg(name), F.stddev_pop(name)) for name in dimensions))
-    points, (members, scales) = stage_and_measure(points, F.struct(F.count("*"), moments))
-    if not members:
+    points, scales = stage_and_measure(points, moments)
+    if not any(spread for _, spread in scales):
         return points.selectExpr("member_id", "0 AS segment")
 
     standardised = [

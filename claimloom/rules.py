@@ -1,7 +1,10 @@
 """The business rules behind the features: code lists, periods and cut points."""
 
+import json
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
+from typing import Self
 
 DEFAULT_AS_OF = date(2026, 6, 9)
 
@@ -42,5 +45,15 @@ class Rules:
     medium_tier_quantile: float = 0.66
     outlier_quantile: float = 0.90
 
+    @classmethod
+    def from_json_file(cls, path: str | Path) -> Self:
+        """The default rules, with those replaced that a local JSON object names."""
+        overrides = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: _frozen(value) for name, value in overrides.items()})
+
+
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
 
 DEFAULT_RULES = Rules()

@@ -40,10 +40,11 @@ def write_text(spark: SparkSession, location: Location, text: str) -> None:
 
 
 def input_files(scan: DataFrame) -> DataFrame:
-    """The URI of every file behind a scan as a column `uri`, those without a byte included."""
+    """Every file behind a scan, even one without a byte, spelt as in `_metadata.file_path`."""
     spark = scan.sparkSession
     # The list stays in the JVM: `DataFrame.inputFiles` would fetch it one call per file.
     sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+    listed = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = DataFrame(spark._jsparkSession.createDataset(listed, encoder).toDF(), spark)
+    return uris.selectExpr("replace(value, ':///', ':/') AS file_path")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.features.definitions import Entity
 from claimloom.functions.parsing import parse, parse_sql
 from claimloom.functions.quoting import text_sql
-from claimloom.operators.joins import Lookup
+from claimloom.operators.joins import Lookup, lookup_join
 from claimloom.operators.versions import as_of_join
 from claimloom.schema import ENTITY_KEY, FEATURE_COLUMNS, FEATURE_KEY, LINEAGE_COLUMNS
 
@@ -78,7 +78,9 @@ def answer_requests(run: DataFrame, requests: DataFrame) -> DataFrame:
     outcome = F.expr(
         f"CASE WHEN {incomplete} THEN 'invalid' WHEN feature_id IS NULL THEN 'miss' ELSE 'hit' END"
     )
-    return Lookup(found, FEATURE_KEY).join(requests).withColumn("outcome", outcome)
+    return lookup_join(requests, found, FEATURE_KEY).select(
+        *requests.columns, outcome.alias("outcome"), "feature_id", "feature_value"
+    )
 
 
 def _matching(features: DataFrame, requests: DataFrame, key: tuple[str, ...]) -> DataFrame:

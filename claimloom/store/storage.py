@@ -68,6 +68,10 @@ class FeatureStore:
         self.rules = rules
         self.versions = Versions(spark, location)
 
+    def exists(self) -> bool:
+        """Whether a build has ever finished here."""
+        return bool(self.versions.live())
+
     def current(self) -> StoreVersion:
         """The last committed version."""
         if not (live := self.versions.live()):

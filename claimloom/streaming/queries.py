@@ -6,94 +6,60 @@ returns the table that it wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom import schema
-from claimloom.sources.tables import load_table, table_path
-from claimloom.store.runs import latest_run
-from claimloom.streaming import features, intake
-from claimloom.streaming.adjustments import ServiceLedger, start_adjustments
-from claimloom.streaming.runtime import Schedule, read_arrivals
-from claimloom.streaming.serving import answer_log, start_serving
+from claimloom.schema import CLAIM_COLUMNS
+from claimloom.sources.tables import table_path
+from claimloom.streaming import jobs
+from claimloom.streaming.runtime import Schedule
 from claimloom.workspace import scratch_folder
 
-_SCHEMAS = {
-    "claims": schema.CLAIMS_SCHEMA,
-    "claim_adjustments": schema.ADJUSTMENTS_SCHEMA,
-    "submitted_claims": schema.SUBMISSIONS_SCHEMA,
-    "feature_requests": schema.REQUESTS_SCHEMA,
-}
-
 
 def stream_ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid submissions and quarantine the rest; returns the landed table."""
-    submissions, output, schedule = _prepare(spark, data_dir, "submitted_claims")
-    landing = f"{output}/claims"
-    for query in intake.start_ingest(submissions, landing, f"{output}/quarantine", schedule):
-        query.awaitTermination()
-    return spark.read.parquet(landing).select("submission_id", *schema.CLAIM_COLUMNS)
+    landed = _catch_up(spark, jobs.ingest, table_path(data_dir, "submitted_claims"))
+    return landed.select("submission_id", *CLAIM_COLUMNS)
 
 
 def stream_daily_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null cells and invalid rows among the submissions of each day."""
-    submissions, output, schedule = _prepare(spark, data_dir, "submitted_claims")
-    table = intake.daily_quality_table(spark, output)
-    intake.start_daily_quality(submissions, table, schedule).awaitTermination()
-    return table.read()
+    return _catch_up(spark, jobs.daily_quality, table_path(data_dir, "submitted_claims"))
 
 
 def stream_distinct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims without those that were delivered twice."""
-    claims, output, schedule = _prepare(spark, data_dir, "claims")
-    log = intake.distinct_claims_log(spark, output)
-    intake.start_deduplication(claims, log, schedule).awaitTermination()
-    return log.read()
+    return _catch_up(spark, jobs.deduplicate, table_path(data_dir, "claims"))
 
 
 def stream_member_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The utilization features of every member, kept current claim by claim."""
-    claims, output, schedule = _prepare(spark, data_dir, "claims")
-    table = features.member_table(spark, output)
-    features.start_member_features(claims, table, schedule).awaitTermination()
-    return table.read()
+    return _catch_up(spark, jobs.member_features, table_path(data_dir, "claims"))
 
 
 def stream_provider_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denial, readmission and adverse event rates per provider and service month."""
-    claims, output, schedule = _prepare(spark, data_dir, "claims")
-    table = features.provider_month_table(spark, output)
-    features.start_provider_rates(claims, table, schedule).awaitTermination()
-    return table.read()
+    return _catch_up(spark, jobs.provider_rates, table_path(data_dir, "claims"))
 
 
 def stream_frequent_er_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for members with three emergency days within 30 days."""
-    claims, output, schedule = _prepare(spark, data_dir, "claims")
-    table = features.alert_table(spark, output)
-    features.start_emergency_alerts(claims, table, schedule).awaitTermination()
-    return table.read()
+    return _catch_up(spark, jobs.emergency_alerts, table_path(data_dir, "claims"))
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of feature requests as answered from the latest run."""
-    requests, output, schedule = _prepare(spark, data_dir, "feature_requests")
-    log = answer_log(spark, output)
-
-    def current_run() -> DataFrame:
-        return latest_run(load_table(spark, data_dir, "stored_features"))
-
-    start_serving(requests, current_run, log, schedule).awaitTermination()
-    return log.read().select("request_id", "outcome", "feature_id", "feature_value")
+    requests, runs = table_path(data_dir, "feature_requests"), table_path(data_dir, "stored_features")
+    log = _catch_up(spark, jobs.serve, requests, runs)
+    return log.select("request_id", "outcome", "feature_id", "feature_value")
 
 
 def stream_apply_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and mean cost of every service after the stream of adjustments."""
-    adjustments, output, schedule = _prepare(spark, data_dir, "claim_adjustments")
-    ledger = ServiceLedger(load_table(spark, data_dir, "claims"), output)
-    start_adjustments(adjustments, ledger, schedule).awaitTermination()
-    return ledger.read()
+    adjustments, claims = table_path(data_dir, "claim_adjustments"), table_path(data_dir, "claims")
+    return _catch_up(spark, jobs.apply_adjustments, adjustments, claims)
 
 
-def _prepare(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, Schedule]:
-    """An input table as a stream, a place for the output, and a schedule that stops when done."""
+def _catch_up(
+    spark: SparkSession, job: jobs.StreamJob, source: str, base: str | None = None
+) -> DataFrame:
     home = scratch_folder(spark, "stream")
-    stream = read_arrivals(spark, table_path(data_dir, table), _SCHEMAS[table])
-    return stream, f"{home}/output", Schedule(f"{home}/checkpoint")
+    locations = jobs.StreamLocations(source, f"{home}/output", base)
+    return job(spark, locations, Schedule(f"{home}/checkpoint"))

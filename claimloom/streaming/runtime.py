@@ -57,6 +57,17 @@ class Schedule:
         return self.start(stream.writeStream.outputMode("update").foreachBatch(run), name)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 class EventLog(Table):
     """An append-only table that takes each event once, however late its copy comes.
 
