@@ -50,14 +50,17 @@ def lineage_of(
     rules: Rules = DEFAULT_RULES,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """One lineage row per feature row, all stamped with `run_time` (by default, now)."""
+    """One lineage row per feature row, all stamped with `run_time` (by default, now).
+
+    Each partition is sorted, so that once it is written a lookup by id reads only one page of it.
+    """
     entries = ", ".join(
         f"{text_sql(f'{entity_type}.{name}')}, {text_sql(sql)}"
         for entity_type, entity in catalog.entities(rules).items()
         for name, sql in calculation_sql(entity, as_of).items()
     )
     stamp = (run_time or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
-    return features.select(
+    return features.sortWithinPartitions("feature_id").select(
         "feature_id",
         F.lit(CLAIMS_SOURCE).alias("data_source"),
         F.expr(f"map({entries})[entity_type || '.' || feature_name]").alias("calculation_sql"),

@@ -32,26 +32,20 @@ _COMMA_AND_FIELD = ',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def fields_sql(line: str) -> str:
-    """The fields of a line as an array, still in their quotes. Most lines need no regex."""
+    """The fields of a line as an array of text; a null line has none.
+
+    Double quotes may enclose a field, and a doubled quote inside them stands for one. Most lines
+    have no quotes and need no regular expression.
+    """
+    inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""if(field LIKE '"%"', {inside}, field)"""
+    quoted_fields = f"regexp_extract_all(',' || {line}, '{_COMMA_AND_FIELD}', 1)"
     return (
-        f"CASE WHEN contains({line}, '\"') "
-        f"THEN regexp_extract_all(',' || {line}, '{_COMMA_AND_FIELD}', 1) "
-        f"ELSE split({line}, ',') END"
+        f"""CASE WHEN contains({line}, '"') THEN transform({quoted_fields}, field -> {unquoted}) """
+        f"ELSE coalesce(split({line}, ','), array()) END"
     )
 
 
-def unquoted_sql(field: str) -> str:
-    """A field without its enclosing quotes. Inside them, a doubled quote stands for one."""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN {field} LIKE '"%"' THEN replace({inside}, '""', '"') ELSE {field} END"""
-
-
-def cell_sql(field: str) -> str:
-    """The text of a field, or null if it is a word for a missing value, quoted or not."""
-    words = ", ".join(text_sql(form) for word in MISSING_WORDS for form in (word, f'"{word}"'))
-    return f"CASE WHEN {field} NOT IN ({words}) THEN {unquoted_sql(field)} END"
-
-
-def header_names_sql(line: str) -> str:
-    """The column names in a header line. A null header has none."""
-    return f"coalesce(transform({fields_sql(line)}, field -> {unquoted_sql('field')}), array())"
+def unless_missing_sql(field: str) -> str:
+    """A field, or null if it is a word for a missing value."""
+    return f"if({field} IN ({', '.join(map(text_sql, MISSING_WORDS))}), NULL, {field})"

@@ -11,16 +11,8 @@ _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def finite_sql(number: str) -> str:
-    """A double, unless it is infinite or NaN (which Spark orders above infinity)."""
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
-
-
-def whole_sql(number: str, integer_type: str) -> str:
-    """A double as an integer, if it has no fraction and fits the type."""
-    return (
-        f"CASE WHEN {number} = rint({number}) AND abs({number}) < pow(2, 63) "
-        f"THEN try_cast({number} AS {integer_type}) END"
-    )
+    """A double, or null if it is infinite or NaN, the two whose remainder by infinity is NaN."""
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def parse_sql(text: str, data_type: str) -> str:
@@ -38,11 +30,12 @@ def parse_sql(text: str, data_type: str) -> str:
         case "double":
             shape, value = _DECIMAL, finite_sql(number)
         case "int":
-            shape, value = _DECIMAL, whole_sql(number, data_type)
+            shape, value = _DECIMAL, f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"
         case "bigint":
             # Plain digits are cast directly, since a double holds only 53 of the 64 bits.
-            shape = _DECIMAL
-            value = f"coalesce(try_cast({text} AS bigint), {whole_sql(number, data_type)})"
+            fits = f"{number} % 1 = 0 AND abs({number}) < pow(2, 63)"
+            other = f"if({fits}, bigint({number}), NULL)"
+            shape, value = _DECIMAL, f"coalesce(try_cast({text} AS bigint), {other})"
         case _:
             raise ValueError(f"cannot parse text as {data_type}")
     return f"CASE WHEN {text} RLIKE r'{shape}' THEN {value} END"

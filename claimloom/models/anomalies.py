@@ -15,27 +15,27 @@ from claimloom.workspace import stage
 
 
 class Signal(NamedTuple):
-    """A per-claim mean that is suspicious when it is high.
+    """A mean over claims that is suspicious when it is high.
 
-    `basis` is the number of claims behind it and `noise` the standard deviation of a single claim.
+    `basis` is the number of claims behind it, and `noise` the standard deviation of a single one.
+    `least_spread` is the difference between providers that is normal even if all peers agree.
     """
 
     sql: str
     basis: str
     noise: float
+    least_spread: float
 
 
 SIGNALS = {
-    # Log of the price over the usual price of the same service, so the mix of services cancels.
-    "price_level": Signal("markup / claim_count", "claim_count", 0.7),
-    "denial_rate": Signal("denied / claim_count", "claim_count", 0.3),
-    "self_referral_rate": Signal("self_referred / claim_count", "claim_count", 0.3),
-    "top_referrer_share": Signal("top_share", "referred_claims", 0.5),
+    # Log of the price over that usual for the service and place, so the mix of services cancels.
+    "price_level": Signal("try_divide(markup, priced_claims)", "priced_claims", 0.5, 0.1),
+    "denial_rate": Signal("denied / claim_count", "claim_count", 0.4, 0.03),
+    "self_referral_rate": Signal("self_referred / claim_count", "claim_count", 0.4, 0.15),
+    "top_referrer_share": Signal("top_share", "referred_claims", 0.5, 0.2),
 }
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# Least spread assumed for a specialty, as a share of the noise, in case its providers all agree.
-_MIN_SPREAD = 0.05
 
 
 def rank_unusual_providers(claims: DataFrame) -> DataFrame:
@@ -73,22 +73,25 @@ def rank_unusual_providers(claims: DataFrame) -> DataFrame:
 
 
 def _profiles(claims: DataFrame) -> DataFrame:
-    priced = claims.withColumn("log_price", F.log1p("allowed_amount"))
-    usual = priced.groupBy("service_code").agg(exact_mean("log_price").alias("usual_log_price"))
+    # The logarithm of a zero price is null, which leaves it out.
+    priced = claims.withColumn("log_price", F.ln("allowed_amount")).fillna({"place_of_service": ""})
+    setting = ["service_code", "place_of_service"]
+    usual = priced.groupBy(setting).agg(exact_mean("log_price").alias("usual_log_price"))
     measures = {
         "specialty": Commonest("provider_specialty"),
         "claim_count": Total("sum", "1"),
+        "priced_claims": Total("sum", "int(allowed_amount > 0)"),
         "markup": Total("exact_sum", "log_price - usual_log_price"),
         "denied": Total("sum", "int(denial_flag > 0)"),
         "self_referred": Total("sum", "int(referring_provider_id <=> provider_id)"),
     }
-    totals = summarize(
-        lookup_join(priced, usual, ["service_code"]), Entity("provider", "provider_id", measures, ())
-    )
+    provider = Entity("provider", "provider_id", measures, features=())
+    totals = summarize(lookup_join(priced, usual, setting), provider)
     return totals.join(referrer_dependence(claims), "provider_id").selectExpr(
         "provider_id",
         "specialty",
         "claim_count",
+        "priced_claims",
         "referred_claims",
         *(f"{signal.sql} AS {name}" for name, signal in SIGNALS.items()),
     )
@@ -96,6 +99,6 @@ def _profiles(claims: DataFrame) -> DataFrame:
 
 def _z_score_sql(name: str, signal: Signal) -> str:
     usual = f"{name}_usual"
-    spread = f"greatest(({usual}[2] - {usual}[0]) / {_NORMAL_IQR}D, {_MIN_SPREAD * signal.noise}D)"
+    spread = f"greatest(({usual}[2] - {usual}[0]) / {_NORMAL_IQR}D, {signal.least_spread}D)"
     sampling_variance = f"try_divide({signal.noise**2}D, {signal.basis})"
     return f"coalesce(({name} - {usual}[1]) / sqrt(pow({spread}, 2) + {sampling_variance}), 0)"

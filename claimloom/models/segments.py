@@ -46,7 +46,8 @@ def cluster_members(
         for name, (mean, spread) in zip(dimensions, scales, strict=True)
     ]
     vectors = points.select("member_id", array_to_vector(F.array(*standardised)).alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=100).fit(vectors)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=100, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(vectors).select(

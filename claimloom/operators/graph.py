@@ -17,7 +17,7 @@ from claimloom.workspace import stage, stage_and_measure
 # How far a label travels before the nodes that share it are merged.
 HOPS_PER_LEVEL = 4
 # PageRank steps that run as one Spark query.
-STEPS_PER_BLOCK = 8
+STEPS_PER_BLOCK = 6
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,30 +54,22 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
     when no merger would raise modularity. A greater `resolution` gives smaller communities.
     """
     links, total = stage_and_measure(_add_up(_both_ways(edges)), F.sum("weight"))
-    levels = []
+    levels, stalled = [], False
     while total:
-        volumes = Lookup(
-            links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume")),
-            ["node"],
-        )
-        sized = links.where("source != target")
-        for end in ("source", "target"):
-            sized = _attach(sized, end, volumes).withColumnRenamed("volume", f"{end}_volume")
-        by_chance = F.col("source_volume") * (resolution / total) * F.col("target_volume")
+        # Along a chain of rising volumes only the top can merge. A level in random order breaks it.
+        standing = f"xxhash64({{0}}, {len(levels)})" if stalled else "{0}_volume"
         wishes = Lookup(
-            sized.withColumn("gain", F.col("weight") - by_chance)
-            .where("gain > 1e-9 * weight")
-            .groupBy("source", "source_volume")
-            .agg(F.max(F.struct("gain", "target_volume", "target")).alias("best"))
-            .where("(best.target_volume, best.target) > (source_volume, source)")
-            .selectExpr("source AS node", "best.target AS leader"),
+            _best_neighbours(links, resolution / total)
+            .where(f"({standing.format('target')}, target) > ({standing.format('source')}, source)")
+            .selectExpr("source AS node", "target AS leader"),
             ["node"],
         )
-        if wishes.is_empty:
+        if not wishes.row_count and not stalled:
             break
         granted = wishes.join(wishes.rows.toDF("follower", "node"), "anti")
         levels.append(Lookup(granted.selectExpr("follower AS node", "node AS leader"), ["node"]))
         links = stage(_add_up(_merge_ends(links, levels[-1])))
+        stalled = levels[-1].row_count < wishes.row_count / 4
     return _name_groups(nodes, levels)
 
 
@@ -88,11 +80,11 @@ def page_rank(
 
     Nodes without outgoing edges pass their score to all nodes alike, as the damping does. So the
     scores are proportional to the solution of `y = 1 + damping * inflow(y)`, which needs no global
-    sum between steps. If a block of steps raises no `y` by more than a share of its value after the
-    first block, then no `y` is further than that share below the solution.
+    sum between steps. Let `base` be what one block of steps makes of zero. If a block moves no `y` by
+    more than some share of its `base`, then no `y` is further than that share from the solution.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     # A loop without flow keeps each node in the result and carries its earlier values along.
     flows = stage(
@@ -102,21 +94,22 @@ def page_rank(
     )
     spread = hot_keys(flows, ["source"])
 
-    def advance(scores: DataFrame, steps: int) -> DataFrame:
-        carried = [name for name in scores.columns if name not in ("node", "y")]
-        kept = [F.expr(f"sum(if(source = target, {name}, 0)) AS {name}") for name in carried]
-        for _ in range(steps):
-            scores = _pass_along(flows, scores, spread, F.expr("1 + sum(share * y) AS y"), *kept)
+    def advance(scores: DataFrame, moving: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+        step = [F.expr(f"1 + sum(share * {name}) AS {name}") for name in moving]
+        step += [F.expr(f"sum(if(source = target, {name}, 0)) AS {name}") for name in kept]
+        for _ in range(STEPS_PER_BLOCK):
+            scores = _pass_along(flows, scores, spread, *step)
         return scores
 
-    # Starting from 1 is the first step from 0.
-    scores = stage(advance(nodes.withColumn("y", F.lit(1.0)), STEPS_PER_BLOCK - 1))
-    scores = scores.withColumn("first", F.col("y"))
-    progress = F.expr("struct(max((y - before) / first), sum(y))")
+    # This start has the right total for every part of the graph that nothing flows out of.
+    start = nodes.withColumns({"y": F.lit(1 / (1 - damping)), "base": F.lit(0.0)})
+    scores = stage(advance(start, ["y", "base"]))
+    move = "(y - before) / base"
+    progress = F.expr(f"struct(least(min({move}), 0), greatest(max({move}), 0), sum(y))")
     while True:
-        block = advance(scores.withColumn("before", F.col("y")), STEPS_PER_BLOCK)
-        scores, (rise, total) = stage_and_measure(block, progress)
-        if total is None or rise <= tolerance / (1 + tolerance):
+        block = advance(scores.withColumn("before", F.col("y")), ["y"], kept=["before", "base"])
+        scores, (fall, rise, total) = stage_and_measure(block, progress)
+        if 1 - fall <= (1 + tolerance) * (1 - rise):
             return scores.select("node", (F.col("y") / F.lit(total)).alias("score"))
 
 
@@ -132,31 +125,50 @@ def _pass_along(
     links: DataFrame, values: DataFrame, spread: Mapping[int, int], *aggregates: Column
 ) -> DataFrame:
     """Send each node's values along its links, and aggregate them where they arrive."""
-    sent = salted_join(links, values.withColumnRenamed("node", "source"), ["source"], "inner", spread)
+    # As a hash join, consecutive steps share one shuffle of the links and never sort them.
+    senders = values.withColumnRenamed("node", "source").hint("shuffle_hash")
+    sent = salted_join(links, senders, ["source"], "inner", spread)
     return sent.groupBy(F.col("target").alias("node")).agg(*aggregates)
 
 
-def _attach(rows: DataFrame, column: str, lookup: Lookup) -> DataFrame:
-    return lookup.join(rows.withColumnRenamed(column, "node")).withColumnRenamed("node", column)
+def _best_neighbours(links: DataFrame, chance: float) -> DataFrame:
+    """For each `source`, the `target` whose link exceeds `chance` times their volumes the most."""
+    volumes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
+    expected = F.col("source_volume") * chance * F.col("target_volume")
+    return (
+        _at_both_ends(links.where("source != target"), Lookup(volumes, ["node"]), "volume")
+        .withColumn("gain", F.col("weight") - expected)
+        .where("gain > 1e-9 * weight")
+        .groupBy("source", "source_volume")
+        .agg(F.max(F.struct("gain", "target_volume", "target")).alias("best"))
+        .select("source", "source_volume", "best.*")
+    )
 
 
-def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
-    """Replace each node in `column` by its leader, if it has one."""
-    led = _attach(rows, column, leaders)
-    return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
+def _at_both_ends(links: DataFrame, lookup: Lookup, column: str) -> DataFrame:
+    """Add a node's `column` as `source_<column>` and `target_<column>`."""
+    joined = links
+    for end in ("source", "target"):
+        keys = links.select(F.col(end).alias("node"))
+        joined = lookup.join(joined.withColumnRenamed(end, "node"), keys_from=keys)
+        joined = joined.withColumnsRenamed({"node": end, column: f"{end}_{column}"})
+    return joined
 
 
 def _merge_ends(links: DataFrame, leaders: Lookup) -> DataFrame:
-    return _follow(_follow(links, "source", leaders), "target", leaders)
+    """Replace the nodes that have a leader by that leader."""
+    ends = {end: F.coalesce(f"{end}_leader", end) for end in ("source", "target")}
+    return _at_both_ends(links, leaders, "leader").withColumns(ends).select(links.columns)
 
 
 def _name_groups(nodes: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
     """Trace each node through all levels, and name the groups that they end in."""
-    members = nodes.selectExpr("node AS member", "node AS root")
+    members = nodes.selectExpr("node AS member", "node")
     for leaders in levels:
-        members = _follow(members, "root", leaders)
+        members = leaders.join(members).selectExpr("member", "coalesce(leader, node) AS node")
     members = stage(members)
-    groups = members.groupBy("root").agg(
+    groups = members.groupBy("node").agg(
         F.min("member").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["root"]).selectExpr("member AS node", "group_id", "group_size")
+    named = lookup_join(members, groups, ["node"])
+    return named.selectExpr("member AS node", "group_id", "group_size")

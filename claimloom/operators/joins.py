@@ -12,6 +12,8 @@ from claimloom.workspace import stage_and_measure
 
 # Share of the rows looked at to find hot keys. It affects the spread of work, never the result.
 HOT_KEY_SAMPLE = 0.01
+# Pieces land in partitions by hash, so they must be small for the partitions to come out even.
+PIECES_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -25,8 +27,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.rows, size = stage_and_measure(rows, F.expr(f"sum({_bytes_sql(rows.schema)})"))
-        self.is_empty = size is None
+        extent = F.expr(f"struct(count(*), sum({_bytes_sql(rows.schema)}))")
+        self.rows, (self.row_count, size) = stage_and_measure(rows, extent)
         self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
 
     def join(
@@ -50,16 +52,16 @@ def lookup_join(
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would overload a shuffle partition, and the tasks each needs.
+    """The hashes of the keys that fill over half a shuffle partition, and the pieces to cut each in.
 
     There are fewer such keys than twice the number of shuffle partitions.
     """
-    slots = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*on).alias("key"))
-    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(slots + 1))
+    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     total = largest.pop(None, 0)
-    tasks = {key: math.ceil(rows * slots / total) for key, rows in largest.items()}
-    return {key: count for key, count in tasks.items() if count > 1}
+    loads = {key: rows * partitions / total for key, rows in largest.items()}
+    return {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > 0.5}
 
 
 def salted_join(
@@ -77,9 +79,9 @@ def salted_join(
     key = f"xxhash64({', '.join(f'CAST({name_sql(name)} AS {types[name]})' for name in on)})"
     hashes = ", ".join(f"{hashed}L" for hashed in spread)
     entries = ", ".join(f"{hashed}L, {count}" for hashed, count in spread.items())
-    tasks = F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
-    divided = facts.withColumn(_SALT, F.spark_partition_id() % tasks)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    pieces = F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
+    divided = facts.withColumn(_SALT, F.spark_partition_id() % pieces)
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return divided.join(copied, [*on, _SALT], how).drop(_SALT)
 
 

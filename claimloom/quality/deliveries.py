@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.csv_text import header_names_sql
+from claimloom.functions.csv_text import fields_sql
 from claimloom.quality.validation import MISSING_COLUMNS, NO_ROWS, describe_failure, first_failure
 from claimloom.schema import CLAIM_COLUMNS
 from claimloom.sources.deliveries import is_csv
@@ -56,4 +56,4 @@ def judge_deliveries(parts: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _missing_columns() -> Column:
-    return F.array_except(F.lit(sorted(CLAIM_COLUMNS)), F.expr(header_names_sql("header_line")))
+    return F.array_except(F.lit(sorted(CLAIM_COLUMNS)), F.expr(fields_sql("header_line")))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.parsing import finite_sql, parse_sql
+from claimloom.functions.parsing import finite_sql, parse
 from claimloom.functions.quoting import name_sql
 from claimloom.schema import ID_COLUMNS
 
@@ -28,27 +28,32 @@ def null_cells(table: DataFrame) -> Column:
 def measure_quality(claims: DataFrame) -> DataFrame:
     """Nine rows of `metric` and `value`: size, distinct ids, duplicates, nulls and two rates."""
     types = dict(claims.dtypes)
-    numbers = [
-        parse_sql(flag, "double") if types[flag] == "string" else finite_sql(f"double({flag})")
-        for flag in _RATES.values()
-    ]
-    cells = claims.select(*ID_COLUMNS, null_cells(claims), *map(F.expr, numbers)).toDF(
-        *ID_COLUMNS, "null_cells", *_RATES.values()
-    )
-    # Rows without a claim id repeat one another.
-    claim_ids = "count(DISTINCT claim_id) + int(count(claim_id) < count(*))"
-    return _as_rows(
-        cells,
-        {
-            "row_count": "count(*)",
-            **{f"{name}_unique_count": f"count(DISTINCT {name})" for name in ID_COLUMNS},
-            "duplicate_claim_id_count": f"count(*) - ({claim_ids})",
-            "null_cell_count": "coalesce(sum(null_cells), 0)",
-            **{rate: f"avg({flag})" for rate, flag in _RATES.items()},
-        },
-        "value",
-        "double",
+
+    def mean_of(flag: str) -> Column:
+        is_text = types[flag] == "string"
+        return F.avg(parse(flag, "double") if is_text else F.expr(finite_sql(f"double({flag})")))
+
+    totals = claims.agg(
+        F.count("*").alias("rows"),
+        F.count("claim_id").alias("identified"),
+        F.sum(null_cells(claims)).alias("null_cells"),
+        *(mean_of(flag).alias(rate) for rate, flag in _RATES.items()),
     )
+    # Each distinct count scans just its own column. In one aggregate they would share a hash table
+    # of five times the rows, which takes nearly twice as long.
+    for name in ID_COLUMNS:
+        distinct = claims.agg(F.count_distinct(name).alias(name))
+        totals = totals.unionByName(distinct, allowMissingColumns=True)
+    totals = totals.agg(*(F.max(name).alias(name) for name in totals.columns))
+    metrics = {
+        "row_count": "rows",
+        **{f"{name}_unique_count": name for name in ID_COLUMNS},
+        # Rows without a claim id repeat one another.
+        "duplicate_claim_id_count": "rows - claim_id - int(identified < rows)",
+        "null_cell_count": "coalesce(null_cells, 0)",
+        **{rate: rate for rate in _RATES},
+    }
+    return _as_rows(totals, metrics, "value", "double")
 
 
 def estimate_distinct_ids(claims: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Claims may come as text or already typed. Either way a cell is converted to its
 cell that does not convert counts as missing. All rules are checked in one pass.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -112,15 +113,15 @@ def split_valid(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Works on streams too.
     """
-    blamed = ", ".join(
-        f"if({broken}, '{check.column}', NULL)"
-        for check, broken in zip(ROW_CHECKS, _broken_sql(claims), strict=True)
-    )
-    bad_columns = F.expr(f"array_join(sort_array(array_distinct(array({blamed}))), ',')")
-    is_valid = first_failure(claims).isNull()
+    faults = defaultdict(list)
+    for check, broken in zip(ROW_CHECKS, _broken_sql(claims), strict=True):
+        faults[check.column].append(broken)
+    blamed = ", ".join(f"if({' OR '.join(faults[name])}, '{name}', NULL)" for name in sorted(faults))
+    judged = claims.withColumn("bad_columns", F.expr(f"concat_ws(',', {blamed})"))
+    typed = _evaluated_once(typed_claims(claims))
     return (
-        typed_claims(claims.where(is_valid)),
-        claims.where(~is_valid).withColumn("bad_columns", bad_columns),
+        typed.where(first_failure(typed).isNull()),
+        _evaluated_once(judged).where("bad_columns != ''"),
     )
 
 
@@ -134,6 +135,11 @@ def require_valid_features(features: DataFrame) -> None:
         raise ValidationError(f"{unidentified} feature rows have a null identifier", "null_id")
 
 
+def _evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from a generator. Spark would otherwise copy their parsing into a filter."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def _broken_sql(claims: DataFrame) -> list[str]:
     converted = _converted_sql(claims)
     return [check.broken.format(converted[check.column]) for check in ROW_CHECKS]

@@ -6,8 +6,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.errors import ValidationError
-from claimloom.functions.csv_text import MISSING_WORDS
-from claimloom.functions.quoting import name_sql, text_sql
+from claimloom.functions.csv_text import unless_missing_sql
+from claimloom.functions.quoting import name_sql
 from claimloom.sources.filesystem import Location
 from claimloom.sources.tables import Table
 
@@ -46,6 +46,5 @@ def _read_csv(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
     if not probe.where("surplus IS NOT NULL").isEmpty():
         raise ValidationError(f"{location} has lines with more fields than its header", "too_wide")
 
-    words = ", ".join(map(text_sql, MISSING_WORDS))
     names = map(name_sql, cells.columns)
-    return cells.selectExpr(*(f"if({name} IN ({words}), NULL, {name}) AS {name}" for name in names))
+    return cells.selectExpr(*(f"{unless_missing_sql(name)} AS {name}" for name in names))

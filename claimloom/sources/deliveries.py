@@ -13,8 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.csv_text import cell_sql, fields_sql, header_names_sql
-from claimloom.functions.quoting import name_sql
+from claimloom.functions.csv_text import fields_sql, unless_missing_sql
 from claimloom.operators.joins import lookup_join
 from claimloom.schema import CLAIM_COLUMNS
 from claimloom.sources import filesystem
@@ -22,6 +21,8 @@ from claimloom.sources.filesystem import Location
 from claimloom.workspace import stage
 
 CSV_SUFFIX = ".csv"
+# Files below this mean size make for many nearly empty tasks, so their lines are regrouped.
+SMALL_FILE_BYTES = 2**20
 
 
 def is_csv(file_name: Column) -> Column:
@@ -72,8 +73,7 @@ class Deliveries:
             name = F.expr(f"url_decode(replace({entry}, '+', '%2B'))")
 
         text = spark.read.text(os.fspath(location), recursiveFileLookup=True)
-        # Staging fixes the line ids, and ensures that what is landed is what was validated.
-        lines = stage(
+        numbered = (
             text.selectExpr(
                 "_metadata.file_path AS part_id",
                 "_metadata.file_block_start = 0 AS in_first_split",
@@ -82,6 +82,10 @@ class Deliveries:
             .where(is_csv(name))
             .withColumn("line_id", F.monotonically_increasing_id())
         )
+        if filesystem.mean_file_bytes(text) < SMALL_FILE_BYTES:
+            numbered = numbered.hint("rebalance", "line_id")
+        # Staging fixes the line ids, and ensures that what is landed is what was validated.
+        lines = stage(numbered)
         headers = (
             lines.where("in_first_split")
             .groupBy("part_id")
@@ -103,7 +107,7 @@ class Deliveries:
         names = F.col("names")
         layouts = (
             self.parts.where(is_csv(F.col("file_name")))
-            .withColumn("names", F.expr(header_names_sql("header_line")))
+            .withColumn("names", F.expr(fields_sql("header_line")))
             .select(
                 "part_id",
                 "file_id",
@@ -114,15 +118,12 @@ class Deliveries:
                 ).alias("positions"),
             )
         )
-        split = (
+        cells = [unless_missing_sql(f"get(fields, positions[{at}])") for at in range(len(columns))]
+        # One lambda splits the line once, and keeps the generated code small enough to be compiled.
+        bind = f"fields -> struct(size(fields) > width, {', '.join(cells)})"
+        return (
             lookup_join(self.lines.where("line_text != ''"), layouts, ["part_id"], "inner")
             .where("line_id IS DISTINCT FROM header_id")
-            .withColumn("fields", F.expr(fields_sql("line_text")))
-        )
-        picked = split.selectExpr(
-            "file_id",
-            "size(fields) > width AS too_wide",
-            *(f"get(fields, positions[{at}]) AS field_{at}" for at in range(len(columns))),
+            .selectExpr("file_id", f"inline(transform(array({fields_sql('line_text')}), {bind}))")
+            .toDF("file_id", "too_wide", *columns)
         )
-        cells = [f"{cell_sql(f'field_{at}')} AS {name_sql(name)}" for at, name in enumerate(columns)]
-        return picked.selectExpr("file_id", "too_wide", *cells)

@@ -48,3 +48,9 @@ def input_files(scan: DataFrame) -> DataFrame:
     listed = sequences.unsafeWrapArray(scan._jdf.inputFiles())
     uris = DataFrame(spark._jsparkSession.createDataset(listed, encoder).toDF(), spark)
     return uris.selectExpr("replace(value, ':///', ':/') AS file_path")
+
+
+def mean_file_bytes(scan: DataFrame) -> float:
+    """The mean size of the files behind a scan, from the listing that Spark has already made."""
+    total = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return total / max(len(scan._jdf.inputFiles()), 1)

@@ -47,8 +47,8 @@ class StoreVersion:
         ordered.write.partitionBy("entity_type").parquet(f"{self.folder}/features")
 
     def write_lineage(self, lineage: DataFrame) -> None:
-        """Write sorted, so that a lookup by feature id reads one page of each file."""
-        lineage.sortWithinPartitions("feature_id").write.parquet(f"{self.folder}/lineage")
+        """Write the lineage rows."""
+        lineage.write.parquet(f"{self.folder}/lineage")
 
     def write_changes(self, changes: DataFrame) -> None:
         """Write the list of changed rows."""

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimloom.functions.csv_text import cell_sql, header_names_sql
+from claimloom.functions.csv_text import fields_sql, unless_missing_sql
 from claimloom.functions.identifiers import Tokenizer, feature_id
 from claimloom.functions.numeric import exact_sum, four_places_sql, value_text_sql
 from claimloom.functions.parsing import parse_sql
@@ -114,17 +114,18 @@ def test_tokens_are_hmac_and_plans_do_not_show_the_key(spark, capsys, secret):
 def test_fields_are_read_as_python_writes_them(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    assert evaluate(spark, header_names_sql("x"), text.getvalue().splitlines()) == records
+    assert evaluate(spark, fields_sql("x"), text.getvalue().splitlines()) == records
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'say ""a, b"" ' * 50_000
-    assert evaluate(spark, header_names_sql("x"), [f'1,"{note}"']) == [["1", note.replace('""', '"')]]
+    assert evaluate(spark, fields_sql("x"), [f'1,"{note}"']) == [["1", note.replace('""', '"')]]
 
 
 def test_only_exact_words_mean_missing(spark):
     fields = ["NA", '"NA"', "", '""', "#N/A N/A", "na", " NA", '"""NA"""', "none"]
-    assert evaluate(spark, cell_sql("x"), fields) == [None] * 5 + ["na", " NA", '"NA"', "none"]
+    cell = unless_missing_sql(f"({fields_sql('x')})[0]")
+    assert evaluate(spark, cell, fields) == [None] * 5 + ["na", " NA", '"NA"', "none"]
 
 
 def test_quoting_survives_awkward_text(spark):

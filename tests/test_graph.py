@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -54,6 +55,17 @@ def test_communities_recover_cliques_despite_a_hub(spark):
     assert group["lone"] == "lone"
 
 
+def test_a_chain_of_rising_weights_takes_few_levels(spark, monkeypatch):
+    merge_ends = Mock(wraps=graph._merge_ends)
+    monkeypatch.setattr(graph, "_merge_ends", merge_ends)
+    chain = [f"c{n:03}" for n in range(120)]
+    edges = [(a, b, 10 + at) for at, (a, b) in enumerate(pairwise(chain))]
+    groups = graph.communities(*as_graph(spark, edges)).orderBy("node").select("group_id").collect()
+    assert groups == sorted(groups)
+    assert 5 <= len(set(groups)) <= 20
+    assert merge_ends.call_count < 15
+
+
 def test_referral_communities_have_high_modularity(spark, sample_dir):
     found = queries.referral_communities(spark, sample_dir).collect()
     group = {row.provider_id: row.community_id for row in found}
