@@ -78,24 +78,18 @@ def estimate_price_quantiles(claims: DataFrame) -> DataFrame:
 def profile_tiers(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The members, cost, risk and emergency use of each utilization tier."""
     member = catalog.member(rules).only(["utilization_tier", "risk_score", "er_visit_count"])
-    tiers = (
-        measure(claims, member)
-        .groupBy(*feature_columns(member.only(["utilization_tier"])))
+    members = measure(claims, member)
+    cost = exact_sum("total_allowed")
+    return (
+        members.groupBy(*feature_columns(member.only(["utilization_tier"])))
         .agg(
             F.count("*").alias("members"),
-            exact_sum("total_allowed").alias("total_allowed"),
+            cost.alias("total_allowed"),
+            cost.alias("cost_share"),
             F.expr("avg(risk_total / claim_count)").alias("mean_risk_score"),
             F.expr("count_if(er_claims > 0)").alias("er_members"),
         )
-    )
-    # The window spans three rows.
-    return tiers.selectExpr(
-        "utilization_tier",
-        "members",
-        "total_allowed",
-        "try_divide(total_allowed, sum(total_allowed) OVER ()) AS cost_share",
-        "mean_risk_score",
-        "er_members",
+        .withColumn("cost_share", F.try_divide("cost_share", members.agg(cost).scalar()))
     )
 
 

@@ -24,27 +24,25 @@ def build_store(
     spark: SparkSession,
     landing: Location,
     store: Location,
-    outputs: Location,
+    outputs: Location | None = None,
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
 ) -> StoreVersion:
     """Compute all features and replace the store with them and their lineage.
 
-    `outputs` gets the schema manifest and the quality metrics. Nothing is written if the claims or
-    the feature rows fail validation.
+    `outputs`, if given, gets the schema manifest and the quality metrics. Nothing is written if the
+    claims or the feature rows fail validation.
     """
     claims = require_valid_claims(Table(spark, landing).read())
-    built, metrics = concurrently(
-        spark,
-        [
-            lambda: FeatureStore(spark, store, rules).replace(
-                long_features(claims, as_of, rules), as_of
-            ),
-            lambda: dict(measure_quality(claims).collect()),
-        ],
-    )
+
+    def build() -> StoreVersion:
+        return FeatureStore(spark, store, rules).replace(long_features(claims, as_of, rules), as_of)
+
+    if outputs is None:
+        return build()
+    built, metrics = concurrently(spark, [build, lambda: measure_quality(claims).collect()])
     write_manifest(spark, outputs, {"features": built.features, CLAIMS_SOURCE: claims})
-    write_metrics(spark, outputs, metrics)
+    write_metrics(spark, outputs, dict(metrics))
     return built
 
 

@@ -35,5 +35,5 @@ def merge_adjustments(adjustments: DataFrame, landing: Location) -> DataFrame:
 
 def keep_latest_versions(claims: DataFrame, target: Location) -> DataFrame:
     """Write and return a claims table with one row per id; `row_count` tells how many it had."""
-    latest = newest(claims, ["claim_id"], VERSION_ORDER, count_as="row_count")
+    latest = newest(claims.drop("row_count"), ["claim_id"], VERSION_ORDER, count_as="row_count")
     return Table(claims.sparkSession, target).replace(latest)

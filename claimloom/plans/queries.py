@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.features import catalog
 from claimloom.features.compute import long_features
 from claimloom.features.point_in_time import month_ends
 from claimloom.plans.backfill import backfill_snapshots, read_snapshots
@@ -20,7 +19,7 @@ from claimloom.plans.publish import SECRET_SETTING, export_deidentified, publish
 from claimloom.schema import CLAIMS_SOURCE
 from claimloom.sources.reports import read_manifest, read_metrics, write_manifest
 from claimloom.sources.tables import Table, load_table, table_path
-from claimloom.store.storage import FeatureStore, StoreVersion
+from claimloom.store.storage import FeatureStore
 from claimloom.workspace import scratch_folder, scratch_scope
 
 # Made up, and used only for a trial export when the session has no secret. It protects nothing.
@@ -44,12 +43,14 @@ def quarantine_invalid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store from the claims; returns its features table."""
-    return _build(spark, data_dir, scratch_folder(spark, "build")).features
+    home, claims = scratch_folder(spark, "build"), table_path(data_dir, "claims")
+    return build_store(spark, claims, f"{home}/store", f"{home}/outputs").features
 
 
 def build_feature_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store from the claims; returns its lineage table."""
-    return _build(spark, data_dir, scratch_folder(spark, "build")).lineage
+    store = scratch_folder(spark, "store")
+    return build_store(spark, table_path(data_dir, "claims"), store).lineage
 
 
 def schema_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +58,23 @@ def schema_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = scratch_folder(spark, "manifest")
     claims = load_table(spark, data_dir, "claims")
     # Every selection has the same columns, and this one needs no pass over the claims to plan.
-    features = long_features(claims, selection={catalog.member().entity_type: ["age"]})
+    features = long_features(claims, selection={"member": ["age"]})
     write_manifest(spark, outputs, {"features": features, CLAIMS_SOURCE: claims})
     return read_manifest(spark, outputs)
 
 
 def replace_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: build, abandon a rebuild halfway, rebuild; returns rows and their lineage."""
-    home = scratch_folder(spark, "replace")
+    """A recovery drill: build, stop a rebuild between its features and its lineage, and restart it.
+
+    Returns the final features with the number of lineage rows of each.
+    """
+    claims = table_path(data_dir, "claims")
+    store = FeatureStore(spark, scratch_folder(spark, "store"))
     first, second = date(2026, 5, 31), date(2026, 8, 31)
-    store = FeatureStore(spark, f"{home}/store")
-    _build(spark, data_dir, home, as_of=first)
+    build_store(spark, claims, store.location, as_of=first)
     with scratch_scope():
-        store.draft().write_features(long_features(load_table(spark, data_dir, "claims"), second))
-    _build(spark, data_dir, home, as_of=second)
+        store.draft().write_features(long_features(spark.read.parquet(claims), second))
+    build_store(spark, claims, store.location, as_of=second)
 
     final = store.current()
     counts = final.lineage.groupBy("feature_id").agg(F.count("*").alias("lineage_rows"))
@@ -80,7 +84,7 @@ def replace_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store, adjust the claims and refresh it; returns the feature rows that changed."""
     home = scratch_folder(spark, "refresh")
-    _build(spark, data_dir, home)
+    build_store(spark, table_path(data_dir, "claims"), f"{home}/store")
     adjusted = apply_adjustments(
         load_table(spark, data_dir, "claims"), load_table(spark, data_dir, "claim_adjustments")
     )
@@ -121,8 +125,3 @@ def deidentify_claims(spark: SparkSession, data_dir: str, secret: str | None = N
     secret = secret or spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
     claims = load_table(spark, data_dir, "claims")
     return export_deidentified(claims, scratch_folder(spark, "export"), secret)
-
-
-def _build(spark: SparkSession, data_dir: str, home: str, **options: date) -> StoreVersion:
-    claims = table_path(data_dir, "claims")
-    return build_store(spark, claims, f"{home}/store", f"{home}/outputs", **options)

@@ -142,3 +142,23 @@ SELECT claim_id, count(*) AS row_count, count(DISTINCT row({", ".join(CLAIM_COLU
     count(DISTINCT member_id) AS members, {decimal_sum("allowed_amount")} AS total_allowed,
     max(allowed_amount) AS max_allowed
 FROM claims GROUP BY claim_id HAVING count(*) > 1"""
+
+DOUBLE_BILLED_SERVICES_SQL = f"""
+SELECT member_id, provider_id, service_code, service_date, count(*) AS claim_ids,
+    {decimal_sum("allowed_amount")} - max(allowed_amount) AS excess_allowed
+FROM (
+    SELECT DISTINCT ON (member_id, provider_id, service_code, service_date, claim_id) *
+    FROM claims ORDER BY allowed_amount DESC
+) GROUP BY ALL HAVING count(*) > 1"""
+
+ID_SPELLING_VARIANTS_SQL = """
+WITH ids AS (
+    SELECT *, upper(trim(entity_id, ' ')) AS folded
+    FROM (SELECT member_id AS member, provider_id AS provider, service_code AS service_line
+          FROM claims)
+    UNPIVOT (entity_id FOR entity_type IN (member, provider, service_line))
+)
+SELECT entity_type, entity_id, usual_id, count(*) AS claim_count
+FROM ids NATURAL JOIN (
+    SELECT entity_type, folded, mode(entity_id ORDER BY entity_id) AS usual_id FROM ids GROUP BY ALL
+) WHERE entity_id <> usual_id GROUP BY ALL"""

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.features import catalog
 from claimloom.functions.numeric import exact_sum
 from claimloom.functions.quoting import name_sql
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.versions import commonest
 from claimloom.schema import CLAIM_COLUMNS
+from claimloom.workspace import stage
 
 # Contradictions within one claim, as SQL conditions.
 ROW_CONTRADICTIONS = {
@@ -83,3 +85,47 @@ def repeated_claims(claims: DataFrame) -> DataFrame:
         exact_sum("cost").alias("total_allowed"),
         F.max("allowed_amount").alias("max_allowed"),
     )
+
+
+def repeated_services(claims: DataFrame) -> DataFrame:
+    """Services billed under several claim ids, which no check of the ids can find.
+
+    A service is one member, provider, code and day. A claim id counts once, at its greatest price;
+    `excess_allowed` is what all but the dearest claim cost.
+    """
+    service = ["member_id", "provider_id", "service_code", "service_date"]
+    return (
+        claims.groupBy(*service, "claim_id")
+        .agg(F.max("allowed_amount").alias("price"))
+        .groupBy(service)
+        .agg(
+            F.count("*").alias("claim_ids"),
+            (exact_sum("price") - F.max("price")).alias("excess_allowed"),
+        )
+        .where("claim_ids > 1")
+    )
+
+
+def misspelt_ids(claims: DataFrame) -> DataFrame:
+    """Entity ids that differ from a commoner one only by case or surrounding spaces.
+
+    Ids are compared exactly, so each of these is an entity of its own, and its claims are missing
+    from the features of the `usual_id`.
+    """
+    keys = ", ".join(f"'{kind}', {entity.key}" for kind, entity in catalog.entities().items())
+    spellings = stage(
+        claims.selectExpr(f"explode(map({keys})) AS (entity_type, entity_id)")
+        .groupBy("entity_type", "entity_id")
+        .agg(F.count("*").alias("claim_count"))
+        .withColumn("folded", F.upper(F.trim("entity_id")))
+    )
+    usual = (
+        spellings.groupBy("entity_type", "folded")
+        .agg(commonest("entity_id", "claim_count").alias("usual_id"), F.count("*").alias("forms"))
+        .where("forms > 1")
+    )
+    return (
+        lookup_join(spellings, usual, ["entity_type", "folded"], "inner")
+        .where("entity_id != usual_id")
+        .select("entity_type", "entity_id", "usual_id", "claim_count")
+    )

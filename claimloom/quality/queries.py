@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.quality import profiles
 from claimloom.quality.deliveries import check_headers, judge_deliveries
 from claimloom.quality.metrics import estimate_distinct_ids, measure_quality
-from claimloom.quality.profiles import count_contradictions, profile_columns, repeated_claims
 from claimloom.quality.validation import count_violations, judge_batches
 from claimloom.sources.deliveries import Deliveries
 from claimloom.sources.tables import load_table
@@ -45,14 +45,24 @@ def approx_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, and the commonest and longest value of each submitted column."""
-    return profile_columns(load_table(spark, data_dir, "submitted_claims"))
+    return profiles.profile_columns(load_table(spark, data_dir, "submitted_claims"))
 
 
 def claim_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictions in the landed claims that validation lets through."""
-    return count_contradictions(load_table(spark, data_dir, "claims"))
+    return profiles.count_contradictions(load_table(spark, data_dir, "claims"))
 
 
 def duplicate_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim ids that have several rows, as copies or as restatements."""
-    return repeated_claims(load_table(spark, data_dir, "claims"))
+    return profiles.repeated_claims(load_table(spark, data_dir, "claims"))
+
+
+def double_billed_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services that were billed under more than one claim id."""
+    return profiles.repeated_services(load_table(spark, data_dir, "claims"))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose case or spaces split one member, provider or service into several."""
+    return profiles.misspelt_ids(load_table(spark, data_dir, "claims"))

@@ -180,3 +180,17 @@ WITH shares AS (
 SELECT entity_type, feature_name, to_date AS as_of_date, from_date AS previous_date, n_previous,
     n_current, max(abs(previous_below / n_previous - current_below / n_current)) AS distance
 FROM shares WHERE n_previous > 0 AND n_current > 0 GROUP BY ALL"""
+
+CLAIMS_WITH_STORED_FEATURES_SQL = f"""
+SELECT c.member_id, service_date, claim_id, runs.* EXCLUDE (member_id)
+FROM claims c ASOF LEFT JOIN (
+    SELECT * REPLACE (as_of_date::DATE AS as_of_date) FROM ({PIVOT_MEMBER_FEATURES_SQL})
+) runs ON c.member_id = runs.member_id AND service_date >= as_of_date"""
+
+FEATURE_DEMAND_SQL = f"""
+SELECT entity_type, feature_name, count(*) AS requests,
+    count(feature_value) / count(*) AS answered_share,
+    avg(age_days) FILTER (feature_value IS NOT NULL) AS mean_age_days,
+    max(age_days) FILTER (feature_value IS NOT NULL) AS max_age_days
+FROM (SELECT DISTINCT * FROM feature_requests) JOIN ({POINT_IN_TIME_LOOKUP_SQL}) USING (request_id)
+GROUP BY entity_type, feature_name"""

@@ -67,10 +67,26 @@ def values_in_force(features: DataFrame, requests: DataFrame) -> DataFrame:
         *FEATURE_KEY, "as_of_date", "feature_value", "date(as_of_date) AS since"
     )
     return as_of_join(asked, versions, FEATURE_KEY, "day", "since").select(
-        "request_id", "as_of_date", "feature_value", F.datediff("day", "since").alias("age_days")
+        "request_id",
+        *FEATURE_KEY,
+        "as_of_date",
+        "feature_value",
+        F.datediff("day", "since").alias("age_days"),
     )
 
 
+def with_features_in_force(
+    events: DataFrame, features: DataFrame, entity: Entity, day: str
+) -> DataFrame:
+    """Add to each event the typed features of its entity's last run on or before its `day`.
+
+    This gives a model the values that it would have been served then, and nothing learned later.
+    The features are null for an event before the entity's first run.
+    """
+    runs = to_wide(features, entity).withColumn("as_of_date", F.col("as_of_date").cast("date"))
+    return as_of_join(events, runs, [entity.key], day, "as_of_date")
+
+
 def answer_requests(run: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with its `outcome` in one run (hit, miss or invalid) and the row found."""
     found = _matching(run, requests, FEATURE_KEY).drop("as_of_date")

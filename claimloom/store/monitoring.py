@@ -1,4 +1,4 @@
-"""Audits of the stored runs: completeness, lineage, value ranges and drift."""
+"""Audits of the stored runs: completeness, lineage, use, value ranges and drift."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from claimloom.functions.parsing import parse
 from claimloom.operators.running import running
 from claimloom.quality.validation import NO_ROWS, NULL_IDENTIFIER_SQL, require_columns
 from claimloom.schema import ENTITY_KEY, FEATURE_COLUMNS
+from claimloom.store.lookups import values_in_force
 from claimloom.store.runs import in_consecutive_pairs, run_dates
 
 _FEATURE_OF_RUN = ("as_of_date", "entity_type", "feature_name")
@@ -72,6 +73,24 @@ def reconcile_lineage(features: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
+def demand(features: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each feature that was asked for: how often, the share answered, and the answers' age.
+
+    A request is answered if a non-null value was in force on its day.
+    """
+    age = F.when(F.col("feature_value").isNotNull(), F.col("age_days"))
+    return (
+        values_in_force(features, requests)
+        .groupBy("entity_type", "feature_name")
+        .agg(
+            F.count("*").alias("requests"),
+            (F.count(age) / F.count("*")).alias("answered_share"),
+            F.avg(age).alias("mean_age_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
 def profile_values(features: DataFrame) -> DataFrame:
     """For every feature in every run, its nulls and distinct texts, and statistics of its numbers."""
     return (

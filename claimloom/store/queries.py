@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.features import catalog
 from claimloom.rules import DEFAULT_RULES
+from claimloom.schema import FEATURE_KEY
 from claimloom.sources.tables import load_table
 from claimloom.store import history, lookups, monitoring, reports, sql
 from claimloom.store.runs import latest_run
@@ -58,7 +59,15 @@ def lookup_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the stored value that was current on its day."""
-    return lookups.values_in_force(_features(spark, data_dir), _requests(spark, data_dir))
+    answers = lookups.values_in_force(_features(spark, data_dir), _requests(spark, data_dir))
+    return answers.drop(*FEATURE_KEY)
+
+
+def claims_with_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim with the member features that the store held on its service date."""
+    claims = load_table(spark, data_dir, "claims").select("member_id", "service_date", "claim_id")
+    features = _features(spark, data_dir)
+    return lookups.with_features_in_force(claims, features, catalog.member(), "service_date")
 
 
 def pivot_member_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +128,11 @@ def lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reconcile_lineage(_features(spark, data_dir), _lineage(spark, data_dir))
 
 
+def feature_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features applications ask for, and how often and how freshly they are answered."""
+    return monitoring.demand(_features(spark, data_dir), _requests(spark, data_dir))
+
+
 def feature_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every feature in every run."""
     return monitoring.profile_values(_features(spark, data_dir))

@@ -93,3 +93,7 @@ class EventLog(Table):
             key = F.struct(*self.keys)
             dated = dated.join(seen.select(key.alias("_seen")), key == F.col("_seen"), "anti")
         self.append(dated.sortWithinPartitions(_DAY))
+
+    def compact(self) -> None:
+        """Rewrite the many small appends of a long run as one table, while the job is stopped."""
+        self.replace(super().read().hint("rebalance", _DAY).sortWithinPartitions(_DAY))
