@@ -36,13 +36,11 @@ def monthly_cost_by_category(claims: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 
 def lag_triangle(claims: DataFrame) -> DataFrame:
-    """The claims of each service month by the months they took to arrive, and the share complete."""
+    """Each service month's claims by the months they took to arrive, and the share in by then."""
     month = Window.partitionBy("month")
+    lag = "12 * (year(received_at) - year(service_date)) + month(received_at) - month(service_date)"
     cells = claims.groupBy(
-        F.trunc("service_date", "month").alias("month"),
-        F.expr(
-            "12 * (year(received_at) - year(service_date)) + month(received_at) - month(service_date)"
-        ).alias("lag_months"),
+        F.trunc("service_date", "month").alias("month"), F.expr(lag).alias("lag_months")
     ).agg(F.count("*").alias("claim_count"), exact_sum("allowed_amount").alias("total_allowed"))
     arrived = F.sum("claim_count").over(month.orderBy("lag_months"))
     return cells.select(
@@ -98,7 +96,8 @@ def estimate_tiers(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     member = catalog.member(rules).only(["utilization_tier"])
     totals = stage(summarize(claims, member))
     points = [rules.low_tier_quantile, rules.medium_tier_quantile]
-    low, medium = totals.approxQuantile("total_allowed", points, 1 / QUANTILE_ACCURACY) or (0.0, 0.0)
+    cuts = totals.approxQuantile("total_allowed", points, 1 / QUANTILE_ACCURACY)
+    low, medium = cuts or (0.0, 0.0)
     return totals.withColumns({"member_low": F.lit(low), "member_medium": F.lit(medium)}).select(
         "member_id",
         "total_allowed",

@@ -7,8 +7,9 @@ UTILIZATION_TIER_PROFILE_SQL = f"""
 SELECT utilization_tier, count(*) AS members, sum(cost) AS total_allowed,
     sum(cost) / nullif(sum(sum(cost)) OVER (), 0) AS cost_share, avg(risk) AS mean_risk_score,
     count(*) FILTER (er_visit_count > 0) AS er_members
-FROM (SELECT member_id, sum(allowed_amount) AS cost, avg(risk_score) AS risk FROM claims GROUP BY ALL)
-JOIN ({MEMBER_FEATURES_SQL}) USING (member_id) GROUP BY utilization_tier"""
+FROM (
+    SELECT member_id, sum(allowed_amount) AS cost, avg(risk_score) AS risk FROM claims GROUP BY ALL
+) JOIN ({MEMBER_FEATURES_SQL}) USING (member_id) GROUP BY utilization_tier"""
 
 SERVICE_CATEGORY_MONTHLY_COST_SQL = f"""
 SELECT {CATEGORY} AS category, service_month, count(*) AS claim_count,
@@ -51,7 +52,8 @@ SELECT provider_id, sum(allowed_amount) AS observed_cost, sum(usual_cost) AS exp
     observed_cost / nullif(expected_cost, 0) AS cost_ratio,
     sum(readmission_30d)::BIGINT AS observed_readmissions, sum(usual_flag) AS expected_readmissions
 FROM (
-    SELECT *, avg(allowed_amount) OVER code AS usual_cost, avg(readmission_30d) OVER code AS usual_flag
+    SELECT *, avg(allowed_amount) OVER code AS usual_cost,
+        avg(readmission_30d) OVER code AS usual_flag
     FROM claims WINDOW code AS (PARTITION BY service_code)
 ) GROUP BY provider_id"""
 

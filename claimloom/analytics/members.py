@@ -46,7 +46,9 @@ def days_covered(claims: DataFrame, as_of: date = DEFAULT_AS_OF, days: int = 365
 
     def word(offset: int) -> str:
         width = min(_WORD_DAYS, days - offset)
-        low, high = (f"int(least(greatest({end} - {offset}, 0), {width}))" for end in ("start", "stop"))
+        low, high = (
+            f"int(least(greatest({end} - {offset}, 0), {width}))" for end in ("start", "stop")
+        )
         bits = f"bit_or(shiftleft(1L, {high}) - shiftleft(1L, {low}))"
         return f"lpad(bin({bits}), {width}, '0')"
 

@@ -83,8 +83,8 @@ def long_features_sql(claims: str = "claims", as_of: str = "2026-06-09") -> str:
         for entity_type, key, wide in wide_tables
     )
     return f"""
-    SELECT sha256(concat_ws('|', entity_id, entity_type, feature_name, '{as_of}'))[:32] AS feature_id,
-        entity_id, entity_type, feature_name,
+    SELECT sha256(concat_ws('|', entity_id, entity_type, feature_name, '{as_of}'))[:32]
+        AS feature_id, entity_id, entity_type, feature_name,
         if(feature_value = '-0.0', '0.0', feature_value) AS feature_value, '{as_of}' AS as_of_date
     FROM ({stacked})"""
 

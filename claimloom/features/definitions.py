@@ -65,7 +65,7 @@ class Cut:
 
 @dataclass(frozen=True)
 class RankShare:
-    """An entity's ascending rank by the formula `of`, ties averaged, over the number of entities."""
+    """An entity's ascending rank by the formula `of`, ties averaged, over the entity count."""
 
     of: str
 

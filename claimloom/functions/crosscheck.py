@@ -12,9 +12,8 @@ IS_CHRONIC = "diagnosis_code[:3] IN ('E11', 'I10', 'I25', 'I50', 'J45', 'G43')"
 IS_SPECIALIST = (
     "provider_specialty IN ('Cardiology', 'Endocrinology', 'Neurology', 'Orthopedics', 'Radiology')"
 )
-LATEST_RUN = (
-    "(SELECT * FROM stored_features WHERE as_of_date = (SELECT max(as_of_date) FROM stored_features))"
-)
+LATEST_RUN = """(
+    FROM stored_features WHERE as_of_date = (SELECT max(as_of_date) FROM stored_features))"""
 
 
 def number(text: str) -> str:
@@ -30,7 +29,7 @@ def whole(text: str, integer_type: str = "INTEGER") -> str:
 
 def day(text: str) -> str:
     """Text as a date, or null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST({text} AS DATE) END"
+    return rf"if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d'), TRY_CAST({text} AS DATE), NULL)"
 
 
 def decimal_sum(value: str) -> str:

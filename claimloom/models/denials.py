@@ -63,8 +63,8 @@ def score_denials(claims: DataFrame, cutoff: date) -> DataFrame:
 def _log_odds_by_fold(past: DataFrame, name: str, base_rate: float) -> Lookup:
     """Per group, its log-odds of denial without each fold in turn, and last with all of them."""
     without = [
-        _log_odds_sql(f"count_if(denied AND fold != {fold})", f"count_if(fold != {fold})", base_rate)
-        for fold in range(FOLDS + 1)
+        _log_odds_sql(f"count_if(denied AND fold != {own})", f"count_if(fold != {own})", base_rate)
+        for own in range(FOLDS + 1)
     ]
     rates = past.groupBy(f"{name}_key").agg(F.expr(f"array({', '.join(without)})").alias(name))
     return Lookup(rates, [f"{name}_key"])

@@ -45,7 +45,9 @@ def fit_least_squares(examples: DataFrame, inputs: Sequence[str], label: str) ->
 
 
 @scratch_scope()
-def _fit(estimator: Estimator, examples: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
+def _fit(
+    estimator: Estimator, examples: DataFrame, inputs: Sequence[str], label: str
+) -> LinearModel:
     numbers = examples.select(*inputs, F.col(label).cast("double").alias("label"))
     staged, size = stage_and_measure(numbers, F.count("*"))
     if not size:

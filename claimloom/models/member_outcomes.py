@@ -44,7 +44,9 @@ def forecast_costs(claims: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES
     return scoring.select("member_id", "actual_cost", (typical * scale).alias("predicted_cost"))
 
 
-def _examples(claims: DataFrame, cutoff: date, rules: Rules) -> tuple[DataFrame, DataFrame, list[str]]:
+def _examples(
+    claims: DataFrame, cutoff: date, rules: Rules
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """The training rows, the scoring rows and the names of their inputs."""
     today = date_sql(cutoff)
     known = claims.where(f"service_date < {today}")

@@ -37,7 +37,8 @@ def cluster_members(
         "member_id", *(f"double({sql}) AS {name}" for name, sql in dimensions.items())
     )
     moments = F.array(*(F.array(F.avg(name), F.stddev_pop(name)) for name in dimensions))
-    points, scales = stage_and_measure(points, moments)
+    # The seed picks the first centres by position, so a fixed order makes runs repeatable.
+    points, scales = stage_and_measure(points.sortWithinPartitions("member_id"), moments)
     if not any(spread for _, spread in scales):
         return points.selectExpr("member_id", "0 AS segment")
 

@@ -23,9 +23,9 @@ STEPS_PER_BLOCK = 6
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its component: `group_id` (the smallest node) and `group_size`.
 
-    Every node takes the first label, in a random order, within a few hops. Nodes with the same label
-    are merged and the smaller graph is treated alike. Even a long chain takes only a logarithmic
-    number of levels (Bögeholz et al., "In-database connected component analysis", 2020).
+    Every node takes the first label, in a random order, within a few hops. Nodes with the same
+    label are merged and the smaller graph is treated alike. Even a long chain takes only a
+    logarithmic number of levels (Bögeholz et al., "In-database connected component analysis").
     """
     links = _both_ways(edges).drop("weight")
     levels = []
@@ -35,7 +35,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(end, F.lit(level)).alias("order"), F.col(end).alias("leader"))
             for end in ("source", "target")
         ]
-        labels = links.groupBy(F.col("target").alias("node")).agg(F.min(F.least(*ends)).alias("label"))
+        nearest = F.min(F.least(*ends)).alias("label")
+        labels = links.groupBy(F.col("target").alias("node")).agg(nearest)
         for _ in range(HOPS_PER_LEVEL - 1):
             labels = _pass_along(links, labels, spread, F.min("label").alias("label"))
         levels.append(Lookup(labels.select("node", "label.leader"), ["node"]))
@@ -80,8 +81,8 @@ def page_rank(
 
     Nodes without outgoing edges pass their score to all nodes alike, as the damping does. So the
     scores are proportional to the solution of `y = 1 + damping * inflow(y)`, which needs no global
-    sum between steps. Let `base` be what one block of steps makes of zero. If a block moves no `y` by
-    more than some share of its `base`, then no `y` is further than that share from the solution.
+    sum between steps. Let `base` be what one block of steps makes of zero. If a block moves no `y`
+    by more than some share of its `base`, then no `y` is further than that share from the solution.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -114,7 +115,8 @@ def page_rank(
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+    ends = "stack(2, source, target, target, source) AS (source, target)"
+    return edges.selectExpr(ends, "weight")
 
 
 def _add_up(links: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def lookup_join(
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that fill over half a shuffle partition, and the pieces to cut each in.
+    """The hash of each key that fills over half a shuffle partition, and its number of pieces.
 
     There are fewer such keys than twice the number of shuffle partitions.
     """
@@ -61,7 +61,9 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
     largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     total = largest.pop(None, 0)
     loads = {key: rows * partitions / total for key, rows in largest.items()}
-    return {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > 0.5}
+    return {
+        key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > 0.5
+    }
 
 
 def salted_join(

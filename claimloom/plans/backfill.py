@@ -40,7 +40,8 @@ def backfill_snapshots(
 
     def write_snapshot(day: date) -> None:
         measures = compare_with_population(summaries.where(F.col("as_of_date") == day), member)
-        tables[day].replace(measures.select("as_of_date", member.key, *feature_columns(member, day)))
+        snapshot = measures.select("as_of_date", member.key, *feature_columns(member, day))
+        tables[day].replace(snapshot)
 
     concurrently(spark, [partial(write_snapshot, day) for day in pending])
     return pending

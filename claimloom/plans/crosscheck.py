@@ -37,14 +37,15 @@ SELECT feature_id, entity_type, entity_id, feature_name,
         ELSE 'update' END AS change_type,
     o.feature_value AS old_value, n.feature_value AS new_value
 FROM ({long_features_sql()}) o
-FULL JOIN ({long_features_sql("adjusted")}) n USING (feature_id, entity_type, entity_id, feature_name)
+FULL JOIN ({long_features_sql("adjusted")}) n
+    USING (feature_id, entity_type, entity_id, feature_name)
 WHERE change_type <> 'update' OR old_value IS DISTINCT FROM new_value"""
 
 LATEST_CLAIM_VERSIONS_SQL = """
 SELECT claim_id, received_at, allowed_amount, paid_amount, count(*) OVER claim AS row_count
 FROM claims WINDOW claim AS (PARTITION BY claim_id)
-QUALIFY row_number() OVER (claim ORDER BY received_at DESC, allowed_amount DESC, paid_amount DESC) = 1
-"""
+QUALIFY row_number() OVER (
+    claim ORDER BY received_at DESC, allowed_amount DESC, paid_amount DESC) = 1"""
 
 BACKFILL_MEMBER_SNAPSHOTS_SQL = members_per_date_sql("""(
     FROM (

@@ -35,7 +35,7 @@ def ingest_claims(
     """
     in_place = qualified(spark, source) == qualified(spark, landing)
     if in_place and claims_format(source, file_format) != "parquet":
-        raise ValidationError("claims are landed as Parquet, so CSV cannot stay", "unsupported_suffix")
+        raise ValidationError("only Parquet can be landed in place", "unsupported_suffix")
     claims = require_valid_claims(read_claims(spark, source, file_format, multiline))
     landed = claims if in_place else Table(spark, landing).replace(claims)
     write_metrics(spark, outputs, dict(measure_quality(landed).collect()))

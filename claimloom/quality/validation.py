@@ -47,7 +47,8 @@ NULL_IDENTIFIER_SQL = "feature_id IS NULL OR entity_id IS NULL OR feature_name I
 def require_columns(table: DataFrame, required: Iterable[str], name: str) -> None:
     """Fail unless `table` has every required column, in exactly that spelling."""
     if missing := tuple(sorted(set(required).difference(table.columns))):
-        raise ValidationError(f"{name} lack columns: {', '.join(missing)}", MISSING_COLUMNS, missing)
+        message = f"{name} lack columns: {', '.join(missing)}"
+        raise ValidationError(message, MISSING_COLUMNS, missing)
 
 
 def typed_claims(claims: DataFrame) -> DataFrame:
@@ -116,8 +117,8 @@ def split_valid(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     faults = defaultdict(list)
     for check, broken in zip(ROW_CHECKS, _broken_sql(claims), strict=True):
         faults[check.column].append(broken)
-    blamed = ", ".join(f"if({' OR '.join(faults[name])}, '{name}', NULL)" for name in sorted(faults))
-    judged = claims.withColumn("bad_columns", F.expr(f"concat_ws(',', {blamed})"))
+    blamed = [F.when(F.expr(" OR ".join(faults[name])), name) for name in sorted(faults)]
+    judged = claims.withColumn("bad_columns", F.concat_ws(",", *blamed))
     typed = _evaluated_once(typed_claims(claims))
     return (
         typed.where(first_failure(typed).isNull()),

@@ -15,7 +15,7 @@ FORMAT_OF_SUFFIX = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
 
 def claims_format(location: Location, stated: str | None = None) -> str:
-    """`csv` or `parquet`: the `stated` format, or else the one that the suffix names in any case."""
+    """`csv` or `parquet`: the `stated` format, or else that of the suffix, in any case."""
     found = stated or FORMAT_OF_SUFFIX.get(PurePosixPath(location).suffix.lower())
     if found not in FORMAT_OF_SUFFIX.values():
         suffixes = ", ".join(FORMAT_OF_SUFFIX)

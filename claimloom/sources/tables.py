@@ -18,6 +18,9 @@ from claimloom.operators.versions import newest
 from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
 
+# Versions that readers merge before a writer folds them into one.
+COMPACT_AFTER = 16
+
 _REPLACES = "replaces"
 _ADDS = "adds"
 
@@ -118,7 +121,7 @@ class KeyedTable(Table):
         location: Location,
         keys: Sequence[str],
         order_by: Sequence[str],
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, location)
         self.keys = keys

@@ -92,7 +92,7 @@ def demand(features: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def profile_values(features: DataFrame) -> DataFrame:
-    """For every feature in every run, its nulls and distinct texts, and statistics of its numbers."""
+    """Per feature and run, its nulls and distinct texts, and statistics of its numbers."""
     return (
         features.withColumn("number", parse("feature_value", "double"))
         .groupBy(*_FEATURE_OF_RUN)

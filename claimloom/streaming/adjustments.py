@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.joins import Lookup, lookup_join
-from claimloom.operators.versions import newest
 from claimloom.plans.corrections import ADJUSTMENT_ORDER
 from claimloom.sources.filesystem import Location
-from claimloom.sources.tables import Versions
+from claimloom.sources.tables import COMPACT_AFTER, Versions
 from claimloom.streaming.runtime import Schedule
 
 # Compared as a struct, the greater decision is the newer.
@@ -21,13 +20,15 @@ class ServiceLedger:
     """Claim counts and costs per service, starting from `claims` and moved by adjustments.
 
     A version holds the totals and the decisions that led to them, and commits both at once. An
-    adjustment that is no newer than its claim's recorded decision is ignored, so none applies twice.
+    adjustment no newer than its claim's recorded decision is ignored, so none applies twice. After
+    `compact_after` versions, one takes over all standing decisions.
     """
 
-    def __init__(self, claims: DataFrame, location: Location):
+    def __init__(self, claims: DataFrame, location: Location, compact_after: int = COMPACT_AFTER):
         self.spark = claims.sparkSession
         self.claims = claims.select("claim_id", "service_code", "allowed_amount")
         self.versions = Versions(self.spark, location)
+        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """`frequency_annual` and `avg_cost` of every service that still has claims."""
@@ -49,21 +50,25 @@ class ServiceLedger:
                 _entries(winners.select("decision.*").where("NOT is_void"), 1),
             ]
             _add_up(reduce(DataFrame.unionByName, entries)).write.parquet(f"{folder}/totals")
+        if len(self.versions.live()) > self.compact_after:
+            with self.versions.writing() as folder:
+                _standing(self._decisions()).write.parquet(f"{folder}/decisions")
+                self._totals().write.parquet(f"{folder}/totals")
 
     def _winners(self, adjustments: DataFrame) -> DataFrame:
         """The claims with a newer `decision` among the adjustments, and the one `overruled`."""
-        offers = adjustments.select("claim_id", F.struct(*_DECISION).alias("decision"))
-        offers = newest(offers, ["claim_id"], ["decision"])
-        if not (folders := self.versions.live()):
-            return offers.withColumn("overruled", F.lit(None).cast(offers.schema["decision"].dataType))
-        offered = Lookup(offers, ["claim_id"])
-        recorded = self.spark.read.parquet(*(f"{folder}/decisions" for folder in folders))
-        standing = (
-            offered.join(recorded, "semi").groupBy("claim_id").agg(F.max("decision").alias("overruled"))
-        )
-        return offered.rows.join(standing, "claim_id", "left").where(
-            "overruled IS NULL OR decision > overruled"
-        )
+        offers = _standing(adjustments.select("claim_id", F.struct(*_DECISION).alias("decision")))
+        if self.versions.live():
+            offered = Lookup(offers, ["claim_id"])
+            offers, earlier = offered.rows, _standing(offered.join(self._decisions(), "semi"))
+        else:
+            earlier = offers.limit(0)
+        compared = offers.join(earlier.toDF("claim_id", "overruled"), "claim_id", "left")
+        return compared.where("overruled IS NULL OR decision > overruled")
+
+    def _decisions(self) -> DataFrame:
+        folders = [f"{folder}/decisions" for folder in self.versions.live()]
+        return self.spark.read.parquet(*folders).select("claim_id", "decision")
 
     def _totals(self) -> DataFrame:
         if folders := self.versions.live():
@@ -78,11 +83,14 @@ def start_adjustments(
     return schedule.for_each_batch(adjustments, "adjustments", ledger.apply)
 
 
+def _standing(decisions: DataFrame) -> DataFrame:
+    return decisions.groupBy("claim_id").agg(F.max("decision").alias("decision"))
+
+
 def _entries(claims: DataFrame, sign: int) -> DataFrame:
     """Claims as signed entries. As decimals, even a vast mistaken amount cancels without trace."""
-    return claims.selectExpr(
-        "service_code", f"{sign}L AS claims", f"CAST({sign} * allowed_amount AS decimal(38, 8)) AS cost"
-    )
+    cost = f"CAST({sign} * allowed_amount AS decimal(38, 8))"
+    return claims.selectExpr("service_code", f"{sign}L AS claims", f"{cost} AS cost")
 
 
 def _add_up(entries: DataFrame) -> DataFrame:

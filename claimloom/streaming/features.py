@@ -51,7 +51,9 @@ def provider_month_table(spark: SparkSession, location: Location) -> KeyedTable:
     return KeyedTable(spark, location, ["provider_id", "service_month"], ["claim_count"])
 
 
-def start_provider_rates(claims: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def start_provider_rates(
+    claims: DataFrame, table: KeyedTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep a `provider_month_table` current."""
     months = (
         claims.groupBy("provider_id", F.trunc("service_date", "month").alias("service_month"))

@@ -19,11 +19,13 @@ def start_ingest(
 
     Spark's file sink commits each row exactly once.
     """
+
+    def start(rows: DataFrame, location: Location, name: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", str(location))
+        return schedule.start(writer, name)
+
     valid, invalid = split_valid(submissions)
-    return [
-        schedule.start(rows.writeStream.format("parquet").option("path", str(location)), name)
-        for name, rows, location in (("landing", valid, landing), ("quarantine", invalid, quarantine))
-    ]
+    return [start(valid, landing, "landing"), start(invalid, quarantine, "quarantine")]
 
 
 def daily_quality_table(spark: SparkSession, location: Location) -> KeyedTable:

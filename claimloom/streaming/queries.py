@@ -46,8 +46,8 @@ def stream_frequent_er_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of feature requests as answered from the latest run."""
-    requests, runs = table_path(data_dir, "feature_requests"), table_path(data_dir, "stored_features")
-    log = _catch_up(spark, jobs.serve, requests, runs)
+    requests = table_path(data_dir, "feature_requests")
+    log = _catch_up(spark, jobs.serve, requests, table_path(data_dir, "stored_features"))
     return log.select("request_id", "outcome", "feature_id", "feature_value")
 
 

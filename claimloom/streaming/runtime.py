@@ -26,7 +26,8 @@ def read_arrivals(
     system, path = filesystem.resolve(spark, location)
     if system.isFile(path):
         # The file source takes folders and patterns only.
-        return reader.parquet(f"{path.getParent().toString()}/{{{path.getName()}}}")
+        folder, _, name = filesystem.qualified(spark, location).rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}")
     return reader.parquet(os.fspath(location))
 
 

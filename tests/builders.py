@@ -52,7 +52,9 @@ def arrow_table(rows: Iterable[Mapping | tuple], columns: str) -> pa.Table:
     """Rows as an Arrow table with columns given as in Spark, such as `id int, name string`."""
     fields = [column.split() for column in columns.split(",")]
     layout = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    named = [dict(zip(layout.names, row, strict=True)) if isinstance(row, tuple) else row for row in rows]
+    named = [
+        dict(zip(layout.names, row, strict=True)) if isinstance(row, tuple) else row for row in rows
+    ]
     return pa.Table.from_pylist(named, layout)
 
 

@@ -29,7 +29,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
-    """The same rows in any order. Doubles may differ by the noise of a different order of adding."""
+    """The same rows in any order. Doubles may differ by the noise of another order of adding."""
     if isinstance(expected, DataFrame):
         assert result.dtypes == expected.dtypes
         expected = expected.collect()

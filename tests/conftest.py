@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom.session import build_session
 from tests.builders import settings
 from tests.odd_tables import write_odd_tables
+from tests.plan_shapes import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +30,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, many slices, hot keys found."""
+    """Make small tables take the paths of large ones: no broadcasts, many slices, salted keys.
+
+    The plan of every table that is written meanwhile must be fit for a large cluster.
+    """
+    write_parquet = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write_parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     monkeypatch.setattr("claimloom.operators.joins.HOT_KEY_SAMPLE", 1.0)
     overrides = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

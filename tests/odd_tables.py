@@ -17,11 +17,18 @@ from claimloom.features import catalog
 from tests.builders import FEATURES_SCHEMA, LINEAGE_SCHEMA, arrow_table, as_text
 
 # The last two are ordered differently by code point and by UTF-16 unit.
-MEMBERS = ["hot", "m1", "M1", "m1 ", "", "é", "a|b", "NA", *(f"m{n}" for n in range(2, 25)), "～", "😀"]
+MEMBERS = ["hot", "m1", "M1", "m1 ", "", "é", "a|b", "NA"]
+MEMBERS += [*(f"m{n}" for n in range(2, 25)), "～", "😀"]
 PROVIDERS = ["hub", "p1", "P1", "", *(f"p{n}" for n in range(2, 20)), "～", "😀"]
 CODES = ["99213", "00100", "100", "9", "99", "8", "70001", "J1", "j1", " 99", "", "97110"]
 ENTITY_IDS = {"member": MEMBERS, "provider": PROVIDERS, "service_line": CODES}
-BOUNDARY_DAYS = [date(2025, 2, 28), date(2025, 6, 9), date(2025, 8, 31), date(2025, 12, 9), date(2026, 6, 9)]
+BOUNDARY_DAYS = [
+    date(2025, 2, 28),
+    date(2025, 6, 9),
+    date(2025, 8, 31),
+    date(2025, 12, 9),
+    date(2026, 6, 9),
+]
 ODD_NUMBERS = [
     *("30.0", "+8.50", ".75", "5.", "1.2e+02", " 7 ", "-0", "-1", "1E1", "2147483647"),
     *("2147483648", "0.5", "1e999", "NaN", "nan", "inf", "Infinity", "30d", "1f", "0x10", "1,250"),
@@ -75,7 +82,7 @@ def _claim(rng: Random) -> dict:
     pick = rng.choice
     served = pick(BOUNDARY_DAYS) + timedelta(pick([-400, -30, -29, -1, 0, 0, 1, 15]))
     provider = _skewed(rng, PROVIDERS)
-    specialties = [None] if provider in ("p2", "p3") else ["Cardiology", "cardiology", "Lab", "", None]
+    specialties = ["Cardiology", "cardiology", "Lab", "", None]
     return {
         "claim_id": _skewed(rng, [f"c{n}" for n in range(300)] + ["C1", ""]),
         "member_id": _skewed(rng, MEMBERS),
@@ -83,7 +90,7 @@ def _claim(rng: Random) -> dict:
         "service_code": _skewed(rng, CODES),
         "service_date": served,
         "member_birth_date": pick([date(1970, 6, 9)] * 20 + [date(1900, 1, 1), date(2030, 1, 1)]),
-        "provider_specialty": pick(specialties),
+        "provider_specialty": pick([None] if provider in ("p2", "p3") else specialties),
         "allowed_amount": 0.1 if provider < "p14" else pick([0.0, 0.1, 0.2, 99.99, 12500000.37]),
         "paid_amount": pick([0.0, -5.25, 0.1, 80.0]),
         "days_supply": pick([0, 0, 0, 0, 1, 30, 62, -10] * 5 + [2**31 - 1, -(2**31)]),
@@ -103,7 +110,9 @@ def _claim(rng: Random) -> dict:
 
 
 def _adjustments(rng: Random, count: int) -> list[dict]:
-    rows = [{**_claim(rng), "adjustment_id": n, "is_void": rng.random() < 0.3} for n in range(count)]
+    rows = [
+        {**_claim(rng), "adjustment_id": n, "is_void": rng.random() < 0.3} for n in range(count)
+    ]
     return _with_copies(rng, rows)
 
 
@@ -159,12 +168,13 @@ def _features(rng: Random) -> list[tuple]:
         "specialty": ["Cardiology", "Lab", "", None],
         "outlier_flag": ["1", "1", "0", "1.0", " 1", None],
     }
+    numbers = ["1", "1.0", "0.25", "3"] * 15 + ODD_NUMBERS
     rows = []
     for run in RUNS:
         for entity_type, entity in catalog.entities().items():
             for entity_id in rng.sample(ENTITY_IDS[entity_type], len(ENTITY_IDS[entity_type]) - 2):
                 for name in (feature.name for feature in entity.features if rng.random() < 0.95):
-                    value = rng.choice(labels.get(name, ["1", "1.0", "0.25", "3"] * 15 + ODD_NUMBERS))
+                    value = rng.choice(labels.get(name, numbers))
                     key = f"{entity_id}|{entity_type}|{name}|{run}" + rng.choice([""] * 30 + ["?"])
                     row_id = hashlib.sha256(key.encode()).hexdigest()[:32]
                     rows.append((row_id, entity_id, entity_type, name, value, run))
@@ -175,8 +185,9 @@ def _features(rng: Random) -> list[tuple]:
 
 def _lineage(rng: Random, features: list[tuple]) -> list[tuple]:
     ids = [rng.choice([row[0]] * 20 + ["orphan"]) for row in features]
+    times = [f"2026-01-0{day}T00:00+00:00" for day in (1, 2, 3)]
     rows = [
-        (row_id, "raw_claims", rng.choice(["select\n1", None]), f"2026-01-0{rng.randint(1, 3)}T00:00+00:00")
+        (row_id, "raw_claims", rng.choice(["select\n1", None]), rng.choice(times))
         for row_id in ids
         for _ in range(rng.choice([0, 1, 1, 1, 2]))
     ]

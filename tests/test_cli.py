@@ -22,9 +22,10 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_ingest_build_adjust_and_serve(spark, tmp_path, run, capsys):
     claims(spark, claim(risk_score=2.5)).write.parquet(f"{tmp_path}/in.parquet")
-    frame(spark, [adjustment(1, risk_score=3.5)], ADJUSTMENTS_SCHEMA).write.parquet(f"{tmp_path}/fix")
+    correction = adjustment(1, risk_score=3.5)
+    frame(spark, [correction], ADJUSTMENTS_SCHEMA).write.parquet(f"{tmp_path}/fix")
     request = (1, "member", "m1", "risk_score", ORDINARY_CLAIM["received_at"])
-    frame(spark, [request], REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/requests")
+    frame(spark, [request], REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/asked")
 
     assert run("ingest --input @/in.parquet --landing @/claims --outputs @/out") == 0
     assert run("build --landing @/claims --store @/store --outputs @/out --as-of 2026-03-01") == 0
@@ -40,13 +41,14 @@ def test_ingest_build_adjust_and_serve(spark, tmp_path, run, capsys):
 
     assert run("publish --store @/store --target @/serving") == 0
     assert Table(spark, tmp_path / "serving").read().count() == 23
-    assert run("stream serve --input @/requests --base @/store --target @/log --checkpoint @/ck") == 0
+    assert run("stream serve --input @/asked --base @/store --target @/log --checkpoint @/ck") == 0
     assert_rows(Table(spark, tmp_path / "log").read()["outcome", "feature_value"], [("hit", "3.5")])
 
 
 def test_backfill_and_export(spark, tmp_path, run):
     Table(spark, tmp_path / "claims").replace(claims(spark, claim()))
-    assert run("backfill --landing @/claims --target @/past --first 2026-01-01 --last 2026-02-01") == 0
+    months = "--first 2026-01-01 --last 2026-02-01"
+    assert run(f"backfill --landing @/claims --target @/past {months}") == 0
     assert read_snapshots(spark, tmp_path / "past").count() == 2
 
     with pytest.raises(SystemExit, match="secret"):
@@ -59,7 +61,7 @@ def test_backfill_and_export(spark, tmp_path, run):
     assert Table(spark, tmp_path / "export").read().count() == 1
 
 
-def test_a_bad_row_fails_a_strict_ingest_and_is_set_aside_by_a_lenient_one(spark, tmp_path, run, capsys):
+def test_a_bad_row_fails_a_strict_ingest_only(spark, tmp_path, run, capsys):
     (tmp_path / "in.csv").write_text("\n".join([HEADER, csv_line(), csv_line(allowed_amount=-1)]))
     assert run("ingest --input @/in.csv --landing @/claims --outputs @/out") == 1
     assert "negative_amount" in capsys.readouterr().err

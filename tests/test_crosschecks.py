@@ -17,6 +17,7 @@ from claimloom.streaming import crosscheck as streaming_sql
 from claimloom.streaming import queries as streaming
 from tests.builders import settings
 from tests.comparison import assert_matches_sql
+from tests.plan_shapes import assert_scalable
 
 SQL_OF_QUERY = {
     plans.ingest_claims_parquet: plans_sql.INGEST_CLAIMS_PARQUET_SQL,
@@ -113,7 +114,9 @@ def test_on_sample_data(spark, sample_dir, query, sql):
 @pytest.mark.usefixtures("as_if_large")
 def test_on_odd_rows_in_another_time_zone(spark, odd_dir, query, sql):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+        result = query(spark, odd_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, sql, odd_dir)
 
 
 @each_query

@@ -41,7 +41,7 @@ def test_members_per_provider_and_quarter(spark, data_dir, claims):
 
 
 def test_price_quantiles(spark, data_dir, claims):
-    prices = {code: group.to_numpy() for code, group in claims.groupby("service_code").allowed_amount}
+    prices = dict(list(claims.groupby("service_code").allowed_amount))
     rows = queries.approx_service_cost_quantiles(spark, data_dir).collect()
     assert {row.service_code: row.claim_count for row in rows} == {
         code: len(values) for code, values in prices.items()
@@ -55,11 +55,12 @@ def test_price_quantiles(spark, data_dir, claims):
 def test_utilization_tiers(spark, data_dir, claims):
     tiers = queries.approx_utilization_tiers(spark, data_dir).toPandas().set_index("member_id")
     totals = tiers.total_allowed
-    assert totals.to_dict() == pytest.approx(claims.groupby("member_id").allowed_amount.sum().to_dict())
+    exact = claims.groupby("member_id").allowed_amount.sum()
+    assert totals.to_dict() == pytest.approx(exact.to_dict())
     (low,), (medium,) = tiers.low_cut.unique(), tiers.medium_cut.unique()
     assert_near_quantile(totals, low, 0.33)
     assert_near_quantile(totals, medium, 0.66)
-    expected = ["low" if total <= low else "medium" if total <= medium else "high" for total in totals]
+    expected = ["low" if cost <= low else "medium" if cost <= medium else "high" for cost in totals]
     assert list(tiers.utilization_tier) == expected
 
 

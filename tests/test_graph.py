@@ -51,7 +51,8 @@ def test_communities_recover_cliques_despite_a_hub(spark):
     edges += [(name, "hub", 2) for clique in cliques for name in clique]
     found = graph.communities(*as_graph(spark, edges, ["lone"]))
     group = {row.node: row.group_id for row in found.collect()}
-    assert [{group[name] for name in clique} for clique in cliques] == [{"a0"}, {"b0"}, {"c0"}, {"d0"}]
+    for clique in cliques:
+        assert {group[name] for name in clique} == {clique[0]}
     assert group["lone"] == "lone"
 
 
@@ -69,7 +70,8 @@ def test_a_chain_of_rising_weights_takes_few_levels(spark, monkeypatch):
 def test_referral_communities_have_high_modularity(spark, sample_dir):
     found = queries.referral_communities(spark, sample_dir).collect()
     group = {row.provider_id: row.community_id for row in found}
-    nodes, edges = (table.collect() for table in referral_graph(load_table(spark, sample_dir, "claims")))
+    claims = load_table(spark, sample_dir, "claims")
+    nodes, edges = (table.collect() for table in referral_graph(claims))
     assert sorted(row.provider_id for row in found) == sorted(row.node for row in nodes)
     assert {row.community_id: row.community_size for row in found} == Counter(group.values())
 
@@ -97,7 +99,8 @@ def test_referral_influence_is_within_a_percent_of_the_solution(spark, request,
 
 def test_page_rank_reaches_the_end_of_a_chain_below_a_hub(spark):
     chain = [f"c{n:02}" for n in range(30)]
-    edges = [(f"leaf{n}", chain[0], 1) for n in range(200)] + [(a, b, 1) for a, b in pairwise(chain)]
+    edges = [(f"leaf{n}", chain[0], 1) for n in range(200)]
+    edges += [(a, b, 1) for a, b in pairwise(chain)]
     scores = dict(graph.page_rank(*as_graph(spark, edges)).collect())
     assert scores == pytest.approx(solved_page_rank(sorted(scores), edges), rel=0.01)
 

@@ -147,7 +147,8 @@ def test_a_stopped_build_leaves_the_earlier_store(spark, monkeypatch, landing, s
 def test_stored_lineage_covers_every_feature_row(spark, odd_dir):
     lineage = queries.build_feature_lineage(spark, odd_dir)
     features = long_features(load_table(spark, odd_dir, "claims"))
-    assert_rows(lineage.where("calculation_sql != ''").select("feature_id"), features.select("feature_id"))
+    explained = lineage.where("calculation_sql != ''")
+    assert_rows(explained.select("feature_id"), features.select("feature_id"))
     (stamp,) = lineage.select("last_updated").distinct().collect()
     assert datetime.fromisoformat(stamp[0]).utcoffset().total_seconds() == 0
 
@@ -246,5 +247,6 @@ def test_the_lineage_sample_and_the_order_of_the_quality_report(spark, odd_dir):
     assert sample.count() == 5
     assert sample.exceptAll(load_table(spark, odd_dir, "stored_lineage")[sample.columns]).isEmpty()
 
-    scores = [row.quality_score_cms for row in store_queries.quality_leaders(spark, odd_dir).collect()]
+    leaders = store_queries.quality_leaders(spark, odd_dir).collect()
+    scores = [row.quality_score_cms for row in leaders]
     assert scores == sorted(scores, key=lambda score: (score is None, -(score or 0)))

@@ -64,25 +64,29 @@ def test_denial_scores_ignore_the_outcomes_of_the_scored_claims(spark, odd_dir):
 def test_member_forecasts_ignore_later_claims(spark, odd_dir, model):
     landed = load_table(spark, odd_dir, "claims")
     earlier = landed.where(F.col("service_date") < CUTOFF)
-    assert_rows(*(model(rows, CUTOFF).drop("readmitted", "actual_cost") for rows in (landed, earlier)))
+    outcomes = ("readmitted", "actual_cost")
+    assert_rows(*(model(rows, CUTOFF).drop(*outcomes) for rows in (landed, earlier)))
 
 
 @pytest.mark.parametrize("model", [score_denials, score_readmissions, forecast_costs])
 @pytest.mark.parametrize("first_day", [date(2025, 1, 1), date(2025, 12, 1), date(2026, 1, 1)])
 def test_little_or_no_history_still_gives_finite_scores(spark, model, first_day):
     unseen = claim(provider_id="new", service_code="new", place_of_service=None, risk_score=-3.0)
-    scores = [row[-1] for row in model(claims(spark, claim(service_date=first_day), unseen), CUTOFF).collect()]
+    landed = claims(spark, claim(service_date=first_day), unseen)
+    scores = [row[-1] for row in model(landed, CUTOFF).collect()]
     assert all(0 <= score < float("inf") for score in scores)
 
 
 def test_segments_are_compact(spark, sample_dir):
-    members = pd.read_parquet(table_path(sample_dir, "claims")).groupby("member_id")
+    landed = pd.read_parquet(table_path(sample_dir, "claims"))
+    landed["days_lived"] = [(date(2026, 6, 9) - born).days for born in landed.member_birth_date]
+    members = landed.assign(is_er=landed.place_of_service == "ER").groupby("member_id")
     points = pd.DataFrame(
         {
-            "age": members.member_birth_date.min().map(lambda born: int((date(2026, 6, 9) - born).days / 365.25)),
+            "age": np.trunc(members.days_lived.max() / 365.25),
             "risk": members.risk_score.mean(),
             "claims": np.log1p(members.size()),
-            "emergencies": np.log1p(members.place_of_service.agg(lambda places: (places == "ER").sum())),
+            "emergencies": np.log1p(members.is_er.sum()),
             "cost": np.log1p(members.allowed_amount.sum()),
         }
     )

@@ -49,10 +49,8 @@ def test_broadcast_depends_on_the_size_in_memory_not_on_disk(spark):
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_running_aggregates_equal_window_functions(spark, group_by):
     rng = Random(1)
-    cells = [
-        (rng.choice(["hot"] * 5 + [None, None, "a", "z"]), rng.randrange(150), rng.choice([None, -2, 5]))
-        for _ in range(600)
-    ]
+    keys = ["hot"] * 5 + [None, None, "a", "z"]
+    cells = [(rng.choice(keys), rng.randrange(150), rng.choice([None, -2, 5])) for _ in range(600)]
     rows = frame(spark, cells, "key string, at int, x bigint").withColumn("y", F.expr("x * at"))
     group = Window.partitionBy(*group_by)
     expected = rows.select(
@@ -108,7 +106,8 @@ def test_quantiles_of_nothing_and_out_of_range(spark):
 
 
 def test_newest_keeps_one_whole_row(spark):
-    rows = frame(spark, [("old", 1, 1), (None, 1, 2), ("only", 2, 1)], "note string, key int, at int")
+    versions = [("old", 1, 1), (None, 1, 2), ("only", 2, 1)]
+    rows = frame(spark, versions, "note string, key int, at int")
     assert_rows(newest(rows, ["key"], ["at"], count_as="n"), [(None, 1, 2, 2), ("only", 2, 1, 1)])
 
 
@@ -120,7 +119,8 @@ def test_commonest_skips_nulls_and_breaks_ties_by_code_point(spark):
 
 def test_as_of_join_takes_the_version_of_the_day_and_never_a_later_one(spark):
     first, second, third, fourth = (date(2026, 1, day) for day in (1, 2, 3, 4))
-    versions = frame(spark, [("a", second, "v1"), ("a", fourth, None)], "k string, since date, v string")
+    values = [("a", second, "v1"), ("a", fourth, None)]
+    versions = frame(spark, values, "k string, since date, v string")
     days = [("a", first), ("a", second), ("a", third), ("a", fourth), (None, third)]
     assert_rows(
         as_of_join(frame(spark, days, "k string, day date"), versions, ["k"], "day", "since"),

@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from claimloom.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
 from claimloom.sources.tables import Versions, load_table, table_path
 from claimloom.streaming import crosscheck, features
+from claimloom.streaming.adjustments import ServiceLedger
+from claimloom.streaming.intake import distinct_claims_log
 from claimloom.streaming.jobs import STREAM_JOBS, StreamLocations
 from claimloom.streaming.runtime import Schedule, await_all, read_arrivals
-from tests.builders import arrow_table, claim
+from tests.builders import arrow_table, claim, claims
 from tests.comparison import assert_matches_sql, assert_rows
 
 # For each job: its input, its base, and the SQL for its final table.
@@ -36,7 +38,7 @@ def deliveries(odd_dir, table, inbox):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_crashes_before_and_after_a_commit_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_crashes_around_a_commit_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
     source, base, sql = CASES[name]
     at = StreamLocations(tmp_path / "inbox", tmp_path / "out", base and table_path(odd_dir, base))
     schedule, commit = Schedule(tmp_path / "checkpoint"), Versions.commit
@@ -53,9 +55,10 @@ def test_crashes_before_and_after_a_commit_change_nothing(spark, odd_dir, tmp_pa
     STREAM_JOBS[name](spark, at, schedule)
     next(arrivals)
     for failure in (crash, commit_and_crash):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Versions, "commit", failure)
-            STREAM_JOBS[name](spark, at, schedule)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                STREAM_JOBS[name](spark, at, schedule)
     next(arrivals)
     # The log of answers also repeats each request, which the SQL leaves out.
     final = STREAM_JOBS[name](spark, at, schedule).drop(*FEATURE_KEY, "requested_at")
@@ -72,6 +75,24 @@ def test_restarted_ingest_puts_every_submission_in_exactly_one_table(spark, odd_
     assert_rows(spark.read.parquet(f"{at.target}/quarantine").drop("bad_columns"), rest)
 
 
+def test_a_compacted_ledger_still_knows_its_decisions(spark, odd_dir, tmp_path):
+    ledger = ServiceLedger(load_table(spark, odd_dir, "claims"), tmp_path, compact_after=1)
+    parts = sorted(Path(table_path(odd_dir, "claim_adjustments")).iterdir())
+    for part in [*parts, parts[0]]:
+        ledger.apply(spark.read.parquet(str(part)))
+    assert len(ledger.versions.live()) == 1
+    assert_matches_sql(ledger.read(), crosscheck.STREAM_APPLY_ADJUSTMENTS_SQL, odd_dir)
+
+
+def test_a_compacted_log_still_drops_copies(spark, tmp_path):
+    log = distinct_claims_log(spark, tmp_path)
+    original, restated = claim(), claim(allowed_amount=5.0)
+    log.add(claims(spark, original))
+    log.compact()
+    log.add(claims(spark, original, restated))
+    assert_rows(log.read(), claims(spark, original, restated))
+
+
 def test_a_late_claim_creates_and_raises_alerts(spark, tmp_path):
     inbox, start = tmp_path / "inbox", date(1969, 12, 20)
     inbox.mkdir()

@@ -45,7 +45,8 @@ def test_the_first_broken_rule_rejects_all_claims(spark, flaws, failure):
 
 def test_missing_columns_come_before_missing_rows(spark):
     renamed = claims(spark).drop("claim_id").withColumnRenamed("risk_score", "RISK_SCORE")
-    assert failure_of(require_valid_claims, renamed) == ("missing_columns", "claim_id", "risk_score")
+    failure = failure_of(require_valid_claims, renamed)
+    assert failure == ("missing_columns", "claim_id", "risk_score")
     assert failure_of(require_valid_claims, claims(spark)) == ("no_rows",)
 
 
