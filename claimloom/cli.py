@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.errors import ValidationError
@@ -172,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns the exit status, which is 1 if the data was rejected."""
+    """Run one command. Returns the exit status, which is 1 for bad or missing input."""
     args = build_parser().parse_args(argv)
     spark = build_session(extra=STREAMING_SETTINGS if args.command == "stream" else None)
     try:
@@ -180,6 +181,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValidationError as error:
         print(f"rejected: {error}", file=sys.stderr)
         return 1
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return 1
+    except AnalysisException as error:
+        print(error.getMessage(), file=sys.stderr)
+        return 1
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

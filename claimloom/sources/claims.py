@@ -36,9 +36,9 @@ def read_claims(
 
 
 def _read_csv(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
-    dialect = {"header": True, "escape": '"', "multiLine": multiline}
+    dialect = {"escape": '"', "multiLine": multiline}
     # Without enforceSchema, a part file whose header differs fails instead of binding by position.
-    cells = spark.read.csv(location, enforceSchema=False, **dialect)
+    cells = spark.read.csv(location, header=True, enforceSchema=False, **dialect)
 
     # The reader drops surplus fields silently, so ask it for one more than the header has.
     widened = [*(f"field_{at}" for at in range(len(cells.columns))), "surplus"]

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, location: Location) -> str:
     return system.makeQualified(path).toString()
 
 
+def is_file(spark: SparkSession, location: Location) -> bool:
+    """Whether a location is a single file."""
+    system, path = resolve(spark, location)
+    return system.isFile(path)
+
+
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     system, path = resolve(spark, folder)

@@ -23,8 +23,7 @@ def read_arrivals(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    system, path = filesystem.resolve(spark, location)
-    if system.isFile(path):
+    if filesystem.is_file(spark, location):
         # The file source takes folders and patterns only.
         folder, _, name = filesystem.qualified(spark, location).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")

@@ -67,3 +67,10 @@ def test_a_bad_row_fails_a_strict_ingest_only(spark, tmp_path, run, capsys):
     assert "negative_amount" in capsys.readouterr().err
     assert run("ingest-rows --input @/in.csv --landing @/claims --target @/bad") == 0
     assert_rows(Table(spark, tmp_path / "bad").read().select("bad_columns"), [("allowed_amount",)])
+
+
+def test_missing_locations_are_reported_plainly(run, capsys):
+    assert run("report outliers --store @/nowhere") == 1
+    assert "no feature store" in capsys.readouterr().err
+    assert run("build --landing @/nowhere --store @/store --outputs @/out") == 1
+    assert "nowhere" in capsys.readouterr().err
