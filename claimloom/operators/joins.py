@@ -10,6 +10,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from claimloom.functions.quoting import name_sql
 from claimloom.workspace import stage_and_measure
 
+# Spark holds compressed file sizes against its broadcast threshold. Rows are measured in memory
+# here, where they may be this many times larger.
+COMPRESSION_ALLOWANCE = 4
+MAX_BROADCAST_BYTES = 256 * 2**20
 # Share of the rows looked at to find hot keys. It affects the spread of work, never the result.
 HOT_KEY_SAMPLE = 0.01
 # Pieces land in partitions by hash, so they must be small for the partitions to come out even.
@@ -21,8 +25,8 @@ _SALT = "_salt"
 class Lookup:
     """A table with one row per key, staged and measured so that it can be joined safely.
 
-    Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and the large side stays where it
-    is. Beyond that both sides are shuffled, and hot keys are spread over many tasks.
+    Within a limit that follows `spark.sql.autoBroadcastJoinThreshold` it is broadcast, and the
+    large side stays where it is. Beyond it both sides are shuffled, with hot keys spread out.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -103,4 +107,5 @@ def _bytes_sql(schema: StructType, prefix: str = "") -> str:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return min(threshold * COMPRESSION_ALLOWANCE, MAX_BROADCAST_BYTES)

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import lookup_join
 from claimloom.operators.running import running
 
 # The first histogram has this many bins for each factor of e in the values.
 LOG_BINS = 64
+GROUP_LOG_BINS = 16
 # Each later pass divides a bin into this many.
 SUB_BINS = 1024
 
@@ -54,7 +56,7 @@ def exact_quantiles(rows: DataFrame, column: str, points: Sequence[float]) -> li
     Stage `rows` if it is costly.
     """
     values = rows.select(F.col(column).cast("double").alias("x"))
-    bins = _histogram(values, F.expr(f"floor(signum(x) * log1p(abs(x)) * {LOG_BINS})"))
+    bins = _histogram(values, _log_bin(LOG_BINS))
     population = sum(bin_.size for bin_ in bins)
     if not population:
         return [Quantile(0) for _ in points]
@@ -79,20 +81,42 @@ def exact_quantiles(rows: DataFrame, column: str, points: Sequence[float]) -> li
 def group_quantiles(
     rows: DataFrame, group_by: Sequence[str], column: str, point: float
 ) -> DataFrame:
-    """One quantile for each of any number of groups: `below`, `above` and `quantile`."""
+    """One quantile for each of any number of groups: `below`, `above` and `quantile`.
+
+    A histogram per group finds the one or two bins that hold the position, and only the values in
+    those are ranked. Groups with a null key are left out.
+    """
     share = _fraction(point)
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*group_by, column).count()
     # The position is scaled to an integer, so that no floating-point error can move it.
-    position = f"(overall_count - 1) * {share.numerator}"
+    position = f"(population - 1) * {share.numerator}"
     lower = f"{position} DIV {share.denominator}"
     upper = f"({position} + {share.denominator - 1}) DIV {share.denominator}"
+    holds_position = f"through > {lower} AND through - count <= {upper}"
+
+    values = rows.select(*group_by, F.col(column).alias("x")).dropna()
+    values = values.withColumn("bin", _log_bin(GROUP_LOG_BINS))
+    group = Window.partitionBy(*group_by)
+    wanted = (
+        values.groupBy(*group_by, "bin")
+        .count()
+        .withColumn("through", F.sum("count").over(group.orderBy("bin")))
+        .withColumn("population", F.sum("count").over(group))
+        .where(holds_position)
+        .selectExpr(*group_by, "bin", "population", "through - count AS skipped")
+    )
+    near = (
+        lookup_join(values, wanted, [*group_by, "bin"], "inner")
+        .groupBy(*wanted.columns, "x")
+        .count()
+    )
     return (
-        running(counts, group_by, [column], sums=["count"])
-        .where(f"running_count > {lower} AND running_count - count <= {upper}")
+        running(near, [*group_by, "bin"], ["x"], sums=["count"])
+        .withColumn("through", F.expr("skipped + running_count"))
+        .where(holds_position)
         .groupBy(*group_by)
         .agg(
-            F.min(column).alias("below"),
-            F.max(column).alias("above"),
+            F.min("x").alias("below"),
+            F.max("x").alias("above"),
             F.expr(f"max({position} % {share.denominator}) / {share.denominator}").alias("weight"),
         )
         .withColumn("quantile", F.expr("below + (above - below) * weight"))
@@ -106,6 +130,11 @@ def _fraction(point: float) -> Fraction:
     return Fraction(point).limit_denominator(1_000_000)
 
 
+def _log_bin(resolution: int) -> Column:
+    """A label that rises with `x`, needs no knowledge of its range, and has few possible values."""
+    return F.expr(f"floor(signum(x) * log1p(abs(x)) * {resolution})")
+
+
 def _histogram(values: DataFrame, label: Column) -> list[_Bin]:
     labelled = values.withColumn("bin", label).where("bin IS NOT NULL")
     bins = labelled.groupBy("bin").agg(F.min("x"), F.max("x"), F.count("*")).drop("bin")
