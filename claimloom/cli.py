@@ -8,20 +8,25 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.analytics import costs, members, providers, referrals
 from claimloom.errors import ValidationError
+from claimloom.features import catalog, explain
 from claimloom.features.point_in_time import month_ends
+from claimloom.models import anomalies, denials, member_outcomes, segments
 from claimloom.plans import backfill, build, corrections, ingest, publish
+from claimloom.quality import metrics, profiles
 from claimloom.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimloom.session import STREAMING_SETTINGS, build_session
 from claimloom.sources.claims import read_claims
-from claimloom.sources.tables import Table
-from claimloom.store import lookups, monitoring, reports
+from claimloom.sources.tables import Snapshots, Table
+from claimloom.store import history, lookups, monitoring, reports
 from claimloom.store.sql import query_store
 from claimloom.store.storage import FeatureStore
 from claimloom.streaming.jobs import STREAM_JOBS, StreamLocations
 from claimloom.streaming.runtime import Schedule
 
 Arguments = argparse.Namespace
+Action = Callable[[SparkSession, Arguments], DataFrame | None]
 
 REPORTS = {
     "top-risk": reports.highest_risk_members,
@@ -33,6 +38,40 @@ REPORTS = {
     "profile": monitoring.profile_values,
     "audit": monitoring.audit_runs,
 }
+HISTORY_REPORTS = {
+    "versions": history.value_versions,
+    "changes": history.latest_changes,
+    "tier-moves": history.tier_transitions,
+    "drift": monitoring.drift,
+}
+ANALYSES = {
+    "metrics": metrics.measure_quality,
+    "columns": profiles.profile_columns,
+    "contradictions": profiles.count_contradictions,
+    "duplicates": profiles.repeated_claims,
+    "double-billing": profiles.repeated_services,
+    "misspelt-ids": profiles.misspelt_ids,
+    "cut-points": explain.cost_cut_points,
+    "tiers": costs.profile_tiers,
+    "monthly-cost": costs.monthly_cost_by_category,
+    "lag": costs.lag_triangle,
+    "high-cost": costs.claims_above_quantile,
+    "prices": costs.estimate_price_quantiles,
+    "peer-efficiency": providers.efficiency_among_peers,
+    "service-mix": providers.adjust_for_service_mix,
+    "primary-providers": members.primary_providers,
+    "readmissions": members.readmissions,
+    "referrers": referrals.referrer_dependence,
+    "networks": referrals.networks,
+    "communities": referrals.communities,
+    "influence": referrals.influence,
+    "anomalies": anomalies.rank_unusual_providers,
+}
+FORECASTS = {
+    "denials": denials.score_denials,
+    "readmissions": member_outcomes.score_readmissions,
+    "costs": member_outcomes.forecast_costs,
+}
 
 _OPTIONS = {
     "--input": {"required": True, "help": "the file or folder to read"},
@@ -51,66 +90,101 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "where the stream records its progress"},
     "--every": {"help": "such as '5 minutes'; without it the stream stops once it has caught up"},
     "--base": {"help": "the landed claims for 'adjustments', or the store for 'serve'"},
+    "--archive": {"required": True, "help": "location of the archived runs"},
+    "--segments": {"type": int, "default": 5, "help": "number of segments"},
     "report": {"choices": sorted(REPORTS)},
+    "history": {"choices": sorted(HISTORY_REPORTS)},
+    "analysis": {"choices": sorted(ANALYSES), "metavar": "analysis", "help": "%(choices)s"},
+    "forecast": {"choices": sorted(FORECASTS)},
     "stream": {"choices": sorted(STREAM_JOBS)},
     "query": {"help": "Spark SQL over the views features and lineage"},
-    "entity_type": {"choices": ["member", "provider", "service_line"]},
+    "entity_type": {"choices": list(catalog.entities())},
     "entity_id": {},
+    "feature_id": {},
 }
 
+_COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Action], Action]:
+    """Make a function a command that takes these `_OPTIONS`. Its docstring is the help text."""
+
+    def register(action: Action) -> Action:
+        _COMMANDS[name] = (action, options)
+        return action
+
+    return register
 
+
+@_command("ingest", "--input", "--landing", "--outputs", "--format", "--multiline")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate one CSV or Parquet delivery and land it, or nothing."""
     ingest.ingest_claims(spark, args.input, args.landing, args.outputs, args.format, args.multiline)
 
 
+@_command("ingest-files", "--input", "--landing", "--outputs")
 def _ingest_files(spark: SparkSession, args: Arguments) -> None:
     """Land the sound CSV files of a folder and report the others."""
     ingest.ingest_files(spark, args.input, args.landing, args.outputs)
 
 
+@_command("ingest-rows", "--input", "--landing", "--target", "--format", "--multiline")
 def _ingest_rows(spark: SparkSession, args: Arguments) -> None:
     """Land the valid rows of a delivery and quarantine the others at the target."""
     submissions = read_claims(spark, args.input, args.format, args.multiline)
     ingest.ingest_with_quarantine(submissions, args.landing, args.target)
 
 
+@_command("build", "--landing", "--store", "--outputs", "--as-of", "--rules")
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Compute all features from the landed claims and replace the store."""
     build.build_store(spark, args.landing, args.store, args.outputs, args.as_of, args.rules)
 
 
+@_command("run", "--input", "--target", "--as-of", "--rules", "--save")
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from a folder of CSV files to the standard reports."""
     return build.run_from_files(spark, args.input, args.target, args.as_of, args.rules)
 
 
+@_command("merge", "--input", "--landing")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Apply Parquet adjustments to the landed claims."""
     corrections.merge_adjustments(spark.read.parquet(args.input), args.landing)
 
 
+@_command("refresh", "--landing", "--store", "--rules", "--save")
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the store up to date with the landed claims and list what changed."""
     return build.refresh_store(spark, args.landing, args.store, args.rules).changes
 
 
+@_command("deduplicate", "--landing", "--target")
 def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Write the newest version of each landed claim."""
     corrections.keep_latest_versions(Table(spark, args.landing).read(), args.target)
 
 
+@_command("backfill", "--landing", "--target", "--first", "--last", "--rules", "--rewrite")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Write month-end snapshots of the member features."""
     claims, dates = Table(spark, args.landing).read(), month_ends(args.first, args.last)
     backfill.backfill_snapshots(claims, args.target, dates, args.rules, args.rewrite)
 
 
+@_command("archive", "--store", "--archive")
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep the store's current run in the archive."""
+    publish.archive_runs(FeatureStore(spark, args.store).current().features, args.archive)
+
+
+@_command("publish", "--store", "--target")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Upsert the store's features into a serving table."""
     publish.publish_runs(FeatureStore(spark, args.store).current().features, args.target)
 
 
+@_command("export", "--landing", "--target", "--as-of")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write de-identified claims, keyed by the setting spark.claimloom.export.secret."""
     if not (secret := spark.conf.get(publish.SECRET_SETTING, None)):
@@ -118,48 +192,71 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     publish.export_deidentified(Table(spark, args.landing).read(), args.target, secret, args.as_of)
 
 
+@_command("report", "report", "--store", "--save")
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a standard report on the store."""
     return REPORTS[args.report](FeatureStore(spark, args.store).current().features)
 
 
+@_command("history", "history", "--archive", "--save")
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare the archived runs."""
+    return HISTORY_REPORTS[args.history](Snapshots(spark, args.archive).read())
+
+
+@_command("analyze", "analysis", "--landing", "--save")
+def _analyze(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run an analysis of the landed claims."""
+    return ANALYSES[args.analysis](Table(spark, args.landing).read())
+
+
+@_command("forecast", "forecast", "--landing", "--as-of", "--save")
+def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn from the claims before the as-of date and score what comes after it."""
+    return FORECASTS[args.forecast](Table(spark, args.landing).read(), args.as_of)
+
+
+@_command("segment", "--landing", "--segments", "--as-of", "--rules", "--save")
+def _segment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cluster the members by age, risk and utilization."""
+    claims = Table(spark, args.landing).read()
+    return segments.cluster_members(claims, args.segments, args.as_of, args.rules)
+
+
+@_command("lookup", "entity_type", "entity_id", "--store", "--save")
 def _lookup(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fetch the features of one entity."""
     features = FeatureStore(spark, args.store).current().features
     return lookups.features_of_entity(features, args.entity_type, args.entity_id)
 
 
+@_command("trace", "feature_id", "--store", "--save")
+def _trace(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show where one feature row came from."""
+    lineage = FeatureStore(spark, args.store).current().lineage
+    return lookups.lineage_of_row(lineage, args.feature_id)
+
+
+@_command("features", "--save")
+def _features(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the features with their types and meanings."""
+    return explain.describe_features(spark)
+
+
+@_command("sql", "query", "--store", "--save")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL on the store."""
     version = FeatureStore(spark, args.store).current()
     return query_store(args.query, version.features, version.lineage)
 
 
+@_command("stream", "stream", "--input", "--target", "--checkpoint", "--every", "--base")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     locations = StreamLocations(args.input, args.target, args.base)
     STREAM_JOBS[args.stream](spark, locations, Schedule(args.checkpoint, args.every))
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
-    "ingest": (_ingest, "--input --landing --outputs --format --multiline"),
-    "ingest-files": (_ingest_files, "--input --landing --outputs"),
-    "ingest-rows": (_ingest_rows, "--input --landing --target --format --multiline"),
-    "build": (_build, "--landing --store --outputs --as-of --rules"),
-    "run": (_run, "--input --target --as-of --rules --save"),
-    "merge": (_merge, "--input --landing"),
-    "refresh": (_refresh, "--landing --store --rules --save"),
-    "deduplicate": (_deduplicate, "--landing --target"),
-    "backfill": (_backfill, "--landing --target --first --last --rules --rewrite"),
-    "publish": (_publish, "--store --target"),
-    "export": (_export, "--landing --target --as-of"),
-    "report": (_report, "report --store --save"),
-    "lookup": (_lookup, "entity_type entity_id --store --save"),
-    "sql": (_sql, "query --store --save"),
-    "stream": (_stream, "stream --input --target --checkpoint --every --base"),
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
@@ -167,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in options.split():
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
 

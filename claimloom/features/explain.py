@@ -1,10 +1,10 @@
-"""Tables that show what is behind a feature value: its claims and its cut points."""
+"""Tables that show what is behind a feature value: its meaning, claims and cut points."""
 
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.features import catalog
 from claimloom.features.compute import cut_points, summarize, wide_features
@@ -18,6 +18,21 @@ from claimloom.schema import ID_COLUMNS
 from claimloom.workspace import concurrently, scratch_scope, stage
 
 
+def describe_features(spark: SparkSession) -> DataFrame:
+    """The catalog as a table: each feature with its type and its meaning."""
+    rows = [
+        {
+            "entity_type": entity_type,
+            "feature_name": feature.name,
+            "data_type": feature.data_type,
+            "description": feature.description,
+        }
+        for entity_type, entity in catalog.entities().items()
+        for feature in entity.features
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def tag_claims(
     claims: DataFrame, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.features import catalog
 from claimloom.features.compute import compare_with_population, feature_columns
 from claimloom.features.point_in_time import member_summaries
 from claimloom.rules import DEFAULT_RULES, Rules
-from claimloom.sources.filesystem import Location, list_names
-from claimloom.sources.tables import Table
+from claimloom.sources.filesystem import Location
+from claimloom.sources.tables import Snapshots
 from claimloom.workspace import concurrently, scratch_scope, stage
 
 
@@ -26,12 +26,12 @@ def backfill_snapshots(
 ) -> list[date]:
     """Store the member features as they were known on each date, and return the dates written.
 
-    Each date is a table of its own under `location`. Those that a run before this one finished are
-    skipped, unless `rewrite` is set.
+    `location` holds them as `Snapshots`. Dates that an earlier run finished are skipped, unless
+    `rewrite` is set.
     """
     spark = claims.sparkSession
-    tables = {day: Table(spark, f"{location}/{day.isoformat()}") for day in sorted(dates)}
-    pending = [day for day, table in tables.items() if rewrite or not table.exists()]
+    snapshots = Snapshots(spark, location)
+    pending = [day for day in sorted(set(dates)) if rewrite or not snapshots.table(day).exists()]
     if not pending:
         return []
 
@@ -41,13 +41,7 @@ def backfill_snapshots(
     def write_snapshot(day: date) -> None:
         measures = compare_with_population(summaries.where(F.col("as_of_date") == day), member)
         snapshot = measures.select("as_of_date", member.key, *feature_columns(member, day))
-        tables[day].replace(snapshot)
+        snapshots.table(day).replace(snapshot)
 
     concurrently(spark, [partial(write_snapshot, day) for day in pending])
     return pending
-
-
-def read_snapshots(spark: SparkSession, location: Location) -> DataFrame:
-    """All finished snapshots as one table."""
-    tables = [Table(spark, f"{location}/{name}") for name in list_names(spark, location)]
-    return spark.read.parquet(*(folder for table in tables for folder in table.versions.live()))

@@ -1,4 +1,4 @@
-"""Jobs that hand data to others: the serving table and the de-identified export."""
+"""Jobs that hand data to others: the archive, the serving table and the de-identified export."""
 
 from datetime import date
 
@@ -11,7 +11,7 @@ from claimloom.functions.quoting import date_sql
 from claimloom.rules import DEFAULT_AS_OF
 from claimloom.schema import FEATURE_KEY
 from claimloom.sources.filesystem import Location
-from claimloom.sources.tables import KeyedTable, Table
+from claimloom.sources.tables import KeyedTable, Snapshots, Table
 from claimloom.store.runs import run_dates, run_of
 
 # Older members are too few to stay anonymous, so they all get this age.
@@ -20,6 +20,17 @@ AGE_CAP = 90
 SECRET_SETTING = "spark.claimloom.export.secret"
 
 
+def archive_runs(features: DataFrame, location: Location) -> DataFrame:
+    """Keep each run of `features` beyond the next build, and return all runs kept so far.
+
+    History, drift and point-in-time lookups read this archive. A run replaces one of its own date.
+    """
+    archive = Snapshots(features.sparkSession, location)
+    for as_of in run_dates(features):
+        archive.table(date.fromisoformat(as_of)).replace(run_of(features, as_of))
+    return archive.read()
+
+
 def serving_table(spark: SparkSession, location: Location) -> KeyedTable:
     """The table with the newest value of each feature of each entity."""
     return KeyedTable(spark, location, FEATURE_KEY, ["as_of_date"])

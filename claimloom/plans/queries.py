@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from claimloom.features.compute import long_features
 from claimloom.features.point_in_time import month_ends
-from claimloom.plans.backfill import backfill_snapshots, read_snapshots
+from claimloom.plans.backfill import backfill_snapshots
 from claimloom.plans.build import build_store, refresh_store
 from claimloom.plans.corrections import apply_adjustments, keep_latest_versions, merge_adjustments
 from claimloom.plans.ingest import ingest_claims, ingest_with_quarantine
 from claimloom.plans.publish import SECRET_SETTING, export_deidentified, publish_runs
 from claimloom.schema import CLAIMS_SOURCE
 from claimloom.sources.reports import read_manifest, read_metrics, write_manifest
-from claimloom.sources.tables import Table, load_table, table_path
+from claimloom.sources.tables import Snapshots, Table, load_table, table_path
 from claimloom.store.storage import FeatureStore
 from claimloom.workspace import scratch_folder, scratch_scope
 
@@ -111,7 +111,7 @@ def backfill_member_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "snapshots")
     dates = month_ends(date(2025, 6, 30), date(2026, 5, 31))
     backfill_snapshots(load_table(spark, data_dir, "claims"), location, dates)
-    return read_snapshots(spark, location)
+    return Snapshots(spark, location).read()
 
 
 def publish_online_features(spark: SparkSession, data_dir: str) -> DataFrame:

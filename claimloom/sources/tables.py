@@ -11,6 +11,7 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -146,3 +147,23 @@ class KeyedTable(Table):
         """Write out the winners sorted by key, so that reads need no shuffle and can skip data."""
         if len(self.versions.live()) > 1:
             self.replace(self.read().sortWithinPartitions(*self.keys))
+
+
+class Snapshots:
+    """One table per date under a location, so that writing one date leaves the others alone."""
+
+    def __init__(self, spark: SparkSession, location: Location):
+        self.spark = spark
+        self.location = location
+
+    def table(self, day: date | str) -> Table:
+        """The table of one date."""
+        return Table(self.spark, f"{self.location}/{day}")
+
+    def read(self) -> DataFrame:
+        """The rows of all finished dates."""
+        days = filesystem.list_names(self.spark, self.location)
+        folders = [folder for day in days for folder in self.table(day).versions.live()]
+        if not folders:
+            raise FileNotFoundError(f"nothing has been written to {self.location}")
+        return self.spark.read.parquet(*folders)

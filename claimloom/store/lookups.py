@@ -50,6 +50,11 @@ def to_wide(features: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def lineage_of_row(lineage: DataFrame, feature_id: str) -> DataFrame:
+    """The lineage of one feature row."""
+    return lineage.where(F.col("feature_id") == feature_id)
+
+
 def trace_lineage(features: DataFrame, lineage: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested feature rows with each of their distinct lineage rows, or with nulls."""
     described = ["feature_id", *FEATURE_KEY, "feature_value"]

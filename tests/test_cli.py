@@ -5,10 +5,9 @@ import shlex
 import pytest
 
 from claimloom.cli import main
-from claimloom.plans.backfill import read_snapshots
 from claimloom.plans.publish import SECRET_SETTING
 from claimloom.schema import ADJUSTMENTS_SCHEMA, REQUESTS_SCHEMA
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import Snapshots, Table
 from tests.builders import HEADER, ORDINARY_CLAIM, adjustment, claim, claims, csv_line, frame
 from tests.comparison import assert_rows
 
@@ -45,11 +44,41 @@ def test_ingest_build_adjust_and_serve(spark, tmp_path, run, capsys):
     assert_rows(Table(spark, tmp_path / "log").read()["outcome", "feature_value"], [("hit", "3.5")])
 
 
+def test_runs_from_files_are_archived_and_compared(spark, tmp_path, run, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("\n".join([HEADER, csv_line(member_id="A1")]))
+    for as_of in ("2025-06-09", "2026-06-09"):
+        assert run(f"run --input @/inbox --target @/home --as-of {as_of}") == 0
+        assert run("archive --store @/home/store --archive @/runs") == 0
+    assert "top_risk_members" in capsys.readouterr().out
+
+    assert run("history changes --archive @/runs --save @/changes") == 0
+    expected = [("member", "A1", "age", "changed", "45", "46")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/changes"), expected)
+    assert run("trace 77a40d45bfa4a0a68ba6f9058ea4e805 --store @/home/store") == 0
+    assert "AS age FROM raw_claims" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("analyze lag --landing @/claims", "completion"),
+        ("forecast costs --landing @/claims --as-of 2026-02-01", "predicted_cost"),
+        ("segment --landing @/claims --segments 2", "m1"),
+        ("features", "Mean risk score."),
+    ],
+)
+def test_commands_that_show_a_table(spark, tmp_path, run, capsys, command, shown):
+    Table(spark, tmp_path / "claims").replace(claims(spark, claim()))
+    assert run(command) == 0
+    assert shown in capsys.readouterr().out
+
+
 def test_backfill_and_export(spark, tmp_path, run):
     Table(spark, tmp_path / "claims").replace(claims(spark, claim()))
     months = "--first 2026-01-01 --last 2026-02-01"
     assert run(f"backfill --landing @/claims --target @/past {months}") == 0
-    assert read_snapshots(spark, tmp_path / "past").count() == 2
+    assert Snapshots(spark, tmp_path / "past").read().count() == 2
 
     with pytest.raises(SystemExit, match="secret"):
         run("export --landing @/claims --target @/export")

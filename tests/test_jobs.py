@@ -8,13 +8,13 @@ import pytest
 from claimloom.errors import ValidationError
 from claimloom.features.compute import long_features
 from claimloom.plans import queries
-from claimloom.plans.backfill import backfill_snapshots, read_snapshots
+from claimloom.plans.backfill import backfill_snapshots
 from claimloom.plans.build import build_store, refresh_store, run_from_files
 from claimloom.plans.corrections import keep_latest_versions, merge_adjustments
 from claimloom.plans.ingest import ingest_claims, ingest_files, ingest_with_quarantine
-from claimloom.plans.publish import export_deidentified, publish_runs
+from claimloom.plans.publish import archive_runs, export_deidentified, publish_runs
 from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS
-from claimloom.sources.tables import Table, load_table
+from claimloom.sources.tables import Snapshots, Table, load_table
 from claimloom.store import queries as store_queries
 from claimloom.store.runs import run_of
 from claimloom.store.storage import FeatureStore, StoreVersion
@@ -198,7 +198,7 @@ def test_backfill_resumes_and_rewrites_single_dates(spark, tmp_path):
     late = claim(place_of_service="ER", received_at=datetime(2026, 2, 1))
 
     def visits():
-        return read_snapshots(spark, tmp_path).select("as_of_date", "er_visit_count")
+        return Snapshots(spark, tmp_path).read().select("as_of_date", "er_visit_count")
 
     landed = claims(spark, emergency, late)
     assert backfill_snapshots(landed, tmp_path, [december, january]) == [december, january]
@@ -217,6 +217,12 @@ def test_runs_may_be_published_late_or_twice(spark, odd_dir, tmp_path):
     assert_rows(served, queries.publish_online_features(spark, odd_dir))
 
 
+def test_the_archive_holds_each_run_once(spark, odd_dir, tmp_path):
+    features = load_table(spark, odd_dir, "stored_features")
+    archive_runs(features, tmp_path)
+    assert_rows(archive_runs(run_of(features, RUNS[1]), tmp_path), features)
+
+
 def test_an_export_is_joinable_under_one_secret_only(spark, tmp_path):
     rows = claims(
         spark,
