@@ -27,30 +27,26 @@ from claimloom.workspace import concurrently, stage
 
 def summarize(claims: DataFrame, entity: Entity, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One row per entity with the measures that depend on its own claims alone."""
-    key = entity.key
     totals = entity.measures_of(Total)
-    of_claims = [
-        F.expr(total.over(total.in_period(total.value, date_sql(as_of)))).alias(name)
-        for name, total in totals.items()
-    ]
-    of_partials = [F.expr(total.over(name)).alias(name) for name, total in totals.items()]
-
     tables = []
     for name, label in entity.measures_of(Commonest).items():
-        # The totals ride along with the label counts, which saves a scan.
-        counted = claims.groupBy(key, label.column).agg(F.count("*").alias("_rows"), *of_claims)
+        # The totals ride along with the first label's counts, which saves a scan.
+        counted = claims.groupBy(entity.key, label.column).agg(
+            F.count("*").alias("_rows"), *_total_columns(totals, as_of)
+        )
+        merged = [F.expr(total.over(part)).alias(part) for part, total in totals.items()]
         winner = commonest(label.column, "_rows").alias(name)
-        tables.append(counted.groupBy(key).agg(winner, *of_partials))
-        of_claims = of_partials = []
+        tables.append(counted.groupBy(entity.key).agg(winner, *merged))
+        totals = {}
+    if totals:
+        tables.append(claims.groupBy(entity.key).agg(*_total_columns(totals, as_of)))
     # Distinct counts are kept apart, or each distinct value would carry all totals in the shuffle.
-    distinct = [
-        F.count_distinct(measure.column).alias(name)
-        for name, measure in entity.measures_of(Distinct).items()
-    ]
-    tables += [claims.groupBy(key).agg(*columns) for columns in (of_claims, distinct) if columns]
+    if distinct := entity.measures_of(Distinct):
+        counts = [F.count_distinct(values.column).alias(name) for name, values in distinct.items()]
+        tables.append(claims.groupBy(entity.key).agg(*counts))
     if not tables:
-        return claims.select(key).distinct()
-    return reduce(lambda left, right: left.join(right, key, "left"), tables)
+        return claims.select(entity.key).distinct()
+    return reduce(lambda left, right: left.join(right, entity.key, "left"), tables)
 
 
 def cut_points(summary: DataFrame, entity: Entity) -> dict[str, Quantile]:
@@ -138,3 +134,10 @@ def long_features(
 
     steps = [partial(rows_of, entity) for entity in entities.values()]
     return reduce(DataFrame.unionByName, concurrently(claims.sparkSession, steps))
+
+
+def _total_columns(totals: Mapping[str, Total], as_of: date) -> list[Column]:
+    return [
+        F.expr(total.over(total.in_period(total.value, date_sql(as_of)))).alias(name)
+        for name, total in totals.items()
+    ]

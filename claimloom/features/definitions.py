@@ -1,7 +1,7 @@
 """The terms in which features are declared.
 
 A feature is a SQL formula over named measures of its entity, written `{measure}`. `{as_of}` stands
-for the as-of date. Each measure also knows its meaning in plain SQL, which is what lineage records.
+for the as-of date. `compute` evaluates the measures, and `lineage` states them in plain SQL.
 """
 
 from collections.abc import Collection, Mapping

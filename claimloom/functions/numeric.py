@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 
 def exact_sum_sql(value: str) -> str:
-    """Aggregate: the exact decimal sum of doubles, read to eight places, as the nearest double.
+    """Aggregate: the exact decimal sum of doubles, as the nearest double.
 
     A plain floating-point sum depends on the order of addition, which is enough to flip a rounded
     feature or to split a tie. Here whole units and hundred-millionths are added separately. Both
     are integers, and doubles add integers exactly up to 9e15. That is several times faster than
     a DECIMAL sum, and a larger total loses digits instead of failing the job.
+
+    Values are read to eight places. Beyond 60 million a double cannot hold as many, so those are
+    read to four.
     """
+    fraction = f"(({value}) - rint({value}))"
     units = f"sum(rint({value}))"
-    parts = f"sum(rint((({value}) - rint({value})) * 1e8))"
+    parts = f"sum(if(abs({value}) <= 6e7, rint({fraction} * 1e8), rint({fraction} * 1e4) * 1e4))"
     rest = f"({parts} % 1e8)"
     # Either branch yields the nearest double: the first divides an exact numerator, and in the
     # second the error of the fraction is far below the last place of the total.

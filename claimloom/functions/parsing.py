@@ -11,8 +11,8 @@ _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def finite_sql(number: str) -> str:
-    """A double, or null if it is infinite or NaN, the two whose remainder by infinity is NaN."""
-    return f"nanvl({number} % double('inf'), NULL)"
+    """A double, or null if it is infinite or NaN (which Spark orders above infinity)."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
 def parse_sql(text: str, data_type: str) -> str:

@@ -1,6 +1,7 @@
 """Joins of a large, possibly skewed table with a table that has one row per key."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,5 +108,7 @@ def _bytes_sql(schema: StructType, prefix: str = "") -> str:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
     return min(threshold * COMPRESSION_ALLOWANCE, MAX_BROADCAST_BYTES)

@@ -14,7 +14,7 @@ from claimloom.sources.claims import claims_format, read_claims
 from claimloom.sources.deliveries import Deliveries
 from claimloom.sources.filesystem import Location, qualified
 from claimloom.sources.reports import write_metrics
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import Table, replace_together
 from claimloom.workspace import concurrently, scratch_scope, stage
 
 REJECTED_FILES = "rejected_files"
@@ -75,11 +75,6 @@ def ingest_with_quarantine(
     """Land the valid rows, set the others aside with their reasons, and return both tables."""
     spark = submissions.sparkSession
     valid, invalid = split_valid(submissions)
-    landed, set_aside = concurrently(
-        spark,
-        [
-            lambda: Table(spark, landing).replace(valid),
-            lambda: Table(spark, quarantine).replace(invalid),
-        ],
-    )
-    return landed, set_aside
+    landed, set_aside = Table(spark, landing), Table(spark, quarantine)
+    replace_together({landed: valid, set_aside: invalid})
+    return landed.read(), set_aside.read()

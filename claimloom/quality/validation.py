@@ -155,6 +155,6 @@ def _converted_sql(claims: DataFrame) -> dict[str, str]:
 def _convert_sql(column: str, given: str, wanted: str) -> str:
     if given == wanted:
         return finite_sql(column) if wanted == "double" else column
-    if given.startswith("timestamp") and wanted == "date" or (given, wanted) == ("boolean", "int"):
+    if (given, wanted) in (("timestamp", "date"), ("timestamp_ntz", "date"), ("boolean", "int")):
         return f"CAST({column} AS {wanted})"
     return parse_sql(f"string({column})", wanted)

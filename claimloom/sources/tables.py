@@ -9,15 +9,17 @@ A table takes one writer at a time.
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.versions import newest
 from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
+from claimloom.workspace import concurrently
 
 # Versions that readers merge before a writer folds them into one.
 COMPACT_AFTER = 16
@@ -167,3 +169,13 @@ class Snapshots:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.location}")
         return self.spark.read.parquet(*folders)
+
+
+def replace_together(contents: Mapping[Table, DataFrame]) -> None:
+    """Write several tables side by side, and commit none of them unless all were written."""
+    with ExitStack() as commits:
+        steps = [
+            partial(rows.write.parquet, commits.enter_context(table.versions.writing()))
+            for table, rows in contents.items()
+        ]
+        concurrently(next(iter(contents)).spark, steps)

@@ -33,7 +33,7 @@ class ServiceLedger:
     def read(self) -> DataFrame:
         """`frequency_annual` and `avg_cost` of every service that still has claims."""
         return self._totals().selectExpr(
-            "service_code", "claims AS frequency_annual", "double(cost) / claims AS avg_cost"
+            "service_code", "claims AS frequency_annual", "(cost + vast_cost) / claims AS avg_cost"
         )
 
     def apply(self, adjustments: DataFrame) -> None:
@@ -88,13 +88,19 @@ def _standing(decisions: DataFrame) -> DataFrame:
 
 
 def _entries(claims: DataFrame, sign: int) -> DataFrame:
-    """Claims as signed entries. As decimals, even a vast mistaken amount cancels without trace."""
-    cost = f"CAST({sign} * allowed_amount AS decimal(38, 8))"
-    return claims.selectExpr("service_code", f"{sign}L AS claims", f"{cost} AS cost")
+    """Claims as signed entries. As decimals, a mistaken amount cancels without a trace.
+
+    An amount too vast for a decimal total is kept apart, so that it cannot halt the stream.
+    """
+    amount, fits = f"{sign} * allowed_amount", "allowed_amount < 1e17"
+    return claims.selectExpr(
+        "service_code",
+        f"{sign}L AS claims",
+        f"CAST(if({fits}, {amount}, 0) AS decimal(38, 8)) AS cost",
+        f"if({fits}, 0, {amount}) AS vast_cost",
+    )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    totals = entries.groupBy("service_code").agg(
-        F.sum("claims").alias("claims"), F.sum("cost").alias("cost")
-    )
-    return totals.where("claims > 0")
+    sums = [F.sum(name).alias(name) for name in ("claims", "cost", "vast_cost")]
+    return entries.groupBy("service_code").agg(*sums).where("claims > 0")

@@ -66,6 +66,14 @@ def test_exact_sum_is_the_nearest_double_to_the_decimal_sum(spark, groups):
     assert dict(sums.collect()) == {key: float(sum(group)) for key, group in enumerate(decimals)}
 
 
+@few_examples
+@given(st.lists(st.lists(st.integers(0, 10**13), min_size=1), min_size=20))
+def test_exact_sum_of_large_amounts_of_money(spark, groups):
+    rows = [(key, cents / 100) for key, group in enumerate(groups) for cents in group]
+    sums = frame(spark, rows, "key int, x double").groupBy("key").agg(exact_sum("x"))
+    assert dict(sums.collect()) == {key: sum(group) / 100 for key, group in enumerate(groups)}
+
+
 def test_exact_sum_keeps_ties_nulls_and_vast_values(spark):
     rows = [(1, 0.1), (1, 0.2), (2, 0.3), (3, None), (4, 1e300), (4, 1.0)]
     sums = frame(spark, rows, "key int, x double").groupBy("key").agg(exact_sum("x"))

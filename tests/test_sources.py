@@ -8,7 +8,7 @@ from claimloom.errors import ValidationError
 from claimloom.schema import CLAIM_COLUMNS
 from claimloom.sources.claims import read_claims
 from claimloom.sources.deliveries import Deliveries
-from claimloom.sources.tables import KeyedTable, Table
+from claimloom.sources.tables import KeyedTable, Table, replace_together
 from tests.builders import HEADER, claim, claims, csv_line, frame, settings
 from tests.comparison import assert_rows
 
@@ -82,10 +82,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table.replace(table.read().where("id > 0"))
     assert_rows(table.read(), [(1,), (2,)])
     assert first.count() == 3
-    assert [Path(folder).name[:10] for folder in table.versions.superseded()][0] == "0000000001"
+    assert Path(table.versions.superseded()[0]).name.startswith("0000000001")
     assert not set(table.versions.superseded()) & set(table.versions.live())
 
 
+def test_of_tables_written_together_none_changes_if_one_fails(spark, tmp_path):
+    sound, failing = Table(spark, tmp_path / "sound"), Table(spark, tmp_path / "failing")
+    broken = spark.range(1).selectExpr("string(raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        replace_together({sound: spark.range(1), failing: broken})
+    assert not sound.exists()
+
+
 def test_plain_parquet_can_be_taken_over(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     table = Table(spark, tmp_path / "plain")

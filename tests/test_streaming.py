@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from claimloom.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
+from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
 from claimloom.sources.tables import Versions, load_table, table_path
 from claimloom.streaming import crosscheck, features
 from claimloom.streaming.adjustments import ServiceLedger
 from claimloom.streaming.intake import distinct_claims_log
 from claimloom.streaming.jobs import STREAM_JOBS, StreamLocations
 from claimloom.streaming.runtime import Schedule, await_all, read_arrivals
-from tests.builders import arrow_table, claim, claims
+from tests.builders import adjustment, arrow_table, claim, claims, frame
 from tests.comparison import assert_matches_sql, assert_rows
 
 # For each job: its input, its base, and the SQL for its final table.
@@ -84,6 +84,15 @@ def test_a_compacted_ledger_still_knows_its_decisions(spark, odd_dir, tmp_path):
     assert_matches_sql(ledger.read(), crosscheck.STREAM_APPLY_ADJUSTMENTS_SQL, odd_dir)
 
 
+def test_a_vast_mistaken_amount_is_corrected_without_a_trace(spark, tmp_path):
+    mistaken = claim(claim_id="typo", allowed_amount=1e300)
+    ledger = ServiceLedger(claims(spark, claim(allowed_amount=0.1), mistaken), tmp_path)
+    assert_rows(ledger.read(), [("99001", 2, 5e299)])
+    correction = adjustment(1, claim_id="typo", allowed_amount=0.2)
+    ledger.apply(frame(spark, [correction], ADJUSTMENTS_SCHEMA))
+    assert_rows(ledger.read(), [("99001", 2, 0.15)])
+
+
 def test_a_compacted_log_still_drops_copies(spark, tmp_path):
     log = distinct_claims_log(spark, tmp_path)
     original, restated = claim(), claim(allowed_amount=5.0)
