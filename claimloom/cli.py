@@ -89,6 +89,7 @@ _OPTIONS = {
     "--save": {"help": "write the whole result here as Parquet, instead of showing its start"},
     "--checkpoint": {"required": True, "help": "where the stream records its progress"},
     "--every": {"help": "such as '5 minutes'; without it the stream stops once it has caught up"},
+    "--batch-bytes": {"type": int, "default": Schedule.batch_bytes, "help": "per micro-batch"},
     "--base": {"help": "the landed claims for 'adjustments', or the store for 'serve'"},
     "--archive": {"required": True, "help": "location of the archived runs"},
     "--segments": {"type": int, "default": 5, "help": "number of segments"},
@@ -250,11 +251,14 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return query_store(args.query, version.features, version.lineage)
 
 
-@_command("stream", "stream", "--input", "--target", "--checkpoint", "--every", "--base")
+@_command(
+    "stream", "stream", "--input", "--target", "--checkpoint", "--every", "--batch-bytes", "--base"
+)
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     locations = StreamLocations(args.input, args.target, args.base)
-    STREAM_JOBS[args.stream](spark, locations, Schedule(args.checkpoint, args.every))
+    schedule = Schedule(args.checkpoint, args.every, args.batch_bytes)
+    STREAM_JOBS[args.stream](spark, locations, schedule)
 
 
 def build_parser() -> argparse.ArgumentParser:

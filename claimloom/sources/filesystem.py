@@ -31,8 +31,9 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     system, path = resolve(spark, folder)
     if not system.isDirectory(path):
         return []
-    entries = system.listStatus(path)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    lines = _sequence(spark, paths).mkString("\n").splitlines()
+    return sorted(line.rpartition("/")[2] for line in lines)
 
 
 def write_text(spark: SparkSession, location: Location, text: str) -> None:
@@ -48,10 +49,8 @@ def write_text(spark: SparkSession, location: Location, text: str) -> None:
 def input_files(scan: DataFrame) -> DataFrame:
     """Every file behind a scan, even one without a byte, spelt as in `_metadata.file_path`."""
     spark = scan.sparkSession
-    # The list stays in the JVM: `DataFrame.inputFiles` would fetch it one call per file.
-    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listed = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = _sequence(spark, scan._jdf.inputFiles())
     uris = DataFrame(spark._jsparkSession.createDataset(listed, encoder).toDF(), spark)
     return uris.selectExpr("replace(value, ':///', ':/') AS file_path")
 
@@ -60,3 +59,8 @@ def mean_file_bytes(scan: DataFrame) -> float:
     """The mean size of the files behind a scan, from the listing that Spark has already made."""
     total = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return total / max(len(scan._jdf.inputFiles()), 1)
+
+
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array to be handled inside the JVM. Python would fetch it one call per element."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

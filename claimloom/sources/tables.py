@@ -57,10 +57,17 @@ class Versions:
         return folders
 
     def superseded(self) -> list[str]:
-        """The replaced and abandoned folders, which no new reader will open."""
+        """The replaced and abandoned folders and their markers, which no new reader will open."""
         live = self.live()
-        folders = [f"{self._root}/{name}" for name in self._names() if "." not in name]
-        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
+        folder_of = {
+            f"{self._root}/{name}": f"{self._root}/{name.partition('.')[0]}"
+            for name in self._names()
+        }
+        return [
+            path
+            for path, folder in folder_of.items()
+            if live and folder < live[-1] and folder not in live
+        ]
 
     def begin(self) -> str:
         """The path for a new version, which stays invisible until it is committed."""

@@ -15,7 +15,7 @@ from claimloom.store.runs import latest_run
 from claimloom.store.storage import FeatureStore
 from claimloom.streaming import features, intake
 from claimloom.streaming.adjustments import ServiceLedger, start_adjustments
-from claimloom.streaming.runtime import Schedule, await_all, read_arrivals
+from claimloom.streaming.runtime import Schedule, await_all
 from claimloom.streaming.serving import answer_log, start_serving
 
 
@@ -35,7 +35,7 @@ class StreamLocations(NamedTuple):
 
 def ingest(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Split submissions into the tables `claims` and `quarantine`; returns the first."""
-    submissions = read_arrivals(spark, at.source, schema.SUBMISSIONS_SCHEMA)
+    submissions = schedule.read(spark, at.source, schema.SUBMISSIONS_SCHEMA)
     landing, quarantine = f"{at.target}/claims", f"{at.target}/quarantine"
     await_all(*intake.start_ingest(submissions, landing, quarantine, schedule))
     return spark.read.parquet(landing)
@@ -43,7 +43,7 @@ def ingest(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> Data
 
 def daily_quality(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep the quality of each day's submissions."""
-    submissions = read_arrivals(spark, at.source, schema.SUBMISSIONS_SCHEMA)
+    submissions = schedule.read(spark, at.source, schema.SUBMISSIONS_SCHEMA)
     table = intake.daily_quality_table(spark, at.target)
     await_all(intake.start_daily_quality(submissions, table, schedule))
     return table.read()
@@ -51,7 +51,7 @@ def daily_quality(spark: SparkSession, at: StreamLocations, schedule: Schedule)
 
 def deduplicate(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep each distinct claim once."""
-    claims = read_arrivals(spark, at.source, schema.CLAIMS_SCHEMA)
+    claims = schedule.read(spark, at.source, schema.CLAIMS_SCHEMA)
     log = intake.distinct_claims_log(spark, at.target)
     await_all(intake.start_deduplication(claims, log, schedule))
     return log.read()
@@ -59,7 +59,7 @@ def deduplicate(spark: SparkSession, at: StreamLocations, schedule: Schedule) ->
 
 def member_features(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep the members' utilization features."""
-    claims = read_arrivals(spark, at.source, schema.CLAIMS_SCHEMA)
+    claims = schedule.read(spark, at.source, schema.CLAIMS_SCHEMA)
     table = features.member_table(spark, at.target)
     await_all(features.start_member_features(claims, table, schedule))
     return table.read()
@@ -67,7 +67,7 @@ def member_features(spark: SparkSession, at: StreamLocations, schedule: Schedule
 
 def provider_rates(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep the providers' monthly rates."""
-    claims = read_arrivals(spark, at.source, schema.CLAIMS_SCHEMA)
+    claims = schedule.read(spark, at.source, schema.CLAIMS_SCHEMA)
     table = features.provider_month_table(spark, at.target)
     await_all(features.start_provider_rates(claims, table, schedule))
     return table.read()
@@ -75,7 +75,7 @@ def provider_rates(spark: SparkSession, at: StreamLocations, schedule: Schedule)
 
 def emergency_alerts(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep the alerts for frequent emergency visits."""
-    claims = read_arrivals(spark, at.source, schema.CLAIMS_SCHEMA)
+    claims = schedule.read(spark, at.source, schema.CLAIMS_SCHEMA)
     table = features.alert_table(spark, at.target)
     await_all(features.start_emergency_alerts(claims, table, schedule))
     return table.read()
@@ -83,7 +83,7 @@ def emergency_alerts(spark: SparkSession, at: StreamLocations, schedule: Schedul
 
 def serve(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Answer requests from the base: a feature store, or a Parquet archive of its runs."""
-    requests = read_arrivals(spark, at.source, schema.REQUESTS_SCHEMA)
+    requests = schedule.read(spark, at.source, schema.REQUESTS_SCHEMA)
     store, log = FeatureStore(spark, at.require_base()), answer_log(spark, at.target)
 
     def current_run() -> DataFrame:
@@ -97,7 +97,7 @@ def serve(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataF
 
 def apply_adjustments(spark: SparkSession, at: StreamLocations, schedule: Schedule) -> DataFrame:
     """Keep service frequency and cost, starting from the landed claims at the base."""
-    adjustments = read_arrivals(spark, at.source, schema.ADJUSTMENTS_SCHEMA)
+    adjustments = schedule.read(spark, at.source, schema.ADJUSTMENTS_SCHEMA)
     ledger = ServiceLedger(Table(spark, at.require_base()).read(), at.target)
     await_all(start_adjustments(adjustments, ledger, schedule))
     return ledger.read()

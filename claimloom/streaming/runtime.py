@@ -16,29 +16,26 @@ from claimloom.workspace import scratch_scope
 _DAY = "_day"
 
 
-def read_arrivals(
-    spark: SparkSession, location: Location, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of a single such file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if filesystem.is_file(spark, location):
-        # The file source takes folders and patterns only.
-        folder, _, name = filesystem.qualified(spark, location).rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
-    return reader.parquet(os.fspath(location))
-
-
 @dataclass(frozen=True)
 class Schedule:
     """Where a job records its progress, and how often it runs, such as `every="5 minutes"`.
 
-    Without `every` it works off what has arrived and stops.
+    Without `every` it works off what has arrived and stops. A backlog is taken in micro-batches of
+    `batch_bytes`, so that a stop loses no more work than that.
     """
 
     checkpoint: Location
     every: str | None = None
+    batch_bytes: int = 256 * 2**30
+
+    def read(self, spark: SparkSession, location: Location, schema: str) -> DataFrame:
+        """A stream of the Parquet files that arrive in a folder, or of a single such file."""
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+        if filesystem.is_file(spark, location):
+            # The file source takes folders and patterns only.
+            folder, _, name = filesystem.qualified(spark, location).rpartition("/")
+            return reader.parquet(f"{folder}/{{{name}}}")
+        return reader.parquet(os.fspath(location))
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one query of the job, with its own checkpoint."""

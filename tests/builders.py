@@ -103,11 +103,14 @@ def csv_line(columns: Iterable[str] = schema.CLAIM_COLUMNS, **changes) -> str:
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in overrides}
+    before = {name: spark.conf.get(name, None) for name in overrides}
     for name, value in overrides.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

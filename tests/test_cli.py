@@ -8,7 +8,7 @@ from claimloom.cli import main
 from claimloom.plans.publish import SECRET_SETTING
 from claimloom.schema import ADJUSTMENTS_SCHEMA, REQUESTS_SCHEMA
 from claimloom.sources.tables import Snapshots, Table
-from tests.builders import HEADER, ORDINARY_CLAIM, adjustment, claim, claims, csv_line, frame
+from tests.builders import HEADER, adjustment, claim, claims, csv_line, frame, settings
 from tests.comparison import assert_rows
 
 
@@ -23,7 +23,7 @@ def test_ingest_build_adjust_and_serve(spark, tmp_path, run, capsys):
     claims(spark, claim(risk_score=2.5)).write.parquet(f"{tmp_path}/in.parquet")
     correction = adjustment(1, risk_score=3.5)
     frame(spark, [correction], ADJUSTMENTS_SCHEMA).write.parquet(f"{tmp_path}/fix")
-    request = (1, "member", "m1", "risk_score", ORDINARY_CLAIM["received_at"])
+    request = (1, "member", "m1", "risk_score", claim()["received_at"])
     frame(spark, [request], REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/asked")
 
     assert run("ingest --input @/in.parquet --landing @/claims --outputs @/out") == 0
@@ -82,11 +82,8 @@ def test_backfill_and_export(spark, tmp_path, run):
 
     with pytest.raises(SystemExit, match="secret"):
         run("export --landing @/claims --target @/export")
-    spark.conf.set(SECRET_SETTING, "made up for the test")
-    try:
+    with settings(spark, {SECRET_SETTING: "made up for the test"}):
         assert run("export --landing @/claims --target @/export") == 0
-    finally:
-        spark.conf.unset(SECRET_SETTING)
     assert Table(spark, tmp_path / "export").read().count() == 1
 
 

@@ -4,6 +4,8 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimloom.features import catalog
@@ -122,6 +124,36 @@ def test_a_single_claim_without_labels(spark):
     assert values["clinical_appropriateness"] is None
 
 
+some_claims = st.lists(
+    st.builds(
+        claim,
+        member_id=st.sampled_from("abcdefg"),
+        provider_id=st.sampled_from("abc"),
+        service_code=st.sampled_from("abcd"),
+        allowed_amount=st.integers(0, 4).map(float),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(some_claims)
+def test_properties_of_any_store(spark, rows):
+    stored = long_features(claims(spark, *rows)).collect()
+    sizes = {"member_id": 10, "provider_id": 8, "service_code": 5}
+    expected = sum(size * len({row[key] for row in rows}) for key, size in sizes.items())
+    assert len(stored) == len({row.feature_id for row in stored}) == expected
+    assert any(row.feature_value == "1" for row in stored if row.feature_name == "outlier_flag")
+
+    def cost(tier):
+        return sum(row["allowed_amount"] for row in rows if row["member_id"] == tier.entity_id)
+
+    tiers = sorted((row for row in stored if row.feature_name == "utilization_tier"), key=cost)
+    levels = [["low", "medium", "high"].index(row.feature_value) for row in tiers]
+    assert levels == sorted(levels)
+
+
 def test_row_order_and_partitioning_do_not_matter(spark, sample_dir):
     landed = load_table(spark, sample_dir, "claims")
     scrambled = landed.repartition(7).sortWithinPartitions(F.hash("claim_id"))

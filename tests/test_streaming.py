@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
+from claimloom.session import STREAMING_SETTINGS
 from claimloom.sources.tables import Versions, load_table, table_path
 from claimloom.streaming import crosscheck, features
 from claimloom.streaming.adjustments import ServiceLedger
 from claimloom.streaming.intake import distinct_claims_log
 from claimloom.streaming.jobs import STREAM_JOBS, StreamLocations
-from claimloom.streaming.runtime import Schedule, await_all, read_arrivals
-from tests.builders import adjustment, arrow_table, claim, claims, frame
+from claimloom.streaming.runtime import Schedule, await_all
+from tests.builders import adjustment, arrow_table, claim, claims, frame, settings
 from tests.comparison import assert_matches_sql, assert_rows
 
 # For each job: its input, its base, and the SQL for its final table.
@@ -65,6 +66,14 @@ def test_crashes_around_a_commit_change_nothing(spark, odd_dir, tmp_path, monkey
     assert_matches_sql(final, sql, odd_dir)
 
 
+def test_a_backlog_is_worked_off_in_several_batches_with_state_on_disk(spark, odd_dir, tmp_path):
+    at = StreamLocations(table_path(odd_dir, "claims"), tmp_path / "out")
+    with settings(spark, STREAMING_SETTINGS):
+        members = STREAM_JOBS["member-features"](spark, at, Schedule(tmp_path, batch_bytes=1))
+    assert len(Versions(spark, at.target).live()) == 3
+    assert_matches_sql(members, crosscheck.STREAM_MEMBER_FEATURES_SQL, odd_dir)
+
+
 def test_restarted_ingest_puts_every_submission_in_exactly_one_table(spark, odd_dir, tmp_path):
     at = StreamLocations(tmp_path / "inbox", tmp_path / "out")
     for _ in deliveries(odd_dir, "submitted_claims", tmp_path / "inbox"):
@@ -106,12 +115,13 @@ def test_a_late_claim_creates_and_raises_alerts(spark, tmp_path):
     inbox, start = tmp_path / "inbox", date(1969, 12, 20)
     inbox.mkdir()
     table = features.alert_table(spark, tmp_path / "alerts")
+    schedule = Schedule(tmp_path / "checkpoint")
 
     def alerts_after(*days):
         rows = [claim(place_of_service="ER", service_date=start + timedelta(day)) for day in days]
         pq.write_table(arrow_table(rows, CLAIMS_SCHEMA), inbox / f"{days[0]}.parquet")
-        stream = read_arrivals(spark, inbox, CLAIMS_SCHEMA, files_per_batch=1)
-        await_all(features.start_emergency_alerts(stream, table, Schedule(tmp_path / "checkpoint")))
+        stream = schedule.read(spark, inbox, CLAIMS_SCHEMA)
+        await_all(features.start_emergency_alerts(stream, table, schedule))
         return {(row.alert_date - start).days: row.er_days for row in table.read().collect()}
 
     assert alerts_after(0, 29, 29, 30) == {}
