@@ -21,6 +21,8 @@ CLAIM_INPUTS = {
     "is_referred": "double(referring_provider_id IS NOT NULL)",
 }
 FOLDS = 4
+# Inputs are on a log scale, where differences below this hardly move a probability.
+INPUT_GRID = 0.2
 # A group's rate is pulled toward the overall rate with the weight of this many claims.
 PRIOR_CLAIMS = 20
 
@@ -54,7 +56,7 @@ def score_denials(claims: DataFrame, cutoff: date) -> DataFrame:
             {name: F.expr(f"coalesce({name}[fold], {unseen})") for name in HISTORIES}
         )
 
-    model = fit_logistic(with_histories(past), [*HISTORIES, *CLAIM_INPUTS], "denied")
+    model = fit_logistic(with_histories(past), [*HISTORIES, *CLAIM_INPUTS], "denied", INPUT_GRID)
     return with_histories(later).select(
         "claim_id", "service_date", "denied", model.probability().alias("probability")
     )

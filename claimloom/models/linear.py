@@ -33,26 +33,40 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
-def fit_logistic(examples: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression on a boolean label. Without examples, every probability is a half."""
-    estimator = LogisticRegression(family="binomial", regParam=RIDGE)
-    return _fit(estimator, examples, inputs, label)
+def fit_logistic(
+    examples: DataFrame, inputs: Sequence[str], label: str, grid: float | None = None
+) -> LinearModel:
+    """Logistic regression on a boolean label. Without examples, every probability is a half.
+
+    With a `grid`, inputs are snapped to multiples of it and equal examples are merged into one
+    weighted row. Every example still counts, but the solver's many passes no longer grow with them.
+    """
+    if grid is None:
+        weighted = examples.withColumn("count", F.lit(1))
+    else:
+        snapped = [(F.rint(F.col(name) / grid) * grid).alias(name) for name in inputs]
+        weighted = examples.groupBy(*snapped, label).count()
+    estimator = LogisticRegression(family="binomial", regParam=RIDGE, weightCol="count")
+    return _fit(estimator, weighted.select(*inputs, label, "count"), inputs, label)
 
 
 def fit_least_squares(examples: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
     """Ridge regression, solved in one pass. Without examples, every score is 0."""
-    return _fit(LinearRegression(solver="normal", regParam=RIDGE), examples, inputs, label)
+    estimator = LinearRegression(solver="normal", regParam=RIDGE)
+    return _fit(estimator, examples.select(*inputs, label), inputs, label)
 
 
 @scratch_scope()
 def _fit(
     estimator: Estimator, examples: DataFrame, inputs: Sequence[str], label: str
 ) -> LinearModel:
-    numbers = examples.select(*inputs, F.col(label).cast("double").alias("label"))
-    staged, size = stage_and_measure(numbers, F.count("*"))
+    staged, size = stage_and_measure(examples, F.count("*"))
     if not size:
         return LinearModel(0.0, {})
-    vectors = array_to_vector(F.array(*inputs).cast("array<double>")).alias("features")
-    fitted = estimator.fit(staged.select(vectors, "label"))
+    assembled = {
+        "features": array_to_vector(F.array(*inputs).cast("array<double>")),
+        "label": F.col(label).cast("double"),
+    }
+    fitted = estimator.fit(staged.withColumns(assembled))
     weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)

@@ -39,7 +39,8 @@ def serving_table(spark: SparkSession, location: Location) -> KeyedTable:
 def publish_runs(features: DataFrame, location: Location) -> DataFrame:
     """Upsert each run of `features` into the serving table and return that table.
 
-    An older run never overwrites a newer value, so runs may be published late or twice.
+    An older run never overwrites a newer value, so runs may be published late or twice. A run
+    that was refreshed overwrites its own earlier values.
     """
     table = serving_table(features.sparkSession, location)
     rows = features.select(*FEATURE_KEY, "feature_id", "feature_value", "as_of_date")

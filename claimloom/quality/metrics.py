@@ -11,6 +11,8 @@ from claimloom.schema import ID_COLUMNS
 
 # 2^14 registers: a standard error of 0.8% in 16 KB.
 SKETCH_PRECISION = 14
+# A large scan makes too many sketches for one task, so they are first merged in this many groups.
+SKETCH_MERGERS = 256
 
 _RATES = {"denial_rate": "denial_flag", "readmission_rate": "readmission_30d"}
 
@@ -58,11 +60,15 @@ def measure_quality(claims: DataFrame) -> DataFrame:
 
 def estimate_distinct_ids(claims: DataFrame) -> DataFrame:
     """The four distinct counts as `metric` and `estimate`, from one scan that shuffles no ids."""
+    sketches = (
+        claims.select(*ID_COLUMNS, (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(*(F.expr(distinct_sketch_sql(name)).alias(name) for name in ID_COLUMNS))
+    )
     estimates = {
-        f"{name}_unique_count": f"hll_sketch_estimate({distinct_sketch_sql(name)})"
-        for name in ID_COLUMNS
+        f"{name}_unique_count": f"hll_sketch_estimate(hll_union_agg({name}))" for name in ID_COLUMNS
     }
-    return _as_rows(claims, estimates, "estimate", "bigint")
+    return _as_rows(sketches, estimates, "estimate", "bigint")
 
 
 def distinct_sketch_sql(column: str) -> str:

@@ -12,9 +12,10 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators.versions import newest
 from claimloom.sources import filesystem
@@ -26,6 +27,7 @@ COMPACT_AFTER = 16
 
 _REPLACES = "replaces"
 _ADDS = "adds"
+_UPSERT = "_upsert"
 
 
 def load_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
@@ -120,9 +122,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, in which the row with the greatest `order_by` wins.
 
-    An upsert writes only its own rows and readers pick the winners, so neither repeating an upsert
-    nor changing the order of two alters the table. Every `compact_after` upserts the winners are
-    written out.
+    An upsert writes only its own rows and readers pick the winners, so one that comes late or twice
+    overwrites nothing newer. Of tied rows the later upsert wins. Every `compact_after` upserts the
+    winners are written out.
     """
 
     def __init__(
@@ -143,8 +145,15 @@ class KeyedTable(Table):
         folders = self.versions.live()
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.location}")
-        rows = self.spark.read.parquet(*folders)
-        return rows if len(folders) == 1 else newest(rows, self.keys, self.order_by)
+        first = self.spark.read.parquet(folders[0])
+        if len(folders) == 1:
+            return first
+        offers = [
+            self.spark.read.schema(first.schema).parquet(folder).withColumn(_UPSERT, F.lit(number))
+            for number, folder in enumerate(folders)
+        ]
+        offered = reduce(DataFrame.unionByName, offers)
+        return newest(offered, self.keys, [*self.order_by, _UPSERT]).drop(_UPSERT)
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer `rows`, which hold each key once."""

@@ -110,3 +110,10 @@ def test_upserts_in_any_order_give_one_table(spark, tmp_path):
         table.upsert(frame(spark, rows, "key int, at int, value string"))
     assert len(table.versions.live()) == 2
     assert_rows(table.read(), [(1, 2, None), (2, 1, "kept")])
+
+
+def test_of_tied_rows_the_later_upsert_wins(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], ["at"])
+    for value in ("a long first value", "short", "the longest value of them all"):
+        table.upsert(frame(spark, [(1, 1, value)], "key int, at int, value string"))
+        assert_rows(table.read(), [(1, 1, value)])
