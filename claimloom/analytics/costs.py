@@ -21,17 +21,20 @@ def monthly_cost_by_category(claims: DataFrame, rules: Rules = DEFAULT_RULES) ->
     labelled = claims.withColumns(
         {"category": F.expr(service_category_sql(rules)), "month": F.trunc("service_date", "month")}
     )
-    return (
-        labelled.groupingSets([["category", "month"], ["category"]], "category", "month")
-        .agg(
-            F.count("*").alias("claim_count"),
-            F.count_distinct("member_id").alias("members"),
-            exact_sum("allowed_amount").alias("total_allowed"),
-            exact_sum("paid_amount").alias("total_paid"),
-            F.avg("denial_flag").alias("denial_rate"),
-        )
-        .withColumn("month", F.expr("coalesce(date_format(month, 'yyyy-MM'), 'all')"))
-        .withColumnRenamed("month", "service_month")
+    periods = labelled.groupingSets([["category", "month"], ["category"]], "category", "month")
+    period = F.expr("coalesce(date_format(month, 'yyyy-MM'), 'all')").alias("service_month")
+    totals = periods.agg(
+        period,
+        F.count("*").alias("claim_count"),
+        exact_sum("allowed_amount").alias("total_allowed"),
+        exact_sum("paid_amount").alias("total_paid"),
+        F.avg("denial_flag").alias("denial_rate"),
+    )
+    # Counted apart, the members don't carry the totals through their much larger shuffle.
+    members = periods.agg(period, F.count_distinct("member_id").alias("members"))
+    keys = ["category", "service_month"]
+    return totals.join(members, keys).select(
+        *keys, "claim_count", "members", "total_allowed", "total_paid", "denial_rate"
     )
 
 

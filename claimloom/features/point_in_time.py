@@ -25,6 +25,11 @@ def month_ends(first: date, last: date) -> list[date]:
     ]
 
 
+def known_on(claims: DataFrame, day: date) -> DataFrame:
+    """The claims served and received by the end of `day`. Any features of these are as of then."""
+    return claims.where(f"service_date <= {date_sql(day)} AND date(received_at) <= {date_sql(day)}")
+
+
 def member_summaries(
     claims: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -44,7 +49,7 @@ def member_summaries(
     stand_in = ", ".join(f"if(service_date >= {start}, {start}, NULL)" for start in period_starts)
 
     cells = (
-        claims.where(f"service_date <= {days[-1]} AND date(received_at) <= {days[-1]}")
+        known_on(claims, max(dates))
         .withColumn("known", F.expr(known))
         .groupBy(
             "member_id",

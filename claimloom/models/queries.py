@@ -1,11 +1,14 @@
 """The models, ready to train and score on a data folder."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.models.anomalies import rank_unusual_providers
 from claimloom.models.denials import score_denials
+from claimloom.models.evaluation import evaluate_amounts, evaluate_probabilities
 from claimloom.models.member_outcomes import forecast_costs, score_readmissions
 from claimloom.models.segments import cluster_members
 from claimloom.sources.tables import load_table
@@ -30,6 +33,23 @@ def forecast_member_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_costs(load_table(spark, data_dir, "claims"), MEMBER_CUTOFF)
 
 
+def model_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the three forecasts ranked and sized what came after its cutoff."""
+    results = {
+        "claim_denial": evaluate_probabilities(
+            predict_claim_denial(spark, data_dir), "denied", "probability"
+        ),
+        "member_readmission": evaluate_probabilities(
+            predict_member_readmission(spark, data_dir), "readmitted", "probability"
+        ),
+        "member_cost": evaluate_amounts(
+            forecast_member_cost(spark, data_dir), "actual_cost", "predicted_cost"
+        ),
+    }
+    rows = [result.select(F.lit(name).alias("model"), "*") for name, result in results.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of members who are alike in age, risk and utilization."""
     return cluster_members(load_table(spark, data_dir, "claims"))

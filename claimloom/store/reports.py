@@ -24,7 +24,7 @@ def best_providers_per_specialty(run: DataFrame, count: int = 3) -> DataFrame:
     # Spark applies the limit before the shuffle too, so no task sees a whole specialty.
     return (
         _rated_providers(run)
-        .dropna(subset=["specialty", "quality_score_cms"])
+        .where("specialty IS NOT NULL AND quality_score_cms IS NOT NULL")
         .withColumn("leader_rank", F.row_number().over(best_first))
         .where(F.col("leader_rank") <= count)
         .select("specialty", "leader_rank", "provider_id", "quality_score_cms")

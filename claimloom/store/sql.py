@@ -11,7 +11,7 @@ ADHERENCE_COHORT_SQL = """
 WITH inputs AS (
     SELECT feature_id, entity_id, feature_name, feature_value
     FROM features
-    WHERE as_of_date = (SELECT max(as_of_date) FROM (SELECT DISTINCT as_of_date FROM features))
+    WHERE as_of_date = (SELECT max(as_of_date) FROM features)
       AND entity_type = 'member'
       AND feature_name IN ('utilization_tier', 'chronic_condition_count', 'medication_adherence')
 ), passing AS (

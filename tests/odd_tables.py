@@ -151,7 +151,7 @@ def _deliveries(rng: Random, count: int) -> tuple[list[tuple], list[tuple]]:
         columns = rng.sample(schema.CLAIM_COLUMNS, rng.choice([21] * 9 + [19]))
         columns += rng.choice([[], [], ["a, b"], ["claim_id"], ["RISK_SCORE"]])
         name = rng.choice(["a.csv"] * 6 + ["é +%.CSV", "_a.csv", "a.csv.bak", "a.gz", "csv", ""])
-        header = rng.choice([joined(columns)] * 12 + [None, ""])
+        header = rng.choice([joined(columns)] * 12 + [None, "", "\ufeff" + ",".join(columns)])
         if file_id != 3:
             files.append((file_id, name, header))
         for _ in range(rng.choice([0, 1, 1, 2, 2, 3])):

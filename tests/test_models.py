@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from claimloom.models import queries
 from claimloom.models.anomalies import rank_unusual_providers
 from claimloom.models.denials import score_denials
+from claimloom.models.evaluation import evaluate_amounts, evaluate_probabilities
 from claimloom.models.member_outcomes import forecast_costs, score_readmissions
 from claimloom.models.segments import cluster_members
 from claimloom.sources.tables import load_table, table_path
-from tests.builders import claim, claims
+from tests.builders import claim, claims, frame
 from tests.comparison import assert_rows
 
 CUTOFF = date(2025, 12, 9)
@@ -50,6 +51,31 @@ def test_costs_are_forecast(spark, sample_dir):
     assert forecast.actual_cost.to_dict() == pytest.approx(actual.to_dict())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_evaluation_equals_pandas_on_tied_scores(spark):
+    rng = Random(2)
+    cells = [(rng.randrange(20) / 20, rng.randrange(5)) for _ in range(300)]
+    table = pd.DataFrame(cells, columns=["score", "amount"])
+    scored = frame(spark, cells, "score double, amount double").selectExpr("*", "amount > 2 hit")
+    hit, start = table.amount > 2, (300, table.score.mean())
+    assert_rows(
+        evaluate_probabilities(scored, "hit", "score"),
+        [(*start, hit.mean(), area_under_curve(hit, table.score))],
+    )
+    assert_rows(
+        evaluate_amounts(scored, "amount", "score"),
+        [(*start, table.amount.mean(), table.score.rank().corr(table.amount.rank()))],
+    )
+
+
+def test_backtests_cover_the_three_forecasts(spark, odd_dir, empty_dir):
+    results = queries.model_backtests(spark, odd_dir).collect()
+    assert [row.model for row in results] == ["claim_denial", "member_readmission", "member_cost"]
+    assert all(row.scored_rows > 0 and -1 <= row.ranking_score <= 1 for row in results)
+    without_claims = queries.model_backtests(spark, empty_dir)
+    assert_rows(without_claims.drop("model"), [(0, None, None, None)] * 3)
+
+
 def test_denial_scores_ignore_the_outcomes_of_the_scored_claims(spark, odd_dir):
     landed = load_table(spark, odd_dir, "claims")
     changes = {"denial_flag": 1, "claim_status": "DENIED", "paid_amount": 0.0}

@@ -48,7 +48,7 @@ def test_csv_with_surplus_fields_is_refused(spark, tmp_path):
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "parts.csv").mkdir(parents=True)
-    (inbox / "a +%20.CSV").write_text("﻿claim_id,member_id\r\n1,2\r\n\r\n3,4,5\r\n", "utf-8")
+    (inbox / "a +%20.CSV").write_text("\ufeffclaim_id,member_id\r\n1,2\r\n\r\n3,4,5\r\n", "utf-8")
     (inbox / "parts.csv" / "first").write_text('"member_id",x,claim_id\n6,7,NULL\n')
     (inbox / "parts.csv" / "second").write_text("claim_id\nclaim_id\n")
     # Made up to fail if it were opened: it is no gzip file.
