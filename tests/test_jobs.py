@@ -67,6 +67,19 @@ def test_invalid_claims_write_nothing(spark, tmp_path, landing, store, outputs):
     assert list(tmp_path.iterdir()) == [source]
 
 
+def test_invalid_features_or_claims_leave_the_store_alone(spark, landing, store):
+    Table(spark, landing).replace(claims(spark, claim()))
+    built, target = build_store(spark, landing, store), FeatureStore(spark, store)
+    before = sorted(store.rglob("*"))
+    for write in (target.replace, target.update):
+        with pytest.raises(ValidationError, match="no feature rows"):
+            write(built.features.limit(0), date(2026, 6, 9))
+    Table(spark, landing).replace(claims(spark, claim(allowed_amount=-1.0)))
+    with pytest.raises(ValidationError, match="negative_amount"):
+        refresh_store(spark, landing, store)
+    assert sorted(store.rglob("*")) == before
+
+
 def test_a_delivery_at_the_landing_location_stays_in_place(spark, tmp_path, outputs):
     source = tmp_path / "claims.pq"
     claims(spark, claim()).write.parquet(str(source))
@@ -142,6 +155,7 @@ def test_a_stopped_build_leaves_the_earlier_store(spark, monkeypatch, landing, s
     manifest = json.loads((outputs / "feature_store_schema.json").read_text())
     assert manifest["raw_claims"]["received_at"] == "timestamp_ntz"
     assert set(manifest["features"].values()) == {"string"}
+    assert "row_count,1.0" in (outputs / "data_quality_metrics.csv").read_text()
 
 
 def test_stored_lineage_covers_every_feature_row(spark, odd_dir):

@@ -18,9 +18,12 @@ from tests.comparison import assert_rows
 
 @pytest.fixture
 def facts(spark):
-    """A third of the rows are one and the same row, and a tenth have no key."""
+    """A third of the rows are one and the same row, and some have no key.
+
+    There are more partitions than pieces of a hot key, so that every salt occurs.
+    """
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id END"
-    return spark.range(30_000, numPartitions=12).selectExpr(f"{key} AS key")
+    return spark.range(30_000, numPartitions=40).selectExpr(f"{key} AS key")
 
 
 @pytest.mark.usefixtures("as_if_large")

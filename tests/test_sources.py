@@ -45,6 +45,13 @@ def test_csv_with_surplus_fields_is_refused(spark, tmp_path):
         read_claims(spark, tmp_path / "claims.csv")
 
 
+def test_parts_of_one_csv_delivery_must_share_their_header(spark, tmp_path):
+    (tmp_path / "first").write_text("a,b\n1,2\n")
+    (tmp_path / "second").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_claims(spark, tmp_path, "csv").collect()
+
+
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "parts.csv").mkdir(parents=True)
