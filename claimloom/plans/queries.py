@@ -83,13 +83,13 @@ def replace_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store, adjust the claims and refresh it; returns the feature rows that changed."""
-    home = scratch_folder(spark, "refresh")
-    build_store(spark, table_path(data_dir, "claims"), f"{home}/store")
-    adjusted = apply_adjustments(
-        load_table(spark, data_dir, "claims"), load_table(spark, data_dir, "claim_adjustments")
-    )
-    Table(spark, f"{home}/claims").replace(adjusted)
-    return refresh_store(spark, f"{home}/claims", f"{home}/store").changes
+    store = scratch_folder(spark, "store")
+    build_store(spark, table_path(data_dir, "claims"), store)
+    with scratch_scope():
+        landed = Table(spark, scratch_folder(spark, "claims"))
+        adjustments = load_table(spark, data_dir, "claim_adjustments")
+        landed.replace(apply_adjustments(load_table(spark, data_dir, "claims"), adjustments))
+        return refresh_store(spark, landed.location, store).changes
 
 
 def merge_claim_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
