@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, location: Location) -> bool:
     return system.isFile(path)
 
 
+def is_folder(spark: SparkSession, location: Location) -> bool:
+    """Whether a location is a folder."""
+    system, path = resolve(spark, location)
+    return system.isDirectory(path)
+
+
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     system, path = resolve(spark, folder)

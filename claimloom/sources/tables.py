@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves
 nothing. Here each write goes to a new folder under `<location>/_versions`, and an empty marker file
 beside the folder then commits it. Creating one file is atomic on HDFS and object stores alike.
-Nothing is ever renamed or deleted; `superseded` tells a retention job what it may remove.
+No version is ever moved or deleted; `superseded` tells a retention job what it may remove.
 A table takes one writer at a time.
 """
 
@@ -109,12 +109,14 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from this table, its content, and return them read back."""
+        if filesystem.is_folder(self.spark, f"{self.location}/_spark_metadata"):
+            raise ValueError(f"a version would hide what a stream appends to {self.location}")
         with self.versions.writing() as folder:
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
+        """Add `rows` to those of the earlier versions."""
         with self.versions.writing(replaces=False) as folder:
             rows.write.parquet(folder)
 

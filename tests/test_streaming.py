@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
 from claimloom.session import STREAMING_SETTINGS
-from claimloom.sources.tables import Versions, load_table, table_path
+from claimloom.sources.tables import Table, Versions, load_table, table_path
 from claimloom.streaming import crosscheck, features
 from claimloom.streaming.adjustments import ServiceLedger
 from claimloom.streaming.intake import distinct_claims_log
@@ -83,6 +83,11 @@ def test_restarted_ingest_puts_every_submission_in_exactly_one_table(spark, odd_
     rest = load_table(spark, odd_dir, "submitted_claims").join(landed, "submission_id", "anti")
     assert_rows(spark.read.parquet(f"{at.target}/quarantine").drop("bad_columns"), rest)
 
+    table = Table(spark, f"{at.target}/claims")
+    assert_rows(table.read(), landed)
+    with pytest.raises(ValueError, match="stream"):
+        table.replace(landed)
+
 
 def test_a_compacted_ledger_still_knows_its_decisions(spark, odd_dir, tmp_path):
     ledger = ServiceLedger(load_table(spark, odd_dir, "claims"), tmp_path, compact_after=1)
