@@ -1,12 +1,16 @@
 """Spark SQL over the stored tables or the claims, and the queries that come ready-made."""
 
 from collections.abc import Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from claimloom.functions.parsing import parse_sql
 
+# Views belong to the whole session, so a query is resolved before another caller may rebind them.
+_VIEWS_LOCK = Lock()
+
 ADHERENCE_COHORT_SQL = """
 WITH inputs AS (
     SELECT feature_id, entity_id, feature_name, feature_value
@@ -75,13 +79,14 @@ def run_sql(
     it to a cast, which fails on labels, and to the type REAL, which has only 32 bits in Spark.
     """
     spark = next(iter(tables.values())).sparkSession
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION as_number(text STRING) RETURNS DOUBLE "
-        f"RETURN {parse_sql('text', 'double')}"
-    )
-    return spark.sql(query, args=dict(parameters or {}))
+    with _VIEWS_LOCK:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        spark.sql(
+            "CREATE OR REPLACE TEMPORARY FUNCTION as_number(text STRING) RETURNS DOUBLE "
+            f"RETURN {parse_sql('text', 'double')}"
+        )
+        return spark.sql(query, args=dict(parameters or {}))
 
 
 def query_store(
