@@ -43,11 +43,16 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
 
 
 def write_text(spark: SparkSession, location: Location, text: str) -> None:
+    """Write a small text file, and the folders above it."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: Location, content: bytes) -> None:
     """Write a small file, and the folders above it."""
     system, path = resolve(spark, location)
     stream = system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
