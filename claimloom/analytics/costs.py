@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from claimloom.features import catalog
 from claimloom.features.compute import feature_columns, measure, summarize
 from claimloom.functions.clinical import service_category_sql
-from claimloom.functions.numeric import exact_sum
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.quantiles import group_quantiles
 from claimloom.rules import DEFAULT_RULES, Rules
@@ -26,8 +25,8 @@ def monthly_cost_by_category(claims: DataFrame, rules: Rules = DEFAULT_RULES) ->
     totals = periods.agg(
         period,
         F.count("*").alias("claim_count"),
-        exact_sum("allowed_amount").alias("total_allowed"),
-        exact_sum("paid_amount").alias("total_paid"),
+        F.sum("allowed_amount").alias("total_allowed"),
+        F.sum("paid_amount").alias("total_paid"),
         F.avg("denial_flag").alias("denial_rate"),
     )
     # Counted apart, the members don't carry the totals through their much larger shuffle.
@@ -44,7 +43,7 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     lag = "12 * (year(received_at) - year(service_date)) + month(received_at) - month(service_date)"
     cells = claims.groupBy(
         F.trunc("service_date", "month").alias("month"), F.expr(lag).alias("lag_months")
-    ).agg(F.count("*").alias("claim_count"), exact_sum("allowed_amount").alias("total_allowed"))
+    ).agg(F.count("*").alias("claim_count"), F.sum("allowed_amount").alias("total_allowed"))
     arrived = F.sum("claim_count").over(month.orderBy("lag_months"))
     return cells.select(
         F.date_format("month", "yyyy-MM").alias("service_month"),
@@ -80,7 +79,7 @@ def profile_tiers(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The members, cost, risk and emergency use of each utilization tier."""
     member = catalog.member(rules).only(["utilization_tier", "risk_score", "er_visit_count"])
     members = measure(claims, member)
-    cost = exact_sum("total_allowed")
+    cost = F.sum("total_allowed")
     return (
         members.groupBy(*feature_columns(member.only(["utilization_tier"])))
         .agg(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from claimloom.features import catalog
 from claimloom.features.compute import summarize
-from claimloom.functions.numeric import exact_sum
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.running import with_average_rank
 from claimloom.quality.metrics import distinct_sketch_sql
@@ -32,21 +31,21 @@ def adjust_for_service_mix(claims: DataFrame) -> DataFrame:
     cells = stage(
         claims.groupBy("provider_id", "service_code").agg(
             F.count("*").alias("claims"),
-            exact_sum("allowed_amount").alias("cost"),
+            F.sum("allowed_amount").alias("cost"),
             F.sum("readmission_30d").alias("readmissions"),
         )
     )
     norms = cells.groupBy("service_code").agg(
-        (exact_sum("cost") / F.sum("claims")).alias("mean_cost"),
+        (F.sum("cost") / F.sum("claims")).alias("mean_cost"),
         (F.sum("readmissions") / F.sum("claims")).alias("mean_readmissions"),
     )
     return (
         lookup_join(cells, norms, ["service_code"])
         .groupBy("provider_id")
         .agg(
-            exact_sum("cost").alias("observed_cost"),
+            F.sum("cost").alias("observed_cost"),
             F.expr("sum(claims * mean_cost)").alias("expected_cost"),
-            F.try_divide(exact_sum("cost"), F.expr("sum(claims * mean_cost)")).alias("cost_ratio"),
+            F.try_divide(F.sum("cost"), F.expr("sum(claims * mean_cost)")).alias("cost_ratio"),
             F.sum("readmissions").alias("observed_readmissions"),
             F.expr("sum(claims * mean_readmissions)").alias("expected_readmissions"),
         )

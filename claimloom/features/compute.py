@@ -5,7 +5,7 @@ and of fixed size, so an entity with a third of all claims costs no more than an
 and ranks then need only that summary.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -32,14 +32,14 @@ def summarize(claims: DataFrame, entity: Entity, as_of: date = DEFAULT_AS_OF) ->
     for name, label in entity.measures_of(Commonest).items():
         # The totals ride along with the first label's counts, which saves a scan.
         counted = claims.groupBy(entity.key, label.column).agg(
-            F.count("*").alias("_rows"), *_total_columns(totals, as_of)
+            F.count("*").alias("_rows"), *_total_columns(Total.partial, totals, as_of)
         )
-        merged = [F.expr(total.over(part)).alias(part) for part, total in totals.items()]
+        merged = [F.expr(total.merged(part)).alias(part) for part, total in totals.items()]
         winner = commonest(label.column, "_rows").alias(name)
         tables.append(counted.groupBy(entity.key).agg(winner, *merged))
         totals = {}
     if totals:
-        tables.append(claims.groupBy(entity.key).agg(*_total_columns(totals, as_of)))
+        tables.append(claims.groupBy(entity.key).agg(*_total_columns(Total.over, totals, as_of)))
     # Distinct counts are kept apart, or each distinct value would carry all totals in the shuffle.
     if distinct := entity.measures_of(Distinct):
         counts = [F.count_distinct(values.column).alias(name) for name, values in distinct.items()]
@@ -136,8 +136,10 @@ def long_features(
     return reduce(DataFrame.unionByName, concurrently(claims.sparkSession, steps))
 
 
-def _total_columns(totals: Mapping[str, Total], as_of: date) -> list[Column]:
+def _total_columns(
+    aggregate: Callable[[Total, str], str], totals: Mapping[str, Total], as_of: date
+) -> list[Column]:
     return [
-        F.expr(total.over(total.in_period(total.value, date_sql(as_of)))).alias(name)
+        F.expr(aggregate(total, total.in_period(total.value, date_sql(as_of)))).alias(name)
         for name, total in totals.items()
     ]

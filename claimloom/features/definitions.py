@@ -10,7 +10,13 @@ from datetime import date
 from string import Formatter
 from typing import Literal, Self
 
-from claimloom.functions.numeric import exact_sum_sql, four_places_sql
+from claimloom.functions.numeric import (
+    exact_sum_sql,
+    finished_sum_sql,
+    four_places_sql,
+    merged_sums_sql,
+    partial_sum_sql,
+)
 from claimloom.functions.quoting import date_sql
 from claimloom.rules import DEFAULT_AS_OF
 
@@ -30,6 +36,16 @@ class Total:
         """This measure's aggregate function applied to `value`."""
         return exact_sum_sql(value) if self.function == "exact_sum" else f"{self.function}({value})"
 
+    def partial(self, value: str) -> str:
+        """The aggregate over some of an entity's claims, in a form that loses nothing."""
+        return partial_sum_sql(value) if self.function == "exact_sum" else self.over(value)
+
+    def merged(self, partial: str) -> str:
+        """The aggregate over all claims, from the `partial` ones."""
+        if self.function == "exact_sum":
+            return finished_sum_sql(merged_sums_sql(partial))
+        return self.over(partial)
+
     def in_period(self, value: str, as_of: str) -> str:
         """`value`, or null outside this measure's period."""
         if self.period is None:

@@ -23,7 +23,7 @@ def calculation_sql(entity: Entity, as_of: date = DEFAULT_AS_OF) -> dict[str, st
         match measure:
             case Total("exact_sum", value):
                 amount = measure.in_period(value, terms["as_of"])
-                terms[name] = f"double(sum(CAST({amount} AS DECIMAL(38, 8))))"
+                terms[name] = f"double(sum(CAST({amount} AS DECIMAL(38, 18))))"
             case Total(_, value):
                 terms[name] = measure.over(measure.in_period(value, terms["as_of"]))
             case Commonest(column):

@@ -26,8 +26,12 @@ def month_ends(first: date, last: date) -> list[date]:
 
 
 def known_on(claims: DataFrame, day: date) -> DataFrame:
-    """The claims served and received by the end of `day`. Any features of these are as of then."""
-    return claims.where(f"service_date <= {date_sql(day)} AND date(received_at) <= {date_sql(day)}")
+    """The claims served and received by the end of `day`. Any features of these are as of then.
+
+    For a claim without a time of receipt, the service date alone decides.
+    """
+    received = f"received_at IS NULL OR date(received_at) <= {date_sql(day)}"
+    return claims.where(f"service_date <= {date_sql(day)} AND ({received})")
 
 
 def member_summaries(
@@ -56,11 +60,11 @@ def member_summaries(
             F.expr(f"CASE {first_date} END").alias("first_date"),
             F.expr(f"greatest({stand_in})").alias("service_date"),
         )
-        .agg(*(F.expr(total.over(total.value)).alias(name) for name, total in totals.items()))
+        .agg(*(F.expr(total.partial(total.value)).alias(name) for name, total in totals.items()))
     )
     seen_on = F.expr(f"explode(slice(array({', '.join(days)}), first_date, {len(days)}))")
     merged = [
-        F.expr(total.over(total.in_period(name, "as_of_date"))).alias(name)
+        F.expr(total.merged(total.in_period(name, "as_of_date"))).alias(name)
         for name, total in totals.items()
     ]
     # A member has few cells whatever their claims. Shuffling these, and not their repetitions,

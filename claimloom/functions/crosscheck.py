@@ -34,7 +34,7 @@ def day(text: str) -> str:
 
 def decimal_sum(value: str) -> str:
     """The exact sum as a double."""
-    return f"sum(({value})::DECIMAL(38, 8))::DOUBLE"
+    return f"sum(({value})::VARCHAR::DECIMAL(38, 18))::VARCHAR::DOUBLE"
 
 
 def four_places(value: str) -> str:

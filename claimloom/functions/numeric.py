@@ -1,40 +1,54 @@
 """Arithmetic that gives the same answer however the rows are ordered or partitioned."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A sum is kept in three parts, each of which is added exactly.
+_PARTS = ("ten_thousandths", "digits", "vast")
+# Multiples of this do not fit beside 18 decimal places. As a power of two, it splits off exactly.
+_VAST = f"{2**46}D"
 
 
 def exact_sum_sql(value: str) -> str:
-    """Aggregate: the exact decimal sum of doubles, as the nearest double.
+    """Aggregate: the exact sum of doubles as the decimals that they print as, to 18 places.
 
     A plain floating-point sum depends on the order of addition, which is enough to flip a rounded
-    feature or to split a tie. Here whole units and hundred-millionths are added separately. Both
-    are integers, and doubles add integers exactly up to 9e15. That is several times faster than
-    a DECIMAL sum, and a larger total loses digits instead of failing the job.
-
-    Values are read to eight places. Beyond 60 million a double cannot hold as many, so those are
-    read to four.
+    feature or to split a tie. The result is the double nearest to the sum.
     """
-    fraction = f"(({value}) - rint({value}))"
-    units = f"sum(rint({value}))"
-    parts = f"sum(if(abs({value}) <= 6e7, rint({fraction} * 1e8), rint({fraction} * 1e4) * 1e4))"
-    rest = f"({parts} % 1e8)"
-    # Either branch yields the nearest double: the first divides an exact numerator, and in the
-    # second the error of the fraction is far below the last place of the total.
-    return (
-        f"CASE WHEN abs({units}) < 1e7 THEN ({units} * 1e8 + {parts}) / 1e8 "
-        f"ELSE {units} + ({parts} - {rest}) / 1e8 + {rest} / 1e8 END"
-    )
-
-
-def exact_sum(value: str) -> Column:
-    """Aggregate: the sum of a column or SQL expression, as in `exact_sum_sql`."""
-    return F.expr(exact_sum_sql(value))
-
-
-def exact_mean(value: str) -> Column:
-    """Aggregate: `exact_sum` over the number of values."""
-    return F.expr(f"{exact_sum_sql(value)} / count({value})")
+    return _as_double(*_sums(value))
+
+
+def partial_sum_sql(value: str) -> str:
+    """Aggregate: an `exact_sum_sql` that is not yet a double, so that it can be added to others."""
+    return _named(_sums(value))
+
+
+def merged_sums_sql(partial: str) -> str:
+    """Aggregate: partial sums added up to a partial sum."""
+    return _named([f"sum(({partial}).{part})" for part in _PARTS])
+
+
+def finished_sum_sql(partial: str) -> str:
+    """A partial sum as a double."""
+    return _as_double(*(f"({partial}).{part}" for part in _PARTS))
+
+
+def _sums(value: str) -> list[str]:
+    # Money and scores are nearly always whole ten-thousandths. Adding those as integers gives the
+    # same sum as adding them as decimals, several times faster.
+    scaled = f"rint(({value}) * 1e4)"
+    is_whole = f"(abs({value}) < 1e9 AND {scaled} / 1e4 = ({value}))"
+    return [
+        f"sum(bigint(if({is_whole}, {scaled}, 0)))",
+        f"sum(CAST(({value}) % {_VAST} AS decimal(32, 18))) FILTER (WHERE NOT {is_whole})",
+        f"sum(({value}) - ({value}) % {_VAST})",
+    ]
+
+
+def _named(sums: list[str]) -> str:
+    return f"struct({', '.join(f'{total} AS {part}' for part, total in zip(_PARTS, sums))})"
+
+
+def _as_double(ten_thousandths: str, digits: str, vast: str) -> str:
+    decimal = f"{ten_thousandths} * 0.0001BD + coalesce(CAST({digits} AS decimal(37, 18)), 0)"
+    return f"(double({decimal}) + {vast})"
 
 
 def four_places_sql(value: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.analytics.referrals import referrer_dependence
 from claimloom.features.compute import summarize
 from claimloom.features.definitions import Commonest, Entity, Total
-from claimloom.functions.numeric import exact_mean, four_places_sql
+from claimloom.functions.numeric import four_places_sql
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.running import running
 from claimloom.workspace import stage
@@ -76,12 +76,12 @@ def _profiles(claims: DataFrame) -> DataFrame:
     # The logarithm of a zero price is null, which leaves it out.
     priced = claims.withColumn("log_price", F.ln("allowed_amount")).fillna({"place_of_service": ""})
     setting = ["service_code", "place_of_service"]
-    usual = priced.groupBy(setting).agg(exact_mean("log_price").alias("usual_log_price"))
+    usual = priced.groupBy(setting).agg(F.avg("log_price").alias("usual_log_price"))
     measures = {
         "specialty": Commonest("provider_specialty"),
         "claim_count": Total("sum", "1"),
         "priced_claims": Total("sum", "int(allowed_amount > 0)"),
-        "markup": Total("exact_sum", "log_price - usual_log_price"),
+        "markup": Total("sum", "log_price - usual_log_price"),
         "denied": Total("sum", "int(denial_flag > 0)"),
         "self_referred": Total("sum", "int(referring_provider_id <=> provider_id)"),
     }

@@ -27,11 +27,14 @@ INPUT_GRID = 0.2
 PRIOR_CLAIMS = 20
 
 
-def score_denials(claims: DataFrame, cutoff: date) -> DataFrame:
+def score_denials(claims: DataFrame, cutoff: date, grid: float | None = INPUT_GRID) -> DataFrame:
     """Learn from the claims served before `cutoff`, and give each later one a `probability`.
 
     A training claim sees only the denial rates of the other folds. Its own outcome would otherwise
     leak into its inputs, and the model would trust the rates of small providers too much.
+
+    Training inputs are snapped to multiples of `grid`, so that like claims are fitted as one
+    weighted row. None fits the exact inputs, at the cost of a pass over all claims per step.
     """
     examples = claims.select(
         "claim_id",
@@ -56,7 +59,7 @@ def score_denials(claims: DataFrame, cutoff: date) -> DataFrame:
             {name: F.expr(f"coalesce({name}[fold], {unseen})") for name in HISTORIES}
         )
 
-    model = fit_logistic(with_histories(past), [*HISTORIES, *CLAIM_INPUTS], "denied", INPUT_GRID)
+    model = fit_logistic(with_histories(past), [*HISTORIES, *CLAIM_INPUTS], "denied", grid)
     return with_histories(later).select(
         "claim_id", "service_date", "denied", model.probability().alias("probability")
     )

@@ -4,13 +4,13 @@ Nothing after the cutoff may inform a forecast. So the models learn how the last
 cutoff followed from the history before that, and are then applied to the history up to the cutoff.
 """
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions import clinical
-from claimloom.functions.numeric import exact_sum_sql
 from claimloom.functions.quoting import date_sql
 from claimloom.models.linear import fit_least_squares, fit_logistic
 from claimloom.rules import DEFAULT_RULES, Rules
@@ -38,10 +38,10 @@ def forecast_costs(claims: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES
     training, scoring, inputs = _examples(claims, cutoff, rules)
     training = stage(training.withColumn("log_actual", F.log1p("actual_cost")))
     model = fit_least_squares(training, inputs, "log_actual")
-    # The limits keep the forecast finite for inputs far outside those of the training.
-    typical = F.expm1(F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(50.0)))
+    typical = F.expm1(F.greatest(model.score(), F.lit(0.0)))
     scale = training.select(F.try_divide(F.sum("actual_cost"), F.sum(typical))).first()[0] or 1.0
-    return scoring.select("member_id", "actual_cost", (typical * scale).alias("predicted_cost"))
+    finite = F.least(typical * scale, F.lit(sys.float_info.max))
+    return scoring.select("member_id", "actual_cost", finite.alias("predicted_cost"))
 
 
 def _examples(
@@ -60,7 +60,7 @@ def _members_at(claims: DataFrame, day: str, rules: Rules) -> DataFrame:
     columns = {
         "is_known": f"min(service_date) < {day}",
         "readmitted": f"bool_or({ahead} AND readmission_30d > 0)",
-        "actual_cost": exact_sum_sql(f"if({ahead}, allowed_amount, 0)"),
+        "actual_cost": f"sum(if({ahead}, allowed_amount, 0))",
         **_inputs_sql(day, rules),
     }
     return (

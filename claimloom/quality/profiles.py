@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.features import catalog
-from claimloom.functions.numeric import exact_sum
 from claimloom.functions.quoting import name_sql
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.versions import commonest
@@ -76,13 +75,13 @@ def repeated_claims(claims: DataFrame) -> DataFrame:
     versions = (
         lookup_join(claims.select(*CLAIM_COLUMNS), repeated, ["claim_id"], "semi")
         .groupBy(*CLAIM_COLUMNS)
-        .agg(F.count("*").alias("copies"), exact_sum("allowed_amount").alias("cost"))
+        .agg(F.count("*").alias("copies"), F.sum("allowed_amount").alias("cost"))
     )
     return versions.groupBy("claim_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
         F.count_distinct("member_id").alias("members"),
-        exact_sum("cost").alias("total_allowed"),
+        F.sum("cost").alias("total_allowed"),
         F.max("allowed_amount").alias("max_allowed"),
     )
 
@@ -100,7 +99,7 @@ def repeated_services(claims: DataFrame) -> DataFrame:
         .groupBy(service)
         .agg(
             F.count("*").alias("claim_ids"),
-            (exact_sum("price") - F.max("price")).alias("excess_allowed"),
+            (F.sum("price") - F.max("price")).alias("excess_allowed"),
         )
         .where("claim_ids > 1")
     )
