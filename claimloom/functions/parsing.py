@@ -3,9 +3,27 @@
 Spark's casts alone are too lenient: they accept `NaN`, `30d` and `2026-06-09 tbc`.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.quoting import text_sql
+
+ISO_DATE = "yyyy-MM-dd"
+ISO_TIME = "yyyy-MM-dd HH:mm:ss"
+
+# The fields that a time format may have, and the digits that each allows.
+_TIME_FIELDS = {
+    "yyyy": "[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+_TIME_FIELD = re.compile(f"({'|'.join(_TIME_FIELDS)})")
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -41,6 +59,31 @@ def parse_sql(text: str, data_type: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{shape}' THEN {value} END"
 
 
+def parse_time_sql(text: str, formats: Sequence[str]) -> str:
+    """Text as a `timestamp_ntz`, by the first of `formats` in which it is exactly a real time.
+
+    A format has yyyy, MM and dd, perhaps HH, mm and ss, and separators, such as `MM/dd/yyyy`.
+    """
+    return f"coalesce({', '.join(_time_sql(text, written) for written in formats)})"
+
+
+def _time_sql(text: str, written: str) -> str:
+    fields = _TIME_FIELD.findall(written)
+    has_other_letters = re.search("[A-SU-Ya-z]", _TIME_FIELD.sub("", written))
+    if has_other_letters or len(set(fields)) < len(fields) or {"yyyy", "MM", "dd"} - set(fields):
+        raise ValueError(f"{written} is not a format of yyyy, MM, dd and perhaps HH, mm, ss")
+    shape = "".join(_TIME_FIELDS.get(part, re.escape(part)) for part in _TIME_FIELD.split(written))
+
+    def iso_part(part: str) -> str:
+        if part in fields:
+            return f"substring({text}, {written.index(part) + 1}, {len(part)})"
+        return text_sql("00" if part in _TIME_FIELDS else part)
+
+    iso = " || ".join(map(iso_part, _TIME_FIELD.split(ISO_TIME)))
+    whole = text_sql(rf"^{shape}\z")
+    return f"CASE WHEN {text} RLIKE {whole} THEN try_cast({iso} AS timestamp_ntz) END"
+
+
 def parse(column: str, data_type: str) -> Column:
     """A text column as `data_type`, by the rules of `parse_sql`."""
     return F.expr(parse_sql(column, data_type))

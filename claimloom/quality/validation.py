@@ -5,14 +5,14 @@ cell that does not convert counts as missing. All rules are checked in one pass.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.errors import ValidationError
-from claimloom.functions.parsing import finite_sql, parse_sql
+from claimloom.functions.parsing import finite_sql, parse_sql, parse_time_sql
 from claimloom.functions.quoting import name_sql
 from claimloom.schema import (
     CLAIM_COLUMNS,
@@ -51,9 +51,15 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
         raise ValidationError(message, MISSING_COLUMNS, missing)
 
 
-def typed_claims(claims: DataFrame) -> DataFrame:
-    """The claim columns in their landed types. Other columns and the column order are kept."""
+def typed_claims(claims: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The claim columns in their landed types. Other columns and the column order are kept.
+
+    Dates that come as text must be in one of `date_formats`, or without those in yyyy-MM-dd.
+    """
     converted = _converted_sql(claims)
+    for name, given in claims.dtypes:
+        if date_formats and name in DATE_COLUMNS and given == "string":
+            converted[name] = f"date({parse_time_sql(name, date_formats)})"
     return claims.selectExpr(
         *(
             f"{converted[name]} AS {name}" if name in converted else name_sql(name)
@@ -79,23 +85,27 @@ def describe_failure(index: Column) -> list[Column]:
 
 def count_violations(claims: DataFrame) -> DataFrame:
     """One row per rule, in order: `check_order`, `check_name`, `column_name`, `violations`."""
-    counts = [f"'{NO_ROWS}', '*', if(count(*) = 0, 1L, 0L)"] + [
-        f"'{check.name}', '{check.column}', count_if({broken})"
-        for check, broken in zip(ROW_CHECKS, _broken_sql(claims), strict=True)
-    ]
-    report = ", ".join(f"struct({order}, {count})" for order, count in enumerate(counts, start=1))
-    return claims.selectExpr(f"array({report}) AS report").selectExpr(
-        "inline(report) AS (check_order, check_name, column_name, violations)"
+    return claims.select(_violations(claims)).selectExpr(
+        "inline(violations) AS (check_order, check_name, column_name, violations)"
     )
 
 
+def check_claims(
+    claims: DataFrame, measures: Iterable[Column] = (), may_be_empty: bool = False
+) -> dict[str, Any]:
+    """Fail with the first rule that any claim breaks; take `measures` in the same pass."""
+    measured = claims.agg(_violations(claims), *measures).collect()[0].asDict()
+    for _, check, column, rows in measured.pop("violations"):
+        if rows and check != NO_ROWS:
+            raise ValidationError(f"{rows} claims fail {check} in {column}", check, (column,))
+        if rows and not may_be_empty:
+            raise ValidationError("there are no claims", check)
+    return measured
+
+
 def require_valid_claims(claims: DataFrame) -> DataFrame:
     """Fail with the first rule that any claim breaks; otherwise return the claims, typed."""
-    if failures := count_violations(claims).where("violations > 0").collect():
-        _, check, column, rows = min(failures)
-        if check == NO_ROWS:
-            raise ValidationError("there are no claims", check)
-        raise ValidationError(f"{rows} claims fail {check} in {column}", check, (column,))
+    check_claims(claims)
     return typed_claims(claims)
 
 
@@ -136,6 +146,15 @@ def require_valid_features(features: DataFrame) -> None:
         raise ValidationError(f"{unidentified} feature rows have a null identifier", "null_id")
 
 
+def _violations(claims: DataFrame) -> Column:
+    counts = [f"'{NO_ROWS}', '*', if(count(*) = 0, 1L, 0L)"] + [
+        f"'{check.name}', '{check.column}', count_if({broken})"
+        for check, broken in zip(ROW_CHECKS, _broken_sql(claims), strict=True)
+    ]
+    report = ", ".join(f"struct({order}, {count})" for order, count in enumerate(counts, start=1))
+    return F.expr(f"array({report}) AS violations")
+
+
 def _evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows, from a generator. Spark would otherwise copy their parsing into a filter."""
     return rows.selectExpr("inline(array(struct(*)))")

@@ -4,7 +4,7 @@ import csv
 import hashlib
 import hmac
 import io
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.csv_text import fields_sql, unless_missing_sql
 from claimloom.functions.identifiers import Tokenizer, feature_id
-from claimloom.functions.numeric import exact_sum, four_places_sql, value_text_sql
-from claimloom.functions.parsing import parse_sql
+from claimloom.functions.numeric import (
+    exact_sum_sql,
+    finished_sum_sql,
+    four_places_sql,
+    merged_sums_sql,
+    partial_sum_sql,
+    value_text_sql,
+)
+from claimloom.functions.parsing import parse_sql, parse_time_sql
 from claimloom.functions.quoting import name_sql, text_sql
 from tests.builders import frame
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
+def exact_sum(value):
+    return F.expr(exact_sum_sql(value))
+
+
 def evaluate(spark, sql, values, kind="string"):
     rows = frame(spark, [(value,) for value in values], f"x {kind}").selectExpr(sql).collect()
     return [row[0] for row in rows]
@@ -80,6 +91,35 @@ def test_exact_sum_keeps_ties_nulls_and_vast_values(spark):
     assert dict(sums.collect()) == {1: 0.3, 2: 0.3, 3: None, 4: 1e300}
 
 
+def test_exact_sum_cuts_no_digit_at_any_size(spark):
+    values = [60000001.00004, 59999999.00004, 4e-9, 1.123456789012, -1e15 - 0.125, 1 / 3, 1e22]
+    rows = frame(spark, [(value,) for value in values], "x double")
+    assert dict(rows.groupBy("x").agg(exact_sum("x")).collect()) == dict(zip(values, values))
+
+
+def test_a_sum_in_two_levels_equals_one_in_a_single_level(spark):
+    values = [1e12 + 0.1, 1e-7 / 4, 0.07, 2e20, -1e12, 60000001.00004, -2e20, -60000001.0]
+    rows = frame(spark, [(at % 3, value) for at, value in enumerate(values)], "key int, x double")
+    parts = rows.groupBy("key").agg(F.expr(partial_sum_sql("x")).alias("part"))
+    merged = parts.selectExpr(finished_sum_sql(merged_sums_sql("part"))).first()[0]
+    assert merged == rows.agg(exact_sum("x")).first()[0] == 0.170040025
+
+
+def test_times_must_be_real_and_exactly_in_one_of_the_formats(spark):
+    formats = ["MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss"]
+    good = {
+        "03/04/2026": datetime(2026, 3, 4),
+        "14/03/2026": datetime(2026, 3, 14),
+        "20240229": datetime(2024, 2, 29),
+        "2026-03-08 02:30:59": datetime(2026, 3, 8, 2, 30, 59),
+    }
+    bad = ["3/4/2026", "20250229", "2026-03-08", "2026-03-08 24:00:00", "20260101\n", "", None]
+    parsed = evaluate(spark, parse_time_sql("x", formats), [*good, *bad])
+    assert parsed == [*good.values(), *[None] * len(bad)]
+    with pytest.raises(ValueError, match="not a format"):
+        parse_time_sql("x", ["dd MMM yyyy"])
+
+
 def test_doubles_are_stored_in_plain_notation_with_four_places(spark):
     texts = {
         30.0: "30.0",
