@@ -10,6 +10,7 @@ from claimloom.features.definitions import (
     Distinct,
     Entity,
     Feature,
+    Measure,
     RankShare,
     Total,
 )
@@ -27,6 +28,17 @@ def _claims_where(condition: str) -> Total:
     return Total("sum", f"if({condition}, 1, 0)")
 
 
+def _has_distinct(column: str, count: int) -> tuple[dict[str, Measure], str]:
+    """The measures and the condition for a column having at least `count` different values."""
+    if count != 2:
+        return {column: Distinct(column)}, f"{{{column}}} >= {count}"
+    # Two values show as a least and a greatest one, which needs no shuffle of the values. Their
+    # 64-bit hashes stand in for them, since the least of a text would force a sort of all claims.
+    hashed = f"nvl2({column}, xxhash64({column}), NULL)"
+    ends = {f"{end}_{column}": Total(end, hashed) for end in ("min", "max")}
+    return ends, f"{{min_{column}}} < {{max_{column}}}"
+
+
 def member(rules: Rules = DEFAULT_RULES) -> Entity:
     """Risk, cost and utilization of an insured person."""
     measures = {
@@ -97,6 +109,7 @@ def member(rules: Rules = DEFAULT_RULES) -> Entity:
 
 def provider(rules: Rules = DEFAULT_RULES) -> Entity:
     """Quality, cost and referrals of whoever bills."""
+    referrers, is_diverse = _has_distinct("referring_provider_id", rules.diverse_referrers)
     measures = {
         **_VOLUME,
         "quality_total": Total("exact_sum", "quality_score_cms"),
@@ -105,7 +118,7 @@ def provider(rules: Rules = DEFAULT_RULES) -> Entity:
         "denials": Total("sum", "denial_flag"),
         "main_specialty": Commonest("provider_specialty"),
         "members": Distinct("member_id"),
-        "referrers": Distinct("referring_provider_id"),
+        **referrers,
         "cost_rank": RankShare(_MEAN_COST),
     }
     features = (
@@ -131,7 +144,7 @@ def provider(rules: Rules = DEFAULT_RULES) -> Entity:
         Feature(
             "referral_pattern",
             "string",
-            f"if({{referrers}} >= {rules.diverse_referrers}, 'diverse', 'concentrated')",
+            f"if({is_diverse}, 'diverse', 'concentrated')",
             "Whether several providers refer to this one, itself included.",
         ),
     )

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -30,11 +30,12 @@ class Lookup:
     large side stays where it is. Beyond it both sides are shuffled, with hot keys spread out.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], known: tuple[int, int] | None = None):
+        """Rows whose `extent` is `known` are not staged."""
         self.on = list(on)
-        extent = F.expr(f"struct(count(*), sum({_bytes_sql(rows.schema)}))")
-        self.rows, (self.row_count, size) = stage_and_measure(rows, extent)
-        self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
+        self.rows, found = (rows, known) if known else stage_and_measure(rows, extent(rows))
+        self.row_count, size = found
+        self.is_small = size <= _broadcast_limit(rows.sparkSession)
 
     def join(
         self, facts: DataFrame, how: str = "left", keys_from: DataFrame | None = None
@@ -49,6 +50,11 @@ class Lookup:
         return salted_join(facts, self.rows, self.on, how, spread)
 
 
+def extent(rows: DataFrame) -> Column:
+    """Aggregate: the number of rows, and their bytes in memory."""
+    return F.expr(f"struct(count(*), coalesce(sum({_bytes_sql(rows.schema)}), 0))")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

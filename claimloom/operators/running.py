@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup_join
-from claimloom.workspace import stage
+from claimloom.operators.joins import Lookup, extent
+from claimloom.workspace import stage, stage_and_measure
 
 _SLICE = "_slice"
 _EVERYTHING = "_everything"
@@ -30,9 +30,41 @@ def running(
     value covers the whole group. Nulls are skipped, and a null key is a group like any other.
     Tied rows share a slice, so aggregate them beforehand or break the tie if there can be many.
     """
+    sliced = stage(_in_slices(rows, [*group_by, *order_by]))
+    return _accumulate(sliced, group_by, order_by, sums, maxima)
+
+
+def with_average_rank(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add `average_rank` (ascending from 1, ties sharing the mean of their ranks) and `ranked`.
+
+    `ranked` is the size of the group. `rows` is read twice, so stage it if it is costly.
+    """
+    tie = F.struct(*group_by, value).alias("_tie")
+    ties = rows.groupBy(*group_by, value).agg(F.count("*").alias("tied"))
+    sliced = _in_slices(ties, [*group_by, value])
+    # There is one rank, of about the same size, for each of these rows.
+    sliced, size = stage_and_measure(sliced, extent(sliced))
+    ranks = _accumulate(sliced, group_by, [value], sums=["tied"]).select(
+        tie,
+        F.expr("running_tied - (tied - 1) / 2").alias("average_rank"),
+        F.col("overall_tied").alias("ranked"),
+    )
+    return Lookup(ranks, ["_tie"], size).join(rows.select("*", tie)).drop("_tie")
+
+
+def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*order)
+    return ordered.withColumns({_SLICE: F.spark_partition_id(), _EVERYTHING: F.lit(0)})
+
+
+def _accumulate(
+    sliced: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
+) -> DataFrame:
     keys = list(group_by) or [_EVERYTHING]
-    ordered = rows.repartitionByRange(*group_by, *order_by)
-    sliced = stage(ordered.withColumns({_SLICE: F.spark_partition_id(), _EVERYTHING: F.lit(0)}))
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
 
     group = Window.partitionBy(*keys)
@@ -66,22 +98,8 @@ def running(
             F.coalesce(f"_all_{name}", f"_piece_{name}").alias(f"overall_{name}"),
         ]
     same_piece = F.struct(*keys, _SLICE) == F.col("_piece")
-    return local.join(F.broadcast(crossing), same_piece, "left").select(*rows.columns, *results)
-
-
-def with_average_rank(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """Add `average_rank` (ascending from 1, ties sharing the mean of their ranks) and `ranked`.
-
-    `ranked` is the size of the group. `rows` is read twice, so stage it if it is costly.
-    """
-    tie = F.struct(*group_by, value).alias("_tie")
-    ties = rows.groupBy(*group_by, value).agg(F.count("*").alias("tied"))
-    ranks = running(ties, group_by, [value], sums=["tied"]).select(
-        tie,
-        F.expr("running_tied - (tied - 1) / 2").alias("average_rank"),
-        F.col("overall_tied").alias("ranked"),
-    )
-    return lookup_join(rows.select("*", tie), ranks, ["_tie"]).drop("_tie")
+    given = sliced.drop(_SLICE, _EVERYTHING).columns
+    return local.join(F.broadcast(crossing), same_piece, "left").select(*given, *results)
 
 
 def _add_present(left: str, right: str) -> Column:
