@@ -3,7 +3,7 @@
 import os
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Location = str | os.PathLike
 
@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, location: Location) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: Location) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = resolve(spark, location)
+    return system.exists(path)
+
+
 def is_file(spark: SparkSession, location: Location) -> bool:
     """Whether a location is a single file."""
     system, path = resolve(spark, location)
@@ -57,19 +63,21 @@ def write_bytes(spark: SparkSession, location: Location, content: bytes) -> None
         stream.close()
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """Every file behind a scan, even one without a byte, spelt as in `_metadata.file_path`."""
-    spark = scan.sparkSession
-    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listed = _sequence(spark, scan._jdf.inputFiles())
-    uris = DataFrame(spark._jsparkSession.createDataset(listed, encoder).toDF(), spark)
-    return uris.selectExpr("replace(value, ':///', ':/') AS file_path")
+def read_text(spark: SparkSession, location: Location) -> str:
+    """The content of a small text file."""
+    system, path = resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def mean_file_bytes(scan: DataFrame) -> float:
-    """The mean size of the files behind a scan, from the listing that Spark has already made."""
-    total = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return total / max(len(scan._jdf.inputFiles()), 1)
+def rename(spark: SparkSession, source: Location, target: Location) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, path = resolve(spark, target)
+    if system.exists(path) or not system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"{source} cannot be renamed to {target}")
 
 
 def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:

@@ -1,16 +1,16 @@
-"""Parquet tables that can be replaced or updated while they are being read.
+"""Parquet tables that can be replaced or updated without ever being half written.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves
-nothing. Here each write goes to a new folder under `<location>/_versions`, and an empty marker file
-beside the folder then commits it. Creating one file is atomic on HDFS and object stores alike.
-No version is ever moved or deleted; `superseded` tells a retention job what it may remove.
-A table takes one writer at a time.
+nothing. Here each write goes to a new folder, which a small file then commits. No version is ever
+deleted; `superseded` tells a retention job what it may remove. A table takes one writer at a time.
 """
 
+import json
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 
@@ -25,8 +25,8 @@ from claimloom.workspace import concurrently
 # Versions that readers merge before a writer folds them into one.
 COMPACT_AFTER = 16
 
-_REPLACES = "replaces"
-_ADDS = "adds"
+# Marks a plain Parquet folder as written by this library.
+_OWN_FOLDER = "_claimloom"
 _UPSERT = "_upsert"
 
 
@@ -41,78 +41,119 @@ def table_path(data_dir: Location, name: str) -> str:
 
 
 class Versions:
-    """The numbered version folders of one location."""
+    """The version folders of one location, and the numbered commits that say which are live."""
 
     def __init__(self, spark: SparkSession, location: Location):
         self._spark = spark
         self._root = f"{location}/_versions"
+        self._commits = f"{location}/_commits"
+        self._seen = 0
 
     def live(self) -> list[str]:
-        """The folders that readers see: the last replacement, and the additions after it."""
-        folders = []
-        for name in self._names():
-            folder, _, marker = name.partition(".")
-            if marker == _REPLACES:
-                folders.clear()
-            if marker in (_REPLACES, _ADDS):
-                folders.append(f"{self._root}/{folder}")
-        return folders
+        """The folders that readers see."""
+        if not (number := self._last_commit()):
+            return []
+        commit = json.loads(filesystem.read_text(self._spark, self._commit_file(number)))
+        pending = "switch" in commit and not filesystem.exists(self._spark, commit["switch"])
+        return [f"{self._root}/{name}" for name in commit["before" if pending else "live"]]
 
     def superseded(self) -> list[str]:
-        """The replaced and abandoned folders and their markers, which no new reader will open."""
-        live = self.live()
-        folder_of = {
-            f"{self._root}/{name}": f"{self._root}/{name.partition('.')[0]}"
-            for name in self._names()
-        }
-        return [
-            path
-            for path, folder in folder_of.items()
-            if live and folder < live[-1] and folder not in live
-        ]
+        """The replaced and abandoned folders, which no new reader will open."""
+        last = self._last_commit()
+        in_use = {name.partition("/")[0] for name in self._relative(self.live())}
+        names = filesystem.list_names(self._spark, self._root)
+        return [f"{self._root}/{n}" for n in names if int(n[:10]) <= last and n not in in_use]
 
     def begin(self) -> str:
         """The path for a new version, which stays invisible until it is committed."""
-        numbers = [int(name[:10]) for name in self._names() if name[:10].isdigit()]
-        return f"{self._root}/{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
+        return f"{self._root}/{self._last_commit() + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, *folders: str, switch: str | None = None) -> None:
+        """Show readers exactly these folders: at once, or as soon as the file `switch` exists."""
+        commit = {"live": self._relative(folders)}
+        if switch:
+            commit |= {"switch": switch, "before": self._relative(self.live())}
+        draft = self.new_name("draft")
+        filesystem.write_text(self._spark, draft, json.dumps(commit))
+        filesystem.rename(self._spark, draft, self._commit_file(self._last_commit() + 1))
 
-    def commit(self, folder: str, replaces: bool = True) -> None:
-        """Show a finished version to readers, in place of the earlier ones or along with them."""
-        filesystem.write_text(self._spark, f"{folder}.{_REPLACES if replaces else _ADDS}", "")
+    def new_name(self, kind: str) -> str:
+        """An unused path beside the commits."""
+        return filesystem.qualified(self._spark, f"{self._commits}/{kind}-{uuid.uuid4().hex}")
 
     @contextmanager
     def writing(self, replaces: bool = True) -> Iterator[str]:
-        """Begin a version, and commit it unless the block fails."""
+        """Begin a version, and unless the block fails commit it, alone or with the others."""
         folder = self.begin()
         yield folder
-        self.commit(folder, replaces)
+        self.commit(*([] if replaces else self.live()), folder)
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self._spark, self._commit_file(number))
 
-    def _names(self) -> list[str]:
-        return filesystem.list_names(self._spark, self._root)
+        found, leap = self._seen, 1
+        while not is_missing(found + leap):
+            found, leap = found + leap, 2 * leap
+        self._seen = found + bisect_left(range(found + 1, found + leap), True, key=is_missing)
+        return self._seen
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._commits}/{number:010d}.json"
+
+    def _relative(self, folders: Sequence[str]) -> list[str]:
+        return [folder.removeprefix(f"{self._root}/") for folder in folders]
 
 
 class Table:
-    """A table whose writes take effect as a whole or not at all."""
+    """A table whose writes take effect as a whole or not at all.
+
+    A versioned table can be replaced while it is being read, but only through this class. A plain
+    one is an ordinary Parquet folder for any reader, and is replaced by swapping folders.
+    """
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.location = os.fspath(location)
         self.versions = Versions(spark, location)
+        self._beside = f"{self.location.rstrip('/')}.versions"
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
-        return bool(self.versions.live())
+        return bool(self.versions.live()) or self._is_plain()
 
     def read(self) -> DataFrame:
         """The current rows. A location without versions is read as plain Parquet."""
-        return self.spark.read.parquet(*(self.versions.live() or [self.location]))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows`, which may derive from this table, its content, and return them read back."""
+        if folders := self.versions.live():
+            return self.spark.read.parquet(*folders)
+        if not filesystem.exists(self.spark, self.location):
+            self._finish_swap()
+        return self.spark.read.parquet(self.location)
+
+    def replace(self, rows: DataFrame, plain: bool = False, take_over: bool = False) -> DataFrame:
+        """Make `rows`, which may derive from this table, its content, and return them read back.
+
+        With `plain` the table is a plain one from now on; its earlier contents are kept in
+        `<location>.versions`. Files that another writer put at the location are refused, unless
+        `take_over` allows treating them as a plain table.
+        """
         if filesystem.is_folder(self.spark, f"{self.location}/_spark_metadata"):
             raise ValueError(f"a version would hide what a stream appends to {self.location}")
-        with self.versions.writing() as folder:
-            rows.write.parquet(folder)
+        self._finish_swap()
+        if not (take_over or self.exists() or self._is_vacant()):
+            raise FileExistsError(f"{self.location} holds files that this library did not write")
+        if plain or take_over or self._is_plain():
+            draft = f"{self._beside}/draft-{uuid.uuid4().hex}"
+            rows.write.parquet(draft)
+            filesystem.write_text(self.spark, f"{draft}/{_OWN_FOLDER}", "")
+            filesystem.rename(self.spark, draft, f"{self._beside}/next")
+            self._finish_swap()
+            folder = self.location
+        else:
+            with self.versions.writing() as folder:
+                rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
@@ -120,6 +161,27 @@ class Table:
         with self.versions.writing(replaces=False) as folder:
             rows.write.parquet(folder)
 
+    def require_versioned(self) -> None:
+        """Fail if a version would hide plain files, which other readers would go on seeing."""
+        if not self._is_vacant():
+            raise FileExistsError(f"{self.location} holds plain files, and cannot take versions")
+
+    def _is_plain(self) -> bool:
+        return filesystem.exists(self.spark, f"{self.location}/{_OWN_FOLDER}")
+
+    def _is_vacant(self) -> bool:
+        names = filesystem.list_names(self.spark, self.location)
+        hidden = all(name.startswith(("_", ".")) for name in names)
+        return hidden and not filesystem.is_file(self.spark, self.location)
+
+    def _finish_swap(self) -> None:
+        """Put a finished plain version in place, even if the job that wrote it has stopped."""
+        if filesystem.exists(self.spark, finished := f"{self._beside}/next"):
+            if filesystem.exists(self.spark, self.location):
+                kept = f"{self._beside}/superseded-{uuid.uuid4().hex}"
+                filesystem.rename(self.spark, self.location, kept)
+            filesystem.rename(self.spark, finished, self.location)
+
 
 class KeyedTable(Table):
     """A table with one row per key, in which the row with the greatest `order_by` wins.
@@ -190,10 +252,14 @@ class Snapshots:
 
 
 def replace_together(contents: Mapping[Table, DataFrame]) -> None:
-    """Write several tables side by side, and commit none of them unless all were written."""
-    with ExitStack() as commits:
-        steps = [
-            partial(rows.write.parquet, commits.enter_context(table.versions.writing()))
-            for table, rows in contents.items()
-        ]
-        concurrently(next(iter(contents)).spark, steps)
+    """Replace several versioned tables. One file makes all of their commits take effect at once."""
+    first = next(iter(contents))
+    for table in contents:
+        table.require_versioned()
+    folders = {table: table.versions.begin() for table in contents}
+    writes = [partial(rows.write.parquet, folders[table]) for table, rows in contents.items()]
+    concurrently(first.spark, writes)
+    switch = first.versions.new_name("switch")
+    for table, folder in folders.items():
+        table.versions.commit(folder, switch=switch)
+    filesystem.write_text(first.spark, switch, "")
