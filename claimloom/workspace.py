@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,6 +71,23 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage the result of a function whose first argument is a DataFrame, and free all else.
+
+    What the function stages on its way is removed as soon as its result is written.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: Any) -> DataFrame:
+        path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+        with scratch_scope():
+            result = step(rows, *arguments)
+            result.write.parquet(path)
+        return rows.sparkSession.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Stage `rows` and take one aggregate of them in the same pass."""
     observation = Observation()

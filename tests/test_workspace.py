@@ -6,7 +6,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from claimloom.workspace import concurrently, scratch_folder, scratch_scope, shared_folder, stage
+from claimloom.workspace import (
+    concurrently,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+    staged,
+)
 
 
 def local(folder):
@@ -39,3 +46,15 @@ def test_concurrent_steps_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, [spark.range(9).count, lambda: "quick"]) == [9, "quick"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_staged_step_leaves_only_its_result(spark):
+    on_the_way = []
+
+    @staged
+    def doubled(rows, factor):
+        on_the_way.append(stage(rows))
+        return on_the_way[0].selectExpr(f"{factor} * id AS id")
+
+    assert sorted(row.id for row in doubled(spark.range(3), 2).collect()) == [0, 2, 4]
+    assert not local(on_the_way[0].inputFiles()[0]).exists()
