@@ -1,13 +1,12 @@
 """Reading one delivery of claims: a CSV or Parquet file, or a folder of like files."""
 
-import os
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.errors import ValidationError
-from claimloom.functions.csv_text import unless_missing_sql
-from claimloom.functions.quoting import name_sql
+from claimloom.functions.csv_text import fields_sql
+from claimloom.sources.deliveries import Deliveries, column_names
 from claimloom.sources.filesystem import Location
 from claimloom.sources.tables import Table
 
@@ -28,23 +27,22 @@ def read_claims(
 ) -> DataFrame:
     """All columns of a delivery, not yet validated. CSV cells stay text, leading zeros included.
 
+    CSV is read by the rules of `Deliveries.rows`, and refused if a line has surplus fields.
     Set `multiline` if quoted CSV fields hold line breaks; a file is then read by a single task.
     """
     if claims_format(location, file_format) == "parquet":
         return Table(spark, location).read()
-    return _read_csv(spark, os.fspath(location), multiline)
-
-
-def _read_csv(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
-    dialect = {"escape": '"', "multiLine": multiline}
-    # Without enforceSchema, a part file whose header differs fails instead of binding by position.
-    cells = spark.read.csv(location, header=True, enforceSchema=False, **dialect)
-
-    # The reader drops surplus fields silently, so ask it for one more than the header has.
-    widened = [*(f"field_{at}" for at in range(len(cells.columns))), "surplus"]
-    probe = spark.read.csv(location, ", ".join(f"{name} string" for name in widened), **dialect)
-    if not probe.where("surplus IS NOT NULL").isEmpty():
+    return _read_csv(spark, location, multiline)
+
+
+def _read_csv(spark: SparkSession, location: Location, multiline: bool) -> DataFrame:
+    delivery = Deliveries.from_files(spark, location, single=True, multiline=multiline)
+    filled = delivery.parts.where("size > 0")
+    headers = filled.selectExpr(fields_sql("header_line")).distinct().take(2)
+    if len(headers) > 1:
+        raise ValidationError(f"the parts of {location} have different headers", "mixed_headers")
+    names = column_names(headers[0][0] if headers else [])
+    rows = delivery.rows({header: f"field_{at}" for at, header in enumerate(names)})
+    if not rows.where("too_wide").isEmpty():
         raise ValidationError(f"{location} has lines with more fields than its header", "too_wide")
-
-    names = map(name_sql, cells.columns)
-    return cells.selectExpr(*(f"{unless_missing_sql(name)} AS {name}" for name in names))
+    return rows.drop("file_id", "too_wide").toDF(*names.values())

@@ -1,33 +1,32 @@
 """Delivered CSV files, each read by its own header.
 
-Files are handled as two tables, their headers and their lines. Each header is resolved once into
-the positions of the wanted columns, which are then joined to the lines. So one job reads any mix of
-layouts, and no task has to see a whole file.
+Each header is resolved once into the positions of the wanted columns, which then accompany the
+file's lines. So one job reads any mix of layouts, and no task has to see a whole file.
 """
 
-import os
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.errors import ValidationError
 from claimloom.functions.csv_text import fields_sql, unless_missing_sql
 from claimloom.operators.joins import lookup_join
 from claimloom.schema import CLAIM_COLUMNS
-from claimloom.sources import filesystem
+from claimloom.sources import filesystem, inbox
 from claimloom.sources.filesystem import Location
-from claimloom.workspace import stage
+from claimloom.workspace import stage_and_measure
 
-CSV_SUFFIX = ".csv"
-# Files below this mean size make for many nearly empty tasks, so their lines are regrouped.
-SMALL_FILE_BYTES = 2**20
+# Headers with more different names than this are taken for a mistake.
+MAX_COLUMNS = 2000
 
 
 def is_csv(file_name: Column) -> Column:
     """Whether a name ends in `.csv`, in any case."""
-    return F.lower(file_name).endswith(CSV_SUFFIX)
+    return F.lower(file_name).endswith(inbox.CSV_SUFFIX)
 
 
 @dataclass(frozen=True)
@@ -35,95 +34,93 @@ class Deliveries:
     """Text files with a header line. A large delivery may come in several such parts.
 
     `parts` has one row per physical file: `part_id`, the `file_id` and `file_name` of its delivery,
-    `header_line`, and `header_id`, the header's `line_id` if it is among the lines.
-    `lines` has `part_id`, `line_id` and `line_text`.
+    `header_line`, `size`, and whether it `is_csv`. `with_lines` repeats rows that have a `part_id`
+    and `size` for each non-empty line after the header, and adds it as `line_text`.
     """
 
     parts: DataFrame
-    lines: DataFrame
+    with_lines: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def from_tables(cls, files: DataFrame, lines: DataFrame) -> Self:
         """Deliveries archived as one row per file and one row per line after the header."""
+        parts = files.selectExpr(
+            "file_id AS part_id", "file_id", "file_name", "header_line", "bigint(NULL) AS size"
+        )
+        texts = lines.selectExpr("file_id AS part_id", "line_text").where("line_text != ''")
         return cls(
-            files.selectExpr(
-                "file_id AS part_id",
-                "file_id",
-                "file_name",
-                "header_line",
-                "bigint(NULL) AS header_id",
-            ),
-            lines.selectExpr("file_id AS part_id", "line_id", "line_text"),
+            parts.withColumn("is_csv", is_csv(F.col("file_name"))),
+            partial(lookup_join, texts, on=["part_id"], how="inner"),
         )
 
     @classmethod
-    def from_files(cls, spark: SparkSession, location: Location) -> Self:
-        """The deliveries in a folder, whose names serve as their ids.
+    def from_files(
+        cls, spark: SparkSession, location: Location, single: bool = False, multiline: bool = False
+    ) -> Self:
+        """The deliveries under a folder, whose paths within it serve as their ids.
 
-        Each entry of the folder is a delivery: a file, or a folder of part files. The location is
-        itself the only delivery if it is named like a CSV file.
+        With `single`, the location is one CSV delivery whatever its name.
         """
+        listed = inbox.list_parts(spark, location, single, multiline)
+        marked = listed.withColumn("is_csv", is_csv(F.col("file_name")) | F.lit(single))
+        parts, size = stage_and_measure(marked, F.sum("size"))
         root = filesystem.qualified(spark, location)
-        own_name = root.rpartition("/")[2]
-        if own_name.lower().endswith(CSV_SUFFIX):
-            name = F.lit(own_name)
-        else:
-            # Files are known by their URIs, in which a plus sign is not an escaped space.
-            entry = f"split_part(part_id, '/', {root.count('/') + 2})"
-            name = F.expr(f"url_decode(replace({entry}, '+', '%2B'))")
-
-        text = spark.read.text(os.fspath(location), recursiveFileLookup=True)
-        numbered = (
-            text.selectExpr(
-                "_metadata.file_path AS part_id",
-                "_metadata.file_block_start = 0 AS in_first_split",
-                "value AS line_text",
-            )
-            .where(is_csv(name))
-            .withColumn("line_id", F.monotonically_increasing_id())
-        )
-        if filesystem.mean_file_bytes(text) < SMALL_FILE_BYTES:
-            numbered = numbered.hint("rebalance", "line_id")
-        # Staging fixes the line ids, and ensures that what is landed is what was validated.
-        lines = stage(numbered)
-        headers = (
-            lines.where("in_first_split")
-            .groupBy("part_id")
-            .agg(
-                F.expr("nullif(min_by(line_text, line_id), '')").alias("header_line"),
-                F.min("line_id").alias("header_id"),
-            )
-        )
-        listed = filesystem.input_files(text).toDF("part_id")
-        named = listed.withColumns({"file_id": name, "file_name": name})
-        return cls(stage(named.join(headers, "part_id", "left")), lines.drop("in_first_split"))
-
-    def rows(self, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
+        return cls(parts, partial(inbox.read_lines, root, size or 0, multiline))
+
+    def header_names(self, among: DataFrame | None = None) -> list[str]:
+        """The names in all headers, or in those of the `file_id`s `among`, by position."""
+        parts = self.parts if among is None else self.parts.join(among, "file_id", "semi")
+        names = parts.where("is_csv").selectExpr(f"posexplode({fields_sql('header_line')})")
+        found = names.groupBy("col").agg(F.min("pos").alias("pos")).take(MAX_COLUMNS + 1)
+        if len(found) > MAX_COLUMNS:
+            raise ValidationError(f"the headers name over {MAX_COLUMNS} columns", "too_wide")
+        return [name for _, name in sorted((row.pos, row.col) for row in found)]
+
+    def rows(self, columns: Iterable[str] | Mapping[str, str] = CLAIM_COLUMNS) -> DataFrame:
         """One row of text per non-empty line of a CSV file: `file_id`, `too_wide` and `columns`.
 
-        A column is null where the header lacks it, the line stops short of it, or it holds a word
-        for a missing value. `too_wide` marks lines with more fields than their header.
+        Fields bind by exact header name, the first if it is repeated; a mapping renames them. A
+        column is null where the header lacks it, the line stops short of it, or it holds a word for
+        a missing value. `too_wide` marks lines with more fields than their header.
         """
+        wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
         names = F.col("names")
         layouts = (
-            self.parts.where(is_csv(F.col("file_name")))
+            self.parts.where("is_csv")
             .withColumn("names", F.expr(fields_sql("header_line")))
             .select(
                 "part_id",
+                "size",
                 "file_id",
-                "header_id",
                 F.size(names).alias("width"),
                 F.transform(
-                    F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1
+                    F.lit(list(wanted)).cast("array<string>"),
+                    lambda name: F.array_position(names, name).cast("int") - 1,
                 ).alias("positions"),
             )
         )
-        cells = [unless_missing_sql(f"get(fields, positions[{at}])") for at in range(len(columns))]
+        cells = [unless_missing_sql(f"get(fields, positions[{at}])") for at in range(len(wanted))]
         # One lambda splits the line once, and keeps the generated code small enough to be compiled.
-        bind = f"fields -> struct(size(fields) > width, {', '.join(cells)})"
+        bind = f"fields -> struct({', '.join(['size(fields) > width', *cells])})"
         return (
-            lookup_join(self.lines.where("line_text != ''"), layouts, ["part_id"], "inner")
-            .where("line_id IS DISTINCT FROM header_id")
+            self.with_lines(layouts)
             .selectExpr("file_id", f"inline(transform(array({fields_sql('line_text')}), {bind}))")
-            .toDF("file_id", "too_wide", *columns)
+            .toDF("file_id", "too_wide", *wanted.values())
         )
+
+
+def column_names(
+    headers: Iterable[str], taken: Iterable[str] = (), keep: Collection[str] = ()
+) -> dict[str, str]:
+    """A column name for each header name: itself, with underscores added if that is taken.
+
+    Spark ignores case in names. Of headers that differ only by case, one in `keep` or else the
+    lower keeps its name.
+    """
+    used = {name.lower() for name in ("", *taken, *keep)}
+    chosen = {header: header for header in headers}
+    for header in sorted(chosen.keys() - keep, reverse=True):
+        while chosen[header].lower() in used:
+            chosen[header] += "_"
+        used.add(chosen[header].lower())
+    return chosen

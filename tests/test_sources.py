@@ -1,15 +1,18 @@
 """Reading deliveries, and tables that survive a stopped write."""
 
+import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from claimloom.errors import ValidationError
 from claimloom.schema import CLAIM_COLUMNS
+from claimloom.sources import filesystem
 from claimloom.sources.claims import read_claims
 from claimloom.sources.deliveries import Deliveries
-from claimloom.sources.tables import KeyedTable, Table, replace_together
-from tests.builders import HEADER, claim, claims, csv_line, frame, settings
+from claimloom.sources.tables import KeyedTable, Table, Versions, replace_together
+from tests.builders import HEADER, claim, claims, csv_line, frame
 from tests.comparison import assert_rows
 
 
@@ -39,17 +42,28 @@ def test_csv_with_line_breaks_in_fields(spark, tmp_path):
     assert_rows(read_claims(spark, tmp_path / "claims.csv", multiline=True), [("two\nlines", "1")])
 
 
-def test_csv_with_surplus_fields_is_refused(spark, tmp_path):
-    (tmp_path / "claims.csv").write_text("a,b\n1,2\n1,2,3\n")
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line", ["1,2,3", "1,2,,lost", "1,2,"])
+def test_csv_with_surplus_fields_is_refused(spark, tmp_path, line, multiline):
+    (tmp_path / "claims.csv").write_text(f"a,b\n1,2\n{line}\n")
     with pytest.raises(ValidationError, match="more fields"):
-        read_claims(spark, tmp_path / "claims.csv")
+        read_claims(spark, tmp_path / "claims.csv", multiline=multiline)
+
+
+def test_the_first_of_a_repeated_name_binds_and_other_cases_are_extra(spark, tmp_path):
+    (tmp_path / "_claims.csv").write_text("Claim_ID,claim_id,claim_id,file_id,\n1,2,3,4,5\n")
+    row = read_claims(spark, tmp_path / "_claims.csv").first()
+    assert row.asDict() == {"Claim_ID_": "1", "claim_id": "2", "file_id": "4", "_": "5"}
 
 
 def test_parts_of_one_csv_delivery_must_share_their_header(spark, tmp_path):
     (tmp_path / "first").write_text("a,b\n1,2\n")
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b'"a",b\n3,4\n'))
+    (tmp_path / "_SUCCESS").write_text("not a part")
+    assert_rows(read_claims(spark, tmp_path, "csv"), [("1", "2"), ("3", "4")])
     (tmp_path / "second").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_claims(spark, tmp_path, "csv").collect()
+    with pytest.raises(ValidationError, match="different headers"):
+        read_claims(spark, tmp_path, "csv")
 
 
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
@@ -71,12 +85,15 @@ def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
-def test_a_file_split_among_tasks_loses_only_its_header(spark, tmp_path):
-    path = tmp_path / "large.csv"
-    path.write_text("\n".join([HEADER, *(csv_line(claim_id=n) for n in range(500))]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        rows = Deliveries.from_files(spark, path).rows(CLAIM_COLUMNS[:1])
-        assert_rows(rows, [("large.csv", False, str(n)) for n in range(500)])
+@pytest.mark.parametrize(("ending", "split_bytes"), [("\n", 4000), ("\r\n", 53), ("\r", 301)])
+def test_a_file_split_among_tasks_loses_only_its_header(
+    spark, tmp_path, monkeypatch, ending, split_bytes
+):
+    monkeypatch.setattr("claimloom.sources.inbox.SPLIT_BYTES", split_bytes)
+    lines = [HEADER, *(csv_line(claim_id=f"é{n}") for n in range(500))]
+    (tmp_path / "large.csv").write_bytes(ending.join(lines).encode())
+    rows = Deliveries.from_files(spark, tmp_path / "large.csv").rows(CLAIM_COLUMNS[:1])
+    assert_rows(rows, [("large.csv", False, f"é{n}") for n in range(500)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -101,11 +118,55 @@ def test_of_tables_written_together_none_changes_if_one_fails(spark, tmp_path):
     assert not sound.exists()
 
 
-def test_plain_parquet_can_be_taken_over(spark, tmp_path):
-    spark.range(2).write.parquet(str(tmp_path / "plain"))
-    table = Table(spark, tmp_path / "plain")
+def test_a_stop_between_the_commits_of_two_tables_changes_neither(spark, tmp_path, monkeypatch):
+    tables = Table(spark, tmp_path / "claims"), Table(spark, tmp_path / "quarantine")
+    replace_together(dict.fromkeys(tables, spark.range(1)))
+    for stopped in tables:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(stopped.versions, "commit", Mock(side_effect=InterruptedError))
+            replace_together(dict.fromkeys(tables, spark.range(2)))
+        assert [table.read().count() for table in tables] == [1, 1]
+    replace_together(dict.fromkeys(tables, spark.range(3)))
+    assert [table.read().count() for table in tables] == [3, 3]
+
+
+def test_the_live_versions_are_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    writer = Versions(spark, tmp_path)
+    for _ in range(50):
+        with writer.writing() as folder:
+            pass
+    probes = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", probes)
+    monkeypatch.delattr(filesystem, "list_names")
+    assert Versions(spark, tmp_path).live() == [folder]
+    assert probes.call_count <= 12
+
+
+def test_plain_parquet_is_taken_over_only_on_request_and_stays_plain(spark, tmp_path):
+    location = str(tmp_path / "plain")
+    spark.range(2).write.parquet(location)
+    table = Table(spark, location)
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(9))
+    table.replace(table.read().selectExpr("id + 10 AS id"), take_over=True)
     table.replace(table.read().selectExpr("id + 10 AS id"))
-    assert_rows(table.read(), [(10,), (11,)])
+    assert_rows(spark.read.parquet(location), [(20,), (21,)])
+    assert len(list(tmp_path.glob("plain.versions/superseded-*"))) == 2
+
+
+def test_a_swap_that_stops_half_way_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+    table, rename = Table(spark, tmp_path / "plain"), filesystem.rename
+    table.replace(spark.range(1), plain=True)
+
+    def stop_before_the_last_step(spark, source, target):
+        if target == table.location:
+            raise InterruptedError
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", stop_before_the_last_step)
+        table.replace(spark.range(2))
+    assert table.read().count() == 2
 
 
 def test_upserts_in_any_order_give_one_table(spark, tmp_path):
