@@ -12,6 +12,7 @@ from claimloom.functions.quoting import text_sql
 from claimloom.operators.joins import Lookup, lookup_join
 from claimloom.operators.versions import as_of_join
 from claimloom.schema import ENTITY_KEY, FEATURE_COLUMNS, FEATURE_KEY, LINEAGE_COLUMNS
+from claimloom.workspace import stage
 
 
 def features_of_entity(features: DataFrame, entity_type: str, entity_id: str) -> DataFrame:
@@ -60,8 +61,8 @@ def trace_lineage(features: DataFrame, lineage: DataFrame, requests: DataFrame)
     described = ["feature_id", *FEATURE_KEY, "feature_value"]
     wanted = Lookup(_matching(features, requests, FEATURE_KEY).select(*described), ["feature_id"])
     # Lineage is the side that can repeat an id, so it is the side that the join may divide.
-    traced = wanted.join(lineage.select(*LINEAGE_COLUMNS), "inner").distinct()
-    untraced = wanted.rows.join(lineage.select("feature_id").distinct(), "feature_id", "anti")
+    traced = stage(wanted.join(lineage.select(*LINEAGE_COLUMNS), "inner").distinct())
+    untraced = wanted.rows.join(traced.select("feature_id").distinct(), "feature_id", "anti")
     return untraced.unionByName(traced, allowMissingColumns=True)
 
 

@@ -1,6 +1,8 @@
 """Spark SQL over the stored tables or the claims, and the queries that come ready-made."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from threading import Lock
 from typing import Any
 
@@ -26,17 +28,22 @@ WITH inputs AS (
         WHEN 'chronic_condition_count' THEN as_number(feature_value) >= 1
         WHEN 'medication_adherence' THEN as_number(feature_value) < :adherence_below
     END
-), written AS (
-    SELECT feature_id, max(last_updated) AS last_updated FROM lineage GROUP BY feature_id
+), cohort AS (
+    SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY entity_id) AS passed FROM passing)
+    WHERE passed = 3
 )
 SELECT
     entity_id AS member_id,
     max(number) FILTER (WHERE feature_name = 'chronic_condition_count') AS chronic_condition_count,
     max(number) FILTER (WHERE feature_name = 'medication_adherence') AS medication_adherence,
     max(last_updated) AS last_updated
-FROM passing LEFT JOIN written USING (feature_id)
+FROM (
+    -- Unlike an outer join, an inner one can leave the lineage in place and send it the cohort.
+    SELECT cohort.*, last_updated FROM cohort JOIN lineage ON cohort.feature_id = lineage.feature_id
+    UNION ALL
+    SELECT *, NULL FROM cohort
+)
 GROUP BY entity_id
-HAVING count(*) = 3
 """
 
 MEMBER_SUMMARY_SQL = """
@@ -77,11 +84,17 @@ def run_sql(
 
     The query may call `as_number(text)`, which reads a stored value as a double or as null. Prefer
     it to a cast, which fails on labels, and to the type REAL, which has only 32 bits in Spark.
+    The session's views are left as they were.
     """
     spark = next(iter(tables.values())).sparkSession
-    with _VIEWS_LOCK:
+    with _VIEWS_LOCK, ExitStack() as undo:
         for name, table in tables.items():
-            table.createOrReplaceTempView(name)
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+                parked = f"{name}_{uuid.uuid4().hex}"
+                spark.sql(f"ALTER VIEW {name} RENAME TO {parked}")
+                undo.callback(spark.sql, f"ALTER VIEW {parked} RENAME TO {name}")
+            table.createTempView(name)
+            undo.callback(spark.catalog.dropTempView, name)
         spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION as_number(text STRING) RETURNS DOUBLE "
             f"RETURN {parse_sql('text', 'double')}"

@@ -2,6 +2,9 @@
 
 from functools import partial
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from claimloom.store.sql import run_sql
 from claimloom.workspace import concurrently
 from tests.builders import frame
@@ -19,3 +22,13 @@ def test_concurrent_callers_each_see_their_own_tables(spark):
         return run_sql("SELECT count(*) FROM cells", {"cells": spark.range(size)}).first()[0]
 
     assert concurrently(spark, [partial(count, size) for size in range(16)]) == list(range(16))
+
+
+def test_the_caller_s_views_are_left_as_they_were(spark):
+    spark.range(7).createOrReplaceTempView("mine")
+    tables = {"mine": spark.range(1), "lent": spark.range(2)}
+    result = run_sql("SELECT * FROM mine UNION ALL SELECT * FROM lent", tables)
+    with pytest.raises(AnalysisException):
+        run_sql("SELECT nothing FROM mine", tables)
+    assert (result.count(), spark.table("mine").count()) == (3, 7)
+    assert not spark.catalog.tableExists("lent")
