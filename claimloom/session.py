@@ -16,14 +16,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state grows with the members, so it belongs on disk rather than on the heap.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(name: str = "claimloom", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are the cluster's to set."""

@@ -2,20 +2,64 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.functions.numeric import finished_sum_sql, merged_sums_sql, partial_sum_sql
 from claimloom.operators.joins import Lookup, lookup_join
 from claimloom.plans.corrections import ADJUSTMENT_ORDER
+from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
 from claimloom.sources.tables import COMPACT_AFTER, Versions
 from claimloom.streaming.runtime import Schedule
 
+CLAIMS_PER_PART = 10_000_000
+
 # Compared as a struct, the greater decision is the newer.
 _DECISION = (*ADJUSTMENT_ORDER, "is_void", "service_code", "allowed_amount")
 
 
+class BaseClaims:
+    """A private copy of the claims that a ledger started from, laid out for lookups by id.
+
+    Only the first use of a location copies `claims`. What is subtracted for an adjustment is thus
+    always what was once added, whatever happens to the landed claims afterwards.
+    """
+
+    def __init__(self, claims: DataFrame, location: Location, claims_per_part: int):
+        self.spark = claims.sparkSession
+        rows = claims.select("claim_id", "service_code", "allowed_amount")
+        self.schema = rows.schema
+        versions = Versions(self.spark, location)
+        if not versions.live():
+            with versions.writing() as folder:
+                self._copy(rows, folder, rows.count() // claims_per_part + 1)
+        (self.folder,) = versions.live()
+        self.parts = int(filesystem.read_text(self.spark, f"{self.folder}/parts"))
+
+    def totals(self) -> DataFrame:
+        """The count and cost of each service."""
+        return self.spark.read.parquet(f"{self.folder}/totals")
+
+    def with_ids(self, ids: DataFrame) -> DataFrame:
+        """The rows of some distinct `claim_id`s, from only the parts that can hold them."""
+        touched = ids.select(_part(self.parts)).distinct().collect()
+        written = filesystem.list_names(self.spark, f"{self.folder}/claims")
+        names = {f"part={row.part}" for row in touched}.intersection(written)
+        folders = [f"{self.folder}/claims/{name}" for name in names]
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return lookup_join(rows, ids, ["claim_id"], "semi")
+
+    def _copy(self, rows: DataFrame, folder: str, parts: int) -> None:
+        dealt = rows.select("*", _part(parts)).hint("rebalance", "part")
+        ordered = dealt.sortWithinPartitions("part", "claim_id")
+        ordered.write.partitionBy("part").parquet(f"{folder}/claims")
+        copied = self.spark.read.schema(self.schema).parquet(f"{folder}/claims")
+        _entries(copied, 1).write.parquet(f"{folder}/totals")
+        filesystem.write_text(self.spark, f"{folder}/parts", str(parts))
+
+
 class ServiceLedger:
     """Claim counts and costs per service, starting from `claims` and moved by adjustments.
 
@@ -24,17 +68,22 @@ class ServiceLedger:
     `compact_after` versions, one takes over all standing decisions.
     """
 
-    def __init__(self, claims: DataFrame, location: Location, compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self,
+        claims: DataFrame,
+        location: Location,
+        compact_after: int = COMPACT_AFTER,
+        claims_per_part: int = CLAIMS_PER_PART,
+    ):
         self.spark = claims.sparkSession
-        self.claims = claims.select("claim_id", "service_code", "allowed_amount")
+        self.base = BaseClaims(claims, f"{location}/_base", claims_per_part)
         self.versions = Versions(self.spark, location)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """`frequency_annual` and `avg_cost` of every service that still has claims."""
-        return self._totals().selectExpr(
-            "service_code", "claims AS frequency_annual", "(cost + vast_cost) / claims AS avg_cost"
-        )
+        mean = f"{finished_sum_sql('cost')} / claims AS avg_cost"
+        return self._totals().selectExpr("service_code", "claims AS frequency_annual", mean)
 
     def apply(self, adjustments: DataFrame) -> None:
         """Take out what each newly decided claim contributed so far, and put in its adjustment."""
@@ -45,7 +94,7 @@ class ServiceLedger:
             first_adjusted = winners.where("overruled IS NULL").select("claim_id")
             entries = [
                 self._totals(),
-                _entries(lookup_join(self.claims, first_adjusted, ["claim_id"], "semi"), -1),
+                _entries(self.base.with_ids(first_adjusted), -1),
                 _entries(winners.select("overruled.*").where("NOT is_void"), -1),
                 _entries(winners.select("decision.*").where("NOT is_void"), 1),
             ]
@@ -73,13 +122,13 @@ class ServiceLedger:
     def _totals(self) -> DataFrame:
         if folders := self.versions.live():
             return self.spark.read.parquet(f"{folders[-1]}/totals")
-        return _add_up(_entries(self.claims, 1))
+        return self.base.totals()
 
 
 def start_adjustments(
     adjustments: DataFrame, ledger: ServiceLedger, schedule: Schedule
 ) -> StreamingQuery:
-    """Apply each micro-batch to the ledger. Each scans three columns of the original claims."""
+    """Apply each micro-batch to the ledger."""
     return schedule.for_each_batch(adjustments, "adjustments", ledger.apply)
 
 
@@ -87,20 +136,16 @@ def _standing(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("claim_id").agg(F.max("decision").alias("decision"))
 
 
-def _entries(claims: DataFrame, sign: int) -> DataFrame:
-    """Claims as signed entries. As decimals, a mistaken amount cancels without a trace.
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("claim_id"), F.lit(parts)).alias("part")
 
-    An amount too vast for a decimal total is kept apart, so that it cannot halt the stream.
-    """
-    amount, fits = f"{sign} * allowed_amount", "allowed_amount < 1e17"
-    return claims.selectExpr(
-        "service_code",
-        f"{sign}L AS claims",
-        f"CAST(if({fits}, {amount}, 0) AS decimal(38, 8)) AS cost",
-        f"if({fits}, 0, {amount}) AS vast_cost",
-    )
+
+def _entries(claims: DataFrame, sign: int) -> DataFrame:
+    """Claims as a signed entry per service. Sums are exact, so a mistake leaves no trace."""
+    cost = F.expr(partial_sum_sql(f"{sign} * allowed_amount")).alias("cost")
+    return claims.groupBy("service_code").agg((sign * F.count("*")).alias("claims"), cost)
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("claims", "cost", "vast_cost")]
+    sums = F.sum("claims").alias("claims"), F.expr(merged_sums_sql("cost")).alias("cost")
     return entries.groupBy("service_code").agg(*sums).where("claims > 0")

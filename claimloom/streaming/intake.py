@@ -22,7 +22,7 @@ def start_ingest(
 
     def start(rows: DataFrame, location: Location, name: str) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", str(location))
-        return schedule.start(writer, name)
+        return schedule.start(rows.sparkSession, writer, name)
 
     valid, invalid = split_valid(submissions)
     return [start(valid, landing, "landing"), start(invalid, quarantine, "quarantine")]

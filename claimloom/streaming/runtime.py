@@ -1,7 +1,9 @@
 """The source, the schedule and the sinks that the streaming jobs share."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
-from claimloom.sources.tables import Table
-from claimloom.workspace import scratch_scope
+from claimloom.sources.tables import COMPACT_AFTER, Table
+from claimloom.workspace import scratch_scope, stage
 
-_DAY = "_day"
+# State grows with the members and never expires, so it belongs on disk rather than on the heap.
+# A session that has settings of its own keeps them.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_DAY = "event_day"
 
 
 @dataclass(frozen=True)
@@ -37,10 +48,11 @@ class Schedule:
             return reader.parquet(f"{folder}/{{{name}}}")
         return reader.parquet(os.fspath(location))
 
-    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start one query of the job, with its own checkpoint."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start one query of the job, with its own checkpoint and the `STATE_SETTINGS`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+        with _state_on_disk(spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
     def for_each_batch(
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame], None]
@@ -51,7 +63,8 @@ class Schedule:
             with scratch_scope():
                 handle(batch)
 
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(run), name)
+        writer = stream.writeStream.outputMode("update").foreachBatch(run)
+        return self.start(stream.sparkSession, writer, name)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -69,28 +82,66 @@ class EventLog(Table):
     """An append-only table that takes each event once, however late its copy comes.
 
     The table is its own memory of what has been seen, so no state store has to hold every event
-    ever. Copies share their `time`, so only the days that a batch touches are read back.
+    ever. Copies share their `time`, and each day has folders of its own, so a batch opens only the
+    days that it touches. A day that has `compact_after` folders is rewritten as one on the way.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, keys: Sequence[str], time: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        keys: Sequence[str],
+        time: str,
+        compact_after: int = COMPACT_AFTER,
+    ):
         super().__init__(spark, location)
         self.keys = keys
         self.time = time
+        self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """All events."""
-        return super().read().drop(_DAY)
-
+    @scratch_scope()
     def add(self, events: DataFrame) -> None:
         """Append those of `events`, which hold each key once, that are not in the log yet."""
-        dated = events.withColumn(_DAY, F.col(self.time).cast("date"))
-        if self.exists():
-            days = [row[0] for row in dated.select(_DAY).distinct().collect()]
-            seen = super().read().where(F.col(_DAY).isin(days) | F.col(_DAY).isNull())
-            key = F.struct(*self.keys)
-            dated = dated.join(seen.select(key.alias("_seen")), key == F.col("_seen"), "anti")
-        self.append(dated.sortWithinPartitions(_DAY))
-
-    def compact(self) -> None:
-        """Rewrite the many small appends of a long run as one table, while the job is stopped."""
-        self.replace(super().read().hint("rebalance", _DAY).sortWithinPartitions(_DAY))
+        day = F.coalesce(F.col(self.time).cast("date").cast("string"), F.lit("none")).alias(_DAY)
+        live, rewritten = self.versions.live(), set()
+        reader = self.spark.read.schema(events.schema)
+        if live:
+            events = stage(events)
+            touched = {row[0] for row in events.select(day).distinct().collect()}
+            opened = [folder for folder in live if _day_of(folder) in touched]
+            counts = Counter(map(_day_of, opened))
+            rewritten = {f for f in opened if counts[_day_of(f)] >= self.compact_after}
+            if opened:
+                key = F.struct(*self.keys)
+                seen = reader.parquet(*opened).select(key.alias("_seen"))
+                events = events.join(seen, key == F.col("_seen"), "anti")
+            if rewritten:
+                events = events.unionByName(reader.parquet(*rewritten))
+
+        version = self.versions.begin()
+        events.select("*", day).hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(version)
+        names = filesystem.list_names(self.spark, version)
+        folders = [folder for folder in live if folder not in rewritten]
+        folders += [f"{version}/{name}" for name in names if name.startswith(f"{_DAY}=")]
+        if not folders:
+            # A file without rows tells readers the columns.
+            folders = [f"{version}/{_DAY}=none"]
+            events.limit(0).write.parquet(folders[0])
+        self.versions.commit(*folders)
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only that long."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,22 +1,22 @@
 """Streams give the batch answer whatever the arrival order, and after a crash."""
 
 import shutil
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimloom.plans.corrections import merge_adjustments
 from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS, CLAIMS_SCHEMA, FEATURE_KEY
-from claimloom.session import STREAMING_SETTINGS
 from claimloom.sources.tables import Table, Versions, load_table, table_path
 from claimloom.streaming import crosscheck, features
 from claimloom.streaming.adjustments import ServiceLedger
 from claimloom.streaming.intake import distinct_claims_log
 from claimloom.streaming.jobs import STREAM_JOBS, StreamLocations
-from claimloom.streaming.runtime import Schedule, await_all
-from tests.builders import adjustment, arrow_table, claim, claims, frame, settings
+from claimloom.streaming.runtime import STATE_SETTINGS, Schedule, await_all
+from tests.builders import adjustment, arrow_table, claim, claims, frame
 from tests.comparison import assert_matches_sql, assert_rows
 
 # For each job: its input, its base, and the SQL for its final table.
@@ -68,8 +68,9 @@ def test_crashes_around_a_commit_change_nothing(spark, odd_dir, tmp_path, monkey
 
 def test_a_backlog_is_worked_off_in_several_batches_with_state_on_disk(spark, odd_dir, tmp_path):
     at = StreamLocations(table_path(odd_dir, "claims"), tmp_path / "out")
-    with settings(spark, STREAMING_SETTINGS):
-        members = STREAM_JOBS["member-features"](spark, at, Schedule(tmp_path, batch_bytes=1))
+    members = STREAM_JOBS["member-features"](spark, at, Schedule(tmp_path, batch_bytes=1))
+    assert "RocksDB" in (tmp_path / "member_features" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert len(Versions(spark, at.target).live()) == 3
     assert_matches_sql(members, crosscheck.STREAM_MEMBER_FEATURES_SQL, odd_dir)
 
@@ -107,13 +108,49 @@ def test_a_vast_mistaken_amount_is_corrected_without_a_trace(spark, tmp_path):
     assert_rows(ledger.read(), [("99001", 2, 0.15)])
 
 
-def test_a_compacted_log_still_drops_copies(spark, tmp_path):
+def test_a_merge_between_two_runs_does_not_move_the_ledger_s_base(spark, tmp_path):
+    at = StreamLocations(tmp_path / "inbox", tmp_path / "ledger", tmp_path / "claims")
+    Table(spark, at.base).replace(claims(spark, claim(claim_id="a"), claim(claim_id="b")))
+    first = adjustment(1, claim_id="a", allowed_amount=200.0)
+    second = adjustment(2, claim_id="b", allowed_amount=400.0)
+    for arrival in (first, second):
+        frame(spark, [arrival], ADJUSTMENTS_SCHEMA).write.mode("append").parquet(str(at.source))
+        services = STREAM_JOBS["adjustments"](spark, at, Schedule(tmp_path / "checkpoint"))
+        merge_adjustments(frame(spark, [first, second], ADJUSTMENTS_SCHEMA), at.base)
+    assert_rows(services, [("99001", 2, 300.0)])
+
+
+def test_one_adjusted_id_opens_one_part_of_the_base(spark, tmp_path):
+    landed = claims(spark, *(claim(claim_id=str(n)) for n in range(100)))
+    base = ServiceLedger(landed, tmp_path, claims_per_part=20).base
+    found = base.with_ids(frame(spark, [("42",)], "claim_id string"))
+    assert_rows(found, [("42", "99001", 100.0)])
+    assert len(list(tmp_path.rglob("part=*"))) == 6
+    assert len({Path(file).parent for file in found.inputFiles() if "part=" in file}) == 1
+
+
+def test_a_log_opens_only_the_days_of_a_batch_and_compacts_them(spark, tmp_path):
     log = distinct_claims_log(spark, tmp_path)
-    original, restated = claim(), claim(allowed_amount=5.0)
-    log.add(claims(spark, original))
-    log.compact()
-    log.add(claims(spark, original, restated))
-    assert_rows(log.read(), claims(spark, original, restated))
+    log.compact_after = 2
+    other_day = claim(received_at=datetime(2025, 5, 5))
+    log.add(claims(spark, other_day, claim()))
+    (file,) = tmp_path.rglob("event_day=2025-05-05/*.parquet")
+    content = file.read_bytes()
+    # Deliberately corrupted for a while: a batch that opened this file would fail.
+    file.write_bytes(b"no Parquet" * 100)
+    restated = [claim(allowed_amount=float(amount)) for amount in range(5)]
+    for row in restated:
+        log.add(claims(spark, claim(), row))
+        assert len(log.versions.live()) <= 3
+    file.write_bytes(content)
+    assert_rows(log.read(), claims(spark, other_day, claim(), *restated))
+
+
+def test_live_member_features_are_not_rounded(spark, tmp_path):
+    at = StreamLocations(tmp_path / "inbox", tmp_path / "out")
+    claims(spark, claim(risk_score=1.123456789012)).write.parquet(str(at.source))
+    members = STREAM_JOBS["member-features"](spark, at, Schedule(tmp_path / "checkpoint"))
+    assert members.first().risk_score == 1.123456789012
 
 
 def test_a_late_claim_creates_and_raises_alerts(spark, tmp_path):
