@@ -13,10 +13,10 @@ from claimloom.errors import ValidationError
 from claimloom.features import catalog, explain
 from claimloom.features.point_in_time import month_ends
 from claimloom.models import anomalies, denials, member_outcomes, segments
-from claimloom.plans import backfill, build, corrections, ingest, publish
+from claimloom.plans import backfill, build, corrections, ingest, migrate, publish
 from claimloom.quality import metrics, profiles
 from claimloom.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from claimloom.session import STREAMING_SETTINGS, build_session
+from claimloom.session import build_session
 from claimloom.sources.claims import read_claims
 from claimloom.sources.tables import Snapshots, Table
 from claimloom.store import history, lookups, monitoring, reports
@@ -81,6 +81,13 @@ _OPTIONS = {
     "--target": {"required": True, "help": "location to write to"},
     "--format": {"choices": ["csv", "parquet"], "help": "for an input without a suffix"},
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--date-format": {"action": "append", "default": [], "help": "such as MM/dd/yyyy; repeatable"},
+    "--keep-extra": {"action": "store_true", "help": "also land the columns beyond the 21"},
+    "--take-over": {"action": "store_true", "help": "allow claims that another tool has landed"},
+    "--submissions": {"required": True, "help": "Parquet batches of submitted claims"},
+    "--runs": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "as-of dates"},
+    "--features": {"required": True, "help": "the Parquet features of the old store"},
+    "--lineage": {"required": True, "help": "the Parquet lineage of the old store"},
     "--as-of": {"type": date.fromisoformat, "default": DEFAULT_AS_OF, "help": "yyyy-mm-dd"},
     "--rules": {"type": Rules.from_json_file, "default": DEFAULT_RULES, "help": "JSON overrides"},
     "--first": {"type": date.fromisoformat, "required": True, "help": "a day of the first month"},
@@ -117,16 +124,25 @@ def _command(name: str, *options: str) -> Callable[[Action], Action]:
     return register
 
 
-@_command("ingest", "--input", "--landing", "--outputs", "--format", "--multiline")
+@_command("ingest", "--input", "--landing", "--outputs", "--format", "--multiline", "--date-format")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate one CSV or Parquet delivery and land it, or nothing."""
-    ingest.ingest_claims(spark, args.input, args.landing, args.outputs, args.format, args.multiline)
+    reading = args.format, args.multiline, args.date_format
+    ingest.ingest_claims(spark, args.input, args.landing, args.outputs, *reading)
 
 
-@_command("ingest-files", "--input", "--landing", "--outputs")
+@_command("ingest-files", "--input", "--landing", "--outputs", "--date-format", "--keep-extra")
 def _ingest_files(spark: SparkSession, args: Arguments) -> None:
     """Land the sound CSV files of a folder and report the others."""
-    ingest.ingest_files(spark, args.input, args.landing, args.outputs)
+    reading = args.date_format, args.keep_extra
+    ingest.ingest_files(spark, args.input, args.landing, args.outputs, *reading)
+
+
+@_command("consolidate", "--input", "--submissions", "--landing", "--outputs", "--date-format")
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Land the sound CSV files and submitted batches as one table, with their extra columns."""
+    locations = args.input, args.submissions, args.landing, args.outputs
+    ingest.consolidate_deliveries(spark, *locations, args.date_format)
 
 
 @_command("ingest-rows", "--input", "--landing", "--target", "--format", "--multiline")
@@ -142,22 +158,34 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     build.build_store(spark, args.landing, args.store, args.outputs, args.as_of, args.rules)
 
 
+@_command("build-runs", "--landing", "--target", "--runs", "--rules")
+def _build_runs(spark: SparkSession, args: Arguments) -> None:
+    """Build a store per date under the target, each from the claims known by then."""
+    build.build_history(spark, args.landing, args.target, args.runs, args.rules)
+
+
+@_command("migrate", "--features", "--lineage", "--store")
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Move all runs of another store into a new one, mending ids, values and lineage."""
+    migrate.migrate_store(spark, args.features, args.lineage, args.store)
+
+
 @_command("run", "--input", "--target", "--as-of", "--rules", "--save")
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from a folder of CSV files to the standard reports."""
     return build.run_from_files(spark, args.input, args.target, args.as_of, args.rules)
 
 
-@_command("merge", "--input", "--landing")
+@_command("merge", "--input", "--landing", "--take-over")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Apply Parquet adjustments to the landed claims."""
-    corrections.merge_adjustments(spark.read.parquet(args.input), args.landing)
+    corrections.merge_adjustments(spark.read.parquet(args.input), args.landing, args.take_over)
 
 
-@_command("refresh", "--landing", "--store", "--rules", "--save")
+@_command("refresh", "--landing", "--store", "--save")
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the store up to date with the landed claims and list what changed."""
-    return build.refresh_store(spark, args.landing, args.store, args.rules).changes
+    return build.refresh_store(spark, args.landing, args.store).changes
 
 
 @_command("deduplicate", "--landing", "--target")
@@ -276,13 +304,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status, which is 1 for bad or missing input."""
     args = build_parser().parse_args(argv)
-    spark = build_session(extra=STREAMING_SETTINGS if args.command == "stream" else None)
+    spark = build_session()
     try:
         result = args.action(spark, args)
     except ValidationError as error:
         print(f"rejected: {error}", file=sys.stderr)
         return 1
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     except AnalysisException as error:

@@ -1,13 +1,18 @@
 """Jobs that build the feature store from the landed claims and keep it up to date."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.features import catalog
 from claimloom.features.compute import long_features
-from claimloom.plans.ingest import ingest_files
-from claimloom.quality.metrics import measure_quality
-from claimloom.quality.validation import require_valid_claims
+from claimloom.features.point_in_time import known_on
+from claimloom.plans.ingest import consolidate_deliveries, ingest_files
+from claimloom.quality.metrics import quality_metrics, row_totals
+from claimloom.quality.validation import check_claims, require_valid_claims, typed_claims
 from claimloom.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from claimloom.schema import CLAIMS_SOURCE
 from claimloom.sources.deliveries import Deliveries
@@ -15,7 +20,7 @@ from claimloom.sources.filesystem import Location
 from claimloom.sources.reports import write_manifest, write_metrics
 from claimloom.sources.tables import Table
 from claimloom.store.reports import standard_reports
-from claimloom.store.storage import FeatureStore, StoreVersion
+from claimloom.store.storage import FeatureHistory, FeatureStore, StoreVersion
 from claimloom.workspace import concurrently, scratch_scope
 
 
@@ -33,32 +38,77 @@ def build_store(
     `outputs`, if given, gets the schema manifest and the quality metrics. Nothing is written if the
     claims or the feature rows fail validation.
     """
-    claims = require_valid_claims(Table(spark, landing).read())
+    claims = typed_claims(Table(spark, landing).read())
+    totals = check_claims(claims, row_totals(claims) if outputs else ())
 
     def build() -> StoreVersion:
         return FeatureStore(spark, store, rules).replace(long_features(claims, as_of, rules), as_of)
 
     if outputs is None:
         return build()
-    built, metrics = concurrently(spark, [build, lambda: measure_quality(claims).collect()])
+    built, claim_ids = concurrently(spark, [build, claims.select("claim_id").distinct().count])
+    known = {**totals, **_entity_counts(built, rules), "claim_id": claim_ids}
     write_manifest(spark, outputs, {"features": built.features, CLAIMS_SOURCE: claims})
-    write_metrics(spark, outputs, dict(metrics))
+    write_metrics(spark, outputs, quality_metrics(claims, **known))
     return built
 
 
 @scratch_scope()
-def refresh_store(
-    spark: SparkSession, landing: Location, store: Location, rules: Rules = DEFAULT_RULES
-) -> StoreVersion:
+def refresh_store(spark: SparkSession, landing: Location, store: Location) -> StoreVersion:
     """Update a built store after its claims were adjusted; `changes` of the result lists how.
 
-    Tiers, ranks and outlier flags move for entities without an adjusted claim, so all entities are
-    summarized again. Finding the claims of just the touched ones would scan the table as well.
+    The as-of date and the rules stay those of the build. Tiers, ranks and outlier flags move for
+    entities without an adjusted claim, so all entities are summarized again. Finding the claims of
+    just the touched ones would scan the table as well.
     """
-    target = FeatureStore(spark, store, rules)
-    as_of = date.fromisoformat(target.current().features.select("as_of_date").first()[0])
+    as_of, rules = FeatureStore(spark, store).current().recipe()
     claims = require_valid_claims(Table(spark, landing).read())
-    return target.update(long_features(claims, as_of, rules), as_of)
+    return FeatureStore(spark, store, rules).update(long_features(claims, as_of, rules), as_of)
+
+
+def build_history(
+    spark: SparkSession,
+    landing: Location,
+    location: Location,
+    dates: Sequence[date],
+    rules: Rules = DEFAULT_RULES,
+) -> FeatureHistory:
+    """Build or rebuild the run of each date, from the landed claims that were known by then.
+
+    Runs of other dates stay as they are. A date that sees no claim has no rows.
+    """
+    history = FeatureHistory(spark, location, rules)
+    claims = typed_claims(Table(spark, landing).read())
+    first = F.expr("min(greatest(service_date, date(received_at))) AS day")
+    first_known = check_claims(claims, [first], may_be_empty=True)["day"] or date.max
+
+    @scratch_scope()
+    def build_run(day: date) -> None:
+        if day < first_known:
+            history.run(day).withdraw()
+        else:
+            history.run(day).replace(long_features(known_on(claims, day), day, rules), day)
+
+    concurrently(spark, [partial(build_run, day) for day in set(dates)])
+    return history
+
+
+def history_from_deliveries(
+    spark: SparkSession,
+    files: Location | Deliveries,
+    submissions: Location,
+    home: Location,
+    dates: Sequence[date],
+    date_formats: Sequence[str] = (),
+    rules: Rules = DEFAULT_RULES,
+) -> FeatureHistory:
+    """Consolidate all deliveries and build a run for each date.
+
+    Writes `claims`, `history` and `outputs` under `home`.
+    """
+    landing, history, outputs = (f"{home}/{name}" for name in ("claims", "history", "outputs"))
+    consolidate_deliveries(spark, files, submissions, landing, outputs, date_formats)
+    return build_history(spark, landing, history, dates, rules)
 
 
 def run_from_files(
@@ -75,3 +125,10 @@ def run_from_files(
     landing, store, outputs = (f"{home}/{name}" for name in ("claims", "store", "outputs"))
     ingest_files(spark, source, landing, outputs)
     return standard_reports(build_store(spark, landing, store, outputs, as_of, rules).features)
+
+
+def _entity_counts(built: StoreVersion, rules: Rules) -> dict[str, int]:
+    """The number of entities by their id column, which the sizes of the stored files tell."""
+    rows = dict(built.features.groupBy("entity_type").count().collect())
+    entities = catalog.entities(rules).items()
+    return {entity.key: rows[kind] // len(entity.features) for kind, entity in entities}

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from claimloom.errors import ValidationError
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.versions import newest
+from claimloom.quality.validation import check_claims, require_columns, typed_claims
 from claimloom.sources.filesystem import Location
 from claimloom.sources.tables import Table
 from claimloom.workspace import scratch_scope
@@ -27,10 +29,27 @@ def apply_adjustments(claims: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def merge_adjustments(adjustments: DataFrame, landing: Location) -> DataFrame:
-    """Apply adjustments to the landed claims and return these. A repeat changes nothing."""
+def require_valid_adjustments(adjustments: DataFrame) -> DataFrame:
+    """Fail unless each adjustment names a claim and either voids it or holds a valid claim."""
+    require_columns(adjustments, ["is_void", *ADJUSTMENT_ORDER], "adjustments")
+    typed = typed_claims(adjustments)
+    if not typed.where("claim_id IS NULL OR is_void IS NULL").isEmpty():
+        raise ValidationError("an adjustment lacks its claim_id or is_void", "null_id")
+    check_claims(typed.where("NOT is_void"), may_be_empty=True)
+    return typed
+
+
+@scratch_scope()
+def merge_adjustments(
+    adjustments: DataFrame, landing: Location, take_over: bool = False
+) -> DataFrame:
+    """Apply adjustments to the landed claims and return these. A repeat changes nothing.
+
+    Nothing is written if an adjustment is invalid. `take_over` is as in `Table.replace`.
+    """
     table = Table(adjustments.sparkSession, landing)
-    return table.replace(apply_adjustments(table.read(), adjustments))
+    merged = apply_adjustments(table.read(), require_valid_adjustments(adjustments))
+    return table.replace(merged, take_over=take_over)
 
 
 def keep_latest_versions(claims: DataFrame, target: Location) -> DataFrame:

@@ -57,3 +57,13 @@ PUBLISH_ONLINE_FEATURES_SQL = """
 SELECT entity_type, entity_id, feature_name, feature_id, feature_value, as_of_date
 FROM stored_features
 QUALIFY as_of_date = max(as_of_date) OVER (PARTITION BY entity_type, entity_id, feature_name)"""
+
+MIGRATE_FEATURE_STORE_SQL = """
+SELECT old.feature_id AS old_feature_id,
+    sha256(concat_ws('|', entity_id, entity_type, feature_name, as_of_date))[:32] AS feature_id,
+    entity_id, entity_type, feature_name,
+    if(old.feature_value IN ('nan', 'None', '<NA>'), NULL, old.feature_value) AS feature_value,
+    as_of_date, data_source, calculation_sql, last_updated
+FROM stored_features old LEFT JOIN stored_lineage ON old.feature_id = stored_lineage.feature_id
+QUALIFY row_number() OVER (PARTITION BY old.feature_id
+    ORDER BY last_updated DESC, data_source DESC, calculation_sql DESC NULLS LAST) = 1"""

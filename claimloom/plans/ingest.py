@@ -1,25 +1,44 @@
 """Jobs that validate delivered claims and land them as typed Parquet.
 
-They differ in what a bad row rejects: the whole delivery, its file, or only itself.
+They differ in what a bad row rejects: the whole delivery, its file, or only itself. Dates are
+read as yyyy-MM-dd, or by the first that fits of any `date_formats` given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.errors import ValidationError
-from claimloom.operators.joins import Lookup
-from claimloom.quality.deliveries import judge_deliveries
-from claimloom.quality.metrics import measure_quality
-from claimloom.quality.validation import require_valid_claims, split_valid, typed_claims
+from claimloom.functions.parsing import ISO_TIME, parse_time_sql
+from claimloom.operators.joins import Lookup, extent, lookup_join
+from claimloom.quality.deliveries import check_headers, judge_deliveries
+from claimloom.quality.metrics import quality_metrics, row_totals
+from claimloom.quality.validation import check_claims, judge_batches, split_valid, typed_claims
+from claimloom.schema import CLAIM_COLUMNS
 from claimloom.sources.claims import claims_format, read_claims
-from claimloom.sources.deliveries import Deliveries
+from claimloom.sources.deliveries import Deliveries, column_names
 from claimloom.sources.filesystem import Location, qualified
 from claimloom.sources.reports import write_metrics
 from claimloom.sources.tables import Table, replace_together
-from claimloom.workspace import concurrently, scratch_scope, stage
+from claimloom.workspace import concurrently, scratch_scope, stage, stage_and_measure
 
 REJECTED_FILES = "rejected_files"
+REJECTED_DELIVERIES = "rejected_deliveries"
+
+# Columns that tell where a landed row came from. A file's own columns of these names are renamed.
+_ORIGIN = ("file_id", "too_wide", "submission_id", "batch_id")
+
+
+class _Screened(NamedTuple):
+    """The typed rows of the accepted deliveries, and the first failure of each other delivery."""
 
+    accepted: DataFrame
+    rejections: DataFrame
 
+
+@scratch_scope()
 def ingest_claims(
     spark: SparkSession,
     source: Location,
@@ -27,6 +46,7 @@ def ingest_claims(
     outputs: Location,
     file_format: str | None = None,
     multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Land one CSV or Parquet delivery, write its quality metrics, and return the landed claims.
 
@@ -36,37 +56,57 @@ def ingest_claims(
     in_place = qualified(spark, source) == qualified(spark, landing)
     if in_place and claims_format(source, file_format) != "parquet":
         raise ValidationError("only Parquet can be landed in place", "unsupported_suffix")
-    claims = require_valid_claims(read_claims(spark, source, file_format, multiline))
-    landed = claims if in_place else Table(spark, landing).replace(claims)
-    write_metrics(spark, outputs, dict(measure_quality(landed).collect()))
+    claims = typed_claims(read_claims(spark, source, file_format, multiline), date_formats)
+    totals = check_claims(claims, row_totals(claims))
+    landed = claims if in_place else Table(spark, landing).replace(claims, plain=True)
+    write_metrics(spark, outputs, quality_metrics(landed, **totals))
     return landed
 
 
 @scratch_scope()
 def ingest_files(
-    spark: SparkSession, source: Location | Deliveries, landing: Location, outputs: Location
+    spark: SparkSession,
+    source: Location | Deliveries,
+    landing: Location,
+    outputs: Location,
+    date_formats: Sequence[str] = (),
+    keep_extra_columns: bool = False,
 ) -> DataFrame:
     """Land the sound CSV files of a folder, and return the landed claims with their `file_id`.
 
     `outputs` gets their quality metrics, and the table `rejected_files` with the first failure of
-    each other file.
+    each other file. Extra columns, if kept, are matched by exact name and are null where a file
+    lacks them. They stay text, except that `received_at` is read as yyyy-MM-dd HH:mm:ss or null.
     """
-    deliveries = source if isinstance(source, Deliveries) else Deliveries.from_files(spark, source)
-    # Parsing is the costly step, so it is done once. A cell that failed it is null from here on.
-    rows = stage(typed_claims(deliveries.rows()))
-    verdicts = stage(judge_deliveries(deliveries.parts, rows))
+    screened = _screen_files(spark, source, date_formats, keep_extra_columns)
+    return _land(screened, landing, outputs, REJECTED_FILES)
 
-    def land() -> DataFrame:
-        accepted = Lookup(verdicts.where("accepted").select("file_id"), ["file_id"])
-        landed = Table(spark, landing).replace(accepted.join(rows.drop("too_wide"), "semi"))
-        write_metrics(spark, outputs, dict(measure_quality(landed).collect()))
-        return landed
 
-    def report() -> DataFrame:
-        rejected = verdicts.where("NOT accepted").drop("accepted")
-        return Table(spark, f"{outputs}/{REJECTED_FILES}").replace(rejected)
+@scratch_scope()
+def consolidate_deliveries(
+    spark: SparkSession,
+    files: Location | Deliveries,
+    submissions: Location,
+    landing: Location,
+    outputs: Location,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Land CSV files and Parquet batches of submissions as one claims table, and return it.
 
-    return concurrently(spark, [land, report])[0]
+    Each file and each `batch_id` is accepted or rejected as a whole. Rows keep their `file_id`, or
+    their `submission_id` and `batch_id`, and all extra columns as in `ingest_files`. `outputs` gets
+    the quality metrics and the table `rejected_deliveries`.
+    """
+    submitted = Table(spark, submissions).read()
+    steps = [
+        lambda: _screen_files(spark, files, date_formats, True, beside=submitted.columns),
+        lambda: _screen_batches(submitted, date_formats),
+    ]
+    united = (
+        of_files.unionByName(of_batches, allowMissingColumns=True)
+        for of_files, of_batches in zip(*concurrently(spark, steps))
+    )
+    return _land(_Screened(*united), landing, outputs, REJECTED_DELIVERIES)
 
 
 def ingest_with_quarantine(
@@ -78,3 +118,58 @@ def ingest_with_quarantine(
     landed, set_aside = Table(spark, landing), Table(spark, quarantine)
     replace_together({landed: valid, set_aside: invalid})
     return landed.read(), set_aside.read()
+
+
+def _screen_files(
+    spark: SparkSession,
+    source: Location | Deliveries,
+    date_formats: Sequence[str],
+    keep_extra_columns: bool,
+    beside: Sequence[str] = (),
+) -> _Screened:
+    """`beside` names the columns of rows that will be landed along with these."""
+    deliveries = source if isinstance(source, Deliveries) else Deliveries.from_files(spark, source)
+    headers = list(CLAIM_COLUMNS)
+    if keep_extra_columns:
+        complete = check_headers(deliveries.parts).where("missing_count = 0")
+        headers += deliveries.header_names(complete)
+    names = column_names(headers, _ORIGIN, keep=set(beside).difference(_ORIGIN))
+    # Parsing is the costly step, so it is done once. A cell that failed it is null from here on.
+    rows = stage(typed_claims(deliveries.rows(names), date_formats))
+    verdicts = judge_deliveries(deliveries.parts, rows)
+    verdicts, size = stage_and_measure(verdicts, extent(verdicts.select("file_id")))
+
+    sound = verdicts.where("accepted").select("file_id")
+    accepted = Lookup(sound, ["file_id"], size).join(rows.drop("too_wide"), "semi")
+    if keep_extra_columns:
+        unused = set(names).difference(CLAIM_COLUMNS, deliveries.header_names(sound))
+        accepted = accepted.drop(*(names[header] for header in unused))
+    if "received_at" in accepted.columns:
+        received = F.expr(parse_time_sql("received_at", [ISO_TIME]))
+        accepted = accepted.withColumn("received_at", received)
+    return _Screened(accepted, verdicts.where("NOT accepted").drop("accepted"))
+
+
+def _screen_batches(submissions: DataFrame, date_formats: Sequence[str]) -> _Screened:
+    rows = stage(typed_claims(submissions, date_formats))
+    rejections = stage(judge_batches(rows).where("NOT accepted").drop("accepted"))
+    # As a struct, a null id is a batch like any other.
+    batch = F.struct("batch_id").alias("_batch")
+    accepted = lookup_join(rows.select("*", batch), rejections.select(batch), ["_batch"], "anti")
+    return _Screened(accepted.drop("_batch"), rejections)
+
+
+def _land(screened: _Screened, landing: Location, outputs: Location, report: str) -> DataFrame:
+    spark = screened.accepted.sparkSession
+
+    def land_claims() -> DataFrame:
+        totals = Observation()
+        observed = screened.accepted.observe(totals, *row_totals(screened.accepted))
+        landed = Table(spark, landing).replace(observed, plain=True)
+        write_metrics(spark, outputs, quality_metrics(landed, **totals.get))
+        return landed
+
+    def report_rejections() -> DataFrame:
+        return Table(spark, f"{outputs}/{report}").replace(screened.rejections, plain=True)
+
+    return concurrently(spark, [land_claims, report_rejections])[0]

@@ -15,6 +15,7 @@ from claimloom.plans.backfill import backfill_snapshots
 from claimloom.plans.build import build_store, refresh_store
 from claimloom.plans.corrections import apply_adjustments, keep_latest_versions, merge_adjustments
 from claimloom.plans.ingest import ingest_claims, ingest_with_quarantine
+from claimloom.plans.migrate import migrate_store, migrated_rows
 from claimloom.plans.publish import SECRET_SETTING, export_deidentified, publish_runs
 from claimloom.schema import CLAIMS_SOURCE
 from claimloom.sources.reports import read_manifest, read_metrics, write_manifest
@@ -22,9 +23,6 @@ from claimloom.sources.tables import Snapshots, Table, load_table, table_path
 from claimloom.store.storage import FeatureStore
 from claimloom.workspace import scratch_folder, scratch_scope
 
-# Made up, and used only for a trial export when the session has no secret. It protects nothing.
-TRIAL_SECRET = "trial-export-only"
-
 
 def ingest_claims_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and land a Parquet delivery; returns its quality metrics file."""
@@ -92,6 +90,12 @@ def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         return refresh_store(spark, landed.location, store).changes
 
 
+def migrate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the archived runs to a new store; returns its features with old ids and lineage."""
+    old = (table_path(data_dir, name) for name in ("stored_features", "stored_lineage"))
+    return migrated_rows(migrate_store(spark, *old, scratch_folder(spark, "store")))
+
+
 def merge_claim_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a copy of the claims and merge the adjustments into it; returns the merged table."""
     landing = scratch_folder(spark, "merge")
@@ -121,7 +125,10 @@ def publish_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    """Export the claims with tokens for ids and years for dates; returns the export."""
-    secret = secret or spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    """Export the claims with tokens for ids and years for dates; returns the export.
+
+    It fails unless a secret is given, or set in the session.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, "")
     claims = load_table(spark, data_dir, "claims")
     return export_deidentified(claims, scratch_folder(spark, "export"), secret)

@@ -1,5 +1,7 @@
 """The results of `queries` in DuckDB SQL, for the tests to compare with."""
 
+from collections.abc import Sequence
+
 from claimloom.functions.crosscheck import day, decimal_sum, number, whole
 from claimloom.functions.csv_text import MISSING_WORDS
 from claimloom.schema import CLAIM_COLUMNS, CLAIM_TYPES
@@ -58,17 +60,23 @@ def _fields(line: str) -> str:
 
 _MISSING = f"list_filter({sorted(CLAIM_COLUMNS)}, lambda name: NOT list_contains(header, name))"
 _HEADERS = f"(SELECT *, {_fields('header_line')} AS header FROM claim_files)"
-_CELLS = ", ".join(
-    f"""CASE WHEN NOT list_contains({list(MISSING_WORDS)}, cells[list_position(header, '{name}')])
-        THEN cells[list_position(header, '{name}')] END AS {name}"""
-    for name in CLAIM_COLUMNS
-)
 
-DELIVERED_ROWS_SQL = f"""
-SELECT file_id, len(cells) > len(header) AS too_wide, {_CELLS}
-FROM {_HEADERS}
-JOIN (SELECT *, {_fields("line_text")} AS cells FROM claim_file_lines) USING (file_id)
-WHERE lower(file_name) LIKE '%.csv' AND line_text <> ''"""
+
+def delivered_rows_sql(columns: Sequence[str]) -> str:
+    """The lines of the archived CSV files, bound to `columns` by their headers."""
+    cells = {name: f"cells[list_position(header, '{name}')]" for name in columns}
+    bound = ", ".join(
+        f"CASE WHEN NOT list_contains({list(MISSING_WORDS)}, {cell}) THEN {cell} END AS {name}"
+        for name, cell in cells.items()
+    )
+    return f"""
+    SELECT file_id, len(cells) > len(header) AS too_wide, {bound}
+    FROM {_HEADERS}
+    JOIN (SELECT *, {_fields("line_text")} AS cells FROM claim_file_lines) USING (file_id)
+    WHERE lower(file_name) LIKE '%.csv' AND line_text <> ''"""
+
+
+DELIVERED_ROWS_SQL = delivered_rows_sql(CLAIM_COLUMNS)
 
 DELIVERY_VERDICTS_SQL = f"""
 WITH lines AS (

@@ -1,7 +1,9 @@
 """Quality metrics of a whole claims table, validated or not."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,33 +31,51 @@ def null_cells(table: DataFrame) -> Column:
 
 def measure_quality(claims: DataFrame) -> DataFrame:
     """Nine rows of `metric` and `value`: size, distinct ids, duplicates, nulls and two rates."""
+    metrics = quality_metrics(claims)
+    columns = {"metric": list(metrics), "value": pa.array(metrics.values(), pa.float64())}
+    return claims.sparkSession.createDataFrame(pa.table(columns))
+
+
+def row_totals(claims: DataFrame) -> list[Column]:
+    """The aggregates that any pass over the claims can take on behalf of `quality_metrics`."""
     types = dict(claims.dtypes)
 
     def mean_of(flag: str) -> Column:
         is_text = types[flag] == "string"
         return F.avg(parse(flag, "double") if is_text else F.expr(finite_sql(f"double({flag})")))
 
-    totals = claims.agg(
+    return [
         F.count("*").alias("rows"),
         F.count("claim_id").alias("identified"),
         F.sum(null_cells(claims)).alias("null_cells"),
         *(mean_of(flag).alias(rate) for rate, flag in _RATES.items()),
-    )
+    ]
+
+
+def quality_metrics(claims: DataFrame, **known: float | None) -> dict[str, float | None]:
+    """The nine metrics by name, from a scan for only what is not `known` yet.
+
+    That may be the `row_totals`, and by its name the number of distinct values of an id column.
+    """
     # Each distinct count scans just its own column. In one aggregate they would share a hash table
     # of five times the rows, which takes nearly twice as long.
-    for name in ID_COLUMNS:
-        distinct = claims.agg(F.count_distinct(name).alias(name))
-        totals = totals.unionByName(distinct, allowMissingColumns=True)
-    totals = totals.agg(*(F.max(name).alias(name) for name in totals.columns))
+    passes = [[F.count_distinct(name).alias(name)] for name in ID_COLUMNS if name not in known]
+    if "rows" not in known:
+        passes.append(row_totals(claims))
+    if passes:
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        for row in reduce(unite, [claims.agg(*aggregates) for aggregates in passes]).collect():
+            known |= {name: value for name, value in row.asDict().items() if value is not None}
+    # Rows without a claim id repeat one another.
+    originals = known["claim_id"] + (known["identified"] < known["rows"])
     metrics = {
-        "row_count": "rows",
-        **{f"{name}_unique_count": name for name in ID_COLUMNS},
-        # Rows without a claim id repeat one another.
-        "duplicate_claim_id_count": "rows - claim_id - int(identified < rows)",
-        "null_cell_count": "coalesce(null_cells, 0)",
-        **{rate: rate for rate in _RATES},
+        "row_count": known["rows"],
+        **{f"{name}_unique_count": known[name] for name in ID_COLUMNS},
+        "duplicate_claim_id_count": known["rows"] - originals,
+        "null_cell_count": known.get("null_cells") or 0,
+        **{rate: known.get(rate) for rate in _RATES},
     }
-    return _as_rows(totals, metrics, "value", "double")
+    return {name: None if value is None else float(value) for name, value in metrics.items()}
 
 
 def estimate_distinct_ids(claims: DataFrame) -> DataFrame:

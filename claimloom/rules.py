@@ -1,6 +1,7 @@
 """The business rules behind the features: code lists, periods and cut points."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
@@ -48,7 +49,11 @@ class Rules:
     @classmethod
     def from_json_file(cls, path: str | Path) -> Self:
         """The default rules, with those replaced that a local JSON object names."""
-        overrides = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def from_mapping(cls, overrides: Mapping[str, object]) -> Self:
+        """The default rules, with those replaced that a parsed JSON object names."""
         return cls(**{name: _frozen(value) for name, value in overrides.items()})
 
 

@@ -1,7 +1,9 @@
 """The feature store on disk: a `features` and a `lineage` table that always change together."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +14,15 @@ from claimloom.operators.versions import differences
 from claimloom.quality.validation import require_valid_features
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.schema import FEATURE_COLUMNS, FEATURE_KEY, LINEAGE_COLUMNS
+from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
 from claimloom.sources.tables import Versions
 from claimloom.workspace import concurrently, scratch_scope
 
 CHANGE_COLUMNS = ("feature_id", *FEATURE_KEY, "change_type", "old_value", "new_value")
 
+_RECIPE = "recipe.json"
+
 
 @dataclass(frozen=True)
 class StoreVersion:
@@ -29,17 +34,17 @@ class StoreVersion:
     @property
     def features(self) -> DataFrame:
         """One row per entity and feature."""
-        return self._read("features", FEATURE_COLUMNS)
+        return self.read("features", FEATURE_COLUMNS)
 
     @property
     def lineage(self) -> DataFrame:
         """One row per feature row."""
-        return self._read("lineage", LINEAGE_COLUMNS)
+        return self.read("lineage", LINEAGE_COLUMNS)
 
     @property
     def changes(self) -> DataFrame:
         """The rows that differ from the version before, if this one came from an update."""
-        return self._read("changes", CHANGE_COLUMNS)
+        return self.read("changes", CHANGE_COLUMNS)
 
     def write_features(self, features: DataFrame) -> None:
         """Write in a layout that lets lookups by type, name and id skip folders and pages."""
@@ -54,7 +59,20 @@ class StoreVersion:
         """Write the list of changed rows."""
         changes.write.parquet(f"{self.folder}/changes")
 
-    def _read(self, table: str, columns: tuple[str, ...]) -> DataFrame:
+    def write_recipe(self, as_of: date, rules: Rules) -> None:
+        """Record what, besides the claims, the features were computed from."""
+        recipe = {"as_of_date": as_of.isoformat(), "rules": asdict(rules)}
+        filesystem.write_text(self.spark, f"{self.folder}/{_RECIPE}", json.dumps(recipe, indent=2))
+
+    def recipe(self) -> tuple[date, Rules]:
+        """The as-of date and the rules of the build."""
+        if not filesystem.exists(self.spark, f"{self.folder}/{_RECIPE}"):
+            raise FileNotFoundError(f"{self.folder} was not built from claims")
+        recipe = json.loads(filesystem.read_text(self.spark, f"{self.folder}/{_RECIPE}"))
+        return date.fromisoformat(recipe["as_of_date"]), Rules.from_mapping(recipe["rules"])
+
+    def read(self, table: str, columns: tuple[str, ...]) -> DataFrame:
+        """Text columns of any table of this version."""
         schema = ", ".join(f"{name} string" for name in columns)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}").select(*columns)
 
@@ -91,9 +109,14 @@ class FeatureStore:
         draft.write_features(features)
         # Derived from the written rows, lineage is one-to-one with them by construction.
         draft.write_lineage(lineage_of(draft.features, as_of, self.rules, run_time))
+        draft.write_recipe(as_of, self.rules)
         self.versions.commit(draft.folder)
         return draft
 
+    def withdraw(self) -> None:
+        """Leave the store without a current version. The files of earlier ones stay."""
+        self.versions.commit()
+
     @scratch_scope()
     def update(
         self, features: DataFrame, as_of: date, run_time: datetime | None = None
@@ -128,5 +151,35 @@ class FeatureStore:
             self.spark,
             [lambda: draft.write_features(new_features), lambda: draft.write_lineage(new_lineage)],
         )
+        draft.write_recipe(as_of, self.rules)
         self.versions.commit(draft.folder)
         return draft
+
+
+class FeatureHistory:
+    """One store per as-of date under a location, so that writing a run leaves the others alone."""
+
+    def __init__(self, spark: SparkSession, location: Location, rules: Rules = DEFAULT_RULES):
+        self.spark = spark
+        self.location = location
+        self.rules = rules
+
+    def run(self, as_of: date | str) -> FeatureStore:
+        """The store of one date."""
+        return FeatureStore(self.spark, f"{self.location}/{as_of}", self.rules)
+
+    @property
+    def features(self) -> DataFrame:
+        """The feature rows of all finished runs."""
+        return self._read("features", FEATURE_COLUMNS)
+
+    @property
+    def lineage(self) -> DataFrame:
+        """One row per feature row."""
+        return self._read("lineage", LINEAGE_COLUMNS)
+
+    def _read(self, table: str, columns: tuple[str, ...]) -> DataFrame:
+        runs = map(self.run, filesystem.list_names(self.spark, self.location))
+        tables = [run.current().read(table, columns) for run in runs if run.exists()]
+        empty = self.spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in columns))
+        return reduce(DataFrame.union, tables, empty)

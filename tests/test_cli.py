@@ -1,5 +1,6 @@
 """A day's work from the command line."""
 
+import re
 import shlex
 
 import pytest
@@ -8,14 +9,25 @@ from claimloom.cli import main
 from claimloom.plans.publish import SECRET_SETTING
 from claimloom.schema import ADJUSTMENTS_SCHEMA, REQUESTS_SCHEMA
 from claimloom.sources.tables import Snapshots, Table
-from tests.builders import HEADER, adjustment, claim, claims, csv_line, frame, settings
+from claimloom.store.storage import FeatureHistory
+from tests.builders import (
+    HEADER,
+    adjustment,
+    claim,
+    claims,
+    csv_line,
+    frame,
+    settings,
+    submission,
+    submissions,
+)
 from tests.comparison import assert_rows
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command in the tests' session, with `@` standing for the test's folder."""
-    monkeypatch.setattr("claimloom.cli.build_session", lambda extra: spark)
+    monkeypatch.setattr("claimloom.cli.build_session", lambda: spark)
     return lambda line: main([word.replace("@", str(tmp_path)) for word in shlex.split(line)])
 
 
@@ -100,3 +112,19 @@ def test_missing_locations_are_reported_plainly(run, capsys):
     assert "no feature store" in capsys.readouterr().err
     assert run("build --landing @/nowhere --store @/store --outputs @/out") == 1
     assert "nowhere" in capsys.readouterr().err
+
+
+def test_consolidate_build_runs_and_migrate(spark, tmp_path, run, capsys):
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, csv_line(service_date="14.03.2026")]))
+    submissions(spark, submission()).write.parquet(f"{tmp_path}/batches")
+    sources = "--input @/in.csv --submissions @/batches"
+    formats = "--date-format dd.MM.yyyy --date-format yyyy-MM-dd"
+    assert run(f"consolidate {sources} {formats} --landing @/claims --outputs @/out") == 0
+    assert run("build-runs --landing @/claims --target @/runs --runs 2026-06-09") == 0
+
+    built = FeatureHistory(spark, tmp_path / "runs")
+    built.features.write.parquet(f"{tmp_path}/features")
+    built.lineage.write.parquet(f"{tmp_path}/lineage")
+    assert run("migrate --features @/features --lineage @/lineage --store @/store") == 0
+    assert run("lookup service_line 99001 --store @/store") == 0
+    assert re.search(r"frequency_annual *\|2", capsys.readouterr().out)

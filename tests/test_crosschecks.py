@@ -26,6 +26,7 @@ SQL_OF_QUERY = {
     plans.schema_manifest: plans_sql.SCHEMA_MANIFEST_SQL,
     plans.replace_feature_store: plans_sql.REPLACE_FEATURE_STORE_SQL,
     plans.refresh_feature_store: plans_sql.REFRESH_FEATURE_STORE_SQL,
+    plans.migrate_feature_store: plans_sql.MIGRATE_FEATURE_STORE_SQL,
     plans.merge_claim_adjustments: plans_sql.MERGE_CLAIM_ADJUSTMENTS_SQL,
     plans.latest_claim_versions: plans_sql.LATEST_CLAIM_VERSIONS_SQL,
     plans.backfill_member_snapshots: plans_sql.BACKFILL_MEMBER_SNAPSHOTS_SQL,
@@ -97,6 +98,7 @@ NEED_ROWS = {
     plans.build_feature_store,
     plans.replace_feature_store,
     plans.refresh_feature_store,
+    plans.migrate_feature_store,
     store.validate_feature_store,
 }
 

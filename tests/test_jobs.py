@@ -13,6 +13,7 @@ from claimloom.plans.build import build_store, refresh_store, run_from_files
 from claimloom.plans.corrections import keep_latest_versions, merge_adjustments
 from claimloom.plans.ingest import ingest_claims, ingest_files, ingest_with_quarantine
 from claimloom.plans.publish import archive_runs, export_deidentified, publish_runs
+from claimloom.rules import Rules
 from claimloom.schema import ADJUSTMENTS_SCHEMA, CLAIM_COLUMNS
 from claimloom.sources.tables import Snapshots, Table, load_table
 from claimloom.store import queries as store_queries
@@ -121,6 +122,32 @@ def test_each_file_is_landed_or_reported_as_a_whole(spark, tmp_path, landing, ou
     assert "row_count,3.0" in (outputs / "data_quality_metrics.csv").read_text()
 
 
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path, landing, outputs):
+    sound = ["_late.csv", ".dot.csv", "é [1]*:.csv", "_march/a.csv"]
+    for name in (*sound, "_notes", "_SUCCESS", ".dot.csv.crc"):
+        (tmp_path / "inbox" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "inbox" / name).write_text("\n".join([HEADER, csv_line()]))
+    ingest_files(spark, tmp_path / "inbox", landing, outputs)
+    assert_rows(spark.read.parquet(str(landing)).select("file_id"), [(name,) for name in sound])
+    assert_rows(spark.read.parquet(f"{outputs}/rejected_files").select("file_id"), [("_notes",)])
+
+
+def test_date_formats_and_times_of_receipt_reach_a_backfill(spark, tmp_path, landing, outputs):
+    columns = [*CLAIM_COLUMNS, "received_at"]
+    dates = {"service_date": "03/14/2026", "member_birth_date": "01/02/1980"}
+    line = csv_line(columns, **dates, received_at="2026-04-02 08:00:00")
+    inbox = write_files(tmp_path / "inbox", {"us.csv": [",".join(columns), line]})
+    with pytest.raises(ValidationError, match="invalid_date"):
+        ingest_claims(spark, inbox / "us.csv", landing, outputs)
+    single = ingest_claims(spark, inbox / "us.csv", landing, outputs, date_formats=["MM/dd/yyyy"])
+    assert single.first().service_date == date(2026, 3, 14)
+
+    landed = ingest_files(spark, inbox, landing, outputs, ["MM/dd/yyyy"], keep_extra_columns=True)
+    backfill_snapshots(landed, tmp_path / "past", [date(2026, 3, 31), date(2026, 4, 30)])
+    ages = Snapshots(spark, tmp_path / "past").read().select("as_of_date", "age")
+    assert_rows(ages, [(date(2026, 4, 30), 46)])
+
+
 def test_every_submission_is_landed_or_quarantined(spark, odd_dir, landing, outputs):
     submitted = load_table(spark, odd_dir, "submitted_claims")
     landed, quarantine = ingest_with_quarantine(submitted, landing, outputs)
@@ -199,6 +226,24 @@ def test_merge_and_refresh_equal_a_rebuild_and_can_be_repeated(spark, landing, s
     assert_rows(again.features, refreshed.features)
 
 
+def test_a_refresh_keeps_the_rules_and_the_date_of_the_build(spark, landing, store):
+    Table(spark, landing).replace(claims(spark, claim(days_supply=30)))
+    recipe = date(2026, 3, 1), Rules(adherence_days=60, category_prefixes=(("9", "visit"),))
+    build_store(spark, landing, store, None, *recipe)
+    refreshed = refresh_store(spark, landing, store)
+    assert refreshed.changes.isEmpty()
+    assert refreshed.recipe() == recipe
+
+
+def test_an_invalid_adjustment_changes_nothing(spark, landing):
+    Table(spark, landing).replace(claims(spark, claim()))
+    before = sorted(landing.rglob("*"))
+    for flaw in ({"allowed_amount": -5.0}, {"claim_id": None, "is_void": True}, {"is_void": None}):
+        with pytest.raises(ValidationError):
+            merge_adjustments(frame(spark, [adjustment(1, **flaw)], ADJUSTMENTS_SCHEMA), landing)
+    assert sorted(landing.rglob("*")) == before
+
+
 def test_the_latest_version_survives_with_all_columns(spark, tmp_path):
     restated = claim(paid_amount=1.0, member_id="moved", diagnosis_code=None)
     older = claim(allowed_amount=999.0, received_at=datetime(2026, 1, 1))
@@ -257,7 +302,10 @@ def test_an_export_is_joinable_under_one_secret_only(spark, tmp_path):
 
 
 def test_a_trial_export_keeps_every_claim_and_member(spark, odd_dir):
-    counts = queries.deidentify_claims(spark, odd_dir).groupBy("member_token").count()
+    with pytest.raises(ValueError, match="secret"):
+        queries.deidentify_claims(spark, odd_dir)
+    exported = queries.deidentify_claims(spark, odd_dir, secret="made up for the test")
+    counts = exported.groupBy("member_token").count()
     expected = load_table(spark, odd_dir, "claims").groupBy("member_id").count()
     assert_rows(counts.select("count"), expected.select("count"))
 

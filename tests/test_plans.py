@@ -5,8 +5,9 @@ import pytest
 from claimloom.analytics.members import days_covered
 from claimloom.features import catalog
 from claimloom.features.compute import long_features, summarize
+from claimloom.plans.build import build_store
 from claimloom.quality.validation import count_violations
-from claimloom.sources.tables import load_table
+from claimloom.sources.tables import Table, load_table
 from claimloom.store import queries
 from claimloom.store.lookups import features_of_entity
 from claimloom.store.storage import FeatureStore
@@ -56,3 +57,32 @@ def test_an_entity_lookup_prunes_the_store(spark, claims, tmp_path):
     plan = physical_plan(features_of_entity(version.features, "member", "m1"), "formatted")
     assert "= member)" in plan.partition("PartitionFilters:")[2].splitlines()[0]
     assert "EqualTo(entity_id,m1)" in plan
+
+
+def test_the_default_provider_summary_does_not_multiply_rows(claims):
+    providers = summarize(claims, catalog.provider())
+    assert "Expand" not in physical_plan(providers)
+    assert len(columns_read(providers)) == 2
+
+
+def test_the_cohort_reads_the_lineage_once_and_does_not_shuffle_it(spark, sample_dir):
+    plan = physical_plan(queries.store_sql_cohort(spark, sample_dir))
+    assert plan.count("stored_lineage") == 1
+    assert "hashpartitioning(feature_id" not in plan
+
+
+def test_a_trace_is_answered_from_the_matched_lineage_alone(spark, sample_dir):
+    assert "stored_lineage" not in physical_plan(queries.lookup_lineage(spark, sample_dir))
+
+
+def test_a_build_reads_the_claims_six_times(spark, claims, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Table, "read", lambda _: claims.mapInArrow(count_rows, claims.schema))
+    build_store(spark, tmp_path / "claims", tmp_path / "store", tmp_path / "outputs")
+    assert rows_read.value == 6 * claims.count()
