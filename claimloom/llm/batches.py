@@ -1,28 +1,19 @@
 """Running NumPy code on the executors, over Arrow batches of bounded size."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from contextvars import Context
-from functools import cache
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.sources import filesystem
-from claimloom.workspace import scratch_folder
+from claimloom.shipping import Batches, ship_library
 
 # Working arrays take some thirty times the size of the text that they describe.
 SLICE_BYTES = 2**19
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def as_text(column: Column | str) -> Column:
     """A column as valid UTF-8 text, with null as the empty text."""
@@ -44,12 +35,6 @@ def text_function(
     return lambda column: function(as_text(column))
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for code of this library."""
-    ship_library()
-    return rows.mapInArrow(compute, schema)
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with their names."""
     holder = unused_name(rows, "fields")
@@ -117,25 +102,3 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     sums = np.zeros((len(filled), *values.shape[1:]), dtype)
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
     return sums
-
-
-def ship_library() -> None:
-    """Let the executors import this library even if it is not installed on them."""
-    _ship_once(SparkSession.active().sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It was imported from an archive, which `--py-files` has already distributed.
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    # Outside any scratch scope, because executors that start later still fetch the file.
-    location = f"{Context().run(scratch_folder, spark, 'code')}/{package.name}-modules.zip"
-    filesystem.write_bytes(spark, location, archive.getvalue())
-    context.addPyFile(location)

@@ -1,6 +1,6 @@
 r"""Conversations as training text with a loss mask, in Spark expressions only.
 
-    <s>[SYS]Be brief.[/SYS][INST]Hello[SEP]Anyone there?[/INST][ANS]Yes.</s>[ROLE]tool[SAYS]42[/ROLE]
+    <s>[SYS]Be brief.[/SYS][INST]Hello[SEP]Ready?[/INST][ANS]Yes.</s>[ROLE]tool[SAYS]42[/ROLE]
 
 Adjacent turns of one role share a block, with `[SEP]` between them. A control string inside a text
 gets a backslash after its first character, `[\INST]`, and so does one that has backslashes there

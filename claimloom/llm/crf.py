@@ -1,4 +1,4 @@
-"""Forward-backward inference in a linear-chain conditional random field, for many chains at once."""
+"""Forward-backward in a linear-chain conditional random field, for many chains at once."""
 
 import numpy as np
 

@@ -86,7 +86,7 @@ def drop_contaminated(
 
 
 def winnow(words: Words, span: int, gram_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the least k-gram, the last if tied, of every `span` words of a text."""
+    """Positions and hashes of the least k-gram, the last if tied, of every `span` words."""
     grams = words.grams(gram_size)
     least, distance = grams.copy(), np.zeros(len(grams), np.int16)
     for step in range(1, span - gram_size + 1):
@@ -112,7 +112,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
     items = Lookup(item_prints.distinct(), ["hash", "span"])
     spans = [row.span for row in items.rows.select("span").distinct().collect()]
 
-    # Nearly all fingerprints of the corpus stop at this filter, before they leave the Python worker.
+    # Nearly all fingerprints of the corpus stop at this filter, inside the Python worker.
     known = broadcast_filter(items.rows.select("hash"))
     of_document = text_function(partial(_fingerprints, window, spans, known), _FINGERPRINTS)
     described = documents.select(_identity().alias("document"), of_document("text").alias("found"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm import tokenizer
-from claimloom.llm.batches import as_text, ship_library
+from claimloom.llm.batches import as_text
+from claimloom.shipping import ship_library
 from claimloom.sources.filesystem import Location
 from claimloom.workspace import stage_and_measure
 

@@ -78,7 +78,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule's votes on good and bad ones are right."""
+    """The share of good documents, and how often each rule is right about good and bad ones."""
 
     rules: Sequence[Rule]
     good_share: float
@@ -142,7 +142,7 @@ def fit_label_model(rows: DataFrame, signals: Column, rules: Sequence[Rule] = RU
 
 
 def estimate_accuracies(rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over rows of `votes` (0 abstains, 1 for, 2 against) and their counts."""
+    """Expectation-maximisation over counted rows of `votes`: 0 abstains, 1 for, 2 against."""
     approves, objects = votes == _FOR, votes == _AGAINST
 
     def accuracy(documents: np.ndarray, right: np.ndarray, prior: float) -> np.ndarray:

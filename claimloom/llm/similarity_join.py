@@ -14,7 +14,6 @@ No step samples, caps or approximates. Shingles are compared as 64-bit hashes an
 128-bit ones.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -26,11 +25,9 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import (
     SLICE_BYTES,
-    Batches,
     as_text,
     groups,
     lists_of,
-    map_batches,
     offsets_of,
     ranges,
     run_sums,
@@ -44,6 +41,7 @@ from claimloom.llm.count_tree import spanning_links
 from claimloom.llm.words import WHITE_SPACE, Words, mix, word_rule
 from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import Lookup, lookup_join
+from claimloom.shipping import Batches, map_batches
 from claimloom.workspace import stage, stage_and_measure
 
 SHINGLE_WORDS = 5
@@ -256,7 +254,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The sorted distinct shingles of each text, one text after another; their counts and digests."""
+    """The sorted distinct shingles of one text after another, their counts and their digests."""
     words = Words(texts, _RULE)
     begins = words.room >= shingle_words
     begins[words.offsets[:-1][words.counts > 0]] = True
@@ -298,7 +296,7 @@ def _sketches(shingle_words: int, percent: int, texts: pa.Array) -> pa.Array:
     )
 
 
-def _wanted_sets(wanted: Broadcast, shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _wanted_sets(wanted: Broadcast, shingle_words: int, batches: Batches) -> Batches:
     for batch in batches:
         texts = batch["text"].filter(wanted.value.may_hold(batch["row_hash"].to_numpy()))
         for part in slices(texts, SLICE_BYTES):
@@ -307,7 +305,7 @@ def _wanted_sets(wanted: Broadcast, shingle_words: int, batches: Batches) -> Ite
             yield pa.record_batch(sets)
 
 
-def _tile_links(percent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _tile_links(percent: int, batches: Batches) -> Batches:
     for tile in groups(batches, "tile"):
         shingles = tile["shingles"]
         sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths())[:-1])

@@ -25,17 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm import files, tokenizer
-from claimloom.llm.batches import (
-    Batches,
-    as_text,
-    groups,
-    lists_of,
-    map_batches,
-    offsets_of,
-    slices,
-)
-from claimloom.sources import filesystem
+from claimloom.llm import tokenizer
+from claimloom.llm.batches import as_text, groups, lists_of, offsets_of, slices
+from claimloom.shipping import Batches, map_batches
+from claimloom.sources import files, filesystem
 from claimloom.sources.filesystem import Location
 from claimloom.workspace import scratch_scope, stage
 

@@ -25,7 +25,7 @@ def word_rule(separators: Iterable[int], fold_case: bool) -> bytes:
 
 
 class Words:
-    """The words of some texts, numbered through. Text `t` has `offsets[t]` up to `offsets[t + 1]`."""
+    """The words of some texts, numbered through. Those of text `t` start at `offsets[t]`."""
 
     def __init__(self, texts: pa.Array, rule: bytes):
         encoded = texts.cast(pa.large_binary()).to_pylist()

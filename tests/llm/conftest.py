@@ -17,7 +17,7 @@ _UNSCALABLE = re.compile(
 
 @pytest.fixture
 def large_corpus(spark, monkeypatch):
-    """Make a small corpus take the paths of a large one, and check the plan of each table written."""
+    """Make a small corpus take the paths of a large one, and check the plans of its writes."""
     write_parquet = DataFrameWriter.parquet
 
     def checked_write(writer, *arguments, **options):

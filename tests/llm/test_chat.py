@@ -8,7 +8,7 @@ from claimloom.llm.chat import format_conversations, parse_turns, trained_text
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["</s>", "<s>", "[INST]", "[/INST]", "[SEP]", "[ANS]", "[SAYS]", "[", "\\", "SEP]", "🙂", "\n"]
+HOSTILE = "</s> <s> [INST] [/INST] [SEP] [ANS] [SAYS] [ \\ SEP] 🙂 \n".split(" ")
 
 
 def read_back(formatted):

@@ -1,5 +1,7 @@
 """The corpus pipeline on a made-up corpus with one planted case for each stage."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -11,7 +13,8 @@ QUESTION = prose(30, seed=500)
 
 
 def write_tables(spark, folder, rows):
-    documents = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "language", "signals", "document")
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    documents = with_clashes(documents, "language", "signals", "document")
     documents.write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame([(1, QUESTION), (None, None)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
@@ -42,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         for key in removed:
             remaining.remove(key)
         assert result.dtypes == docs.dtypes
-        assert sorted((row.doc_id for row in result.collect()), key=str) == sorted(remaining, key=str)
+        assert Counter(row.doc_id for row in result.collect()) == Counter(remaining)
         docs = result
     layout = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {row.doc_id for row in layout.collect()} == set(remaining)

@@ -101,7 +101,8 @@ def test_a_family_too_heavy_for_one_tile(spark, monkeypatch):
 def test_odd_rows_and_the_exact_threshold(spark):
     long, edge = words(30_000, seed=1), words(23, seed=2)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", " ".join(long), " ".join(long[900:])]
-    texts += [" ".join(edge), " ".join(edge[:20]), " ".join(edge[4:]), "one", "alone here", "one two"]
+    texts += [" ".join(edge), " ".join(edge[:20]), " ".join(edge[4:])]
+    texts += ["one", "alone here", "one two"]
     assert_matches_brute_force(spark, texts, 4, 85, [*range(len(texts) - 3), None, None, 3])
 
 

@@ -14,7 +14,7 @@ from claimloom.sources.tables import load_table
 from tests.llm.corpus import in_order, with_clashes, words
 
 PAGES = "page_id long, url string, html string"
-FRAGMENTS = ["<p>", "</p>", "<div a='", "</div>", "<a href>", "<!--", "<script>", "&", "<", ">", "x"]
+FRAGMENTS = "<p>|</p>|<div a='|</div>|<a href>|<!--|<script>|&|<|>|x".split("|")
 
 
 def sentence(seed, count=30):
