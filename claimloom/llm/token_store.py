@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm import tokenizer
-from claimloom.llm.batches import as_text, groups, lists_of, offsets_of, slices
+from claimloom.llm.batches import SLICE_BYTES, as_text, groups, lists_of, offsets_of, slices
 from claimloom.shipping import Batches, map_batches
 from claimloom.sources import files, filesystem
 from claimloom.sources.filesystem import Location
@@ -60,7 +60,7 @@ def write_store(
     folder = files.new_folder(spark, location)
     rows = documents.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
     definition = tokenizer.read_definition(tokenizer_file)
-    largest_id = max(end_id, *tokenizer.encoder_for(definition).tokenizer.get_vocab().values())
+    largest_id = max(end_id, tokenizer.encoder_for(definition).largest_id)
     id_type = "<u2" if largest_id < 2**16 else "<u4"
     serialize = partial(_serialize, definition, id_type, end_id)
     dictionary = _train_dictionary([ids.tobytes() for ids in serialize(_short_texts(rows))])
@@ -137,7 +137,7 @@ def _write_shard(
     folder: str, serialize: partial, dictionary: bytes, level: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     shard = TaskContext.get().partitionId()
-    parts = (rows[part] for rows in batches for part in slices(rows["text"], tokenizer.SLICE_BYTES))
+    parts = (rows[part] for rows in batches for part in slices(rows["text"], SLICE_BYTES))
     if (part := next(parts, None)) is None:
         return
     shared = zstandard.ZstdCompressionDict(dictionary)

@@ -5,20 +5,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from claimloom.llm.batches import lists_of, run_sums, text_function
+from claimloom.llm.words import WHITE_SPACE, Words, mix, word_rule
 from claimloom.sources import files
 from claimloom.sources.filesystem import Location
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Each slice of texts pays for one pass over the remembered words, so slices are large here.
-SLICE_BYTES = 20 * 2**20
-# What a Python worker may spend on remembered words and their ids.
-MEMO_BYTES = 48 * 2**20
+# A Python worker remembers this many words, of up to 16 bytes and this many ids: some 70 MB.
+MEMO_WORDS = 2**21
+MEMO_IDS = 8
 
+_RULE = word_rule(WHITE_SPACE, fold_case=False)
 _ID_LISTS = pa.list_(pa.int32())
 _PROBES = (
     "The cat's THIRD life, unknowingly. Don't\tstop...\n\n  x1 2024, (ok).\r\n",
@@ -38,7 +38,7 @@ def token_count(text: Column | str, definition: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(encoder_for(definition).count(texts), pa.int64())
 
-    return text_function(count, "long", SLICE_BYTES)(text)
+    return text_function(count, "long")(text)
 
 
 @lru_cache(maxsize=1)
@@ -61,7 +61,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self.largest_id = max(self.tokenizer.get_vocab().values())
+        slot = [("ids", np.min_scalar_type(self.largest_id), MEMO_IDS), ("head", np.uint64, 2)]
+        self._memo = np.zeros(MEMO_WORDS, [*slot, ("count", np.uint8)])
         self._endings = {ending: self._whole(ending) for ending in ("", ".", ",")}
         self._folds_case = self._whole("Cat") == self._whole("cat")
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -80,24 +82,40 @@ class Encoder:
         """The number of ids of each text."""
         if not self.by_word:
             return np.diff(self.encode(texts).offsets)
-        ids, entries, text_offsets = self._look_up(texts)
-        return run_sums(np.diff(ids.offsets)[entries], text_offsets)
+        words = Words(texts, _RULE)
+        return run_sums(self._look_up(words)[0], words.offsets)
 
     def _wordwise(self, texts: pa.Array) -> pa.ListArray:
-        ids, entries, text_offsets = self._look_up(texts)
-        counts = run_sums(np.diff(ids.offsets)[entries], text_offsets)
-        return lists_of(ids.take(entries).values, counts)
-
-    def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """The ids of distinct words, each word's entry there, and where each text's words start."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        unseen = (self._word(word) for word in coded.dictionary[known:].to_pylist())
-        ids = pa.concat_arrays([self._ids, pa.array(unseen, _ID_LISTS)])
-        if coded.dictionary.nbytes + ids.nbytes <= MEMO_BYTES:
-            self._words, self._ids = coded.dictionary, ids
-        return ids, coded.indices.to_numpy()[known:], words.offsets.to_numpy()
+        words = Words(texts, _RULE)
+        counts, known, remembered, fresh = self._look_up(words)
+        ids, is_known = np.empty(counts.sum(), np.int32), np.repeat(known, counts)
+        ids[is_known] = remembered[np.arange(MEMO_IDS) < (counts * known)[:, None]]
+        ids[~is_known] = fresh
+        return lists_of(ids, run_sums(counts, words.offsets))
+
+    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's id count, whether it is known and its slot's ids; the ids of the others."""
+        heads, fits = words.heads(), words.ends - words.starts <= 16
+        slots = (mix(mix(heads[:, 0]) + heads[:, 1]) % MEMO_WORDS).astype(np.intp)
+        held = self._memo.take(slots)
+        differs = held["head"] ^ heads
+        known = fits & (held["count"] > 0) & (differs[:, 0] | differs[:, 1] == 0)
+
+        unknown = np.flatnonzero(~known)
+        coded = words.spelled(unknown).dictionary_encode()
+        encoded = pa.array(map(self._word, coded.dictionary.to_pylist()), _ID_LISTS)
+        fresh = encoded.take(coded.indices)
+        counts, ids = held["count"].astype(np.int64), fresh.flatten().to_numpy()
+        counts[unknown] = lengths = fresh.value_lengths().to_numpy()
+
+        # A word takes its slot from whichever word had it. Whole slots are written at once.
+        storable = fits[unknown] & (lengths <= MEMO_IDS)
+        stored = unknown[storable]
+        entries = np.zeros(len(stored), self._memo.dtype)
+        entries["head"], entries["count"] = heads[stored], counts[stored]
+        entries["ids"][np.arange(MEMO_IDS) < counts[stored, None]] = ids[storable.repeat(lengths)]
+        self._memo.put(slots[stored], entries)
+        return counts, known, held["ids"], ids
 
     def _word(self, word: str) -> list[int]:
         stem, ending = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")

@@ -31,8 +31,8 @@ class Words:
         encoded = texts.cast(pa.large_binary()).to_pylist()
         self.source = b"\n".join([*encoded, b""])
         self.byte_offsets = offsets_of([len(text) + 1 for text in encoded])
-        # The padding lets eight bytes be read from any position.
-        self.data = np.frombuffer(self.source.translate(rule) + b" " * 8, np.uint8)
+        # The padding lets sixteen bytes be read from any position.
+        self.data = np.frombuffer(self.source.translate(rule) + b" " * 16, np.uint8)
         self._edges = np.flatnonzero(np.diff(self.data != SPACE, prepend=False))
         self.starts, self.ends = self._edges[::2], self._edges[1::2]
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
@@ -61,6 +61,12 @@ class Words:
             grams[:-step] += self.hashes[step:] * (self.room[:-step] > step)
         return mix(grams)
 
+    def heads(self) -> np.ndarray:
+        """The first 16 bytes of each word as two numbers, filled up with bytes that UTF-8 lacks."""
+        lanes, lengths = _lanes(self.data), self.ends - self.starts
+        halves = [lanes[self.starts + at] | ~_LOW_BYTES[(lengths - at).clip(0, 8)] for at in (0, 8)]
+        return np.column_stack(halves)
+
     def spelled(self, positions: np.ndarray) -> pa.Array:
         """The words at `positions`, as text."""
         buffers = [None, pa.py_buffer(np.append(0, self._edges)), pa.py_buffer(self.data)]
@@ -70,7 +76,7 @@ class Words:
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte ranges of any length. `data` must go on for eight bytes after the last one."""
-    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lanes = _lanes(data)
     hashes = mix(lanes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     hashes += lengths.astype(np.uint64) * _STEP
     long = np.flatnonzero(lengths > 8)
@@ -91,3 +97,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     mixed *= _MULTIPLIERS[1]
     mixed ^= mixed >> 31
     return mixed
+
+
+def _lanes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number. Nothing is copied."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
