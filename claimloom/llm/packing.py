@@ -64,11 +64,13 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sized.where("n_tokens > 0"), F.sum(F.ceil(F.col("n_tokens") / capacity))
     )
     lots = math.ceil((count or 1) / PIECES_PER_LOT)
-    # Numbering the repeats of a row lets them fall into different lots.
+    # Numbering the repeats of a row, a lot's worth at a time, lets them fall into different lots.
     pieces = (
         sized.groupBy(sized.columns)
         .count()
-        .selectExpr("*", "explode(sequence(1L, count)) AS repeat")
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {PIECES_PER_LOT}L)) AS done")
+        .selectExpr("*", f"least(done + {PIECES_PER_LOT}, count) AS last")
+        .selectExpr("*", "explode(sequence(done + 1, last)) AS repeat")
         .selectExpr("*", f"explode(sequence(0L, n_tokens - 1, {capacity}L)) AS start")
         .selectExpr(
             f"pmod(xxhash64(doc_id, cluster, n_tokens, repeat, start), {lots}L) AS lot",
