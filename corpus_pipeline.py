@@ -3,8 +3,14 @@
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents, and each result is written to the shared checkpoint folder before the next stage reads
 it, so a lost executor never undoes more than part of one stage.
+
+Null and empty texts go in the first stage; of repeated rows one survives the third. Texts of any
+length are read whole. A null id, language or source is no reason to drop a row, extra columns pass
+through unchanged whatever their names, and an empty table gives an empty layout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm.decontamination import drop_contaminated
@@ -12,8 +18,9 @@ from claimloom.llm.language_id import fit_language_model, keep_identified
 from claimloom.llm.packing import pack_documents
 from claimloom.llm.quality import keep_good
 from claimloom.llm.similarity_join import drop_near_duplicates
+from claimloom.session import build_session
 from claimloom.sources.tables import load_table
-from claimloom.workspace import stage
+from claimloom.workspace import stage, staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +59,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a data folder."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    return _through_all_stages(load_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@staged
+def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *filters, last = (step for _, step in STAGES)
+    for step in filters:
+        docs = stage(step(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the layout, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
