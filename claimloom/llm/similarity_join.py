@@ -42,7 +42,7 @@ from claimloom.llm.words import WHITE_SPACE, Words, mix, word_rule
 from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import Lookup, lookup_join
 from claimloom.shipping import Batches, map_batches
-from claimloom.workspace import stage, stage_and_measure
+from claimloom.workspace import stage, stage_and_measure, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -51,6 +51,7 @@ PIECE_WEIGHT = 2**20
 SET_WEIGHT = 2**11
 
 _RULE = word_rule(WHITE_SPACE, fold_case=True)
+_SPARE_BITS = 12
 _DIGEST = "digest struct<high: long, low: long>"
 
 
@@ -97,21 +98,7 @@ def drop_near_duplicates(
 def _classify(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
-    sketch = text_function(
-        partial(_sketches, shingle_words, percent),
-        f"n_shingles long, {_DIGEST}, spare long, sample array<long>",
-    )
-    sketched = documents.select("doc_id", _row_hash(), sketch("text").alias("sketch"))
-    rows = stage(sketched.select("doc_id", "row_hash", "sketch.*"))
-
-    sets = _whole_sets(documents, _contenders(rows), shingle_words)
-    linked = _link_blocks(sets, _blocks(sets, percent), percent)
-    names = sets.select("node", "digest").join(linked, "node").select("digest", "group_id")
-
-    # A class is named by its group if its set has links, and by the set itself otherwise.
-    name = F.struct("group_id", F.when(F.col("group_id").isNull(), F.col("digest")).alias("alone"))
-    named = lookup_join(rows.drop("spare", "sample"), names, ["digest"])
-    members = stage(named.select("doc_id", "row_hash", "n_shingles", name.alias("class")))
+    members = _members(documents, shingle_words, percent)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
     classes = (
         members.where("n_shingles > 0")
@@ -132,42 +119,71 @@ def _row_hash() -> Column:
     return F.xxhash64("doc_id", as_text("text")).alias("row_hash")
 
 
-def _contenders(rows: DataFrame) -> DataFrame:
-    """One `row_hash` for each distinct set that shares enough of its sample to have a partner."""
-    # Half of the digest keeps the large shuffle small. Sets that collide in it all stay in.
-    owner = F.col("digest.high").alias("owner")
+@staged
+def _members(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row with its `class`: its group if its set has links, and the set itself otherwise."""
+    rows = _sieve(documents, shingle_words, percent)
+    sets = _whole_sets(documents, rows.where("contends"), shingle_words)
+    linked = _link_blocks(sets, _blocks(sets, percent), percent)
+    names = sets.select("node", "digest").join(linked, "node").select("digest", "group_id")
+    name = F.struct("group_id", F.when(F.col("group_id").isNull(), F.col("digest")).alias("alone"))
+    named = lookup_join(rows, names, ["digest"])
+    return named.select("doc_id", "row_hash", "n_shingles", name.alias("class"))
+
+
+@staged
+def _sieve(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's `digest`, and whether it `contends`: shares enough to have another set near it."""
+    sketch = text_function(
+        partial(_sketches, shingle_words, percent),
+        f"n_shingles long, {_DIGEST}, spare long, sample array<long>",
+    )
+    sketched = documents.select("doc_id", _row_hash(), sketch("text").alias("sketch"))
+    rows, (sets, sampled) = stage_and_measure(
+        sketched.select("doc_id", "row_hash", "sketch.*"),
+        F.struct(F.count("*"), F.sum(F.size("sample"))),
+    )
+    rows = rows.withColumn("owner", _shortened("digest.high", sets))
     unshared = (
-        rows.select(owner, F.explode("sample").alias("shingle"))
-        .groupBy("shingle")
+        rows.select("owner", F.explode("sample").alias("shingle"))
+        .groupBy(_shortened("shingle", sampled))
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
         .where("owner = last")
         .groupBy("owner")
         .agg(F.count("*").alias("unshared"))
     )
-    distinct = (
-        rows.where("n_shingles > 0")
-        .groupBy(owner, "digest", "spare")
-        .agg(F.min("row_hash").alias("row_hash"))
-        .withColumn("collides", F.count("*").over(Window.partitionBy("owner")) > 1)
+    # Different sets whose owner keys collide cannot be told apart above, so they all stay in.
+    allowed = rows.groupBy("owner").agg(F.max("spare").alias("spare"), F.count_distinct("digest"))
+    certain = allowed.toDF("owner", "spare", "sets").where("sets = 1")
+    loners = certain.join(unshared, "owner").where("unshared > spare").select("owner", "unshared")
+    return lookup_join(rows.drop("sample"), loners, ["owner"]).selectExpr(
+        *("doc_id", "row_hash", "n_shingles", "digest"),
+        "n_shingles > 0 AND unshared IS NULL AS contends",
     )
-    may_link = "coalesce(unshared, 0) <= spare OR collides"
-    contenders = distinct.join(unshared, "owner", "left").where(may_link)
-    return stage(contenders.select("digest", "row_hash"))
+
+
+def _shortened(hashes: str, count: int | None) -> Column:
+    """As few bits of `count` hashes as keep nearly all apart, for smaller shuffles.
+
+    Only filters use these. A collision there makes a needless candidate, and loses none.
+    """
+    return F.col(hashes).bitwiseAND(2 ** min((count or 0).bit_length() + _SPARE_BITS, 63) - 1)
 
 
 def _whole_sets(documents: DataFrame, contenders: DataFrame, shingle_words: int) -> DataFrame:
-    """A `node` number, `digest`, `size` and all `shingles` for each contender."""
-    wanted = broadcast_filter(contenders.select("row_hash"))
+    """A `node` number, `digest`, `size` and all `shingles` for each distinct contending set."""
+    chosen = stage(contenders.groupBy("digest").agg(F.min("row_hash").alias("row_hash")))
+    shingle = partial(_wanted_sets, broadcast_filter(chosen.select("row_hash")), shingle_words)
     texts = documents.select(_row_hash(), as_text("text").alias("text"))
-    shingle = partial(_wanted_sets, wanted, shingle_words)
     return stage(
         map_batches(texts, shingle, f"{_DIGEST}, size long, shingles array<long>")
         .dropDuplicates(["digest"])
-        .join(contenders, "digest", "semi")
+        .join(chosen, "digest", "semi")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
+@staged
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Rows of `block`, `node` and `weight` such that any two similar sets share a block.
 
@@ -175,15 +191,17 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     shingle's block is the first set that holds it. The many shingles that near copies share thus
     lead to a few blocks, and not to one each.
     """
-    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    held = held.withColumn("shingle", _shortened("shingle", sets.agg(F.sum("size")).first()[0]))
     shared = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("block")
     )
     runs = lookup_join(held, shared.where("holders > 1"), ["shingle"], "inner")
     commoner = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("block"))
-    return stage(
-        runs.groupBy("node", "size", "holders", "block")
+    return (
+        runs.groupBy("node", "holders", "block")
         .count()
+        .join(sets.select("node", "size"), "node")
         .withColumn("from_here", F.sum("count").over(commoner))
         .where(100 * F.col("from_here") >= percent * F.col("size"))
         .select("block", "node", (F.col("size") + SET_WEIGHT).alias("weight"))
