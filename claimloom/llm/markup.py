@@ -1,8 +1,8 @@
 """A forgiving reader of HTML that keeps only block elements and their text."""
 
+import html as references
 import re
 from dataclasses import dataclass, field
-from html import unescape
 
 # Elements that are nested deeper count as part of their ancestor at this depth.
 MAX_DEPTH = 48
@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond the last character.
+_NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_TAGS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _UNSHOWN}
 
 
@@ -64,6 +66,13 @@ class Page:
     anchors: list[str] = field(default_factory=list)
 
 
+def unescape(text: str) -> str:
+    """Decode character references, even those with more digits than Python will convert."""
+    if "&#" in text:
+        text = _NUMBERED.sub(r"&#\1", text)
+    return references.unescape(text)
+
+
 def attributes_of(raw: str) -> dict[str, str]:
     """The attributes of a tag by lower-case name. The first of a repeated name counts."""
     found = reversed(_ATTRIBUTE.findall(raw))

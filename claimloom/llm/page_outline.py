@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column
 from xxhash import xxh64_intdigest
 
 from claimloom.llm.batches import text_function
-from claimloom.llm.markup import Page, attributes_of, parse_page
+from claimloom.llm.markup import Element, Page, attributes_of, parse_page
 
 # Elements, ARIA roles and words in class names by which authors mark what surrounds an article.
 FRAME_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -17,15 +18,17 @@ FRAME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-ARTICLE_TAGS = frozenset(("article", "main"))
+# What marks the article itself, most exact first.
+ARTICLE_TAGS = ("article", "main")
 
-# What the markup says about a node.
-FRAME, UNMARKED, ARTICLE = -1, 0, 1
+# What a page's markup says about a node: that it is a frame, that it lies beside the article,
+# nothing, or that it is plain prose in a declared article.
+FRAME, BESIDE, UNMARKED, PROSE = range(4)
 
 # Layout containers are told apart by their place among like siblings. Other like siblings, such as
 # paragraphs, are one node.
@@ -54,6 +57,7 @@ def outline(html: Column | str) -> Column:
 
 
 def _outline(page: Page) -> tuple[list[tuple], list[tuple]]:
+    _wrap_loose_text(page)
     labels, paths = ["body"], [[0]]
     children: list[list[str]] = [[] for _ in page.elements]
     places: Counter[tuple[int, str]] = Counter()
@@ -75,42 +79,89 @@ def _outline(page: Page) -> tuple[list[tuple], list[tuple]]:
     return [nodes[node] for node in sorted(nodes)], blocks
 
 
+def _wrap_loose_text(page: Page) -> None:
+    """Give text between block elements an element of its own, so that all text is in leaves."""
+    parents = {element.parent for element in page.elements}
+    for block in page.blocks:
+        if block.element in parents:
+            page.elements.append(Element("#text", "", block.element))
+            block.element = len(page.elements) - 1
+
+
 def _hash(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(), seed) >> 1
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, raw_attributes: str) -> tuple[str, int]:
-    """An element's label, without the numbers that vary from page to page, and its own cue."""
+def _describe(tag: str, raw_attributes: str) -> tuple[str, str]:
+    """An element's label, without the numbers that vary from page to page, and what it claims."""
     attributes = attributes_of(raw_attributes)
     names = f"{attributes.get('id', '')} {attributes.get('class', '')}"
     role = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    label = ".".join(_NUMBERS.sub("", f"{names} {role} {'hidden' * hidden}").split())
+    label = ".".join([tag, *_NUMBERS.sub("", f"{names} {role} {'hidden' * hidden}").split()])
     marked = not FRAME_WORDS.isdisjoint(word.lower() for word in _NAME_WORDS.findall(names))
-    if hidden or marked or tag in FRAME_TAGS or role in FRAME_ROLES:
-        cue = FRAME
-    else:
-        cue = ARTICLE if tag in ARTICLE_TAGS or role in ARTICLE_TAGS else UNMARKED
-    return f"{tag}.{label}" if label else tag, cue
+    is_frame = hidden or marked or tag in FRAME_TAGS or role in FRAME_ROLES
+    return label, "frame" if is_frame else role or tag
 
 
 def _cues(page: Page) -> list[int]:
-    """The cue of each element. An element inherits its parent's, and nothing leaves a frame."""
+    """The cue of each element."""
+    labels, claims = zip(*(_describe(element.tag, element.attributes) for element in page.elements))
+    leads = _subtree_sums(page, [element.tag in ("h1", "main") for element in page.elements])
     prose = [0] * len(page.elements)
     for block in page.blocks:
         prose[block.element] += len(block.text) - block.linked
-    leads = [element.tag in ("h1", "main") for element in page.elements]
-    for place in range(len(page.elements) - 1, 0, -1):
-        prose[page.elements[place].parent] += prose[place]
-        leads[page.elements[place].parent] |= leads[place]
+    framed = _framed(page, claims, leads, _subtree_sums(page, prose))
+    article = _find_article(page, claims, framed, prose)
+
+    above = [article]
+    while above[-1]:
+        above.append(page.elements[above[-1]].parent)
+    # An article that an advert interrupts goes on in a sibling of the same kind.
+    kind = page.elements[article].parent, labels[article]
+    inside, cues = [not article], [UNMARKED]
+    for place, element in enumerate(page.elements[1:], start=1):
+        inside.append(inside[element.parent] or (element.parent, labels[place]) == kind)
+        is_plain = labels[place] == element.tag and element.tag not in ("div", "section")
+        if framed[place]:
+            cues.append(FRAME)
+        elif not inside[place]:
+            cues.append(UNMARKED if place in above else BESIDE)
+        else:
+            cues.append(PROSE if is_plain and claims[article] == "article" else UNMARKED)
+    return cues
+
 
-    cues = [UNMARKED]
+def _framed(page: Page, claims: Sequence[str], leads: list[int], prose: list[int]) -> list[bool]:
+    """Whether each element is a frame or inside one."""
+    framed, in_article = [False], [False]
     for place, element in enumerate(page.elements[1:], start=1):
-        inherited, (_, own) = cues[element.parent], _describe(element.tag, element.attributes)
+        in_article.append(in_article[element.parent] or claims[place] in ARTICLE_TAGS)
         # A form or a `has-sidebar` around the whole page is no frame, nor is an article's heading.
         wraps = 2 * prose[place] > prose[0] and element.tag not in FRAME_TAGS - {"form"}
-        if own == FRAME and leads[place] and (wraps or inherited == ARTICLE):
-            own = ARTICLE if element.tag in ARTICLE_TAGS else UNMARKED
-        cues.append(inherited if inherited == FRAME or own == UNMARKED else own)
-    return cues
+        excused = leads[place] > 0 and (wraps or in_article[place])
+        framed.append(framed[element.parent] or (claims[place] == "frame" and not excused))
+    return framed
+
+
+def _find_article(page: Page, claims: Sequence[str], framed: list[bool], prose: list[int]) -> int:
+    """The declared article, or the least element with a headline and most prose, or the body."""
+    places = [place for place in range(len(framed)) if not framed[place]]
+    amount = _subtree_sums(page, [0 if out else own for own, out in zip(prose, framed)])
+    headlines = [element.tag == "h1" and not out for element, out in zip(page.elements, framed)]
+    headed = _subtree_sums(page, headlines)
+    for claim in ARTICLE_TAGS:
+        # A short teaser that is marked as an article does not make the rest of the page a margin.
+        marked = (place for place in places if claims[place] == claim)
+        if found := [place for place in marked if headed[place] or 5 * amount[place] > amount[0]]:
+            return max(found, key=lambda place: (headed[place] > 0, amount[place]))
+    holders = (p for p in places if headed[p] > headlines[p] and 2 * amount[p] > amount[0])
+    return max(holders, default=0)
+
+
+def _subtree_sums(page: Page, values: Sequence[int]) -> list[int]:
+    sums = list(values)
+    for place in range(len(sums) - 1, 0, -1):
+        sums[page.elements[place].parent] += sums[place]
+    return sums

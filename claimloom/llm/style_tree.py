@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_text
-from claimloom.llm.page_outline import ARTICLE, FRAME, outline
+from claimloom.llm.page_outline import BESIDE, FRAME, PROSE, outline
 from claimloom.operators.joins import lookup_join
 from claimloom.workspace import stage
 
-# Branches of less importance are removed. Text that two pages out of two share has 0.37.
+# A branch is removed if it has less than this share of the importance of the page's main text. Text
+# that two pages out of two share has 0.37 of the importance of text that differs.
 MIN_IMPORTANCE = 0.4
 # The share of a branch's importance that its content decides. Its presentation decides the rest.
 CONTENT_SHARE = 0.9
-# Scales the branches beside the article, on a page that declares one.
+# Scales the branches that lie beside the article.
 BESIDE_ARTICLE = 0.3
 
 _NODE = ["site", "node"]
@@ -31,9 +32,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """Each row's `page_id` and `url`, and the `text` of its `html` without the site's template.
 
     The blocks that stay are joined by single spaces, in page order. Unless it is marked as a
-    frame, a page's most informative node stays, and so does all of a declared article; pages that
-    are copies of each other thus keep their text. A null or empty page has an empty text, broken
-    markup is read as far as it goes, and a page without a host is a site of its own.
+    frame, a page's most informative node stays, and so does the plain prose of a declared article.
+    Pages that are copies of each other thus keep their text. A null or empty page has an empty
+    text, broken markup is read as far as it goes, and a page without a host is a site of its own.
     """
     outlines = _outlines(pages)
     # Pages of a site that have the same nodes lose the same nodes, which is worked out once.
@@ -125,23 +126,16 @@ def _entropy(repetition: str) -> Column:
 
 def _removed_nodes(scored: DataFrame, min_importance: float) -> DataFrame:
     """For each `shape`, the nodes in or under a branch of low importance."""
-    candidate = (F.col("cue") != FRAME) & (F.col("information") > 0)
-    best = F.max(F.when(candidate, F.struct("information", "path")))
-    in_article = F.sum(F.when(F.col("cue") == ARTICLE, F.col("information")))
-    shapes = scored.groupBy("shape").agg(
-        F.collect_list(F.struct("node", "path", "cue", "importance")).alias("nodes"),
-        F.coalesce(best.path, F.array()).alias("spine"),
-        # A teaser marked as an article does not make the rest of the page a margin.
-        (in_article >= best.information / 4).alias("declares"),
+    cue = F.col("cue")
+    scale = F.when(cue == FRAME, 0).when(cue == BESIDE, BESIDE_ARTICLE).otherwise(1)
+    scaled = scored.withColumn("information", scale * F.col("information"))
+    informative = F.when(F.col("information") > 0, F.struct("information", "importance", "path"))
+    node = F.struct("node", "path", "cue", (scale * F.col("importance")).alias("importance"))
+    shapes = scaled.groupBy("shape").agg(
+        F.collect_list(node).alias("nodes"), F.max(informative).alias("best")
     )
-    articles = F.filter("nodes", lambda node: node.cue == ARTICLE)
-    spine = F.when(F.col("declares"), F.array()).otherwise(F.col("spine"))
-    shapes = shapes.withColumn("safe", F.array_union(F.flatten(articles.path), spine))
-
-    def is_low(node: Column) -> Column:
-        scale = F.when(node.cue == FRAME, 0).when(F.col("declares"), BESIDE_ARTICLE).otherwise(1)
-        return scale * node.importance < min_importance
-
-    low = shapes.withColumn("low", F.array_except(F.filter("nodes", is_low).node, "safe"))
+    least = min_importance * F.coalesce("best.importance", F.lit(1))
+    below = F.filter("nodes", lambda node: (node.cue != PROSE) & (node.importance < least)).node
+    low = shapes.withColumn("low", F.array_except(below, F.coalesce("best.path", F.array())))
     removed = F.expr("collect_list(node) FILTER (WHERE arrays_overlap(path, low)) AS removed")
     return low.select("shape", "low", F.inline("nodes")).groupBy("shape").agg(removed)

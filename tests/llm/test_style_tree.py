@@ -43,8 +43,9 @@ def unmarked_page(seed):
         ("<div title='a > b' data-x=\"<p>\">it's</div>", ["it's"]),
         ("<title>t</title><ul><li>a<li>b</ul></div>c<p class=", ["a", "b", "c"]),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "out", ["deep", "out"]),
+        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
     ],
-    ids=["inline", "references", "unshown", "quotes", "unclosed", "deep"],
+    ids=["inline", "references", "unshown", "quotes", "unclosed", "deep", "digits"],
 )
 def test_blocks_of_awkward_markup(markup, blocks):
     assert [block.text for block in parse_page(markup).blocks] == blocks
@@ -94,6 +95,20 @@ def test_marked_frames_go_even_if_they_vary_or_the_site_has_one_page(spark):
     assert {row.page_id: row.text for row in extract(spark, rows)} == expected
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_unmarked_comments_beside_and_notices_inside_the_article_go(spark, wrapper):
+    def page(seed):
+        return f"""Skip to content<{wrapper} class="k"><h1>{sentence(seed + 1, 3)}</h1>
+            <p>{sentence(seed, 100)}</p><div class="z"><p>Support us, it is worth it!</p></div>
+            </{wrapper}><div class="q">{sentence(seed + 2, 5)}</div>
+            <{wrapper} class="k"><p>{sentence(seed + 3)}</p></{wrapper}>
+            <div class="r"><p>{sentence(seed + 4)}</p></div>"""
+
+    found = extract(spark, [(n, "http://a.test/", page(n)) for n in (0, 10, 20)])
+    for n, _, text in found:
+        assert text == f"{sentence(n + 1, 3)} {sentence(n, 100)} {sentence(n + 3)}"
+
+
 def test_odd_rows_and_copies(spark):
     long = sentence(1, 100_000)
     rows = [
