@@ -1,4 +1,4 @@
-"""Binary files on shared storage, written and read by the tasks themselves.
+"""Files on shared storage, listed, read and written by the tasks themselves.
 
 Locations are what PyArrow can open: mounted folders, and `hdfs://`, `s3://` or `gs://` URIs.
 """
@@ -6,18 +6,45 @@ Locations are what PyArrow can open: mounted folders, and `hdfs://`, `s3://` or
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimloom.shipping import Batches, map_batches
 from claimloom.sources import filesystem
 from claimloom.sources.filesystem import Location
 
 BUFFER_BYTES = 2**20
 
+# From a file and its path within the listed location to its row, or to None to leave it out.
+Describe = Callable[[fs.FileSystem, fs.FileInfo, str], tuple | None]
+
+# What Hadoop writers leave beside their output: the success marker, checksums and unfinished work.
+_MARKER = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/)")
+_LISTING_ROWS = 10_000
+
+
+def list_files(
+    spark: SparkSession, location: Location, describe: Describe, columns: Mapping[str, pa.DataType]
+) -> DataFrame:
+    """A row of `columns` for each file at or under a location, Hadoop's markers aside.
+
+    Spark's own readers list files on one machine, and silently pass over names that begin with `_`
+    or `.`. Here one task lists the top folder, and many look at what is in it.
+    """
+    if not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"{location} does not exist")
+    root, schema = filesystem.qualified(spark, location), pa.schema(columns)
+    top = map_batches(spark.range(1, numPartitions=1), partial(_top_entries, root), "path string")
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    walk = partial(_walk, root, describe, schema)
+    return map_batches(spread, walk, from_arrow_schema(schema).toDDL())
+
 
 def new_folder(spark: SparkSession, location: Location) -> str:
     """Make an output folder and return its full name. One that holds anything is refused."""
@@ -53,3 +80,29 @@ def resolve(location: Location) -> tuple[fs.FileSystem, str]:
     if "://" not in name:
         return fs.LocalFileSystem(), os.path.abspath(name)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", name))
+
+
+def _top_entries(root: str, _: Batches) -> Batches:
+    system, path = resolve(root)
+    entries = [system.get_file_info(path)]
+    if not entries[0].is_file:
+        entries = system.get_file_info(fs.FileSelector(path))
+    paths = pa.array([entry.path for entry in entries], pa.string())
+    return iter(pa.table({"path": paths}).to_batches(_LISTING_ROWS))
+
+
+def _walk(root: str, describe: Describe, schema: pa.Schema, batches: Batches) -> Batches:
+    system, top = resolve(root)
+
+    def rows_at(entry: fs.FileInfo) -> Iterator[dict]:
+        below = fs.FileSelector(entry.path, recursive=True)
+        for file in [entry] if entry.is_file else system.get_file_info(below):
+            within = file.path[len(top) :].lstrip("/")
+            is_data = file.is_file and not _MARKER.search(within)
+            if is_data and (row := describe(system, file, within)):
+                yield dict(zip(schema.names, row))
+
+    for batch in batches:
+        entries = system.get_file_info(batch["path"].to_pylist())
+        rows = [row for entry in entries for row in rows_at(entry)]
+        yield pa.RecordBatch.from_pylist(rows, schema)

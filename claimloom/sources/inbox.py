@@ -1,8 +1,4 @@
-"""Finding and reading delivered text files, on the executors.
-
-Spark's own readers list files on one machine, and silently pass over names that begin with `_` or
-`.`. A delivery must never vanish like that, so here the tasks list and read the files themselves.
-"""
+"""Finding and reading delivered text files on the executors, whatever their names."""
 
 import csv
 import io
@@ -27,8 +23,6 @@ CSV_SUFFIX = ".csv"
 # A larger file is read by several tasks.
 SPLIT_BYTES = 64 * 2**20
 
-# What Hadoop writers leave beside their output: the success marker, checksums and unfinished work.
-_MARKER = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/)")
 _UP_TO_CSV = re.compile(rf".*?{re.escape(CSV_SUFFIX)}(?=/|\Z)", re.IGNORECASE | re.DOTALL)
 _COMPRESSED = re.compile(r"\.(gz|bz2|zst)$")
 _READ_BYTES = 4 * 2**20
@@ -51,14 +45,9 @@ def list_parts(spark: SparkSession, location: Location, single: bool, multiline:
     its path within the location and `file_name` the last step of that. With `single`, or if it is
     named like a CSV file, the location is itself the only delivery.
     """
-    if not filesystem.exists(spark, location):
-        raise FileNotFoundError(f"nothing has been delivered at {location}")
-    root = filesystem.qualified(spark, location)
-    start = spark.range(1, numPartitions=1)
-    entries = map_batches(start, partial(_top_entries, root), "path string")
-    spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    schema = "part_id string, file_id string, file_name string, header_line string, size long"
-    return map_batches(spread, partial(_describe, root, single, multiline), schema)
+    own_name = filesystem.qualified(spark, location).rpartition("/")[2]
+    whole = own_name if single or own_name.lower().endswith(CSV_SUFFIX) else None
+    return files.list_files(spark, location, partial(_describe, whole, multiline), _PARTS)
 
 
 def read_lines(root: str, total_bytes: int, multiline: bool, parts: DataFrame) -> DataFrame:
@@ -77,35 +66,13 @@ def read_lines(root: str, total_bytes: int, multiline: bool, parts: DataFrame) -
     return map_batches(spread, partial(_read_splits, root, multiline), schema)
 
 
-def _top_entries(root: str, _: Batches) -> Batches:
-    system, path = files.resolve(root)
-    entries = [system.get_file_info(path)]
-    if not entries[0].is_file:
-        entries = system.get_file_info(fs.FileSelector(path))
-    paths = pa.array([entry.path for entry in entries], pa.string())
-    return iter(pa.table({"path": paths}).to_batches(_BATCH_ROWS))
-
-
-def _describe(root: str, single: bool, multiline: bool, batches: Batches) -> Batches:
-    system, top = files.resolve(root)
-    single = single or top.lower().endswith(CSV_SUFFIX)
-
-    def parts_at(entry: fs.FileInfo) -> Iterator[dict]:
-        below = fs.FileSelector(entry.path, recursive=True)
-        for file in [entry] if entry.is_file else system.get_file_info(below):
-            within = file.path[len(top) :].lstrip("/")
-            if not file.is_file or _MARKER.search(within):
-                continue
-            named = _UP_TO_CSV.match(within)
-            file_id = top.rpartition("/")[2] if single else named[0] if named else within
-            header = _header(system, file.path, multiline) if single or named else None
-            values = (file.path, file_id, file_id.rpartition("/")[2], header, file.size)
-            yield dict(zip(_PARTS, values))
-
-    for batch in batches:
-        entries = system.get_file_info(batch["path"].to_pylist())
-        rows = [part for entry in entries for part in parts_at(entry)]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(_PARTS))
+def _describe(
+    whole: str | None, multiline: bool, system: fs.FileSystem, file: fs.FileInfo, within: str
+) -> tuple:
+    named = _UP_TO_CSV.match(within)
+    file_id = whole or (named[0] if named else within or file.base_name)
+    header = _header(system, file.path, multiline) if whole or named else None
+    return file.path, file_id, file_id.rpartition("/")[2], header, file.size
 
 
 def _header(system: fs.FileSystem, path: str, multiline: bool) -> str | None:
