@@ -15,16 +15,19 @@ from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.shipping import Batches, map_batches
 from claimloom.sources import files
-from claimloom.sources.filesystem import Location
-from claimloom.workspace import stage
+from claimloom.sources.filesystem import Location, qualified
+from claimloom.workspace import stage, stage_and_measure
 
 RECORD_SCHEMA = "headers array<struct<name: string, value: string>>, block binary"
+# A task reads whole files, about this much in all.
+TASK_BYTES = 128 * 2**20
 # Records are handed to Spark in batches of about this size.
 BATCH_BYTES = 4 * 2**20
 
@@ -63,12 +66,15 @@ def new_record(kind: str, headers: Headers, block: bytes) -> Record:
 
 
 def read_records(spark: SparkSession, location: Location) -> DataFrame:
-    """The records of the `.warc` and `.warc.gz` files at a location, each file read by one task.
+    """The records of the `.warc` and `.warc.gz` files under a location, each read by one task.
 
     A damaged or truncated file fails the job with its name, so no record goes missing unnoticed.
     """
-    listing = spark.read.format("binaryFile").load(str(location), pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(listing.select("path"), _read_files, RECORD_SCHEMA)
+    listed = files.list_files(spark, location, _describe, {"path": pa.string(), "size": pa.int64()})
+    listed, size = stage_and_measure(listed, F.sum("size"))
+    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)
+    read = partial(_read_files, qualified(spark, location))
+    return map_batches(listed.repartitionByRange(tasks, "path"), read, RECORD_SCHEMA)
 
 
 def write_records(records: DataFrame, location: Location, level: int = 1) -> DataFrame:
@@ -121,9 +127,14 @@ def parse_fields(lines: Iterable[str]) -> Headers:
     return fields
 
 
-def _read_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _describe(_system: fs.FileSystem, file: fs.FileInfo, _within: str) -> tuple | None:
+    return (file.path, file.size) if file.path.lower().endswith((".warc", ".warc.gz")) else None
+
+
+def _read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    system, _ = files.resolve(root)
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        with files.open_file(path) as file:
+        with system.open_input_file(path) as file:
             zipped = file.size() > 1 and file.read_at(2, 0) == _GZIP_MAGIC
             file.seek(0)
             stream = pa.CompressedInputStream(file, "gzip") if zipped else file

@@ -48,7 +48,7 @@ def test_a_hand_written_archive_gives_linked_derivatives(spark, tmp_path):
         f"X-Note: folded\r\n  line\r\nWARC-Payload-Digest: {sha1(body)}\r\n"
         f"WARC-Block-Digest: {sha1(b'wrong')}\r\nContent-Length: {len(block)}\r\n\r\n"
     )
-    (tmp_path / "a crawl é%20.warc").write_bytes(head.encode() + block + b"\r\n\r\n")
+    (tmp_path / "_a crawl é%20.warc").write_bytes(head.encode() + block + b"\r\n\r\n")
 
     derived = by_source(build_derivatives(spark, tmp_path, tmp_path / "out"))
     assert list(derived) == ["<urn:x:1>"]
