@@ -119,6 +119,7 @@ class Table:
         self.location = os.fspath(location)
         self.versions = Versions(spark, location)
         self._beside = f"{self.location.rstrip('/')}.versions"
+        self._next = f"{self._beside}/next"
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
@@ -128,9 +129,7 @@ class Table:
         """The current rows. A location without versions is read as plain Parquet."""
         if folders := self.versions.live():
             return self.spark.read.parquet(*folders)
-        if not filesystem.exists(self.spark, self.location):
-            self._finish_swap()
-        return self.spark.read.parquet(self.location)
+        return self.spark.read.parquet(self._plain_folder())
 
     def replace(self, rows: DataFrame, plain: bool = False, take_over: bool = False) -> DataFrame:
         """Make `rows`, which may derive from this table, its content, and return them read back.
@@ -141,14 +140,15 @@ class Table:
         """
         if filesystem.is_folder(self.spark, f"{self.location}/_spark_metadata"):
             raise ValueError(f"a version would hide what a stream appends to {self.location}")
-        self._finish_swap()
         if not (take_over or self.exists() or self._is_vacant()):
             raise FileExistsError(f"{self.location} holds files that this library did not write")
         if plain or take_over or self._is_plain():
             draft = f"{self._beside}/draft-{uuid.uuid4().hex}"
             rows.write.parquet(draft)
             filesystem.write_text(self.spark, f"{draft}/{_OWN_FOLDER}", "")
-            filesystem.rename(self.spark, draft, f"{self._beside}/next")
+            # The first call completes the swap of a job that stopped half way, if there was one.
+            self._finish_swap()
+            filesystem.rename(self.spark, draft, self._next)
             self._finish_swap()
             folder = self.location
         else:
@@ -167,7 +167,11 @@ class Table:
             raise FileExistsError(f"{self.location} holds plain files, and cannot take versions")
 
     def _is_plain(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.location}/{_OWN_FOLDER}")
+        return filesystem.exists(self.spark, f"{self._plain_folder()}/{_OWN_FOLDER}")
+
+    def _plain_folder(self) -> str:
+        """The location, or the finished version that is about to take its place."""
+        return self._next if filesystem.exists(self.spark, self._next) else self.location
 
     def _is_vacant(self) -> bool:
         names = filesystem.list_names(self.spark, self.location)
@@ -175,12 +179,11 @@ class Table:
         return hidden and not filesystem.is_file(self.spark, self.location)
 
     def _finish_swap(self) -> None:
-        """Put a finished plain version in place, even if the job that wrote it has stopped."""
-        if filesystem.exists(self.spark, finished := f"{self._beside}/next"):
+        if filesystem.exists(self.spark, self._next):
             if filesystem.exists(self.spark, self.location):
                 kept = f"{self._beside}/superseded-{uuid.uuid4().hex}"
                 filesystem.rename(self.spark, self.location, kept)
-            filesystem.rename(self.spark, finished, self.location)
+            filesystem.rename(self.spark, self._next, self.location)
 
 
 class KeyedTable(Table):

@@ -154,7 +154,7 @@ def test_plain_parquet_is_taken_over_only_on_request_and_stays_plain(spark, tmp_
     assert len(list(tmp_path.glob("plain.versions/superseded-*"))) == 2
 
 
-def test_a_swap_that_stops_half_way_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_a_swap_that_stops_half_way_loses_nothing(spark, tmp_path, monkeypatch):
     table, rename = Table(spark, tmp_path / "plain"), filesystem.rename
     table.replace(spark.range(1), plain=True)
 
@@ -166,7 +166,8 @@ def test_a_swap_that_stops_half_way_is_finished_by_the_next_reader(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(filesystem, "rename", stop_before_the_last_step)
         table.replace(spark.range(2))
-    assert table.read().count() == 2
+    table.replace(table.read().union(spark.range(1)))
+    assert spark.read.parquet(table.location).count() == 3
 
 
 def test_upserts_in_any_order_give_one_table(spark, tmp_path):
