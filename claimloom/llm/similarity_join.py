@@ -225,7 +225,8 @@ def _link_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     if heavy.isEmpty():
         return linked
     classed = heavy.join(linked, "node", "left").withColumn("class", F.coalesce("group_id", "node"))
-    crossing = _join_tiles(sets, _remaining_tiles(stage(classed)), percent)
+    involved = lookup_join(sets, heavy.select("node").distinct(), ["node"], "semi")
+    crossing = _join_tiles(involved, _remaining_tiles(stage(classed)), percent)
     more, count = stage_and_measure(crossing, F.count("*"))
     return _components(links.union(more)) if count else linked
 
