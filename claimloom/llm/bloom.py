@@ -3,10 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import Lookup
+from claimloom.shipping import ship_library
+
 BITS_PER_KEY = 512
 # 32 MB. With more keys the filter lets more strangers through, and the join has more to do.
 MAX_BITS = 2**28
@@ -43,3 +47,22 @@ def broadcast_filter(hashes: DataFrame) -> Broadcast:
     cells = np.zeros(size // 64, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(BloomFilter(cells))
+
+
+def without_listed(rows: DataFrame, listed: Lookup) -> DataFrame:
+    """An anti-join for heavy rows, most of which are not `listed`.
+
+    If the list is too long to broadcast, only the rows that its filter may hold are shuffled.
+    """
+    if listed.is_small:
+        return listed.join(rows, "anti")
+    ship_library()
+    hashed = F.xxhash64(*listed.on)
+    known = broadcast_filter(listed.rows.select(hashed))
+
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(known.value.may_hold(hashes.to_numpy()))
+
+    suspected = F.arrow_udf(may_hold, "boolean")(hashed)
+    cleared = listed.join(rows.where(suspected), "anti", keys_from=rows)
+    return rows.where(~suspected).unionByName(cleared)

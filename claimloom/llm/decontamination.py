@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_text, lists_of, ranges, struct_of, text_function, unused_name
-from claimloom.llm.bloom import broadcast_filter
+from claimloom.llm.bloom import broadcast_filter, without_listed
 from claimloom.llm.words import Words, word_rule
 from claimloom.operators.joins import Lookup, lookup_join
 from claimloom.workspace import stage
@@ -82,7 +82,7 @@ def drop_contaminated(
     key = unused_name(documents, "document")
     tainted = hits.where(_is_contaminated(F.col("n_hit"), F.col("length"), hit_percent))
     lookup = Lookup(tainted.select(F.col("document").alias(key)), [key])
-    return lookup.join(documents.withColumn(key, _identity()), "anti").drop(key)
+    return without_listed(documents.withColumn(key, _identity()), lookup).drop(key)
 
 
 def winnow(words: Words, span: int, gram_size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ from claimloom.llm.batches import (
     text_function,
     unused_name,
 )
-from claimloom.llm.bloom import broadcast_filter
+from claimloom.llm.bloom import broadcast_filter, without_listed
 from claimloom.llm.count_tree import spanning_links
 from claimloom.llm.words import WHITE_SPACE, Words, mix, word_rule
 from claimloom.operators.graph import connected_components
@@ -80,19 +80,22 @@ def drop_near_duplicates(
     Ties go by a hash of the text and then by the other columns, so even of repeated rows only one
     stays. Rows without words all stay.
     """
-    key, stays = unused_name(documents, "document"), unused_name(documents, "stays")
+    key = unused_name(documents, "document")
+    keyed = documents.withColumn(key, F.struct("doc_id", _row_hash()))
     classes = _classify(documents, shingle_words, percent).where("n_links > 0")
     fates = classes.groupBy(F.struct("doc_id", "row_hash").alias(key)).agg(
-        F.max("leads").alias(stays), F.count("*").alias("rows")
+        F.max("leads").alias("leads"), F.count("*").alias("rows")
     )
-    listed = Lookup(fates.where(f"NOT {stays} OR rows > 1").drop("rows"), [key])
-    judged = listed.join(documents.withColumn(key, F.struct("doc_id", _row_hash())))
-    kept = judged.where(F.col(stays).isNull()).drop(key, stays)
-    if listed.rows.where(stays).isEmpty():
+    listed = Lookup(fates.where("NOT leads OR rows > 1").drop("rows"), [key])
+    kept = without_listed(keyed, listed).drop(key)
+
+    # The first row of a class may be repeated. One of its repeats is then put back.
+    firsts = listed.rows.where("leads").select(key)
+    if firsts.isEmpty():
         return kept
-    row = F.struct("*")
-    repeated = judged.where(stays).groupBy(key).agg(F.min_by(row, F.to_json(row)).alias(stays))
-    return kept.union(repeated.select(f"{stays}.*").drop(key, stays))
+    row = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    chosen = lookup_join(keyed, firsts, [key], "semi").groupBy(key).agg(row)
+    return kept.union(chosen.select("row.*").drop(key))
 
 
 def _classify(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
