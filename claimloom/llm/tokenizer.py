@@ -22,7 +22,7 @@ _RULE = word_rule(WHITE_SPACE, fold_case=False)
 _ID_LISTS = pa.list_(pa.int32())
 _PROBES = (
     "The cat's THIRD life, unknowingly. Don't\tstop...\n\n  x1 2024, (ok).\r\n",
-    " Émile  naïve é ́a ΟΔΟΣ 東京 タワー 🙂, .,a\x0b\x0cb",
+    " Émile  naïve e\u0301 \u0301a ΟΔΟΣ 東京\u00a0タワー 🙂, .,a\x0b\x0cb",
 )
 
 
