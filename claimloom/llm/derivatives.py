@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm import warc
-from claimloom.llm.markup import attributes_of, parse_page
+from claimloom.llm.markup import link_target, parse_page
 from claimloom.llm.warc import Record
 from claimloom.shipping import Batches, map_batches
 from claimloom.sources.filesystem import Location
@@ -31,7 +31,7 @@ def build_derivatives(spark: SparkSession, archive: Location, output: Location)
 
     Nothing is shuffled: each task streams its input files into one output file.
     """
-    warc.write_records(derive(warc.read_records(spark, archive)), output)
+    warc.convert_records(spark, archive, output, _derive)
     return warc.read_records(spark, output)
 
 
@@ -111,7 +111,7 @@ def _convert(http: dict[str, str], payload: bytes) -> tuple[str | None, dict]:
     if media_type not in HTML_TYPES:
         return body, {"media_type": media_type}
     page = parse_page(body)
-    links = [link for anchor in page.anchors if (link := attributes_of(anchor).get("href"))]
+    links = list(filter(None, map(link_target, page.anchors)))
     text = "\n".join(block.text for block in page.blocks)
     return text, {"media_type": media_type, "title": page.title, "links": links}
 

@@ -3,6 +3,7 @@
 import html as references
 import re
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 # Elements that are nested deeper count as part of their ancestor at this depth.
 MAX_DEPTH = 48
@@ -15,7 +16,7 @@ BLOCKS = HEADINGS | frozenset(
     summary table td th tr ul""".split()
 )
 _BREAKS = frozenset(("br", "hr"))
-_UNSHOWN = frozenset("iframe noscript script style svg template textarea title".split())
+_UNSHOWN = "iframe noscript script style svg template textarea title".split()
 # The open elements that a start tag ends, where end tags are optional.
 _ENDED_BY = {
     "li": {"li"},
@@ -26,16 +27,19 @@ _ENDED_BY = {
     "tr": {"tr", "td", "th"},
 }
 
-# A tag, a comment or a declaration. One that is never closed takes the rest of the page.
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
+# An unshown element with its content, a tag, a comment or a declaration. One that is never closed
+# takes the rest of the page.
 _MARKUP = re.compile(
-    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
-           | !--.*?(?:-->|\Z) | [!?/][^>]*+>? )""",
+    rf"""<(?: (?ai: ({"|".join(_UNSHOWN)})) (?![^\s/>]) {_ATTRIBUTES} (?<!/) >?
+                  ((?: [^<]++ | <(?! /(?ai:\1)\b ) )*+) (?: <[^>]*+>? )?
+            | (/?) ([a-zA-Z][^\s/>]*+) ({_ATTRIBUTES}) >?
+            | !--.*?(?:-->|\Z) | [!?/][^>]*+>? )""",
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Eight digits are already beyond the last character.
 _NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
-_END_TAGS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _UNSHOWN}
 
 
 @dataclass(slots=True)
@@ -68,6 +72,10 @@ class Page:
 
 def unescape(text: str) -> str:
     """Decode character references, even those with more digits than Python will convert."""
+    if "&" not in text:
+        return text
+    if text.count("&") == text.count("&amp;"):
+        return text.replace("&amp;", "&")
     if "&#" in text:
         text = _NUMBERED.sub(r"&#\1", text)
     return references.unescape(text)
@@ -79,32 +87,40 @@ def attributes_of(raw: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
+def link_target(raw: str) -> str:
+    """The first `href` among the attributes of a tag, or the empty text."""
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(raw):
+        if name.lower() == "href":
+            return unescape(double_quoted or single_quoted or bare)
+    return ""
+
+
 def parse_page(html: str) -> Page:
     """Read any text as HTML: references are decoded, and white space becomes single spaces."""
-    page, open_elements = Page(), [0]
+    page = Page()
+    open_elements, open_tags = [0], ["body"]
     pieces: list[str] = []
-    position = linked = too_deep = 0
+    linked = too_deep = 0
     in_link = False
 
     def end_block() -> None:
         nonlocal linked
-        if text := " ".join("".join(pieces).split()):
+        if text := _single_spaced("".join(pieces)):
             page.blocks.append(Block(open_elements[-1], text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
-    while True:
-        markup = _MARKUP.search(html, position)
-        if text := html[position : markup.start() if markup else None]:
+    # Each run of text is followed by the groups of the markup that ends it.
+    tokens = zip_longest(*[iter(_MARKUP.split(html))] * (1 + _MARKUP.groups))
+    for text, unshown, content, closes, tag, attributes in tokens:
+        if text:
             pieces.append(unescape(text))
-            linked += len(text.strip()) if in_link else 0
-        if not markup:
-            end_block()
-            return page
-        position = markup.end()
-        closes, tag, attributes = markup.groups("")
-        tag = tag.lower()
-        if tag in BLOCKS:
+            if in_link:
+                linked += len(text.strip())
+        if not tag:
+            if content and not page.title and unshown.lower() == "title":
+                page.title = _single_spaced(unescape(content))
+        elif (tag := tag.lower()) in BLOCKS:
             if pieces:
                 end_block()
             if closes:
@@ -112,8 +128,8 @@ def parse_page(html: str) -> Page:
                 if too_deep:
                     too_deep -= 1
                 else:
-                    _close(page, open_elements, tag)
-            elif not _open(page, open_elements, tag, attributes):
+                    _close(open_elements, open_tags, tag)
+            elif not _open(page, open_elements, open_tags, tag, attributes):
                 too_deep += 1
         elif tag == "a":
             in_link = not closes and "href" in attributes.lower()
@@ -121,26 +137,31 @@ def parse_page(html: str) -> Page:
                 page.anchors.append(attributes)
         elif tag in _BREAKS:
             pieces.append(" ")
-        elif tag in _UNSHOWN and not closes and not attributes.endswith("/"):
-            end = _END_TAGS[tag].search(html, position)
-            if tag == "title" and not page.title:
-                page.title = " ".join(unescape(html[position : end.start()]).split())
-            position = end.end()
+    end_block()
+    return page
+
+
+def _single_spaced(text: str) -> str:
+    # The space is the only white space that is printable, so most texts need not be cut into words.
+    if text.isprintable() and "  " not in text:
+        return text.strip()
+    return " ".join(text.split())
 
 
-def _open(page: Page, open_elements: list[int], tag: str, attributes: str) -> bool:
+def _open(page: Page, elements: list[int], tags: list[str], tag: str, attributes: str) -> bool:
     ended = _ENDED_BY.get(tag, ())
-    while (current := page.elements[open_elements[-1]].tag) in ended or current == "p":
-        open_elements.pop()
-    if len(open_elements) >= MAX_DEPTH:
+    while tags[-1] == "p" or tags[-1] in ended:
+        del elements[-1], tags[-1]
+    if len(elements) >= MAX_DEPTH:
         return False
-    page.elements.append(Element(tag, attributes, open_elements[-1]))
-    open_elements.append(len(page.elements) - 1)
+    page.elements.append(Element(tag, attributes, elements[-1]))
+    elements.append(len(page.elements) - 1)
+    tags.append(tag)
     return True
 
 
-def _close(page: Page, open_elements: list[int], tag: str) -> None:
-    for depth in range(len(open_elements) - 1, 0, -1):
-        if page.elements[open_elements[depth]].tag == tag:
-            del open_elements[depth:]
-            return
+def _close(elements: list[int], tags: list[str], tag: str) -> None:
+    if tag in tags:
+        while tags.pop() != tag:
+            elements.pop()
+        elements.pop()

@@ -5,12 +5,11 @@ Files are streamed, so a task holds a few records at a time however large a file
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
-from collections.abc import Iterable, Iterator
-from functools import partial
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -35,6 +34,8 @@ Headers = list[tuple[str, str]]
 
 _HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_WRITTEN = "file string, n_records long"
 
 
 class Record(NamedTuple):
@@ -70,11 +71,8 @@ def read_records(spark: SparkSession, location: Location) -> DataFrame:
 
     A damaged or truncated file fails the job with its name, so no record goes missing unnoticed.
     """
-    listed = files.list_files(spark, location, _describe, {"path": pa.string(), "size": pa.int64()})
-    listed, size = stage_and_measure(listed, F.sum("size"))
-    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)
-    read = partial(_read_files, qualified(spark, location))
-    return map_batches(listed.repartitionByRange(tasks, "path"), read, RECORD_SCHEMA)
+    root, dealt = qualified(spark, location), _deal_files(spark, location)
+    return map_batches(dealt, lambda paths: to_batches(_read_files(root, paths)), RECORD_SCHEMA)
 
 
 def write_records(records: DataFrame, location: Location, level: int = 1) -> DataFrame:
@@ -83,10 +81,33 @@ def write_records(records: DataFrame, location: Location, level: int = 1) -> Dat
     Each record is a gzip member of its own, so readers can seek to it. Null headers and blocks
     are empty ones, line breaks in a header become spaces, and `Content-Length` is set anew.
     """
-    spark = records.sparkSession
-    write = partial(_write_file, files.new_folder(spark, location), level)
-    schema = "file string, n_records long"
-    return stage(map_batches(records.select("headers", "block"), write, schema))
+    folder = files.new_folder(records.sparkSession, location)
+
+    def write(batches: Batches) -> Batches:
+        return _write_file(folder, level, from_batches(batches))
+
+    return stage(map_batches(records.select("headers", "block"), write, _WRITTEN))
+
+
+def convert_records(
+    spark: SparkSession,
+    archive: Location,
+    output: Location,
+    convert: Callable[[Record], Iterable[Record]],
+    level: int = 1,
+) -> DataFrame:
+    """`write_records` of what `convert` makes of each of `read_records`.
+
+    The records go from file to file within one Python worker, and never through the JVM.
+    """
+    root, dealt = qualified(spark, archive), _deal_files(spark, archive)
+    folder = files.new_folder(spark, output)
+
+    def write(paths: Batches) -> Batches:
+        converted = chain.from_iterable(map(convert, _read_files(root, paths)))
+        return _write_file(folder, level, converted)
+
+    return stage(map_batches(dealt, write, _WRITTEN))
 
 
 def from_batches(batches: Batches) -> Iterator[Record]:
@@ -127,11 +148,19 @@ def parse_fields(lines: Iterable[str]) -> Headers:
     return fields
 
 
+def _deal_files(spark: SparkSession, location: Location) -> DataFrame:
+    """The `path` of each archive file, in one partition for each task that is to read them."""
+    listed = files.list_files(spark, location, _describe, {"path": pa.string(), "size": pa.int64()})
+    listed, size = stage_and_measure(listed, F.sum("size"))
+    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)
+    return listed.repartitionByRange(tasks, "path")
+
+
 def _describe(_system: fs.FileSystem, file: fs.FileInfo, _within: str) -> tuple | None:
     return (file.path, file.size) if file.path.lower().endswith((".warc", ".warc.gz")) else None
 
 
-def _read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _read_files(root: str, batches: Batches) -> Iterator[Record]:
     system, _ = files.resolve(root)
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with system.open_input_file(path) as file:
@@ -139,7 +168,7 @@ def _read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
             file.seek(0)
             stream = pa.CompressedInputStream(file, "gzip") if zipped else file
             try:
-                yield from to_batches(_parse(io.BufferedReader(stream, files.BUFFER_BYTES)))
+                yield from _parse(io.BufferedReader(stream, files.BUFFER_BYTES))
             except (OSError, ValueError) as error:
                 raise ValueError(f"{path} cannot be read as a web archive: {error}") from error
 
@@ -160,14 +189,13 @@ def _parse(stream: BinaryIO) -> Iterator[Record]:
         yield Record(headers, block)
 
 
-def _write_file(folder: str, level: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    records = from_batches(batches)
+def _write_file(folder: str, level: int, records: Iterator[Record]) -> Iterator[pa.RecordBatch]:
     if (first := next(records, None)) is None:
         return
     name, count = f"records-{TaskContext.get().partitionId():06d}.warc.gz", 0
     with files.create_file(folder, name) as stream:
         for record in chain([first], records):
-            stream.write(gzip.compress(_serialize(record), level, mtime=0))
+            stream.write(zlib.compress(_serialize(record), level, _GZIP_FRAMING))
             count += 1
     yield pa.record_batch({"file": [f"{folder}/{name}"], "n_records": [count]})
 
