@@ -1,7 +1,7 @@
 """Arithmetic that gives the same answer however the rows are ordered or partitioned."""
 
-# A sum is kept in three parts, each of which is added exactly.
-_PARTS = ("ten_thousandths", "digits", "vast")
+# A sum is kept in four parts, each of which is added exactly.
+_PARTS = ("hundreds", "ten_thousandths", "digits", "vast")
 # Multiples of this do not fit beside 18 decimal places. As a power of two, it splits off exactly.
 _VAST = f"{2**46}D"
 
@@ -32,11 +32,14 @@ def finished_sum_sql(partial: str) -> str:
 
 def _sums(value: str) -> list[str]:
     # Money and scores are nearly always whole ten-thousandths. Adding those as integers gives the
-    # same sum as adding them as decimals, several times faster.
+    # same sum as adding them as decimals, several times faster. Two integers share the work, so that
+    # neither overflows in a group of trillions of rows.
     scaled = f"rint(({value}) * 1e4)"
     is_whole = f"(abs({value}) < 1e9 AND {scaled} / 1e4 = ({value}))"
+    whole = f"bigint(if({is_whole}, {scaled}, 0))"
     return [
-        f"sum(bigint(if({is_whole}, {scaled}, 0)))",
+        f"sum({whole} div 1000000)",
+        f"sum({whole} % 1000000)",
         f"sum(CAST(({value}) % {_VAST} AS decimal(32, 18))) FILTER (WHERE NOT {is_whole})",
         f"sum(({value}) - ({value}) % {_VAST})",
     ]
@@ -46,8 +49,9 @@ def _named(sums: list[str]) -> str:
     return f"struct({', '.join(f'{total} AS {part}' for part, total in zip(_PARTS, sums))})"
 
 
-def _as_double(ten_thousandths: str, digits: str, vast: str) -> str:
-    decimal = f"{ten_thousandths} * 0.0001BD + coalesce(CAST({digits} AS decimal(37, 18)), 0)"
+def _as_double(hundreds: str, ten_thousandths: str, digits: str, vast: str) -> str:
+    whole = f"CAST({hundreds} * 100BD + {ten_thousandths} * 0.0001BD AS decimal(23, 4))"
+    decimal = f"{whole} + coalesce(CAST({digits} AS decimal(37, 18)), 0)"
     return f"(double({decimal}) + {vast})"
 
 

@@ -180,3 +180,12 @@ def test_quoting_survives_awkward_text(spark):
     awkward = "it's a `b`.c \\n"
     row = spark.range(1).selectExpr(f"{text_sql(awkward)} AS {name_sql(awkward)}").first()
     assert row.asDict() == {awkward: awkward}
+
+
+def test_an_exact_sum_of_ordinary_amounts_may_pass_64_bits_of_ten_thousandths(spark):
+    amounts = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -0.0101D, 999999999.99D) AS amount")
+    assert amounts.selectExpr(exact_sum_sql("amount")).first()[0] == 1_999_999_999_969_900.0
+
+
+def test_an_exact_sum_keeps_its_eighteenth_place(spark):
+    assert spark.range(2).selectExpr(exact_sum_sql("2e-18D")).first()[0] == 4e-18
