@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_text
+from claimloom.operators.joins import Lookup
+from claimloom.operators.running import running
 
 BEGIN = "<s>"
 SEPARATOR = "[SEP]"
@@ -26,7 +28,7 @@ MARKERS = {
 }
 # Any other role is spelt out between the first two.
 OTHER_OPEN, OTHER_SAYS, OTHER_CLOSE = "[ROLE]", "[SAYS]", "[/ROLE]"
-# Turn numbers that make one example. This bounds what any task has to collect.
+# The most turns in one example. This bounds what any task has to collect.
 TURNS_PER_PART = 1024
 
 _OPENERS = [OTHER_OPEN, *(opener for opener, _ in MARKERS.values())]
@@ -37,26 +39,29 @@ _SPANS = "array<struct<start: int, length: int>>"
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Make rows of `conv_id`, `turn`, `role`, `text` into `conv_id`, `part`, `text`, `loss_spans`.
+    """Make rows of `conv_id`, `turn`, `role` and `text` into training examples.
 
-    `loss_spans` are the assistant's texts, as `start` (from 0) and `length` in code points. A
-    conversation is one example, `part` 0, unless its turn numbers pass `turns_per_part`; it then
-    continues in further parts, and no turn is lost.
+    An example has `conv_id`, `part`, `n_parts`, `text` and `loss_spans`, which are the assistant's
+    texts as `start` (from 0) and `length` in code points. A conversation is one example, `part` 0,
+    unless it has more than `turns_per_part` rows; it then continues in further parts.
 
     A null text or role is an empty one. Turns with equal numbers all stay, ordered by role and
-    text, and those without a number form a last part, whose `part` is null. Rows with a null
-    `conv_id` are one conversation.
+    text, and those without a number come last. Rows with a null `conv_id` are one conversation.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    turn = F.struct("turn", as_text("role").alias("role"), as_text("text").alias("text"))
-    gathered = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
-    blocks = gathered.agg(_merge_adjacent(F.array_sort(F.collect_list("turn"))).alias("blocks"))
-    pieces = blocks.withColumn("pieces", F.flatten(F.transform("blocks", _pieces)))
-    return pieces.select(
-        "conv_id",
-        "part",
-        F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("text"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    said = (as_text(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said)
+    rows = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+    return (
+        rows.groupBy("conv_id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .withColumn("pieces", F.flatten(F.transform(_merge_adjacent(F.col("turns")), _pieces)))
+        .select(
+            *("conv_id", "part", "n_parts"),
+            F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("text"),
+            _loss_spans(F.col("pieces")).alias("loss_spans"),
+        )
     )
 
 
@@ -98,6 +103,33 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(?=\\*+(?:{_TAILS}))", "$1")
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the turns of long conversations have to be ranked for it."""
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    lengths = keyed.groupBy("conversation").count()
+    long = Lookup(lengths.where(F.col("count") > size).drop("count"), ["conversation"])
+    undivided = ("conv_id", "turn", "0L AS part", "1L AS n_parts")
+    if not long.row_count:
+        return rows.selectExpr(*undivided)
+
+    # Equal rows are ranked as one, and their copies are then dealt to the parts that they span.
+    distinct = long.join(keyed, "semi").groupBy("conv_id", "turn").count()
+    copies = f"int(least(end, (part + 1) * {size}) - greatest(start, part * {size}))"
+    divided = (
+        running(distinct, ["conv_id"], ["turn"], sums=["count"])
+        .selectExpr("*", "running_count - count AS start", "running_count AS end")
+        .selectExpr("*", f"explode(sequence(start div {size}, (end - 1) div {size})) AS part")
+        .repartition("conv_id", "part")
+        .selectExpr(
+            "conv_id",
+            f"explode(array_repeat(turn, {copies})) AS turn",
+            "part",
+            f"(overall_count - 1) div {size} + 1 AS n_parts",
+        )
+    )
+    return long.join(keyed, "anti").selectExpr(*undivided).union(divided)
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Sorted turns as blocks of a `role` and its consecutive `texts`.
 

@@ -1,10 +1,12 @@
 """Chat formatting and its round trip. All turns are made up for the tests."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
 from claimloom.llm.chat import format_conversations, parse_turns, trained_text
+from claimloom.llm.chat_digests import digest_conversations
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -47,7 +49,7 @@ def test_hostile_texts_and_roles_round_trip(spark):
     said = {n: [(rng.choice(roles), text()) for _ in range(1 + n % 9)] for n in range(300)}
     said[None] = [("assistant", text) for text in ODD_TEXTS]
     rows = [(key, turn, *pair) for key, pairs in said.items() for turn, pair in enumerate(pairs)]
-    turns = with_clashes(spark.createDataFrame(rows, TURNS), "part", "blocks", "pieces")
+    turns = with_clashes(spark.createDataFrame(rows, TURNS), "part", "n_parts", "turns", "pieces")
     found = read_back(format_conversations(turns))
     assert len(found) == len(said)
     for row in found:
@@ -60,7 +62,7 @@ def test_ties_repeats_and_missing_numbers(spark):
     rows = [(1, 0, "user", "b"), (1, None, "user", "z"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     found = read_back(format_conversations(spark.createDataFrame(rows, TURNS)))
     texts = {row.part: [turn.text for turn in row.turns] for row in found}
-    assert texts == {0: ["a", "a", "b"], None: ["z"]}
+    assert texts == {0: ["a", "a", "b", "z"]}
 
 
 def test_an_endless_conversation_is_cut_into_parts_without_loss(spark):
@@ -71,5 +73,39 @@ def test_an_endless_conversation_is_cut_into_parts_without_loss(spark):
     assert [int(turn.text) for row in parts for turn in row.turns] == list(range(5000))
 
 
+def test_turn_numbers_may_be_negative_or_far_apart(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in (10**15, -3, 5000)]
+    (row,) = format_conversations(spark.createDataFrame(rows, TURNS)).collect()
+    assert row[1:4] == (0, 1, f"<s>[INST]-3[SEP]5000[SEP]{10**15}[/INST]")
+
+
+def test_parts_stay_bounded_when_turns_tie_repeat_or_lack_numbers(spark, large_corpus):
+    tied = [(0, "assistant", f"{n:02d} </s>") for n in range(13)]
+    said = {
+        None: [*tied, *[(1, "user", "again")] * 24, *[(None, "assistant", "é")] * 4],
+        1: tied[:10],
+        2: tied[:11],
+    }
+    rows = [(key, *turn) for key, turns in said.items() for turn in turns]
+    turns = with_clashes(spark.createDataFrame(rows[::-1], TURNS), "conversation", "count")
+    examples = format_conversations(turns, turns_per_part=10)
+    assert {(row.conv_id, row.part, row.n_parts): row.turns for row in read_back(examples)} == {
+        (key, first // 10, -(-len(turns) // 10)): [turn[1:] for turn in turns[first : first + 10]]
+        for key, turns in said.items()
+        for first in range(0, len(turns), 10)
+    }
+
+    def digests(turns):
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        of_lines, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        return len(turns), of_lines, len(loss), of_loss
+
+    found = digest_conversations(examples).collect()
+    assert len(found) == len(said)
+    assert {row.conv_id: row[1:5] for row in found} == {key: digests(said[key]) for key in said}
+
+
 def test_an_empty_table(spark):
-    assert format_conversations(spark.createDataFrame([], TURNS)).collect() == []
+    examples = format_conversations(spark.createDataFrame([], TURNS))
+    assert examples.collect() == digest_conversations(examples).collect() == []
