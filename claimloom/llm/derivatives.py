@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.llm import warc
 from claimloom.llm.markup import link_target, parse_page
@@ -24,6 +25,16 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 # HTML must declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
+_TABLE_HEADERS = {
+    "record_id": "WARC-Record-ID",
+    "record_type": "WARC-Type",
+    "refers_to": "WARC-Refers-To",
+    "concurrent_to": "WARC-Concurrent-To",
+    "url": "WARC-Target-URI",
+    "source_payload_digest": "WARC-Refers-To-Payload-Digest",
+    "block_digest": "WARC-Block-Digest",
+    "content_type": "Content-Type",
+}
 
 
 def build_derivatives(spark: SparkSession, archive: Location, output: Location) -> DataFrame:
@@ -50,6 +61,12 @@ def derive(records: DataFrame) -> DataFrame:
     return map_batches(records.select("headers", "block"), _derive_all, warc.RECORD_SCHEMA)
 
 
+def as_table(derived: DataFrame) -> DataFrame:
+    """Derived records as plain columns: their links and digests, null if absent, and `content`."""
+    content = F.col("block").cast("string").alias("content")
+    return warc.with_headers(derived, _TABLE_HEADERS).select(*_TABLE_HEADERS, content)
+
+
 def _derive_all(batches: Batches) -> Batches:
     return warc.to_batches(chain.from_iterable(map(_derive, warc.from_batches(batches))))
 

@@ -4,12 +4,12 @@ A record is a row of `headers`, an ordered array of `name` and `value`, and its
 Files are streamed, so a task holds a few records at a time however large a file is.
 """
 
-import base64
 import hashlib
 import io
+import string
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.llm.batches import unused_name
 from claimloom.shipping import Batches, map_batches
 from claimloom.sources import files
 from claimloom.sources.filesystem import Location, qualified
@@ -35,6 +36,9 @@ Headers = list[tuple[str, str]]
 _HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+# The base 32 alphabet of RFC 4648, and its two letters for every ten bits.
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE32_PAIRS = [first + second for first in _BASE32 for second in _BASE32]
 _WRITTEN = "file string, n_records long"
 
 
@@ -48,6 +52,17 @@ def header(name: str, headers: Column | str = "headers") -> Column:
     return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name.lower()), 0).value
 
 
+def with_headers(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add a column for each named `header`. The names in a record are lower-cased only once."""
+    names = unused_name(records, "names")
+    values = {
+        column: F.get("headers", (F.array_position(names, name.lower()) - 1).cast("int")).value
+        for column, name in columns.items()
+    }
+    lowered = F.transform("headers", lambda field: F.lower(field["name"]))
+    return records.withColumn(names, lowered).withColumns(values).drop(names)
+
+
 def by_name(headers: Headers) -> dict[str, str]:
     """The first value of each header, by its name in lower case."""
     return {name.lower(): value for name, value in reversed(headers)}
@@ -55,7 +70,8 @@ def by_name(headers: Headers) -> dict[str, str]:
 
 def digest(content: bytes) -> str:
     """The customary form of a WARC digest: SHA-1 in base 32."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    bits = int.from_bytes(hashlib.sha1(content).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> at & 1023] for at in range(150, -1, -10)])
 
 
 def new_record(kind: str, headers: Headers, block: bytes) -> Record:
@@ -201,10 +217,8 @@ def _write_file(folder: str, level: int, records: Iterator[Record]) -> Iterator[
 
 
 def _serialize(record: Record) -> bytes:
-    lines = [
-        f"{name}: {value}".replace("\r", " ").replace("\n", " ")
-        for name, value in record.headers
-        if name.lower() != "content-length"
-    ]
+    lines = [": ".join(field) for field in record.headers if field[0].lower() != "content-length"]
+    if "\r" in (joined := "".join(lines)) or "\n" in joined:
+        lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(record.block)}"])
     return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), record.block)

@@ -87,6 +87,13 @@ def test_a_header_cannot_forge_another_and_nulls_are_empty(spark, tmp_path):
     assert in_order(read.collect()) == [("a  WARC-Type: forged", None), (None, None)]
 
 
+def test_headers_become_columns_in_any_letter_case(spark):
+    rows = [([(None, "?"), ("x-a", "first"), ("X-A", "second")], b""), ([], b""), (None, None)]
+    records = with_clashes(spark.createDataFrame(rows, warc.RECORD_SCHEMA), "names", "a")
+    found = warc.with_headers(records, {"a": "X-a", "b": "X-B"}).select("a", "b", "names")
+    assert found.collect() == [("first", None, "clash"), *[(None, None, "clash")] * 2]
+
+
 def test_encoded_and_odd_responses(spark):
     packed = gzip.compress(b"<p>zipped")
     chunked = b"4\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n\r\n" % (packed[:4], len(packed) - 4, packed[4:])
