@@ -35,18 +35,14 @@ _FINGERPRINTS = """n_words long, prints array<struct<
 
 # The length of the common start of two lists of words.
 _COMMON = "array_position(zip_with({0}, item_{0}, (a, b) -> a <=> b) || array(false), false) - 1"
-# The spans of a document in order, with those that overlap or touch made one.
-_MERGED_SPANS = """aggregate(
-    array_sort(collect_set(struct(start, end))),
-    CAST(array() AS array<struct<start: long, end: long>>),
-    (merged, next) -> if(
-        next.start <= try_element_at(merged, -1).end,
-        array_append(
-            slice(merged, 1, size(merged) - 1),
-            named_struct(
-                'start', element_at(merged, -1).start,
-                'end', greatest(element_at(merged, -1).end, next.end))),
-        array_append(merged, next)))"""
+# The positions in a document's matches, in order. A match is less than two windows long.
+_HIT_WORDS = """sort_array(array_distinct(flatten(
+    transform(collect_set(struct(start, end)), hit -> sequence(hit.start, hit.end - 1)))))"""
+# The runs of consecutive positions: each one without a predecessor, up to one without a successor.
+_SPANS = """zip_with(
+    filter(words, (word, at) -> NOT get(words, at - 1) <=> word - 1),
+    filter(words, (word, at) -> NOT get(words, at + 1) <=> word + 1),
+    (first, last) -> named_struct('start', first, 'end', last + 1))"""
 
 
 def find_contamination(
@@ -125,9 +121,11 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
         .withColumn("end", F.expr(f"position + ({_COMMON.format('onward')})"))
         .where("end - start >= span")
         .groupBy("document", "length")
-        .agg(F.expr(_MERGED_SPANS).alias("spans"), F.collect_set("item_id").alias("item_ids"))
-        .withColumn("item_ids", F.array_sort("item_ids"))
-        .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, hit) -> n + hit.end - hit.start)"))
+        .agg(F.expr(_HIT_WORDS).alias("words"), F.collect_set("item_id").alias("item_ids"))
+        .selectExpr(
+            *("document", "length", "bigint(size(words)) AS n_hit"),
+            *(f"{_SPANS} AS spans", "sort_array(item_ids) AS item_ids"),
+        )
     )
     return scanned, hits
 

@@ -96,6 +96,20 @@ def test_spans_locate_the_passages_and_the_share_decides(spark):
     assert drop_contaminated(rows, items).collect() == rows.where("doc_id = 1").collect()
 
 
+def test_overlapping_and_touching_matches_make_one_span(spark):
+    items = benchmark(spark, [(1, "a b"), (2, "b c"), (3, "d"), (4, "f")])
+    found = find_contamination(documents(spark, ["a b c d e f"]), items).first()
+    assert (found.spans, found.n_hit) == ([(0, 4), (5, 6)], 5)
+
+
+def test_a_long_text_with_very_many_separate_hits(spark):
+    count = 100_000
+    rows = documents(spark, [" ".join(f"the w{place}" for place in range(count))])
+    found = find_contamination(rows, benchmark(spark, [(1, "the")])).first()
+    assert found.n_hit == count
+    assert found.spans == [(2 * place, 2 * place + 1) for place in range(count)]
+
+
 def test_empty_tables(spark):
     assert_matches_brute_force(spark, [], [(1, "some words")])
     assert_matches_brute_force(spark, ["some words"], [])
