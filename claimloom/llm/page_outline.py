@@ -38,7 +38,13 @@ _NUMBERS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _NODE = {"path": pa.list_(pa.int64()), "label": pa.string(), "cue": pa.int32(), "style": pa.int64()}
-_BLOCK = {"node": pa.int64(), "text": pa.string(), "linked": pa.int32()}
+_BLOCK = {
+    "node": pa.int64(),
+    "text": pa.string(),
+    "linked": pa.int32(),
+    "place": pa.int32(),
+    "repeats": pa.bool_(),
+}
 _OUTLINE = pa.struct({"nodes": pa.list_(pa.struct(_NODE)), "blocks": pa.list_(pa.struct(_BLOCK))})
 
 
@@ -47,12 +53,14 @@ def outline(html: Column | str) -> Column:
 
     A node is named by a hash of the labels that lead to it, so it has the same name on every page
     that has it. Its `path` lists the nodes from the body down to itself, and its `style` is a hash
-    of its children's labels.
+    of its children's labels. A block has the `place` of its node among the `nodes`, and tells
+    whether it `repeats` an earlier block of that node.
     """
     return text_function(
         lambda pages: pa.array(map(_outline, map(parse_page, pages.to_pylist())), _OUTLINE),
         """nodes array<struct<path: array<long>, label: string, cue: int, style: long>>,
-        blocks array<struct<node: long, text: string, linked: int>>""",
+        blocks array<struct<node: long, text: string, linked: int, place: int, repeats: boolean>>
+        """,
     )(html)
 
 
@@ -75,8 +83,14 @@ def _outline(page: Page) -> tuple[list[tuple], list[tuple]]:
     for path, label, cue, style in zip(paths, labels, _cues(page), children):
         if path[-1] not in nodes:
             nodes[path[-1]] = (path, label, cue, _hash(" ".join(style)) if style else None)
-    blocks = [(paths[block.element][-1], block.text, block.linked) for block in page.blocks]
-    return [nodes[node] for node in sorted(nodes)], blocks
+    ordered = {node: place for place, node in enumerate(sorted(nodes))}
+    blocks, seen = [], set()
+    for block in page.blocks:
+        node = paths[block.element][-1]
+        content = node, block.text, block.linked
+        blocks.append((*content, ordered[node], content in seen))
+        seen.add(content)
+    return [nodes[node] for node in ordered], blocks
 
 
 def _wrap_loose_text(page: Page) -> None:

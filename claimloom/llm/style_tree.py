@@ -9,7 +9,7 @@ Entropy cannot see that comments and rotating adverts are no content, and a site
 none. So a branch's importance is also scaled by what its markup declares and by its share of links.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_text
@@ -26,6 +26,7 @@ CONTENT_SHARE = 0.9
 BESIDE_ARTICLE = 0.3
 
 _NODE = ["site", "node"]
+_AFTER_ALL_NODES = 2**63 - 1
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -38,11 +39,13 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """
     outlines = _outlines(pages)
     # Pages of a site that have the same nodes lose the same nodes, which is worked out once.
-    shapes = outlines.selectExpr("site", "shape", "inline(nodes)")
-    shapes = shapes.selectExpr("site", "shape", "element_at(path, -1) AS node", "path", "cue")
-    scored = lookup_join(shapes.distinct(), _merge(outlines).drop("path", "label"), _NODE, "inner")
+    shapes = outlines.selectExpr("site", "shape", "posexplode(nodes) AS (place, held)").selectExpr(
+        "site", "shape", "place", "element_at(held.path, -1) AS node", "held.path", "held.cue"
+    )
+    tree = _merge(outlines).select(*_NODE, "importance", "information")
+    scored = lookup_join(shapes.distinct(), tree, _NODE)
     pruned = lookup_join(outlines, _removed_nodes(scored, min_importance), ["shape"])
-    kept = F.filter("blocks", lambda block: ~F.array_contains("removed", block.node))
+    kept = F.filter("blocks", lambda block: ~F.col("removed")[block.place])
     return pruned.select("page_id", "url", F.array_join(kept.text, " ").alias("text"))
 
 
@@ -81,7 +84,8 @@ def _merge(outlines: DataFrame) -> DataFrame:
     wording = F.xxhash64(F.regexp_replace("text", "[0-9]+", "0")).alias("wording")
     prose = (F.length("text") - F.col("linked")).alias("prose")
     texts = (
-        outlines.selectExpr("site", "inline(array_distinct(blocks))")
+        outlines.selectExpr("site", "inline(blocks)")
+        .where("NOT repeats")
         .select(*_NODE, wording, prose, "linked")
         .groupBy(*_NODE, "wording")
         .agg(*map(F.expr, ("count(*) AS count", "sum(prose) AS prose", "sum(linked) AS linked")))
@@ -125,17 +129,22 @@ def _entropy(repetition: str) -> Column:
 
 
 def _removed_nodes(scored: DataFrame, min_importance: float) -> DataFrame:
-    """For each `shape`, the nodes in or under a branch of low importance."""
-    cue = F.col("cue")
+    """For each `shape`, whether the node at each place is in or under a branch of low importance."""
+    cue, path = F.col("cue"), F.col("path")
+    of_shape = Window.partitionBy("shape")
     scale = F.when(cue == FRAME, 0).when(cue == BESIDE, BESIDE_ARTICLE).otherwise(1)
     scaled = scored.withColumn("information", scale * F.col("information"))
     informative = F.when(F.col("information") > 0, F.struct("information", "importance", "path"))
-    node = F.struct("node", "path", "cue", (scale * F.col("importance")).alias("importance"))
-    shapes = scaled.groupBy("shape").agg(
-        F.collect_list(node).alias("nodes"), F.max(informative).alias("best")
-    )
+    compared = scaled.withColumn("best", F.max(informative).over(of_shape))
+
     least = min_importance * F.coalesce("best.importance", F.lit(1))
-    below = F.filter("nodes", lambda node: (node.cue != PROSE) & (node.importance < least)).node
-    low = shapes.withColumn("low", F.array_except(below, F.coalesce("best.path", F.array())))
-    removed = F.expr("collect_list(node) FILTER (WHERE arrays_overlap(path, low)) AS removed")
-    return low.select("shape", "low", F.inline("nodes")).groupBy("shape").agg(removed)
+    holds_best = F.array_contains(F.coalesce("best.path", F.array()), F.col("node"))
+    low = (cue != PROSE) & (scale * F.col("importance") < least) & ~holds_best
+    # In the order of paths a branch is one run of rows, so a running maximum finds all of it.
+    branch_end = F.when(low, F.array_append(path, _AFTER_ALL_NODES))
+    removed = F.coalesce(path <= F.max(branch_end).over(of_shape.orderBy(path)), F.lit(False))
+    return (
+        compared.select("shape", "place", removed.alias("removed"))
+        .groupBy("shape")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "removed"))).removed.alias("removed"))
+    )

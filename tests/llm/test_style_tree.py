@@ -123,6 +123,14 @@ def test_odd_rows_and_copies(spark):
     assert extract(spark, []) == []
 
 
+def test_a_page_with_very_many_blocks_and_branches(spark):
+    paragraphs = words(40_000, seed=1)
+    article = "".join(f"<p>{text}</p>" for text in paragraphs)
+    comments = "".join(f"<div class=comment><p>{text}</div>" for text in words(20_000, seed=2))
+    (found,) = extract(spark, [(1, "http://a.test/", f"<article>{article}</article>{comments}")])
+    assert found.text == " ".join(paragraphs)
+
+
 def test_the_articles_of_the_sample(spark, sample_dir):
     expected = {}
     for page in load_table(spark, sample_dir, "pages").collect():
