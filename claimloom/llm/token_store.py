@@ -38,6 +38,8 @@ SAMPLE_DOCUMENT_BYTES = 4096
 DICTIONARY_BYTES = 64 * 1024
 # Decoded ids that a reading task gathers before it hands them on.
 READ_BATCH_IDS = 2**21
+# Rows with one id are ordered by this many leading characters, and then by a hash of the whole text.
+TIE_CHARACTERS = 64
 
 _INDEX = "doc_id long, start long, n_tokens long, shard int, offset long, n_bytes long"
 
@@ -52,9 +54,9 @@ def write_store(
 ) -> "TokenStore":
     """Encode the `text` of all `documents` into a new store, one shard per shuffle partition.
 
-    A null or empty text is the end id alone. Rows with the same `doc_id` are all stored, in the
-    order of their texts, and null ids come last. An empty table gives a store without shards. If
-    there is too little to train on, the dictionary is empty.
+    A null or empty text is the end id alone. Rows with the same `doc_id` are all stored, in an
+    order that their texts decide, and may span shards. Null ids come last. An empty table gives a
+    store without shards. If there is too little to train on, the dictionary is empty.
     """
     spark = documents.sparkSession
     folder = files.new_folder(spark, location)
@@ -65,12 +67,9 @@ def write_store(
     serialize = partial(_serialize, definition, id_type, end_id)
     dictionary = _train_dictionary([ids.tobytes() for ids in serialize(_short_texts(rows))])
 
-    # With the number of partitions fixed, Spark neither merges nor splits them when it retries.
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col("doc_id").asc_nulls_last()
-    ordered = rows.repartitionByRange(shards, order).sortWithinPartitions(order, "text")
     write = partial(_write_shard, folder, serialize, dictionary, level)
-    _with_global_starts(stage(map_batches(ordered, write, _INDEX))).write.parquet(f"{folder}/index")
+    entries = stage(map_batches(_in_shards(rows), write, _INDEX))
+    _with_global_starts(entries).write.parquet(f"{folder}/index")
 
     manifest = {
         "id_type": id_type,
@@ -110,6 +109,18 @@ class TokenStore:
         return map_batches(in_file_order, read, "doc_id long, start long, ids array<int>")
 
 
+def _in_shards(rows: DataFrame) -> DataFrame:
+    """All rows in order, a partition for each shard. Even one repeated row is spread over shards."""
+    # Spark gathers a sample of the keys to cut the ranges, so a key must not hold a whole text.
+    opening = F.substring("text", 1, TIE_CHARACTERS)
+    order = F.col("doc_id").asc_nulls_last(), opening, F.xxhash64("text")
+    # With the number of partitions fixed, Spark neither merges nor splits them when it retries.
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.spark_partition_id())
+    ranged = salted.repartitionByRange(shards, *order, "salt")
+    return ranged.sortWithinPartitions(*order).drop("salt")
+
+
 def _short_texts(rows: DataFrame) -> pa.Array:
     """A bounded sample that is the same whatever the partitioning."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1)))

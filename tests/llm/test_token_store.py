@@ -60,6 +60,18 @@ def test_odd_rows_come_back_in_order_of_id(spark, tmp_path, encode):
     assert [tuple(row) for row in stored] == list(zip((key for key, _ in order), starts, arrays))
 
 
+@pytest.mark.parametrize("text", ["'one row'", "concat(repeat('long start ', 20), id)"])
+def test_one_id_with_all_rows_is_spread_over_the_shards(spark, tmp_path, encode, text):
+    rows = spark.range(0, 1600, numPartitions=16).selectExpr("7 AS doc_id", f"{text} AS text")
+    store = write_store(rows, tmp_path, end_id=2)
+    assert max(count for _, count in store.index.groupBy("shard").count().collect()) <= 400
+
+    stored = store.read().orderBy("start").collect()
+    arrays = [row.ids for row in stored]
+    assert sorted(arrays) == sorted(encode(row.text) + [2] for row in rows.collect())
+    assert [row.start for row in stored] == list(accumulate(map(len, arrays[:-1]), initial=0))
+
+
 def test_one_frame_can_be_read_alone_and_the_dictionary_shrinks_it(spark, tmp_path, encode):
     texts = [prose(40, seed) for seed in range(600)]
     store = write_store(documents(spark, texts), tmp_path, end_id=2)
