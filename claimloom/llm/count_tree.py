@@ -76,11 +76,25 @@ def spanning_links(
         if not eligible.any():
             continue
         for other in tree.candidates(member, percent, eligible):
-            if classes[other] != classes[member] and _similar(sets[member], sets[other], percent):
+            if classes[other] != classes[member] and _overlap(sets[member], sets[other], percent):
                 classes[classes == classes[other]] = classes[member]
                 yield member, other
 
 
-def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+def direct_links(
+    sets: Sequence[np.ndarray], sides: np.ndarray, percent: int
+) -> Iterator[tuple[int, int, int]]:
+    """Every similar pair and its number of shared tokens; with two `sides`, those across them."""
+    tree = CountTree(sets)
+    waiting = sides.copy() if sides.any() else ~sides
+    for member in np.flatnonzero(~sides):
+        waiting[member] = False
+        for other in tree.candidates(member, percent, waiting):
+            if shared := _overlap(sets[member], sets[other], percent):
+                yield member, other, shared
+
+
+def _overlap(left: np.ndarray, right: np.ndarray, percent: int) -> int:
+    """The size of the intersection if it is `percent` of the union or more, and 0 otherwise."""
     shared = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-    return 100 * shared >= percent * (len(left) + len(right) - shared)
+    return shared if 100 * shared >= percent * (len(left) + len(right) - shared) else 0

@@ -16,6 +16,7 @@ No step samples, caps or approximates. Shingles are compared as 64-bit hashes an
 
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from claimloom.llm.batches import (
     unused_name,
 )
 from claimloom.llm.bloom import broadcast_filter, without_listed
-from claimloom.llm.count_tree import spanning_links
+from claimloom.llm.count_tree import direct_links, spanning_links
 from claimloom.llm.words import WHITE_SPACE, Words, mix, word_rule
 from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import Lookup, lookup_join
@@ -53,6 +54,17 @@ SET_WEIGHT = 2**11
 _RULE = word_rule(WHITE_SPACE, fold_case=True)
 _SPARE_BITS = 12
 _DIGEST = "digest struct<high: long, low: long>"
+_PAIR_OF_PIECES = (
+    "struct(block, least(piece, other) AS low, greatest(piece, other) AS high) AS tile",
+    "piece > other AS side",
+)
+
+
+class SimilarPairs(NamedTuple):
+    """The links between different sets, and which set each document has."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_classes(
@@ -63,7 +75,7 @@ def near_duplicate_classes(
     A document's set holds its distinct runs of `shingle_words` words, with A-Z in lower case; a
     shorter text is one shingle. Two documents link if their sets' intersection is at least
     `percent` of their union. `component_id` is the least `doc_id` reachable by links, and `n_links`
-    the number of other rows reachable.
+    the number of other rows reachable. `similar_pairs` gives the direct links.
 
     A text without words has an empty set and links with nothing. Rows with the same id are
     separate documents. A null id joins classes like any other, but names one only if it is alone.
@@ -98,9 +110,49 @@ def drop_near_duplicates(
     return kept.union(chosen.select("row.*").drop(key))
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> SimilarPairs:
+    """The direct links behind `near_duplicate_classes`, to audit a class or to choose a threshold.
+
+    Documents with equal sets are represented by the least `doc_id` among them. `pairs` has a row
+    for each two different sets that link: `left_id`, `right_id`, `n_shared` and `n_union`. The
+    lesser id is on the left, and a null one on the right. `members` has each row's `doc_id`,
+    `representative_id` and `n_partners`, the other rows that it links with, copies included.
+
+    Sets, links and odd rows are as in `near_duplicate_classes`; a row without words represents
+    itself. Copies cost linear work, but different texts that are all alike give a row per pair.
+    """
+    rows = _sieve(documents, shingle_words, percent)
+    sets = _whole_sets(documents, rows.where("contends"), shingle_words)
+    tiles = _filled(sets, _all_tiles(_cut_blocks(_blocks(sets, percent))))
+    schema = "source long, target long, n_shared long"
+    links = stage(map_batches(tiles, partial(_tile_pairs, percent), schema).distinct())
+
+    summary = F.expr("struct(min(doc_id) AS id, count(*) AS copies, max(n_shingles) AS size) AS own")
+    equals = stage(rows.where("n_shingles > 0").groupBy("digest").agg(summary))
+    named = sets.select("node", "digest").join(equals, "digest")
+    for end, side in (("source", "a"), ("target", "b")):
+        described = named.selectExpr(f"node AS {end}", f"struct(digest, own.*) AS {side}")
+        links = lookup_join(links, described, [end], "inner")
+    pairs = links.selectExpr(
+        "least(a.id, b.id) AS left_id",
+        "if(a.id IS NULL OR b.id IS NULL, NULL, greatest(a.id, b.id)) AS right_id",
+        "n_shared",
+        "a.size + b.size - n_shared AS n_union",
+    )
+
+    both_ways = "inline(array(struct(a.digest, b.copies), struct(b.digest, a.copies)))"
+    near = links.selectExpr(both_ways).groupBy("digest").agg(F.sum("copies").alias("near"))
+    members = lookup_join(rows, equals.join(near, "digest", "left"), ["digest"]).selectExpr(
+        "doc_id",
+        "coalesce(own.id, doc_id) AS representative_id",
+        "coalesce(own.copies - 1, 0) + coalesce(near, 0) AS n_partners",
+    )
+    return SimilarPairs(pairs, members)
+
+
 def _classify(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     members = _members(documents, shingle_words, percent)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
     classes = (
@@ -137,6 +189,8 @@ def _members(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
 @staged
 def _sieve(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's `digest`, and whether it `contends`: shares enough to have another set near it."""
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     sketch = text_function(
         partial(_sketches, shingle_words, percent),
         f"n_shingles long, {_DIGEST}, spare long, sample array<long>",
@@ -212,10 +266,15 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _cut_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows of blocks with several sets, and the number of `pieces` that their block needs."""
+    pieces = F.when(F.count("*") > 1, _pieces(F.sum("weight"))).alias("pieces")
+    return lookup_join(blocks, blocks.groupBy("block").agg(pieces).dropna(), ["block"], "inner")
+
+
 def _link_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """The `group_id` of each `node` that has a link."""
-    pieces = F.when(F.count("*") > 1, _pieces(F.sum("weight"))).alias("pieces")
-    members = lookup_join(blocks, blocks.groupBy("block").agg(pieces).dropna(), ["block"], "inner")
+    members = _cut_blocks(blocks)
 
     # Heavy blocks are cut in two independent ways, so that their pieces link up with each other.
     cuts = members.withColumn("cut", F.explode(F.expr("if(pieces > 1, array(0L, 1L), array(0L))")))
@@ -251,13 +310,17 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return (
         lookup_join(members, layouts.where("stray_pieces > 0"), ["block"], "inner")
         .selectExpr("block", "node", "class", f"{piece} AS piece", f"explode({partners}) AS other")
-        .selectExpr(
-            "struct(block, least(piece, other) AS low, greatest(piece, other) AS high) AS tile",
-            "node",
-            "class",
-            "piece > other AS side",
-        )
+        .selectExpr("node", "class", *_PAIR_OF_PIECES)
+    )
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two sets of a block meet: one for each piece and each pair of pieces."""
+    dealt = members.selectExpr(
+        *("block", "node", "pmod(xxhash64(node), pieces) AS piece"),
+        "explode(sequence(0L, pieces - 1)) AS other",
     )
+    return dealt.selectExpr("node", *_PAIR_OF_PIECES)
 
 
 def _pieces(weight: Column) -> Column:
@@ -265,11 +328,15 @@ def _pieces(weight: Column) -> Column:
 
 
 def _join_tiles(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    filled = tiles.join(sets.select("node", "shingles"), "node")
-    dealt = filled.repartition("tile").sortWithinPartitions("tile", "node")
+    dealt = _filled(sets, tiles)
     return map_batches(dealt, partial(_tile_links, percent), "source long, target long").distinct()
 
 
+def _filled(sets: DataFrame, tiles: DataFrame) -> DataFrame:
+    filled = tiles.join(sets.select("node", "shingles"), "node")
+    return filled.repartition("tile").sortWithinPartitions("tile", "node")
+
+
 def _components(links: DataFrame) -> DataFrame:
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     return connected_components(nodes, links.withColumn("weight", F.lit(1))).drop("group_size")
@@ -329,9 +396,22 @@ def _wanted_sets(wanted: Broadcast, shingle_words: int, batches: Batches) -> Bat
 
 def _tile_links(percent: int, batches: Batches) -> Batches:
     for tile in groups(batches, "tile"):
-        shingles = tile["shingles"]
-        sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths())[:-1])
-        sides = tile["side"].to_numpy(zero_copy_only=False)
+        sets, sides = _sets_and_sides(tile)
         if pairs := list(spanning_links(sets, tile["class"].to_numpy(), sides, percent)):
             source, target = tile["node"].to_numpy()[np.array(pairs).T]
             yield pa.record_batch({"source": source, "target": target})
+
+
+def _tile_pairs(percent: int, batches: Batches) -> Batches:
+    for tile in groups(batches, "tile"):
+        if links := list(direct_links(*_sets_and_sides(tile), percent)):
+            found = np.array(links, np.int64).T
+            # Sets that share several blocks can meet either way round.
+            source, target = np.sort(tile["node"].to_numpy()[found[:2]], axis=0)
+            yield pa.record_batch({"source": source, "target": target, "n_shared": found[2]})
+
+
+def _sets_and_sides(tile: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+    shingles = tile["shingles"]
+    sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths())[:-1])
+    return sets, tile["side"].to_numpy(zero_copy_only=False)

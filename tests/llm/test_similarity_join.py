@@ -11,7 +11,11 @@ import pytest
 
 from claimloom.llm import queries
 from claimloom.llm.count_tree import CountTree, spanning_links
-from claimloom.llm.similarity_join import drop_near_duplicates, near_duplicate_classes
+from claimloom.llm.similarity_join import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from claimloom.sources.tables import load_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, with_clashes, words
 
@@ -116,8 +120,39 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
 
+@pytest.mark.usefixtures("large_corpus")
+def test_every_direct_link_is_listed_once_and_counted(spark, monkeypatch):
+    monkeypatch.setattr("claimloom.llm.similarity_join.PIECE_WEIGHT", 20_000)
+    texts = [*variants(120, 90, 3, seed=1), *variants(9, 200, 2, seed=2), *ODD_TEXTS * 2]
+    ids = [*[None] * 6, *[7] * 6, *range(12, len(texts))]
+    rows = with_clashes(documents(spark, texts, ids), "digest", "own", "n_partners")
+    found = similar_pairs(rows, 4, 85)
+
+    def link(left, right):
+        return bool(left) and 100 * len(left & right) >= 85 * len(left | right)
+
+    def by_id(keys):
+        return sorted(keys, key=lambda key: (key is None, key or 0))
+
+    sets = [frozenset(shingles(text, 4)) for text in texts]
+    names = {own: by_id(key for key, held in zip(ids, sets) if held == own)[0] for own in sets}
+    pairs = [
+        (*by_id([names[left], names[right]]), len(left & right), len(left | right))
+        for left, right in combinations(names, 2)
+        if link(left, right)
+    ]
+    members = [
+        (key, names[own], sum(link(own, other) for other in sets) - 1) if own else (key, key, 0)
+        for key, own in zip(ids, sets)
+    ]
+    assert len(pairs) > len(names)
+    assert in_order(found.pairs.collect()) == in_order(pairs)
+    assert in_order(found.members.collect()) == in_order(members)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_the_sample_documents(spark, sample_dir):
