@@ -138,7 +138,7 @@ def test_a_log_opens_only_the_days_of_a_batch_and_compacts_them(spark, tmp_path)
     content = file.read_bytes()
     # Deliberately corrupted for a while: a batch that opened this file would fail.
     file.write_bytes(b"no Parquet" * 100)
-    restated = [claim(allowed_amount=float(amount)) for amount in range(5)]
+    restated = [claim(allowed_amount=float(amount)) for amount in range(50)]
     for row in restated:
         log.add(claims(spark, claim(), row))
         assert len(log.versions.live()) <= 3
