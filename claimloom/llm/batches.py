@@ -6,13 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.shipping import Batches, ship_library
 
 # Working arrays take some thirty times the size of the text that they describe.
 SLICE_BYTES = 2**19
+BATCH_BYTES = 8 * SLICE_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of `BATCH_BYTES`, unless it has a limit of its own.
+
+    By default a batch holds 10,000 whole texts, which the JVM and the worker both buffer outside
+    the heap. No text is divided, so results stay the same.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def as_text(column: Column | str) -> Column:

@@ -13,6 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.llm.batches import bound_batches
 from claimloom.llm.decontamination import drop_contaminated
 from claimloom.llm.language_id import fit_language_model, keep_identified
 from claimloom.llm.packing import pack_documents
@@ -25,26 +26,31 @@ from claimloom.workspace import stage, staged
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that are not mostly in one learned language."""
+    bound_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive, or probably junk by the rules' votes."""
+    bound_batches(spark)
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of exact and near copies."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
+    bound_batches(spark)
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of the remaining documents in a training sequence."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 
