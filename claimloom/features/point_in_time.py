@@ -1,6 +1,7 @@
 """Member features as they could have been known at an earlier time, with no later claim in them."""
 
 import calendar
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +16,9 @@ from claimloom.operators.joins import lookup_join
 from claimloom.operators.running import running
 from claimloom.rules import DEFAULT_RULES, Rules
 
+# A task holds about a kilobyte for each member and date that it summarizes.
+SUMMARIES_PER_TASK = 250_000
+
 
 def month_ends(first: date, last: date) -> list[date]:
     """The last day of every month from that of `first` through that of `last`."""
@@ -39,8 +43,9 @@ def member_summaries(
 ) -> DataFrame:
     """The measures of each member for each `as_of_date`, from claims served and received by then.
 
-    One scan serves all dates. Claims that become known at the same date and fall in the same trend
-    periods are merged first, and only those cells are repeated for the dates that see them.
+    The members are counted at once, to size the tasks. One more scan serves all dates: claims that
+    become known at the same date and fall in the same trend periods are merged first, and only
+    those cells are repeated for the dates that see them.
     """
     totals = catalog.member(rules).measures_of(Total)
     days = [date_sql(day) for day in sorted(set(dates))]
@@ -52,9 +57,9 @@ def member_summaries(
     # The last period start not after the service date is in the same periods as that date.
     stand_in = ", ".join(f"if(service_date >= {start}, {start}, NULL)" for start in period_starts)
 
+    seen = known_on(claims, max(dates))
     cells = (
-        known_on(claims, max(dates))
-        .withColumn("known", F.expr(known))
+        seen.withColumn("known", F.expr(known))
         .groupBy(
             "member_id",
             F.expr(f"CASE {first_date} END").alias("first_date"),
@@ -70,7 +75,7 @@ def member_summaries(
     # A member has few cells whatever their claims. Shuffling these, and not their repetitions,
     # leaves the last aggregate local.
     return (
-        cells.repartition("member_id")
+        cells.repartition(_summary_tasks(seen, len(days)), "member_id")
         .withColumn("as_of_date", seen_on)
         .groupBy("as_of_date", "member_id")
         .agg(*merged)
@@ -123,3 +128,13 @@ def features_at_requests(
             "running_readmission AS readmission_flag",
         )
     )
+
+
+def _summary_tasks(claims: DataFrame, date_count: int) -> int:
+    """Enough tasks for each to hold about `SUMMARIES_PER_TASK` summaries at most.
+
+    Spark would size them by the bytes shuffled, which do not show the repetition for every date.
+    """
+    members = claims.agg(F.approx_count_distinct("member_id")).first()[0]
+    needed = math.ceil(members * date_count / SUMMARIES_PER_TASK)
+    return max(claims.sparkSession.sparkContext.defaultParallelism, needed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.features import catalog
 from claimloom.features.compute import long_features, wide_features
 from claimloom.features.lineage import calculation_sql, lineage_of
-from claimloom.features.point_in_time import features_at_requests, month_ends
+from claimloom.features.point_in_time import features_at_requests, member_summaries, month_ends
 from claimloom.quality.metrics import measure_quality
 from claimloom.quality.validation import require_valid_claims
 from claimloom.rules import Rules
@@ -216,6 +216,19 @@ def test_a_request_sees_only_claims_received_strictly_before_it(spark):
     )
 
 
+@pytest.mark.parametrize(("members", "months"), [(1000, 12), (4000, 12), (1000, 24)])
+def test_more_members_or_dates_do_not_put_more_summaries_in_a_task(
+    spark, monkeypatch, members, months
+):
+    monkeypatch.setattr("claimloom.features.point_in_time.SUMMARIES_PER_TASK", 1200)
+    dates = month_ends(date(2026, 1, 1), date(2027, 12, 1))[:months]
+    landed = claims(spark, *(claim(member_id=f"m{number}") for number in range(members)))
+    tasks = member_summaries(landed, dates).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == members * months
+    assert max(sizes) <= 2 * 1200
+
+
 def test_month_ends():
     expected = [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
     assert month_ends(date(2023, 12, 5), date(2024, 2, 1)) == expected
